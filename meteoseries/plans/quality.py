@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meteoseries import schemas
 from meteoseries.operators import gates, suites
 from meteoseries.operators.checks import broken_rules
+from meteoseries.plans.runs import Run
 from meteoseries.session import materialize
 from meteoseries.sources.columns import ColumnMismatch
 from meteoseries.sources.tables import Table, no_rows
@@ -33,6 +34,12 @@ def gate_raw(warehouse: Warehouse, locations: DataFrame | None = None) -> DataFr
     )
 
 
+def grade_freshness(warehouse: Warehouse, run: Run) -> DataFrame:
+    """`gates.freshness` of the raw and the staged table, for every location in raw. It blocks nothing."""
+    raw = materialize(gates.freshness(warehouse.raw.read(), run.as_of, ["raw"]))
+    return raw.unionByName(gates.freshness(warehouse.staged.read(), run.as_of, ["staged"], locations=raw))
+
+
 def quarantine_bad_rows(warehouse: Warehouse) -> None:
     """Put each distinct raw row in `clean_rows`, or with the rules it breaks in `quarantined_rows`."""
     raw = warehouse.raw.read().select(*schemas.RAW.names)
