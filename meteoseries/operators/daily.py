@@ -7,14 +7,23 @@ from meteoseries.functions.labels import is_rainy
 from meteoseries.functions.times import midnight, month_start
 
 
+def _steady(total: Column) -> Column:
+    """A sum or mean without its last digits, which depend on the order of the rows.
+
+    Otherwise exactly 1 mm of rain would count as rainy in some runs, and an unchanged day would
+    look changed and be sent to the chat model again.
+    """
+    return F.round(total, 12)
+
+
 def rollup(staged: DataFrame) -> DataFrame:
     """One row per location and UTC day. Partial days count; a measure null all day stays null."""
     return staged.groupBy("location_id", midnight("ts_utc").alias("day_utc")).agg(
-        F.avg("temperature_2m").alias("avg_temp_2m"),
+        _steady(F.avg("temperature_2m")).alias("avg_temp_2m"),
         F.min("temperature_2m").alias("min_temp_2m"),
         F.max("temperature_2m").alias("max_temp_2m"),
-        F.avg("wind_speed_10m").alias("avg_wind_10m"),
-        F.sum("precipitation").alias("total_precipitation"),
+        _steady(F.avg("wind_speed_10m")).alias("avg_wind_10m"),
+        _steady(F.sum("precipitation")).alias("total_precipitation"),
     )
 
 

@@ -44,7 +44,7 @@ def rollup(staged: str) -> str:
     return f"""(
         SELECT location_id, ts_utc::DATE::TIMESTAMP AS day_utc, avg(temperature_2m) AS avg_temp_2m,
             min(temperature_2m) AS min_temp_2m, max(temperature_2m) AS max_temp_2m,
-            avg(wind_speed_10m) AS avg_wind_10m, sum(precipitation) AS total_precipitation
+            avg(wind_speed_10m) AS avg_wind_10m, round(sum(precipitation), 12) AS total_precipitation
         FROM {staged} GROUP BY ALL)"""
 
 
