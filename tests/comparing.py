@@ -1,12 +1,10 @@
 """Comparing results regardless of row order and of the last digits of doubles."""
 
-import importlib
 import math
-import pkgutil
 
 import duckdb
+import pyarrow.parquet as pq
 
-from meteoseries import queries
 from meteoseries.sources.datasets import DATASETS, dataset_path
 
 _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "INTEGER": "int"}
@@ -52,13 +50,6 @@ def assert_matches_sql(result, statement, folder):
         assert_rows(result, stated.fetchall())
 
 
-def queries_with_sql():
-    """Each query function that has a SQL statement beside it, with that statement, by name."""
-    found = {}
-    for info in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{info.name}")
-        for constant, statement in vars(module).items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                found[name] = getattr(module, name), statement
-    return found
+def dataset_rows(folder, name):
+    """A dataset as a list of dicts, read without Spark."""
+    return pq.read_table(dataset_path(folder, name)).to_pylist()

@@ -4,6 +4,8 @@ import pytest
 
 from meteoseries.session import build_session
 from meteoseries.sources.warehouse import Warehouse
+from tests import odd_data
+from tests.building import write_folder
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +31,18 @@ def data_root() -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def folders(data_root, tmp_path_factory) -> dict[str, str]:
+    """Three data folders: a realistic sample, one built of odd rows, and one without any rows."""
+    return {
+        "sample": f"{data_root}/sf0.01",
+        "odd": write_folder(tmp_path_factory.mktemp("odd"), **odd_data.datasets()),
+        "empty": write_folder(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def folder(request, folders) -> str:
+    return folders[request.param]
