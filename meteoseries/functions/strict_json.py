@@ -1,27 +1,52 @@
 """Strict JSON parsing, and access to values that never converts one JSON type into another.
 
+Spark's parsers stop after the first value and ignore the rest of a text. So a text is parsed as
+the first item of a list whose second item is a seal: the text's own hash, which it can't imitate.
+
 Documents are `VARIANT` columns. Every accessor gives null where the path is missing or holds
 another type.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unfit"}
+
+
+def _with_parsed(rows: DataFrame, parsed: Column, seal: Column) -> DataFrame:
+    """Add both through a generator. No filter is pushed below one, so the text is parsed only once."""
+    return rows.select("*", F.inline(F.array(F.struct(parsed.alias("_parsed"), seal.alias("_seal")))))
+
 
 def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add `text` parsed as column `name`, which is null unless the text is exactly one JSON value.
 
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
-    first item of a list whose second item is the text's own hash, which no text can imitate.
     Of a repeated key the last counts; this turns on the session setting that allows them.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    # Filters can't be pushed through a generator, so the text is parsed once however often it is used.
-    parsed = rows.select("*", F.inline(F.array(F.struct(sealed.alias("_sealed"), seal.alias("_seal")))))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == F.col("_seal")
-    return parsed.withColumn(name, F.when(intact, value_at("_sealed", "$[0]"))).drop("_sealed", "_seal")
+    sealed = F.concat(F.lit("["), text, F.format_string(",%d]", seal))
+    document = F.when(F.try_variant_get("_parsed", "$[1]", "bigint") == F.col("_seal"), value_at("_parsed", "$[0]"))
+    return _with_parsed(rows, F.try_parse_json(sealed), seal).withColumn(name, document).drop("_parsed", "_seal")
+
+
+def with_record(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add `text` parsed as a struct `name` with the DDL `fields`; other keys are ignored.
+
+    It is null unless the text is exactly one JSON object whose values fit those types. Where
+    that is the usual case, this is several times faster than `with_document`.
+    """
+    seal = F.xxhash64(text)
+    # The list is sealed at both ends, or a text could close it and start another under the same key.
+    mark = F.format_string('{"_seal":%d}', seal)
+    sealed = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    parsed = F.from_json(sealed, f"items array<struct<{fields}, _seal bigint>>, unfit string", _STRICT)
+    before, value, after = (F.get("_parsed.items", index) for index in range(3))
+    intact = (before["_seal"] == F.col("_seal")) & (after["_seal"] == F.col("_seal"))
+    record = F.when(intact & F.col("_parsed.unfit").isNull(), value.dropFields("_seal"))
+    return _with_parsed(rows, parsed, seal).withColumn(name, record).drop("_parsed", "_seal")
 
 
 def value_at(document: Column | str, path: str) -> Column:
@@ -43,6 +68,11 @@ def items_at(document: Column | str, path: str = "$") -> Column:
     return F.try_variant_get(document, path, "array<variant>")
 
 
+def length_at(document: Column | str, path: str = "$") -> Column:
+    """The length of a list. Its entries are cast to empty structs, so that none is copied."""
+    return F.array_size(F.try_variant_get(document, path, "array<struct<>>"))
+
+
 def text_at(document: Column | str, path: str = "$") -> Column:
     """A text, escapes decoded. Any value casts to string, but only a text casts to binary."""
     return F.try_variant_get(document, path, "binary").cast("string")
@@ -60,11 +90,17 @@ def numbers_at(document: Column | str, path: str) -> Column:
     def number(entry: Column) -> Column:
         return F.when(~F.schema_of_variant(entry).isin("STRING", "BOOLEAN"), entry.try_cast("double"))
 
-    # Reading the list in one go is several times faster, but fails on the first odd entry.
-    in_one_go = F.from_json(
-        F.to_json(value_at(document, path)), "array<double>", {"allowNonNumericNumbers": "false"}
-    )
-    return F.coalesce(in_one_go, F.transform(items_at(document, path), number))
+    return F.transform(items_at(document, path), number)
+
+
+def text_fields_at(document: Column | str, names: Sequence[str], path: str = "$") -> Column:
+    """A list as an array of structs of texts, with null for every entry that isn't an object."""
+
+    def as_array_of(kind: str) -> str:
+        fields = ", ".join(f"{name} {kind}" for name in names)
+        return f"array<struct<{fields}>>"
+
+    return F.try_variant_get(document, path, as_array_of("binary")).cast(as_array_of("string"))
 
 
 def is_truthy(document: Column | str, path: str) -> Column:

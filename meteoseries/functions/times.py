@@ -13,7 +13,9 @@ EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
-# ISO 8601 date and time. Groups: the local time, then the offset's sign, hours and minutes.
+_PLAIN_DATE = r"^\d{4}-\d\d-\d\d\z"
+_PLAIN_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d\z"
+# Any ISO 8601 date and time. Groups: the local time, then the offset's sign, hours and minutes.
 _ISO_TIME = (
     r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)"
     r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
@@ -75,13 +77,12 @@ def parse_iso_time(text: Column) -> Column:
     def group(number: int) -> Column:
         return F.regexp_extract(text, _ISO_TIME, number)
 
-    local = group(1).try_cast("timestamp_ntz")
     hours, minutes = (F.concat(group(2), F.lit("0"), group(number)).cast("int") for number in (3, 4))
-    offset = F.when(F.length(text) > len("YYYY-MM-DDThh:mm"), F.make_dt_interval(hours=hours, mins=minutes))
-    return local - offset.otherwise(F.make_dt_interval())
+    shifted = group(1).try_cast("timestamp_ntz") - F.make_dt_interval(hours=hours, mins=minutes)
+    return F.when(text.rlike(_PLAIN_TIME), text.try_cast("timestamp_ntz")).otherwise(shifted)
 
 
 def parse_day(text: Column) -> Column:
     """The UTC midnight of a text that holds an ISO 8601 date, with or without a time; else null."""
-    plain_date = F.when(text.rlike(r"^\d{4}-\d\d-\d\d\z"), text.try_cast("timestamp_ntz"))
+    plain_date = F.when(text.rlike(_PLAIN_DATE), text.try_cast("timestamp_ntz"))
     return midnight(F.coalesce(plain_date, parse_iso_time(text)))

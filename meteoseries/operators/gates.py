@@ -10,7 +10,7 @@ from meteoseries.functions.labels import MAX_SUMMARY_WORDS, is_model_label, word
 from meteoseries.functions.times import SECONDS_PER_HOUR, instant, seconds_between
 from meteoseries.operators import suites
 from meteoseries.operators.checks import run_checks
-from meteoseries.operators.skew import hour_of_load, over_earlier_loads
+from meteoseries.operators.skew import over_earlier_loads
 
 ERROR = "ERROR"
 WARN = "WARN"
@@ -68,7 +68,7 @@ def raw_gate_after_each_load(loads: DataFrame, history: DataFrame) -> DataFrame:
     own = {f"before_{name}": F.col(name) for name in RAW_COUNTS}
     start = history.select("location_id", F.struct(*RAW_COUNTS).alias("start"))
     return (
-        over_earlier_loads(loads, ["location_id"], hour_of_load(), sums=own)
+        over_earlier_loads(loads, ["location_id"], sums=own)
         .join(start, "location_id", "left")
         .withColumns({f"before_{n}": F.col(f"before_{n}") + F.zeroifnull(f"start.{n}") for n in RAW_COUNTS})
         .withColumns({name: F.col(f"before_{name}") + F.col(name) for name in RAW_COUNTS})

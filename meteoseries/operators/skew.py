@@ -7,13 +7,16 @@ loads have no such bound.
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meteoseries.functions.loads import load_number
 from meteoseries.functions.times import SECONDS_PER_HOUR
+from meteoseries.schemas import HOUR_KEY
 from meteoseries.session import materialize
 
+BUSY_ROWS = 500_000
+
 
 class Lookup:
     """A few narrow columns per location or load, to be joined onto a far larger, skewed table.
@@ -41,30 +44,31 @@ class Lookup:
         return salted.join(copies, [*self.on, "_salt"], how).drop("_salt")
 
 
-def hour_of_load() -> Column:
-    """A block for `over_earlier_loads`: load ids are seconds, and each hour of them is a block."""
-    return F.floor(load_number() / SECONDS_PER_HOUR)
+def _heavy_keys(rows: DataFrame, key: Column, more_than: float) -> list[int]:
+    sizes = rows.groupBy(key.alias("key")).count()
+    return [row.key for row in sizes.where(F.col("count") > more_than).collect()]
 
 
-def blocks_for_busy_locations(raw: DataFrame, busy_rows: int = 1_000_000) -> Column | None:
-    """`hour_of_load` for busy locations and null for the rest; None if no location is busy.
+def split_off_busy_hours(raw: DataFrame, busy_rows: int = BUSY_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary hours, which a window can take, and those of busy hours; None if there are none.
 
-    A busy location has over `busy_rows` rows and over a thousandth of all rows, so there are
-    fewer than a thousand of them.
+    A location's hour is busy if it has over `busy_rows` rows and over a ten-thousandth of all
+    rows, so fewer than 10,000 keys are ever collected. Hours are counted only for the locations
+    that are large enough to have such an hour.
     """
-    sizes = raw.groupBy("location_id").count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    threshold = max(busy_rows, (total or 0) / 1_000)
-    if (largest or 0) <= threshold:
-        return None
-    busy = [row.location_id for row in sizes.where(F.col("count") > threshold).collect()]
-    return F.when(F.col("location_id").isin(busy), hour_of_load())
+    total = raw.count()
+    limit, location, hour = max(busy_rows, total / 10_000), F.col("location_id"), F.xxhash64(*HOUR_KEY)
+    locations = _heavy_keys(raw, location, limit) if total > limit else []
+    hours = _heavy_keys(raw.where(location.isin(locations)), hour, limit) if locations else []
+    if not hours:
+        return raw, None
+    busy = location.isin(locations) & hour.isin(hours)
+    return raw.where(~busy), raw.where(busy)
 
 
 def over_earlier_loads(
     rows: DataFrame,
     keys: Sequence[str],
-    block: Column | None,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
@@ -72,35 +76,25 @@ def over_earlier_loads(
 
     `rows` has one row per `keys` and `load_id`. Without earlier loads a sum is 0 and a maximum null.
 
-    A plain window would sort a whole group in one task. `block`, which must not fall as the load
-    rises, cuts groups into pieces that are scanned apart; only one total per piece is carried
-    across them. Groups whose block is null are scanned in one piece.
+    A plain window would sort a whole group in one task. Load ids are seconds, so here each hour
+    of them is a block that is scanned apart, and only one total per block is carried across.
     """
-    wanted = {name: (F.sum, value) for name, value in (sums or {}).items()}
-    wanted |= {name: (F.max, value) for name, value in (maxima or {}).items()}
+    sums, maxima = sums or {}, maxima or {}
+    wanted = [(name, F.sum, value) for name, value in sums.items()]
+    wanted += [(name, F.max, value) for name, value in maxima.items()]
 
-    def before(partition: Sequence[str], order: Column | str):
+    def before(partition: Sequence[str], order: Column | str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
-    def scan(part: DataFrame, partition: Sequence[str]) -> DataFrame:
-        earlier = before(partition, load_number())
-        return part.withColumns({name: fold(value).over(earlier) for name, (fold, value) in wanted.items()})
-
-    if block is None:
-        return scan(rows, keys).withColumns({name: F.zeroifnull(name) for name in sums or {}})
-
-    pieces, piece_key = rows.withColumn("_block", block), [*keys, "_block"]
-    totals = (
-        pieces.where(F.col("_block").isNotNull())
-        .groupBy(*piece_key)
-        .agg(*(fold(value).alias(name) for name, (fold, value) in wanted.items()))
-    )
-    earlier_pieces = [fold(name).over(before(keys, "_block")).alias(name) for name, (fold, _) in wanted.items()]
-    carried = totals.select(*piece_key, F.struct(*earlier_pieces).alias("_carried"))
+    blocks, block_key = rows.withColumn("_block", F.floor(load_number() / SECONDS_PER_HOUR)), [*keys, "_block"]
+    earlier_rows, earlier_blocks = before(block_key, load_number()), before(keys, "_block")
+    totals = blocks.groupBy(*block_key).agg(*(fold(value).alias(name) for name, fold, value in wanted))
+    carried = F.struct(*(fold(name).over(earlier_blocks).alias(name) for name, fold, _ in wanted))
+    combined = {name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in sums}
+    combined |= {name: F.greatest(name, f"_carried.{name}") for name in maxima}
     return (
-        scan(pieces, piece_key)
-        .join(carried, piece_key, "left")
-        .withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in sums or {}})
-        .withColumns({name: F.greatest(name, f"_carried.{name}") for name in maxima or {}})
+        blocks.withColumns({name: fold(value).over(earlier_rows) for name, fold, value in wanted})
+        .join(totals.select(*block_key, carried.alias("_carried")), block_key)
+        .withColumns(combined)
         .drop("_block", "_carried")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meteoseries.functions.loads import load_number
 from meteoseries.functions.times import EPOCH, instant
-from meteoseries.operators.skew import hour_of_load, over_earlier_loads
+from meteoseries.operators.skew import over_earlier_loads
 from meteoseries.schemas import HOUR_KEY, LOAD_KEY, STAGED
 
 LOOKBACK = timedelta(days=3)
@@ -64,6 +64,4 @@ def in_time() -> Column:
 def load_frontiers(raw: DataFrame) -> DataFrame:
     """Per location and load: its `newest_ts`, and `frontier_ts`, the newest hour of earlier loads."""
     loads = raw.groupBy(*LOAD_KEY).agg(F.max("ts_utc").alias("newest_ts"))
-    return over_earlier_loads(
-        loads, ["location_id"], hour_of_load(), maxima={"frontier_ts": F.col("newest_ts")}
-    )
+    return over_earlier_loads(loads, ["location_id"], maxima={"frontier_ts": F.col("newest_ts")})

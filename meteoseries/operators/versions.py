@@ -1,173 +1,138 @@
-"""What the repeated loads of an hour reveal: its history, its revisions and what came too late."""
+"""What the repeated loads of an hour reveal: its history and its revisions.
 
-from datetime import timedelta
+An ordinary hour has a few hundred rows at most, which one shuffle and one sort take care of. Each
+operator has a second, slower way for the hours that are too large for one task.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meteoseries.functions.loads import load_number, newest
+from meteoseries.functions.loads import load_number
 from meteoseries.functions.times import EPOCH, SECONDS_PER_DAY, instant, seconds_between
 from meteoseries.operators import staging
-from meteoseries.operators.skew import Lookup, over_earlier_loads
+from meteoseries.operators.skew import BUSY_ROWS, Lookup, over_earlier_loads, split_off_busy_hours
 from meteoseries.operators.suites import PLAUSIBLE_TEMPERATURE
 from meteoseries.schemas import HOUR_KEY, HOURLY_MEASURES, LOAD_KEY
+from meteoseries.session import materialize
 
+Step = Callable[[DataFrame], DataFrame]
 
-def _deliveries(raw: DataFrame, block: Column | None) -> DataFrame:
-    """What each load said about each hour, and whether that `is_new` or `is_changed`.
 
-    Where a load has an hour twice, the higher `row_id` speaks for it; `copies` counts them all.
-    """
-    measures = F.struct(*HOURLY_MEASURES)
-    deliveries = raw.groupBy(*HOUR_KEY, "load_id").agg(
-        F.max_by(measures, "row_id").alias("measures"), F.count("*").alias("copies")
-    )
-    this = F.struct(load_number(), "measures")
-    compared = over_earlier_loads(deliveries, HOUR_KEY, block, maxima={"previous": this})
-    is_new = F.col("previous").isNull()
-    is_changed = ~is_new & ~F.col("measures").eqNullSafe(F.col("previous.measures"))
-    return compared.withColumns({"is_new": is_new, "is_changed": is_changed}).drop("previous")
+def _per_hour(raw: DataFrame, busy_rows: int, if_ordinary: Step, if_busy: Step) -> DataFrame:
+    dated = raw.where(F.col("ts_utc").isNotNull()).withColumn("load", load_number())
+    ordinary, busy = split_off_busy_hours(dated, busy_rows)
+    return if_ordinary(ordinary) if busy is None else if_ordinary(ordinary).unionByName(if_busy(busy))
 
 
-def version_history(raw: DataFrame, block: Column | None = None) -> DataFrame:
-    """Each stretch of loads in which an hour's measures stayed the same.
+def _oldest_first() -> WindowSpec:
+    return Window.partitionBy(*HOUR_KEY).orderBy("load", "row_id")
 
-    A version holds from `from_load_id` until `to_load_id`, which is null for the current one.
-    `block` splits busy locations; see `skew.blocks_for_busy_locations`.
-    """
-    starts = F.col("is_new") | F.col("is_changed")
-    deliveries = _deliveries(raw.where(F.col("ts_utc").isNotNull()), block)
-    numbered = over_earlier_loads(deliveries, HOUR_KEY, block, sums={"started": starts.cast("int")})
-
-    # A delivery joins its own version. A correction also joins the version before, to close it.
-    own = (F.col("started") + starts.cast("int")).cast("int")
-    closes = F.explode(F.when(F.col("is_changed"), F.lit([False, True])).otherwise(F.lit([False])))
-    members = numbered.withColumn("closes", closes).withColumn("version_no", own - F.col("closes").cast("int"))
-    opens = starts & ~F.col("closes")
-    return members.groupBy(*HOUR_KEY, "version_no").agg(
-        F.max(F.when(opens, F.col("load_id"))).alias("from_load_id"),
-        F.max(F.when(F.col("closes"), F.col("load_id"))).alias("to_load_id"),
-        F.count_if(~F.col("closes")).alias("deliveries"),
-        *(F.max(F.when(opens, F.col("measures")[name])).alias(name) for name in HOURLY_MEASURES),
-    )
 
+def _compared(deliveries: DataFrame, previous: Column) -> DataFrame:
+    measures = F.struct(*HOURLY_MEASURES)
+    kind = F.when(previous.isNull(), "new").when(previous == measures, "unchanged").otherwise("changed")
+    return deliveries.withColumn("kind", kind)
 
-def load_changes(raw: DataFrame, block: Column | None = None) -> DataFrame:
-    """Per location and load: how many hours were new, corrected or repeated, and how many rows surplus."""
-    dated = F.col("ts_utc").isNotNull()
-    is_new, is_changed = F.col("is_new"), F.col("is_changed")
-    return (
-        _deliveries(raw, block)
-        .groupBy(*LOAD_KEY)
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.count_if(dated & is_new).alias("new_hours"),
-            F.count_if(dated & is_changed).alias("changed_hours"),
-            F.count_if(dated & ~is_new & ~is_changed).alias("unchanged_hours"),
-            (F.sum("copies") - F.count_if(dated)).alias("surplus_rows"),
-        )
-    )
+
+def _deliveries(raw: DataFrame) -> DataFrame:
+    """The row that speaks for each load and hour, and whether its `kind` is new, changed or unchanged."""
+    ahead = raw.withColumn("next_load", F.lead("load").over(_oldest_first()))
+    deliveries = ahead.where("next_load IS DISTINCT FROM load").drop("next_load")
+    before = deliveries.withColumn("previous", F.lag(F.struct(*HOURLY_MEASURES)).over(_oldest_first()))
+    return _compared(before, F.col("previous")).drop("previous")
 
 
-def revisions_by_lead_day(raw: DataFrame, first_lead: int = -1, last_lead: int = 7) -> DataFrame:
-    """How far earlier temperatures lie from an hour's latest, by the days ahead they were given."""
-    temperature = F.col("temperature_2m")
-    dated = raw.where(F.col("ts_utc").isNotNull()).select(*HOUR_KEY, "load_id", "row_id", temperature)
-    plausible = temperature.between(*PLAUSIBLE_TEMPERATURE)
-    final = (
-        staging.winners(dated)
-        .where(plausible)
-        .select(*HOUR_KEY, load_number().alias("final_load"), temperature.alias("final_temperature"))
+def _busy_deliveries(raw: DataFrame) -> DataFrame:
+    deliveries = materialize(staging.most_recent(raw, *HOUR_KEY, "load"))
+    this = F.struct("load", F.struct(*HOURLY_MEASURES).alias("measures"))
+    before = over_earlier_loads(deliveries, HOUR_KEY, maxima={"previous": this})
+    return _compared(before, F.col("previous.measures")).drop("previous")
+
+
+def _versions(raw: DataFrame) -> DataFrame:
+    in_order = _oldest_first()
+    whole_hour = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {"place": F.row_number().over(in_order), "end": F.count("*").over(whole_hour) + 1}
+    starts = _deliveries(raw).withColumns(places).where("kind != 'unchanged'")
+    return starts.select(
+        *HOUR_KEY,
+        F.row_number().over(in_order).alias("version_no"),
+        F.col("load_id").alias("from_load_id"),
+        F.lead("load_id").over(in_order).alias("to_load_id"),
+        (F.coalesce(F.lead("place").over(in_order), "end") - F.col("place")).alias("deliveries"),
+        *HOURLY_MEASURES,
     )
-    pairs = dated.where(plausible).distinct().join(final, list(HOUR_KEY))
 
-    days_ahead = F.floor((seconds_between(instant(EPOCH), "ts_utc") - load_number()) / SECONDS_PER_DAY)
-    lead_day = F.least(F.greatest(days_ahead, F.lit(first_lead)), F.lit(last_lead)).cast("int")
-    difference = temperature - F.col("final_temperature")
+
+def _busy_versions(raw: DataFrame) -> DataFrame:
+    starts, version_key = (F.col("kind") != "unchanged").cast("int"), [*HOUR_KEY, "version_no"]
+    counted = over_earlier_loads(materialize(_busy_deliveries(raw)), HOUR_KEY, sums={"started": starts})
+    numbered = materialize(counted.withColumn("version_no", (F.col("started") + starts).cast("int")))
+    first = numbered.where(starts == 1)
+    following = first.select(*HOUR_KEY, (F.col("version_no") - 1).alias("version_no"), "load_id")
     return (
-        pairs.where(load_number() < F.col("final_load"))
-        .groupBy(lead_day.alias("lead_day"))
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.count_distinct("location_id").alias("n_locations"),
-            F.avg(difference).alias("bias"),
-            F.avg(F.abs(difference)).alias("mean_abs"),
-            F.max(F.abs(difference)).alias("max_abs"),
-        )
+        first.select(*version_key, F.col("load_id").alias("from_load_id"), *HOURLY_MEASURES)
+        .join(following.withColumnRenamed("load_id", "to_load_id"), version_key, "left")
+        .join(numbered.groupBy(*version_key).agg(F.count("*").alias("deliveries")), version_key)
     )
 
 
-def late_hours(raw: DataFrame, first_new_load: float, lookback: timedelta = staging.LOOKBACK) -> DataFrame:
-    """The hours that one incremental run over the loads from `first_new_load` on would get wrong.
+def version_history(raw: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """Each stretch of loads in which an hour's measures stayed the same.
 
-    Such an hour stays `stale`, or `missing` if the older loads never had it.
+    A version holds from `from_load_id` until `to_load_id`, which is null for the current one.
     """
-    is_old = load_number() < first_new_load
-    version = F.struct("load_id", "temperature_2m", is_old.alias("is_old"))
-    hours = (
-        raw.where(F.col("ts_utc").isNotNull())
-        .groupBy(*HOUR_KEY)
-        .agg(newest(version).alias("missed"), newest(version, where=is_old).alias("staged"))
-    )
-    cutoffs = staging.cutoffs_before(raw, first_new_load, lookback)
-    late = hours.where(~F.col("missed.is_old")).join(cutoffs, "location_id").where(~staging.in_time())
-    return late.select(
-        *HOUR_KEY,
-        "cutoff_ts",
-        F.when(F.col("staged").isNull(), "missing").otherwise("stale").alias("kind"),
-        F.col("missed.load_id").alias("missed_load_id"),
-        F.col("missed.temperature_2m").alias("missed_temperature"),
-        F.col("staged.temperature_2m").alias("staged_temperature"),
-    )
+    return _per_hour(raw, busy_rows, _versions, _busy_versions)
 
 
-def lookback_needs(raw: DataFrame) -> DataFrame:
-    """How many hours' latest versions needed each length of lookback, and the share it would catch."""
-    frontiers = staging.load_frontiers(raw).select("location_id", load_number().alias("load"), "frontier_ts")
-    winning_loads = (
-        raw.where(F.col("ts_utc").isNotNull()).groupBy(*HOUR_KEY).agg(F.max(load_number()).alias("load"))
-    )
-    days_behind = F.ceil(seconds_between("ts_utc", "frontier_ts") / SECONDS_PER_DAY)
-    needs = (
-        winning_loads.join(frontiers, ["location_id", "load"])
-        .groupBy(F.greatest(days_behind, F.lit(0)).cast("int").alias("lookback_days"))
-        .agg(F.count("*").alias("n_hours"), F.count_distinct("location_id").alias("n_locations"))
+def load_changes(raw: DataFrame, busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """Per location and load: how many hours were new, corrected or repeated, and how many rows surplus."""
+    names = {kind: f"{kind}_hours" for kind in ("new", "changed", "unchanged")}
+    deliveries = _per_hour(raw, busy_rows, _deliveries, _busy_deliveries).groupBy(*LOAD_KEY)
+    hours = deliveries.agg(*(F.count_if(F.col("kind") == kind).alias(name) for kind, name in names.items()))
+    rows = raw.groupBy(*LOAD_KEY).agg(F.count("*").alias("row_count"))
+    surplus = F.col("row_count") - sum(map(F.col, names.values()))
+    return rows.join(hours, list(LOAD_KEY), "left").fillna(0).withColumn("surplus_rows", surplus)
+
+
+def _superseded(raw: DataFrame) -> DataFrame:
+    """Each distinct row from before its hour's last load, with the `final` temperature of that hour."""
+    newest_first = Window.partitionBy(*HOUR_KEY).orderBy(F.desc("load"), F.desc("row_id"))
+    marked = raw.withColumns(
+        {
+            "final_load": F.nth_value("load", 1).over(newest_first),
+            "final": F.nth_value("temperature_2m", 1).over(newest_first),
+            "is_copy": F.lag("row_id").over(newest_first).eqNullSafe(F.col("row_id")),
+        }
     )
-    # One row per number of days is left, so these windows are tiny.
-    covered = F.sum("n_hours").over(Window.orderBy("lookback_days"))
-    return needs.withColumn("covered_share", covered / F.sum("n_hours").over(Window.partitionBy()))
-
+    return marked.where("load < final_load AND NOT is_copy").select(*HOUR_KEY, "load", "temperature_2m", "final")
 
-def compact(raw: DataFrame, lookback: timedelta = staging.LOOKBACK) -> DataFrame:
-    """Raw without repeats, and without the superseded versions of hours before the lookback."""
-    cutoffs = raw.groupBy("location_id").agg(staging.cutoff(F.max("ts_utc"), lookback).alias("cutoff_ts"))
-    settled = F.col("ts_utc") < F.col("cutoff_ts")
-    # All versions of a settled hour compete; any other row competes only with its own copies.
-    rival = F.when(settled, None).otherwise(F.struct("load_id", "row_id"))
-    marked = Lookup(cutoffs, ["location_id"]).onto(raw)
-    return staging.most_recent(marked, *HOUR_KEY, rival).select(*raw.columns)
 
+def _busy_superseded(raw: DataFrame) -> DataFrame:
+    rows = raw.select(*HOUR_KEY, "load", "row_id", "temperature_2m").distinct()
+    final = staging.winners(raw).selectExpr(*HOUR_KEY, "load AS final_load", "temperature_2m AS final")
+    return Lookup(final, HOUR_KEY).onto(rows).where("load < final_load").drop("row_id", "final_load")
 
-def bad_loads(raw: DataFrame) -> DataFrame:
-    """The location and id of each load with a null time or temperature, which blocks the raw gate."""
-    return raw.where(F.col("ts_utc").isNull() | F.col("temperature_2m").isNull()).select(*LOAD_KEY).distinct()
 
+def revisions_by_lead_day(raw: DataFrame, leads: range = range(-1, 8), busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """How far earlier temperatures lie from an hour's latest, by the days ahead they were given.
 
-def repairs(raw: DataFrame, is_bad: Column) -> DataFrame:
-    """What becomes of each hour whose latest version `is_bad` once all bad rows are gone.
-
-    It is `restored` from the best remaining row, or `deleted` if none remains.
+    Only plausible temperatures count, and lead days beyond `leads` count as its nearest end.
     """
-    values = ("latitude", "longitude", *HOURLY_MEASURES)
-    hours = (
-        raw.where(F.col("ts_utc").isNotNull())
-        .groupBy(*HOUR_KEY)
+    earlier, final = F.col("temperature_2m"), F.col("final")
+    days_ahead = F.floor((seconds_between(instant(EPOCH), "ts_utc") - F.col("load")) / SECONDS_PER_DAY)
+    lead_day = F.least(F.greatest(days_ahead, F.lit(leads[0])), F.lit(leads[-1])).cast("int")
+    return (
+        _per_hour(raw, busy_rows, _superseded, _busy_superseded)
+        .where(earlier.between(*PLAUSIBLE_TEMPERATURE) & final.between(*PLAUSIBLE_TEMPERATURE))
+        .groupBy(lead_day.alias("lead_day"))
         .agg(
-            newest(F.when(is_bad, F.col("load_id"))).alias("removed_load_id"),
-            newest(F.struct(F.col("load_id").alias("restored_load_id"), *values), ~is_bad).alias("heir"),
+            F.count("*").alias("n_pairs"),
+            F.count_distinct("location_id").alias("n_locations"),
+            F.avg(earlier - final).alias("bias"),
+            F.avg(F.abs(earlier - final)).alias("mean_abs"),
+            F.max(F.abs(earlier - final)).alias("max_abs"),
         )
     )
-    outcome = F.when(F.col("heir").isNull(), "deleted").otherwise("restored")
-    return hours.where(F.col("removed_load_id").isNotNull()).select(
-        *HOUR_KEY, outcome.alias("outcome"), "removed_load_id", "heir.*"
-    )

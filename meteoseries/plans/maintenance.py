@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoseries.operators import staging, versions
+from meteoseries.operators import cleanup, staging
 from meteoseries.operators.skew import Lookup
 from meteoseries.plans.transform import refresh_days
 from meteoseries.schemas import HOUR_KEY, LOAD_KEY
@@ -55,14 +55,14 @@ def backfill(warehouse: Warehouse, start: datetime, end: datetime) -> None:
 def purge_bad_loads(warehouse: Warehouse) -> DataFrame:
     """Move the loads that block the raw gate to `purged_rows`, and undo them in staging.
 
-    Returns the `versions.repairs` made. Raw is changed last, so a purge that stops can be run again.
+    Returns the `cleanup.repairs` made. Raw is changed last, so a purge that stops can be run again.
     """
     raw = warehouse.raw
-    bad = Lookup(versions.bad_loads(raw.read()).withColumn("is_bad", F.lit(True)), LOAD_KEY)
+    bad = Lookup(cleanup.bad_loads(raw.read()).withColumn("is_bad", F.lit(True)), LOAD_KEY)
     bad_rows = materialize(bad.onto(raw.read(), "left_semi"))
     their_hours = Lookup(bad_rows.select(*HOUR_KEY).distinct(), HOUR_KEY)
     all_versions = bad.onto(their_hours.onto(raw.read_near(bad_rows), "left_semi"), "left")
-    repairs = materialize(versions.repairs(all_versions, F.col("is_bad").isNotNull()))
+    repairs = materialize(cleanup.repairs(all_versions, F.col("is_bad").isNotNull()))
 
     warehouse.purged_rows.append_missing(bad_rows)
     if warehouse.staged.exists():
@@ -83,6 +83,6 @@ def compact_raw(warehouse: Warehouse, lookback: timedelta = staging.LOOKBACK) ->
     raw, safe_copy = warehouse.raw, warehouse.raw_rewrite
     if not safe_copy.read().isEmpty():
         raw.append_missing(safe_copy.read())
-    safe_copy.replace(versions.compact(raw.read(), lookback))
+    safe_copy.replace(cleanup.compact(raw.read(), lookback))
     raw.replace(safe_copy.read())
     safe_copy.truncate()

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteoseries.operators import profiling, versions
-from meteoseries.operators.skew import blocks_for_busy_locations
+from meteoseries.operators import lateness, profiling, versions
 from meteoseries.operators.staging import latest_per_hour
 from meteoseries.queries import sql_parts as sql
 from meteoseries.queries.trial import FIRST_NEW_LOAD
@@ -12,7 +11,7 @@ from meteoseries.sources.datasets import read_dataset
 
 def late_rows_audit(spark: SparkSession, folder: str, *, first_new_load: float = FIRST_NEW_LOAD) -> DataFrame:
     """The hours where incremental staging differs from a full rebuild, because a version came too late."""
-    return versions.late_hours(read_dataset(spark, folder, "raw_hourly"), first_new_load)
+    return lateness.late_hours(read_dataset(spark, folder, "raw_hourly"), first_new_load)
 
 
 LATE_ROWS_AUDIT_SQL = f"""
@@ -27,7 +26,7 @@ LATE_ROWS_AUDIT_SQL = f"""
 
 def lookback_sizing(spark: SparkSession, folder: str) -> DataFrame:
     """How long the lookback must be to catch a given share of the latest versions."""
-    return versions.lookback_needs(read_dataset(spark, folder, "raw_hourly"))
+    return lateness.lookback_needs(read_dataset(spark, folder, "raw_hourly"))
 
 
 LOOKBACK_SIZING_SQL = f"""
@@ -48,8 +47,7 @@ _DELIVERIES = f"""(
 
 def hour_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct version of each hour with the loads between which it held."""
-    raw = read_dataset(spark, folder, "raw_hourly")
-    return versions.version_history(raw, blocks_for_busy_locations(raw))
+    return versions.version_history(read_dataset(spark, folder, "raw_hourly"))
 
 
 HOUR_VERSION_HISTORY_SQL = f"""
@@ -61,8 +59,7 @@ HOUR_VERSION_HISTORY_SQL = f"""
 
 def load_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     """What each load brought: new hours, corrections or only repeats."""
-    raw = read_dataset(spark, folder, "raw_hourly")
-    return versions.load_changes(raw, blocks_for_busy_locations(raw))
+    return versions.load_changes(read_dataset(spark, folder, "raw_hourly"))
 
 
 LOAD_CHANGE_SUMMARY_SQL = f"""

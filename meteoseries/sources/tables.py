@@ -6,62 +6,26 @@ atomic across partitions: give each table one writer at a time.
 """
 
 import secrets
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteoseries.functions.times import SECONDS_PER_DAY, instant
+from meteoseries.functions.times import instant
 from meteoseries.schemas import columns
 from meteoseries.session import materialize
 from meteoseries.sources import files
 from meteoseries.sources.columns import require_columns
+from meteoseries.sources.partitioning import Partitioning
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """A folder column `name`, which `formula` derives from the data column `source`."""
-
-    name: str
-    data_type: T.DataType
-    source: str
-    formula: Callable[[Column], Column]
-
-    def of_row(self) -> Column:
-        return self.formula(F.col(self.source))
-
-
-def by_day(time: str) -> Partitioning:
-    return Partitioning("utc_date", T.DateType(), time, lambda value: value.cast("date"))
-
-
-def by_month(time: str) -> Partitioning:
-    return Partitioning("utc_month", T.DateType(), time, lambda value: F.trunc(value.cast("date"), "month"))
-
-
-def by_year(time: str) -> Partitioning:
-    return Partitioning("utc_year", T.IntegerType(), time, F.year)
-
-
-def by_location(buckets: int = 4) -> Partitioning:
-    return Partitioning(
-        "location_bucket", T.IntegerType(), "location_id", lambda value: F.pmod(F.hash(value), F.lit(buckets))
-    )
-
-
-def by_load_week() -> Partitioning:
-    return Partitioning(
-        "load_week", T.LongType(), "load_id", lambda value: F.floor(value.cast("double") / (7 * SECONDS_PER_DAY))
-    )
-
-
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
@@ -191,7 +155,7 @@ class Table:
     def _folders_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall into. Their number is bounded by the layout, not the data."""
         layout = self.partitioning
-        values = rows.select(layout.of_row().alias("value")).distinct()
+        values = rows.select(layout.folder().alias("value")).distinct()
         texts = values.select(F.col("value").cast("string")).collect()
         return {f"{layout.name}={text or _NULL_PARTITION}" for (text,) in texts}
 
@@ -222,9 +186,10 @@ class Table:
             raise PermissionError(f"{self.path} is read-only")
         rows = rows.select(*self.schema.names)
         if layout := self.partitioning:
-            # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-            placed = rows.withColumn(layout.name, layout.of_row()).hint("rebalance", layout.name)
-            writer = placed.write.partitionBy(layout.name).option("partitionOverwriteMode", "dynamic")
+            # Rebalancing gathers small groups into one file and splits a large one over tasks.
+            placed = rows.withColumns({layout.name: layout.folder(), "_file_group": layout.file_group()})
+            writer = placed.hint("rebalance", "_file_group").drop("_file_group").write
+            writer.partitionBy(layout.name).option("partitionOverwriteMode", "dynamic")
         else:
             writer = rows.write
         # With an attempt id of its own, a write can't commit the task files that a killed one left.

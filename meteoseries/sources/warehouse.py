@@ -8,7 +8,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from meteoseries import schemas
 from meteoseries.schemas import BIGINT, BOOLEAN, DAY_KEY, DOUBLE, HOUR_KEY, INT, LOAD_KEY, STRING, TIME, columns
-from meteoseries.sources.tables import Partitioning, Table, by_day, by_load_week, by_location, by_month, by_year
+from meteoseries.sources.partitioning import Partitioning, by_day, by_load_week, by_location, by_month, by_week, by_year
+from meteoseries.sources.tables import Table
 
 PAYLOAD_KEY = ("payload_id", "location_id", "fetched_at")
 
@@ -50,7 +51,7 @@ class Warehouse:
     root: str
     external: Mapping[str, str] = field(default_factory=dict)
 
-    raw = _Declared("raw_weather/hourly", _STORED_RAW, _RAW_KEY, by_day("ts_utc"))
+    raw = _Declared("raw_weather/hourly", _STORED_RAW, _RAW_KEY, by_week("ts_utc"))
     raw_rewrite = _Declared("raw_weather/hourly_rewrite", _STORED_RAW)
     purged_rows = _Declared("raw_weather/purged_rows", _STORED_RAW, _RAW_KEY, by_load_week())
     clean_rows = _Declared("raw_weather/clean_rows", schemas.RAW)
@@ -67,7 +68,7 @@ class Warehouse:
         by_month("fetched_at"),
     )
 
-    staged = _Declared("analytics/stg_weather_hourly", schemas.STAGED, HOUR_KEY, by_day("ts_utc"))
+    staged = _Declared("analytics/stg_weather_hourly", schemas.STAGED, HOUR_KEY, by_week("ts_utc"))
     daily = _Declared("analytics/mart_weather_daily", schemas.DAILY, DAY_KEY, by_year("day_utc"))
     enriched = _Declared("analytics/weather_daily_enriched", schemas.ENRICHED, layout=by_location())
     forecast = _Declared("analytics/weather_forecast_7d", schemas.FORECAST, layout=by_location())

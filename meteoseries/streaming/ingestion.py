@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from meteoseries.functions.loads import load_number
 from meteoseries.functions.times import EPOCH, instant
 from meteoseries.operators import gates, staging
-from meteoseries.operators.payloads import decode, hourly_rows
-from meteoseries.operators.skew import Lookup, hour_of_load, over_earlier_loads
-from meteoseries.plans.loading import load_payloads, loaded_by
+from meteoseries.operators.payloads import hourly_rows
+from meteoseries.operators.skew import Lookup, over_earlier_loads
+from meteoseries.plans.loading import load_payloads
 from meteoseries.plans.transform import refresh_days
 from meteoseries.schemas import LOAD_KEY, TIME, columns
 from meteoseries.session import materialize
@@ -44,7 +44,7 @@ def _runs(loads: DataFrame, history: DataFrame, lookback: timedelta) -> DataFram
     the cutoff follows from the earlier passing runs, and no loop over the loads is needed.
     """
     start = history.select("location_id", F.struct("oldest_ts", "newest_ts", "staged_ts").alias("start"))
-    runs = over_earlier_loads(loads, ["location_id"], hour_of_load(), maxima={"frontier_ts": F.col("newest_ts")})
+    runs = over_earlier_loads(loads, ["location_id"], maxima={"frontier_ts": F.col("newest_ts")})
     runs = materialize(
         gates.raw_gate_after_each_load(runs, history)
         .join(start, "location_id", "left")
@@ -53,7 +53,7 @@ def _runs(loads: DataFrame, history: DataFrame, lookback: timedelta) -> DataFram
     )
     reach = F.when(F.col("passed") & (F.col("newest_ts") >= instant(EPOCH)), F.col("newest_ts"))
     staged_before = F.greatest("start.staged_ts", "reached_ts")
-    return over_earlier_loads(runs, ["location_id"], hour_of_load(), maxima={"reached_ts": reach}).withColumns(
+    return over_earlier_loads(runs, ["location_id"], maxima={"reached_ts": reach}).withColumns(
         {"cutoff_ts": staging.cutoff(staged_before, lookback), "staged_ts": F.greatest(staged_before, reach)}
     )
 
@@ -95,12 +95,16 @@ def ingest(
     passes, the hours within the lookback are staged, also those that a failed gate had held back.
     """
     state = CarriedState(warehouse.spark, progress, _HISTORY)
-    state.start_from(_history_of(warehouse))
+    if state.is_new():
+        state.save(-1, _history_of(warehouse))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        job_id, history = progress.job_id(batch_id), state.before(batch_id)
-        load_payloads(warehouse, batch, job_id)
-        loads = materialize(_profile(hourly_rows(decode(loaded_by(warehouse, batch, job_id))), *LOAD_KEY))
+        history = state.before(batch_id)
+        loaded = load_payloads(warehouse, batch, progress.job_id(batch_id))
+        if loaded is None:
+            state.save(batch_id, history)
+            return
+        loads = materialize(_profile(hourly_rows(loaded), *LOAD_KEY))
         runs = materialize(_runs(loads, history, lookback))
         warehouse.load_verdicts.append_missing(runs.select(*warehouse.load_verdicts.schema.names))
         _stage(warehouse, runs)

@@ -67,4 +67,4 @@ def gate(raw: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQ
         sums = (F.sum(name).alias(name) for name in gates.RAW_COUNTS)
         state.save(batch_id, history.unionByName(loads.drop("load_id")).groupBy("location_id").agg(*sums))
 
-    return progress.for_each_batch(raw, apply)
+    return progress.for_each_batch(raw.select(*LOAD_KEY, "ts_utc", "temperature_2m"), apply)

@@ -46,15 +46,14 @@ class CarriedState:
     def __init__(self, spark: SparkSession, progress: Progress, schema: StructType):
         self._turns = [Table(spark, f"{progress.folder}/carried/{turn}", schema) for turn in ("even", "odd")]
 
-    def start_from(self, rows: DataFrame) -> None:
-        """Make `rows` the state before the first batch, unless the stream has run before."""
-        if not any(table.exists() for table in self._turns):
-            self.save(-1, rows)
+    def is_new(self) -> bool:
+        return not any(table.exists() for table in self._turns)
 
     def before(self, batch_id: int) -> DataFrame:
         return self._turns[(batch_id - 1) % 2].read()
 
     def save(self, batch_id: int, rows: DataFrame) -> None:
+        """Save the state after a batch. Number -1 gives the state that the first batch starts from."""
         self._turns[batch_id % 2].replace(rows)
 
 

@@ -54,6 +54,15 @@ def test_strictness_agrees_with_python_on_damaged_json(spark, texts):
         assert is_document == (by_hand.strict_json(text) is not by_hand.INVALID), text
 
 
+def test_a_record_needs_one_strict_object_whose_values_fit(spark):
+    records = {' {"a": [1, null], "b": "x"} ': ([1.0, None],), '{"a": [1], "a": [2]}': ([2.0],), '{"A": [1]}': (None,)}
+    unfit = ['{"a": ["1"]}', '{"a": ""}', '{"a": [NaN]}', '{"a": ["NaN"]}', '{"b": [1,]}', "{'a': [1]}", "[{}]"]
+    unfit += ["{} x", "{}, {}", '{}, {"_seal": 0}]} x', '{}], "items": [{}', "null", "", None]
+    rows = frame(spark, [{"text": text} for text in (*records, *unfit)], columns(text=STRING))
+    found = strict_json.with_record(rows, "record", F.col("text"), "a array<double>")
+    assert dict(found.collect()) == records | dict.fromkeys(unfit)
+
+
 def test_accessors_never_convert_between_json_types(spark):
     cases = {
         '"7"': ("7", None, None, False, True),

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from meteoseries import schemas
-from meteoseries.operators import staging, versions
+from meteoseries.operators import cleanup, staging
 from meteoseries.plans import dashboard, enrichment, hourly, loading, maintenance, training, transform
 from meteoseries.plans.runs import Run
 from meteoseries.sources.chat_models import OfflineChatModel, ReplayChatModel
@@ -83,10 +83,10 @@ def test_an_ingestion_stopped_again_and_again_ends_like_an_undisturbed_one(wareh
 def test_a_half_committed_append_is_completed(warehouse, landing):
     assert stopped_after(2, lambda: loading.load_payloads(warehouse, landing.read(), "first"))
     shutil.rmtree(min(Path(warehouse.raw.path).glob("*=2025-*")))
-    assert loading.load_payloads(warehouse, landing.read(), "second") == 5
+    assert loading.load_payloads(warehouse, landing.read(), "second").count() == 5
     expected = by_hand.payload_rows(row.asDict() for row in landing.read().collect())
     assert_rows(warehouse.raw.read().select("row_id"), [[row["row_id"]] for row in expected])
-    assert loading.load_payloads(warehouse, landing.read(), "third") == 0
+    assert loading.load_payloads(warehouse, landing.read(), "third") is None
 
 
 def test_a_compaction_that_stops_while_swapping_loses_nothing(spark, warehouse):
@@ -100,7 +100,7 @@ def test_a_compaction_that_stops_while_swapping_loses_nothing(spark, warehouse):
     maintenance.compact_raw(warehouse)
     assert_rows(warehouse.raw.read().drop("payload_id"), [row.values() for row in (*old[1:], since)])
     assert warehouse.raw_rewrite.read().isEmpty()
-    assert_rows(versions.compact(warehouse.raw.read()), warehouse.raw.read())
+    assert_rows(cleanup.compact(warehouse.raw.read()), warehouse.raw.read())
 
 
 def test_checking_alone_changes_no_table_and_stops_nowhere(spark, warehouse):
