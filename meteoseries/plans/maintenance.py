@@ -74,15 +74,17 @@ def purge_bad_loads(warehouse: Warehouse) -> DataFrame:
     return repairs
 
 
-def compact_raw(warehouse: Warehouse, lookback: timedelta = staging.LOOKBACK) -> None:
+def compact_raw(warehouse: Warehouse, lookback: timedelta = staging.LOOKBACK, since: datetime | None = None) -> None:
     """Drop repeats from raw, and superseded versions of the hours before each location's lookback.
 
-    The kept rows are saved whole in `raw_rewrite` while raw is rewritten. If that table still has
-    rows, a compaction stopped in the middle, and whatever raw lacks of them is put back first.
+    With `since`, the weeks before that one are neither read nor written, which suits a routine run.
+    The kept rows are saved in `raw_rewrite` while raw is rewritten. If that table still has rows,
+    a compaction stopped in the middle, and whatever raw lacks of them is put back first.
     """
     raw, safe_copy = warehouse.raw, warehouse.raw_rewrite
     if not safe_copy.read().isEmpty():
         raw.append_missing(safe_copy.read())
-    safe_copy.replace(cleanup.compact(raw.read(), lookback))
-    raw.replace(safe_copy.read())
+    weeks = raw.read() if since is None else raw.read_near(raw.read_between("ts_utc", since))
+    safe_copy.replace(cleanup.compact(weeks, lookback))
+    raw.replace_partitions(safe_copy.read())
     safe_copy.truncate()

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from meteoseries.operators import labelling, replies
 from meteoseries.operators.daily import newest_days
 from meteoseries.operators.prompts import PromptSettings, chat_requests
+from meteoseries.operators.skew import Lookup
 from meteoseries.plans import enrichment
 from meteoseries.plans.runs import Run
 from meteoseries.queries import sql_parts as sql
 from meteoseries.queries.trial import trial_warehouse
+from meteoseries.schemas import DAY_KEY
 from meteoseries.sources.chat_models import ChatModel, OfflineChatModel, ReplayChatModel
 from meteoseries.sources.datasets import read_dataset
 
@@ -114,7 +116,8 @@ def resume_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
     answers = restarts[-1].recorded(warehouse.labelling_outcomes).withColumnRenamed("reply_id", "used_id")
     calls = warehouse.reply_journal.read().select("location_id", "reply_id", "request_id")
     return (
-        calls.join(answers, "location_id")
+        Lookup(answers, ["location_id"])
+        .onto(calls)
         .groupBy("location_id", "n_rows")
         .agg(
             F.count_distinct(F.when(imported, F.col("reply_id"))).alias("saved_replies"),
@@ -138,7 +141,7 @@ RESUME_ENRICHMENT_JOB_SQL = f"""
 def pending_label_days(spark: SparkSession, folder: str) -> DataFrame:
     """Those of the newest 30 days that really need a model call, so that unchanged days aren't paid for again."""
     daily, enriched = (read_dataset(spark, folder, name) for name in ("daily_history", "enriched_days"))
-    return labelling.pending_days(daily, enriched)
+    return labelling.with_stored_labels(daily, enriched).where("reason IS NOT NULL").select(*DAY_KEY, "reason")
 
 
 PENDING_LABEL_DAYS_SQL = f"""
@@ -153,6 +156,30 @@ PENDING_LABEL_DAYS_SQL = f"""
     GROUP BY d.location_id, d.day_utc HAVING reason IS NOT NULL"""
 
 
+def incremental_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the enriched table up to date, asking the offline model about the pending days only."""
+    warehouse = trial_warehouse(spark, folder, daily="daily_history")
+    warehouse.enriched.replace(read_dataset(spark, folder, "enriched_days"))
+    enrichment.label_pending_days(warehouse, Run(), OfflineChatModel())
+    return warehouse.enriched.read()
+
+
+INCREMENTAL_ENRICHMENT_JOB_SQL = f"""
+    WITH days AS (
+        SELECT * REPLACE (day_utc::DATE::VARCHAR AS day_utc), [{sql.DAILY_VALUES}]::VARCHAR AS measures
+        FROM {sql.newest_days(30)}),
+    still_good AS (
+        SELECT location_id, day_utc, [{sql.DAILY_VALUES}]::VARCHAR AS measures, label, summary
+        FROM enriched_days WHERE label IN {sql.ALLOWED_LABELS}
+        QUALIFY row_number() OVER (PARTITION BY location_id, day_utc, measures ORDER BY label DESC, summary DESC) = 1)
+    SELECT location_id, day_utc, {sql.DAILY_VALUES},
+        coalesce(s.label, if(total_precipitation > 1, 'rainy', 'clear')) AS label,
+        if(s.label IS NULL, 'Jour ' || day_utc, summary) AS summary
+    FROM days LEFT JOIN still_good s USING (location_id, day_utc, measures)
+    UNION ALL
+    FROM enriched_days ANTI JOIN days USING (location_id)"""
+
+
 def label_stability(spark: SparkSession, folder: str) -> DataFrame:
     """How consistently repeated calls label the same day, and the label they agree on most."""
     return replies.label_stability(read_dataset(spark, folder, "model_replies"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from meteoseries import schemas
 from meteoseries.operators import gates, run_log, suites
 from meteoseries.operators.checks import run_checks
-from meteoseries.plans import quality
+from meteoseries.plans import quality, transform
+from meteoseries.plans.runs import Run
 from meteoseries.queries import sql_parts as sql
 from meteoseries.queries.trial import trial_warehouse
 from meteoseries.sources.columns import ColumnMismatch, compare_columns
@@ -63,6 +64,28 @@ DAILY_TEST_SUITE_SQL = f"""
     FROM {sql.daily_test_results("daily_history", sql.every_location("daily_history"), "2025-03-01")}"""
 
 
+def table_test_suites(spark: SparkSession, folder: str, *, as_of: datetime = datetime(2025, 3, 29)) -> DataFrame:
+    """Build both tables unchecked, then run all 35 declared tests, to show the failures that a build hides."""
+    warehouse, run = trial_warehouse(spark, folder, raw="raw_hourly"), Run(as_of)
+    transform.run_only(warehouse)
+    transform.check_only(warehouse, run)
+    return run.recorded(warehouse.check_results).drop("row_count")
+
+
+_IN_RAW = "(SELECT DISTINCT location_id FROM raw_hourly)"
+
+TABLE_TEST_SUITES_SQL = f"""
+    WITH staged AS MATERIALIZED {sql.winners()}
+    SELECT location_id, table_name, check_name, failures, failures = 0 AS passed
+    FROM (
+        SELECT *, 'raw' AS table_name FROM {sql.hourly_test_results("raw_hourly", _IN_RAW)}
+        WHERE check_name IN ('ts_utc_not_null', 'temperature_2m_not_null', 'precipitation_not_null')
+        UNION ALL
+        SELECT *, 'staged' FROM {sql.hourly_test_results("staged", _IN_RAW)}
+        UNION ALL
+        SELECT *, 'daily' FROM {sql.daily_test_results(sql.rollup("staged"), _IN_RAW, "2025-03-29", "1e-9")})"""
+
+
 def quarantine_bad_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Split raw into rows fit for staging and rows that break a rule; the latter, with their reasons."""
     warehouse = trial_warehouse(spark, folder, raw="raw_hourly")

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meteoseries import schemas
 from meteoseries.functions.loads import load_number
+from meteoseries.operators.slicing import in_slices
 from meteoseries.queries import sql_parts as sql
 from meteoseries.queries.trial import trial_warehouse
 from meteoseries.sources.datasets import DATASETS, read_dataset
-from meteoseries.sources.landing import Landing, in_deliveries
+from meteoseries.sources.landing import Landing
 from meteoseries.sources.warehouse import Warehouse
 from meteoseries.streaming import forecasts, ingestion, labels, loads, payloads
 from meteoseries.streaming.progress import Progress, replay
@@ -28,7 +29,7 @@ def _replayed(spark: SparkSession, folder: str, dataset: str, stream: Stream, by
     order = load_number() if by_load else F.xxhash64(*rows.drop("body").columns)
     landing = Landing(spark, f"{warehouse.root}/landing", DATASETS[dataset])
     progress = Progress(f"{warehouse.root}/progress")
-    replay(in_deliveries(rows, order, DELIVERIES), landing, lambda source: stream(source, warehouse, progress))
+    replay(in_slices(rows, order, DELIVERIES), landing, lambda source: stream(source, warehouse, progress))
     return warehouse
 
 

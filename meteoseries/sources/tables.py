@@ -87,9 +87,10 @@ class Table:
         if not self.exists():
             self._write_empty(f"{self.partitioning.name}={_NULL_PARTITION}" if self.partitioning else "")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add `rows`. Without `rebalance`, the task that computes a row also writes it."""
         self._check_increment(rows)
-        self._write(rows, "append")
+        self._write(rows, "append", rebalance)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key isn't stored yet, so that doing it again adds nothing."""
@@ -104,12 +105,17 @@ class Table:
         stored = self._folders() if self.partitioning else set()
         self._overwrite(rows, emptied=stored and stored - self._folders_of(rows))
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the partitions they fall into."""
+        self._check_increment(rows)
+        self._write(rows, "overwrite")
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert `rows` in place of the stored rows with the same key."""
-        self._check_increment(rows)
         if not self.exists():
-            self._write(rows, "overwrite")
+            self.append(rows)
             return
+        self._check_increment(rows)
         rows = materialize(rows)
         self._swap(rows, rows.select(*self.key), also_search=set())
 
@@ -119,10 +125,10 @@ class Table:
 
     def merge(self, rows: DataFrame, removing: DataFrame) -> None:
         """Delete the stored rows that match `removing` in its columns, then insert `rows`."""
-        self._check_increment(rows)
         if not self.exists():
-            self._write(rows, "overwrite")
+            self.append(rows)
             return
+        self._check_increment(rows)
         can_be_placed = self.partitioning.source in removing.columns
         self._swap(materialize(rows), removing, self._folders_of(removing) if can_be_placed else self._folders())
 
@@ -181,14 +187,15 @@ class Table:
     def _write_empty(self, folder: str) -> None:
         self._no_rows().write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, rebalance: bool = True) -> None:
         if self.read_only:
             raise PermissionError(f"{self.path} is read-only")
         rows = rows.select(*self.schema.names)
         if layout := self.partitioning:
-            # Rebalancing gathers small groups into one file and splits a large one over tasks.
-            placed = rows.withColumns({layout.name: layout.folder(), "_file_group": layout.file_group()})
-            writer = placed.hint("rebalance", "_file_group").drop("_file_group").write
+            if rebalance:
+                # This gathers small groups into one file and splits a large one over tasks.
+                rows = rows.withColumn("_group", layout.file_group()).hint("rebalance", "_group").drop("_group")
+            writer = rows.withColumn(layout.name, layout.folder()).write
             writer.partitionBy(layout.name).option("partitionOverwriteMode", "dynamic")
         else:
             writer = rows.write

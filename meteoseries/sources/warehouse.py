@@ -75,7 +75,9 @@ class Warehouse:
 
     # Replies that were imported rather than asked for here have a null `request_id` and `batch_no`.
     reply_journal = _Declared(
-        "labelling/reply_journal", columns(schemas.REPLIES, request_id=STRING, batch_no=INT)
+        "labelling/reply_journal",
+        columns(schemas.REPLIES, request_id=STRING, batch_no=INT),
+        layout=by_week("requested_at"),
     )
     rejected_replies = _Declared("labelling/rejected_replies", columns(schemas.REPLIES, verdict=STRING))
     current_labels = _Declared(

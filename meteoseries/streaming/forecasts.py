@@ -20,7 +20,7 @@ def refresh(
     """
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        warehouse.daily.upsert(batch.distinct())
+        warehouse.daily.upsert(batch.dropDuplicates(list(schemas.DAY_KEY)))
         touched = batch.select("location_id").distinct()
         history = warehouse.daily.read().join(touched, "location_id", "left_semi")
         models = materialize(forecasting.train(history, settings=settings))

@@ -16,8 +16,8 @@ def stopped_after(writes, job):
     """Run `job`, stopping it once it has made that many table writes. Returns whether it came to that."""
     write, made = Table._write, count(1)
 
-    def write_and_stop(table, rows, mode):
-        write(table, rows, mode)
+    def write_and_stop(*arguments):
+        write(*arguments)
         if next(made) == writes:
             raise Stopped("stopped by the test")
 

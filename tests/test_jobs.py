@@ -6,6 +6,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from meteoseries import schemas
 from meteoseries.operators import cleanup, staging
@@ -103,6 +104,13 @@ def test_a_compaction_that_stops_while_swapping_loses_nothing(spark, warehouse):
     assert_rows(cleanup.compact(warehouse.raw.read()), warehouse.raw.read())
 
 
+def test_a_routine_compaction_leaves_earlier_weeks_alone(spark, warehouse):
+    rows = [raw_row(day(number), load=load) for number in (0, 9, 12, 20) for load in ("1", "2")]
+    loading.import_raw(warehouse, frame(spark, rows, schemas.RAW))
+    maintenance.compact_raw(warehouse, since=day(11))
+    assert_rows(warehouse.raw.read().groupBy("ts_utc").count(), [(day(0), 2), (day(9), 1), (day(12), 1), (day(20), 2)])
+
+
 def test_checking_alone_changes_no_table_and_stops_nowhere(spark, warehouse):
     loading.import_raw(warehouse, frame(spark, [raw_row(hour(0), precipitation=None)], schemas.RAW))
     assert_rows(transform.check_only(warehouse, Run(day(0))), [(1, 1, 1, 0, 1, 0, 2, "raw")])
@@ -138,6 +146,27 @@ def test_a_restart_pays_again_only_for_failed_and_changed_requests(warehouse):
     assert rows_per_location(warehouse.enriched) == {1: 1, 3: 1}
 
 
+def test_a_run_stopped_between_waves_repeats_no_call(warehouse, monkeypatch):
+    monkeypatch.setattr(enrichment, "_CALLS_PER_WAVE", 2)
+    store_days(warehouse, *[[10.0]] * 6)
+    assert stopped_after(2, lambda: enrichment.label_history(warehouse, Run(day(1)), OfflineChatModel()))
+    assert warehouse.reply_journal.read().count() == 4
+    labelled = enrichment.label_history(warehouse, Run(day(1)), OfflineChatModel())
+    assert_rows(labelled.select("label", "failed"), [("clear", False)] * 6)
+    assert rows_per_location(warehouse.reply_journal) == dict.fromkeys(range(1, 7), 1)
+
+
+def test_only_pending_days_are_asked_about_and_a_failed_location_keeps_all_its_rows(warehouse):
+    model = OfflineChatModel(needs_temperature=True)
+    store_days(warehouse, [10.0] * 30, [10.0] * 2, [10.0] * 30)
+    assert enrichment.label_pending_days(warehouse, Run(day(1)), model).input_rows == 62
+    store_days(warehouse, [10.0] * 29 + [11.0, 12.0], [10.0] * 2, [10.0] * 30 + [None])
+    report = enrichment.label_pending_days(warehouse, Run(day(2)), model)
+    assert (report.input_rows, report.failed_locations, report.gate_passed) == (3, 1, True)
+    extents = warehouse.enriched.read().groupBy("location_id").agg(F.min("day_utc"), F.count("label"))
+    assert_rows(extents, [(1, "2025-03-02", 30), (2, "2025-03-01", 2), (3, "2025-03-01", 30)])
+
+
 def test_a_blocked_location_keeps_its_forecast_and_a_broken_log_only_warns(spark, warehouse, caplog):
     store_days(warehouse, [10.0] * 6, [0.0, 0.0, 0.0, 0.0, 30.0], [None], [7.0])
     old = [{"location_id": at, "forecast_day_utc": day(-9), "pred_avg_temp_2m": 1.0} for at in (1, 2, 3)]
