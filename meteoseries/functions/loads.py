@@ -12,8 +12,3 @@ def load_number() -> Column:
 def version_order() -> Column:
     """Rises with the recency of a raw row: by load, then by `row_id` in byte order."""
     return F.struct(load_number().alias("load_number"), "row_id")
-
-
-def newest(value: Column | str, where: Column | None = None) -> Column:
-    """Aggregate: `value` in the most recent raw row of a group, or of its chosen rows."""
-    return F.max_by(value, version_order() if where is None else F.when(where, version_order()))

@@ -66,6 +66,11 @@ def day_number(time: Column | str) -> Column:
     return F.unix_date(_column(time).cast("date"))
 
 
+def hour_number(time: Column | str) -> Column:
+    """Whole hours since 1970-01-01."""
+    return day_number(time) * 24 + F.hour(time)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """`end` minus `start` in seconds, fraction included."""
     return (_column(end) - _column(start)).cast("decimal(20,6)").cast("double")

@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoseries.functions.loads import newest
+from meteoseries.functions.loads import version_order
 from meteoseries.operators import staging
 from meteoseries.operators.skew import Lookup
 from meteoseries.schemas import HOUR_KEY, HOURLY_MEASURES, LOAD_KEY
@@ -26,21 +26,22 @@ def bad_loads(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("ts_utc").isNull() | F.col("temperature_2m").isNull()).select(*LOAD_KEY).distinct()
 
 
-def repairs(raw: DataFrame, is_bad: Column) -> DataFrame:
-    """What becomes of each hour whose latest version `is_bad` once all bad rows are gone.
+def repairs(removed: DataFrame, remaining: DataFrame) -> DataFrame:
+    """What becomes of each hour whose latest version is among the `removed` raw rows.
 
-    It is `restored` from the best remaining row, or `deleted` if none remains.
+    It is `restored` from the latest of the `remaining` rows, or `deleted` if it has none.
     """
-    values = ("latitude", "longitude", *HOURLY_MEASURES)
-    hours = (
-        raw.where(F.col("ts_utc").isNotNull())
-        .groupBy(*HOUR_KEY)
-        .agg(
-            newest(F.when(is_bad, F.col("load_id"))).alias("removed_load_id"),
-            newest(F.struct(F.col("load_id").alias("restored_load_id"), *values), ~is_bad).alias("heir"),
-        )
+    gone = staging.winners(removed).select(
+        *HOUR_KEY, F.col("load_id").alias("removed_load_id"), version_order().alias("removed_order")
     )
-    outcome = F.when(F.col("heir").isNull(), "deleted").otherwise("restored")
-    return hours.where(F.col("removed_load_id").isNotNull()).select(
-        *HOUR_KEY, outcome.alias("outcome"), "removed_load_id", "heir.*"
+    heirs, no_heir = staging.winners(remaining), F.col("load_id").isNull()
+    hours = gone.join(heirs, list(HOUR_KEY), "left").where(no_heir | (version_order() < F.col("removed_order")))
+    return hours.select(
+        *HOUR_KEY,
+        F.when(no_heir, "deleted").otherwise("restored").alias("outcome"),
+        "removed_load_id",
+        F.col("load_id").alias("restored_load_id"),
+        "latitude",
+        "longitude",
+        *HOURLY_MEASURES,
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meteoseries.functions.ridge import fit_line, line_at, line_sums
 from meteoseries.functions.times import day_number
 from meteoseries.operators import forecasting
-from meteoseries.operators.forecasting import FALLBACK_DAYS, FORECAST_DAYS, TrainingSettings, by_day
+from meteoseries.operators.forecasting import FALLBACK_DAYS, FORECAST_DAYS, TrainingSettings, in_day_order
 from meteoseries.operators.reports import forecast_panel
 
 ALPHAS = (0, 1, 10, 100, 1_000, 10_000)
@@ -61,23 +61,23 @@ def rolling_backtest(
     Training pairs are always the first ones of a series, so one running aggregate gives the line
     of every training size. Each past day looks its line up, and the work stays linear.
     """
-    position, day = F.col("position"), day_number("day_utc")
-    so_far = by_day().rowsBetween(Window.unboundedPreceding, 0)
-    numbered = forecasting.series(daily)
+    position, in_order = F.col("position"), in_day_order()
+    numbered = forecasting.series(daily).withColumn("point", F.struct(day_number("day_utc").alias("day"), "y"))
 
-    sums = line_sums(F.when(position > 0, position - 1), F.col("y"), over=so_far)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lines = (
-        numbered.withColumn("sums", sums)
+        numbered.withColumn("sums", line_sums(F.when(position > 0, position - 1), F.col("y"), over=so_far))
         .withColumns(fit_line(F.col("sums"), settings.alpha))
         .select("location_id", position.alias("training_size"), "coef", "intercept")
     )
+    recent = [F.lag("y", back).over(in_order) for back in range(1, FALLBACK_DAYS)]
     origins = numbered.select(
         "location_id",
         position,
-        day.alias("origin"),
+        F.col("point.day").alias("origin"),
         forecasting.training_size(position).alias("training_size"),
-        F.avg("y").over(by_day().rowsBetween(1 - FALLBACK_DAYS, 0)).alias("fallback"),
-        F.collect_list(F.struct(day.alias("day"), "y")).over(by_day().rowsBetween(1, days)).alias("coming"),
+        (sum(recent, F.col("y")) / FALLBACK_DAYS).alias("fallback"),
+        F.array(*(F.lead("point", ahead).over(in_order) for ahead in range(1, days + 1))).alias("coming"),
     ).where(position + 1 >= settings.required_days)
 
     lead_day = F.col("day") - F.col("origin")

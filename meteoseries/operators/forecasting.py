@@ -7,7 +7,7 @@ the pairs. Everything here shuffles once, by location, and the calendar bounds a
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meteoseries.functions.ridge import fit_line, line_at, line_sums
@@ -36,10 +36,14 @@ class TrainingSettings:
             raise ValueError("alpha must be positive")
 
 
-def by_day():
+def in_day_order() -> WindowSpec:
     return Window.partitionBy("location_id").orderBy("day_utc")
 
 
+def _whole_series() -> WindowSpec:
+    return in_day_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def usable_days(daily: DataFrame) -> DataFrame:
     """The days that have a mean temperature."""
     return daily.where(F.col("avg_temp_2m").isNotNull()).select("location_id", "day_utc", "avg_temp_2m")
@@ -52,8 +56,8 @@ def _numbered(days: DataFrame) -> DataFrame:
         "location_id",
         "day_utc",
         value.alias("y"),
-        F.when(value.isNotNull(), F.count(value).over(by_day()) - 1).alias("position"),
-        F.count(value).over(by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n"),
+        F.when(value.isNotNull(), F.count(value).over(in_day_order()) - 1).alias("position"),
+        F.count(value).over(_whole_series()).alias("n"),
     )
 
 
@@ -80,15 +84,14 @@ def as_pairs(numbered: DataFrame, horizon: Column | int = 1) -> DataFrame:
     return numbered.withColumns({"x": x, "trains": x < training_size(F.col("n") - horizon)})
 
 
-def with_training_sums(pairs: DataFrame, *model_key: str) -> DataFrame:
-    """Add to every pair the `sums` over the training pairs of its model."""
-    model = Window.partitionBy("location_id", *model_key)
-    return pairs.withColumn("sums", line_sums(F.when(F.col("trains"), F.col("x")), F.col("y"), over=model))
+def with_training_sums(pairs: DataFrame) -> DataFrame:
+    """Add to every pair the `sums` over its location's training pairs."""
+    return pairs.withColumn("sums", line_sums(F.when(F.col("trains"), F.col("x")), F.col("y"), over=_whole_series()))
 
 
-def with_line(pairs: DataFrame, alpha: float, *model_key: str) -> DataFrame:
-    """Add to every pair the `coef` and `intercept` fitted to the training pairs of its model."""
-    return with_training_sums(pairs, *model_key).withColumns(fit_line(F.col("sums"), alpha)).drop("sums")
+def with_line(pairs: DataFrame, alpha: float) -> DataFrame:
+    """Add to every pair the `coef` and `intercept` fitted to its location's training pairs."""
+    return with_training_sums(pairs).withColumns(fit_line(F.col("sums"), alpha)).drop("sums")
 
 
 def holdout_error() -> Column:
@@ -131,7 +134,7 @@ def supervised_pairs(daily: DataFrame, horizon: int = 1) -> DataFrame:
         "location_id",
         "x",
         "y",
-        F.lag("day_utc", horizon).over(by_day()).alias("day_utc"),
+        F.lag("day_utc", horizon).over(in_day_order()).alias("day_utc"),
         F.col("day_utc").alias("target_day_utc"),
         F.when(F.col("trains"), "train").otherwise("test").alias("subset"),
     )
@@ -220,9 +223,13 @@ def forecast_by_horizon(
     horizon = F.col("horizon_days")
     horizons = series(daily).withColumn("horizon_days", F.explode(F.sequence(F.lit(1), F.lit(days))))
     pairs = as_pairs(horizons.where(F.col("n") - horizon >= settings.required_days - 1), horizon)
+    # Aggregating the training pairs, rather than windowing them, spares sorting a copy per horizon.
+    model_key = ["location_id", "horizon_days"]
+    sums = pairs.where("trains").groupBy(*model_key).agg(line_sums(F.col("x"), F.col("y")).alias("sums"))
     models = (
-        with_line(pairs, settings.alpha, "horizon_days")
-        .groupBy("location_id", "horizon_days")
+        pairs.where("NOT trains")
+        .join(sums.withColumns(fit_line(F.col("sums"), settings.alpha)), model_key)
+        .groupBy(*model_key)
         .agg(*line_and_mae(), F.max("position").alias("last_position"), F.max("day_utc").alias("last_day"))
     )
     return models.select(

@@ -3,15 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteoseries.functions.times import (
-    SECONDS_PER_HOUR,
-    day_number,
-    day_text,
-    hour_start,
-    midnight,
-    plus_hours,
-    seconds_between,
-)
+from meteoseries.functions.times import EPOCH, day_text, hour_number, instant, midnight, plus_hours
 from meteoseries.schemas import HOURLY_MEASURES
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
@@ -22,23 +14,25 @@ def temperature_gaps(staged: DataFrame) -> DataFrame:
 
     Missing hours are never generated: a gap is read off the hours on either side of it.
     """
-    hours = staged.groupBy("location_id", hour_start("ts_utc").alias("hour")).agg(
+    hours = staged.groupBy("location_id", hour_number("ts_utc").alias("hour")).agg(
         F.bool_or(F.col("temperature_2m").isNotNull()).alias("covered")
     )
-    hour, covered = F.col("hour"), F.col("covered")
-    in_order = Window.partitionBy("location_id").orderBy("hour")
-    last_covered = F.max(F.when(covered, hour)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    hour, covered, first, last = map(F.col, ("hour", "covered", "first", "last"))
+    in_order = Window.partitionBy("location_id").orderBy(hour)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    after_last_covered = F.max(F.when(covered, hour)).over(before) + 1
     ends_span = F.lead(hour).over(in_order).isNull()
     gaps = hours.select(
         "location_id",
-        F.coalesce(plus_hours(last_covered, 1), F.first(hour).over(in_order)).alias("gap_start"),
-        F.when(covered, plus_hours(hour, -1)).when(ends_span, hour).alias("gap_end"),
-    ).where(F.col("gap_start") <= F.col("gap_end"))
-    return gaps.withColumns(
-        {
-            "missing_hours": (seconds_between("gap_start", "gap_end") / SECONDS_PER_HOUR).cast("bigint") + 1,
-            "days_touched": day_number("gap_end") - day_number("gap_start") + 1,
-        }
+        F.coalesce(after_last_covered, F.min(hour).over(before), hour).alias("first"),
+        F.when(covered, hour - 1).when(ends_span, hour).alias("last"),
+    )
+    return gaps.where(first <= last).select(
+        "location_id",
+        plus_hours(instant(EPOCH), first).alias("gap_start"),
+        plus_hours(instant(EPOCH), last).alias("gap_end"),
+        (last - first + 1).cast("bigint").alias("missing_hours"),
+        (F.floor(last / 24) - F.floor(first / 24) + 1).cast("int").alias("days_touched"),
     )
 
 

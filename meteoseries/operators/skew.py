@@ -86,7 +86,8 @@ def over_earlier_loads(
     def before(partition: Sequence[str], order: Column | str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
-    blocks, block_key = rows.withColumn("_block", F.floor(load_number() / SECONDS_PER_HOUR)), [*keys, "_block"]
+    blocks = materialize(rows).withColumn("_block", F.floor(load_number() / SECONDS_PER_HOUR))
+    block_key = [*keys, "_block"]
     earlier_rows, earlier_blocks = before(block_key, load_number()), before(keys, "_block")
     totals = blocks.groupBy(*block_key).agg(*(fold(value).alias(name) for name, fold, value in wanted))
     carried = F.struct(*(fold(name).over(earlier_blocks).alias(name) for name, fold, _ in wanted))

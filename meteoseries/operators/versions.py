@@ -45,7 +45,7 @@ def _deliveries(raw: DataFrame) -> DataFrame:
 
 
 def _busy_deliveries(raw: DataFrame) -> DataFrame:
-    deliveries = materialize(staging.most_recent(raw, *HOUR_KEY, "load"))
+    deliveries = staging.most_recent(raw, *HOUR_KEY, "load")
     this = F.struct("load", F.struct(*HOURLY_MEASURES).alias("measures"))
     before = over_earlier_loads(deliveries, HOUR_KEY, maxima={"previous": this})
     return _compared(before, F.col("previous.measures")).drop("previous")
@@ -68,7 +68,7 @@ def _versions(raw: DataFrame) -> DataFrame:
 
 def _busy_versions(raw: DataFrame) -> DataFrame:
     starts, version_key = (F.col("kind") != "unchanged").cast("int"), [*HOUR_KEY, "version_no"]
-    counted = over_earlier_loads(materialize(_busy_deliveries(raw)), HOUR_KEY, sums={"started": starts})
+    counted = over_earlier_loads(_busy_deliveries(raw), HOUR_KEY, sums={"started": starts})
     numbered = materialize(counted.withColumn("version_no", (F.col("started") + starts).cast("int")))
     first = numbered.where(starts == 1)
     following = first.select(*HOUR_KEY, (F.col("version_no") - 1).alias("version_no"), "load_id")

@@ -1,5 +1,6 @@
 """Setting a warehouse up, and repairing and shrinking its hourly tables."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
@@ -16,6 +17,8 @@ from meteoseries.sources import files
 from meteoseries.sources.tables import Table
 from meteoseries.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 NAMESPACES = ("raw_weather", "analytics")
 
 
@@ -33,9 +36,8 @@ def describe(tables: Sequence[Table]) -> DataFrame:
     """One row per table and stored column, with the table's row count."""
 
     def described(table: Table) -> DataFrame:
-        name = table.path.rpartition("/")[2]
         columns = [
-            F.struct(F.lit(name), F.lit(field.name), F.lit(position), F.lit(field.dataType.simpleString()))
+            F.struct(F.lit(table.name), F.lit(field.name), F.lit(position), F.lit(field.dataType.simpleString()))
             for position, field in enumerate(table.stored_schema(), start=1)
         ]
         listed = F.inline(F.array(*columns)).alias("table_name", "column_name", "pos", "data_type")
@@ -52,25 +54,46 @@ def backfill(warehouse: Warehouse, start: datetime, end: datetime) -> None:
         refresh_days(warehouse, hours)
 
 
+def _rewrite_raw(warehouse: Warehouse, rows: DataFrame, near: DataFrame | None = None) -> None:
+    """Replace partitions of raw with `rows`. Nothing can rebuild raw, so a copy is kept until that is done."""
+    warehouse.raw_rewrite.replace(rows)
+    copy = warehouse.raw_rewrite.read()
+    warehouse.raw.replace_near(copy, copy if near is None else near)
+    warehouse.raw_rewrite.truncate()
+
+
+def _recover_raw(warehouse: Warehouse) -> bool:
+    """If a rewrite stopped in the middle, put back whatever raw lacks of its copy. Returns whether one did."""
+    copy = warehouse.raw_rewrite.read()
+    if copy.isEmpty():
+        return False
+    log.warning("Recovering %s from an unfinished rewrite", warehouse.raw.path)
+    warehouse.raw.append_missing(copy)
+    return True
+
+
 def purge_bad_loads(warehouse: Warehouse) -> DataFrame:
     """Move the loads that block the raw gate to `purged_rows`, and undo them in staging.
 
     Returns the `cleanup.repairs` made. Raw is changed last, so a purge that stops can be run again.
     """
-    raw = warehouse.raw
-    bad = Lookup(cleanup.bad_loads(raw.read()).withColumn("is_bad", F.lit(True)), LOAD_KEY)
-    bad_rows = materialize(bad.onto(raw.read(), "left_semi"))
-    their_hours = Lookup(bad_rows.select(*HOUR_KEY).distinct(), HOUR_KEY)
-    all_versions = bad.onto(their_hours.onto(raw.read_near(bad_rows), "left_semi"), "left")
-    repairs = materialize(cleanup.repairs(all_versions, F.col("is_bad").isNotNull()))
+    interrupted = _recover_raw(warehouse)
+    raw = warehouse.raw.read()
+    # A stopped purge may already have removed the very rows that made a load bad.
+    evidence = raw.union(warehouse.purged_rows.read()) if interrupted else raw
+    bad = Lookup(cleanup.bad_loads(evidence), LOAD_KEY)
+    bad_rows = materialize(bad.onto(raw, "left_semi"))
+    good_rows = bad.onto(warehouse.raw.read_near(bad_rows), "left_anti")
+    affected = Lookup(bad.rows.select("location_id").distinct(), ["location_id"])
+    repairs = materialize(cleanup.repairs(bad_rows, affected.onto(good_rows, "left_semi")))
 
     warehouse.purged_rows.append_missing(bad_rows)
     if warehouse.staged.exists():
         restored = staging.as_staged(repairs.where(F.col("restored_load_id").isNotNull()))
-        warehouse.staged.merge(restored, removing=repairs.select(*HOUR_KEY))
+        warehouse.staged.upsert(restored, removing=repairs.select(*HOUR_KEY))
         if warehouse.daily.exists():
             refresh_days(warehouse, repairs)
-    raw.delete(bad_rows.select(*LOAD_KEY, "ts_utc").distinct())
+    _rewrite_raw(warehouse, good_rows, near=bad_rows)
     return repairs
 
 
@@ -78,13 +101,8 @@ def compact_raw(warehouse: Warehouse, lookback: timedelta = staging.LOOKBACK, si
     """Drop repeats from raw, and superseded versions of the hours before each location's lookback.
 
     With `since`, the weeks before that one are neither read nor written, which suits a routine run.
-    The kept rows are saved in `raw_rewrite` while raw is rewritten. If that table still has rows,
-    a compaction stopped in the middle, and whatever raw lacks of them is put back first.
     """
-    raw, safe_copy = warehouse.raw, warehouse.raw_rewrite
-    if not safe_copy.read().isEmpty():
-        raw.append_missing(safe_copy.read())
+    _recover_raw(warehouse)
+    raw = warehouse.raw
     weeks = raw.read() if since is None else raw.read_near(raw.read_between("ts_utc", since))
-    safe_copy.replace(cleanup.compact(weeks, lookback))
-    raw.replace_partitions(safe_copy.read())
-    safe_copy.truncate()
+    _rewrite_raw(warehouse, cleanup.compact(weeks, lookback))

@@ -96,7 +96,7 @@ def refresh_days(warehouse: Warehouse, hours: DataFrame) -> None:
     """Roll up again just the days of `hours`, which have changed in staging. An emptied day is removed."""
     touched = hours.select("location_id", midnight("ts_utc").alias("day_utc")).distinct()
     days = rollup(warehouse.staged.read_near(hours)).join(touched, list(DAY_KEY), "left_semi")
-    warehouse.daily.merge(days, removing=touched)
+    warehouse.daily.upsert(days, removing=touched)
 
 
 def check_stage(

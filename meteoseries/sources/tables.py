@@ -1,12 +1,11 @@
 """Parquet tables with declared columns: append, upsert and replace.
 
 Partitioned tables are changed with Spark's dynamic partition overwrite, which swaps partitions in
-only after every task has succeeded, so a failed job leaves the old rows in place. The swap isn't
-atomic across partitions: give each table one writer at a time.
+only after every task has succeeded, so a failed job leaves the old rows in place. The swap itself
+isn't atomic: give each table one writer at a time.
 """
 
 import secrets
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -42,9 +41,9 @@ def without_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
 class Table:
     """A folder of Parquet files. Every write must have exactly the columns of `schema`.
 
-    `key` identifies a row for `upsert` and `append_missing`. A table that doesn't exist yet reads
-    as empty, unless it is `read_only` and so must be there. The folder column is a matter of
-    layout and never shows in what is read.
+    `key` identifies a row for `append_missing` and for `upsert`, which also needs a `partitioning`.
+    A table that doesn't exist yet reads as empty, unless it is `read_only` and so must be there.
+    The folder column is a matter of layout and never shows in what is read.
     """
 
     spark: SparkSession
@@ -54,13 +53,18 @@ class Table:
     partitioning: Partitioning | None = None
     read_only: bool = False
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def exists(self) -> bool:
         return self.read_only or any(files.visible_entries(self.spark, self.path))
 
     def stored_schema(self) -> T.StructType:
         """The columns as the files have them, whatever is declared now."""
-        sample = next(files.visible_entries(self.spark, self.path))
-        return self.spark.read.parquet(f"{self.path}/{sample}").schema
+        entries = (f"{self.path}/{name}" for name in files.visible_entries(self.spark, self.path))
+        sample = next((entry for entry in entries if any(files.visible_entries(self.spark, entry))), None)
+        return self.spark.read.parquet(sample).schema if sample else self.schema
 
     def read(self) -> DataFrame:
         return self._scan().select(*self.schema.names) if self.exists() else self._no_rows()
@@ -85,7 +89,8 @@ class Table:
     def create(self) -> None:
         """Make the table, empty but typed, unless it exists."""
         if not self.exists():
-            self._write_empty(f"{self.partitioning.name}={_NULL_PARTITION}" if self.partitioning else "")
+            folder = f"{self.partitioning.name}={_NULL_PARTITION}" if self.partitioning else ""
+            self._no_rows().write.mode("append").parquet(f"{self.path}/{folder}")
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add `rows`. Without `rebalance`, the task that computes a row also writes it."""
@@ -102,39 +107,42 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. Only a partitioned table can be rebuilt from its own rows."""
         require_columns(self.path, self.schema, rows.schema)
-        stored = self._folders() if self.partitioning else set()
-        self._overwrite(rows, emptied=stored and stored - self._folders_of(rows))
+        stored = self._own_entries()
+        self._overwrite(rows, emptied=stored - self._folders_of(rows) if stored and self.partitioning else set())
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the partitions they fall into."""
+    def replace_near(self, rows: DataFrame, near: DataFrame) -> None:
+        """Make `rows` the whole content of their partitions and of those that `near` fall into."""
         self._check_increment(rows)
-        self._write(rows, "overwrite")
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert `rows` in place of the stored rows with the same key."""
-        if not self.exists():
-            self.append(rows)
-            return
-        self._check_increment(rows)
-        rows = materialize(rows)
-        self._swap(rows, rows.select(*self.key), also_search=set())
+        self._overwrite(rows, emptied=set() if near is rows else self._folders_of(near) - self._folders_of(rows))
 
     def replace_locations(self, rows: DataFrame, locations: DataFrame) -> None:
         """Insert `rows` in place of all stored rows of `locations`."""
-        self.merge(rows, removing=locations.select("location_id"))
+        self.upsert(rows, removing=locations.select("location_id"))
+
+    def upsert(self, rows: DataFrame, removing: DataFrame | None = None) -> None:
+        """Delete the stored rows that match `removing`, by default the keys of `rows`, then insert `rows`.
 
-    def merge(self, rows: DataFrame, removing: DataFrame) -> None:
-        """Delete the stored rows that match `removing` in its columns, then insert `rows`."""
+        Only the partitions that can be affected are read and rewritten.
+        """
         if not self.exists():
             self.append(rows)
             return
         self._check_increment(rows)
-        can_be_placed = self.partitioning.source in removing.columns
-        self._swap(materialize(rows), removing, self._folders_of(removing) if can_be_placed else self._folders())
+        rows = materialize(rows)
+        filled = self._folders_of(rows)
+        if removing is None:
+            removing, shrinking = rows.select(*self.key), set()
+        elif self.partitioning.source in removing.columns:
+            shrinking = (self._own_entries() & self._folders_of(removing)) - filled
+        else:
+            shrinking = self._own_entries() - filled
+
+        def kept(folders: set[str]) -> DataFrame:
+            return without_matches(self._read_folders(folders), removing)
 
-    def delete(self, keys: DataFrame) -> None:
-        """Delete the stored rows that match `keys` in its columns."""
-        self.merge(self._no_rows(), removing=keys)
+        if filled or shrinking:
+            emptied = shrinking - self._folders_of(kept(shrinking)) if shrinking else set()
+            self._overwrite(kept(filled | shrinking).unionByName(rows), emptied)
 
     def truncate(self) -> None:
         self.replace(self._no_rows())
@@ -144,11 +152,13 @@ class Table:
             require_columns(f"the stored table {self.path}", self.stored_schema(), rows.schema)
         require_columns(self.path, self.schema, rows.schema)
 
-    def _folders(self) -> set[str]:
-        folders = set(files.visible_entries(self.spark, self.path))
-        if not all(folder.startswith(f"{self.partitioning.name}=") for folder in folders):
-            raise ValueError(f"{self.path} holds more than a table partitioned by {self.partitioning.name}")
-        return folders
+    def _own_entries(self) -> set[str]:
+        """The partition folders, or else the data files. Raises rather than let other content be overwritten."""
+        prefix = f"{self.partitioning.name}=" if self.partitioning else "part-"
+        entries = set(files.visible_entries(self.spark, self.path))
+        if foreign := [name for name in entries if not name.startswith(prefix)]:
+            raise ValueError(f"{self.path} holds more than a table of this layout: {min(foreign)}")
+        return entries
 
     def _no_rows(self) -> DataFrame:
         return no_rows(self.spark, self.schema)
@@ -166,40 +176,24 @@ class Table:
         return {f"{layout.name}={text or _NULL_PARTITION}" for (text,) in texts}
 
     def _read_folders(self, folders: set[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in sorted(folders & self._folders())]
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders & self._own_entries())]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._no_rows()
 
-    def _swap(self, rows: DataFrame, removing: DataFrame, also_search: set[str]) -> None:
-        """Rewrite the partitions of `rows` and those in `also_search`, and no others."""
-        filled = self._folders_of(rows)
-        at_risk = also_search and (also_search & self._folders()) - filled
-        left_over = at_risk and self._folders_of(without_matches(self._read_folders(at_risk), removing))
-        if filled or at_risk:
-            kept = without_matches(self._read_folders(filled | at_risk), removing)
-            self._overwrite(kept.unionByName(rows), emptied=at_risk - left_over)
-
-    def _overwrite(self, rows: DataFrame, emptied: Iterable[str]) -> None:
+    def _overwrite(self, rows: DataFrame, emptied: set[str]) -> None:
         self._write(rows, "overwrite")
         # A dynamic overwrite leaves alone the partitions for which it has no rows.
         for folder in emptied:
-            self._write_empty(folder)
-
-    def _write_empty(self, folder: str) -> None:
-        self._no_rows().write.mode("overwrite").parquet(f"{self.path}/{folder}")
+            self._no_rows().write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _write(self, rows: DataFrame, mode: str, rebalance: bool = True) -> None:
         if self.read_only:
             raise PermissionError(f"{self.path} is read-only")
-        rows = rows.select(*self.schema.names)
-        if layout := self.partitioning:
-            if rebalance:
-                # This gathers small groups into one file and splits a large one over tasks.
-                rows = rows.withColumn("_group", layout.file_group()).hint("rebalance", "_group").drop("_group")
-            writer = rows.withColumn(layout.name, layout.folder()).write
-            writer.partitionBy(layout.name).option("partitionOverwriteMode", "dynamic")
-        else:
-            writer = rows.write
+        rows, layout = rows.select(*self.schema.names), self.partitioning
+        if layout and rebalance:
+            # This gathers small groups into one file and splits a large one over tasks.
+            rows = rows.withColumn("_group", layout.file_group()).hint("rebalance", "_group").drop("_group")
+        writer = rows.withColumn(layout.name, layout.folder()).write.partitionBy(layout.name) if layout else rows.write
         # With an attempt id of its own, a write can't commit the task files that a killed one left.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        writer.mode(mode).parquet(self.path)
+        writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)
         self.create()

@@ -51,8 +51,8 @@ class Warehouse:
     root: str
     external: Mapping[str, str] = field(default_factory=dict)
 
-    raw = _Declared("raw_weather/hourly", _STORED_RAW, _RAW_KEY, by_week("ts_utc"))
-    raw_rewrite = _Declared("raw_weather/hourly_rewrite", _STORED_RAW)
+    raw = _Declared("raw_weather/raw_hourly", _STORED_RAW, _RAW_KEY, by_week("ts_utc"))
+    raw_rewrite = _Declared("raw_weather/raw_rewrite", _STORED_RAW)
     purged_rows = _Declared("raw_weather/purged_rows", _STORED_RAW, _RAW_KEY, by_load_week())
     clean_rows = _Declared("raw_weather/clean_rows", schemas.RAW)
     quarantined_rows = _Declared("raw_weather/quarantined_rows", columns(schemas.RAW, reasons=STRING))
@@ -93,7 +93,9 @@ class Warehouse:
         ),
         layout=by_location(),
     )
-    labelling_outcomes = _per_run("labelling/outcomes", n_rows=INT, reply_id=BIGINT, n_items=INT, failure=STRING)
+    labelling_outcomes = _per_run(
+        "labelling/labelling_outcomes", n_rows=INT, reply_id=BIGINT, n_items=INT, failure=STRING
+    )
 
     models = _Declared("training/models", schemas.MODELS, ["location_id"], by_location())
     model_registry = _Declared(
@@ -104,7 +106,7 @@ class Warehouse:
     run_log = _Declared("training/run_log", schemas.RUN_LOG, layout=by_month("started_at"))
     trained_days = _per_run("training/trained_days", run_key=STRING)
     training_requests = _Declared(
-        "training/requests",
+        "training/training_requests",
         columns(location_id=BIGINT, run_date=STRING, run_key=STRING, payload_id=BIGINT),
         ["location_id", "run_date"],
         by_month("run_date"),
@@ -162,3 +164,9 @@ class Warehouse:
     @property
     def label_classifier_path(self) -> str:
         return f"{self.root}/training/label_classifier"
+
+    def create_views(self) -> None:
+        """Let SQL in this session read every table, under the name of its folder."""
+        for declared in vars(Warehouse).values():
+            if isinstance(declared, _Declared):
+                getattr(self, declared.name).read().createOrReplaceTempView(declared.folder.rpartition("/")[2])

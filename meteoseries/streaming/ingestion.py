@@ -45,7 +45,7 @@ def _runs(loads: DataFrame, history: DataFrame, lookback: timedelta) -> DataFram
     """
     start = history.select("location_id", F.struct("oldest_ts", "newest_ts", "staged_ts").alias("start"))
     runs = over_earlier_loads(loads, ["location_id"], maxima={"frontier_ts": F.col("newest_ts")})
-    runs = materialize(
+    runs = (
         gates.raw_gate_after_each_load(runs, history)
         .join(start, "location_id", "left")
         .withColumn("oldest_ts", F.least("start.oldest_ts", "oldest_ts"))
@@ -104,7 +104,7 @@ def ingest(
         if loaded is None:
             state.save(batch_id, history)
             return
-        loads = materialize(_profile(hourly_rows(loaded), *LOAD_KEY))
+        loads = _profile(hourly_rows(loaded), *LOAD_KEY)
         runs = materialize(_runs(loads, history, lookback))
         warehouse.load_verdicts.append_missing(runs.select(*warehouse.load_verdicts.schema.names))
         _stage(warehouse, runs)

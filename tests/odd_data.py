@@ -100,7 +100,7 @@ def _enriched(random, daily):
                 stored = row | {
                     "day_utc": random.choice([str(row["day_utc"].date())] * 9 + [None]),
                     "label": random.choice([*LABELS, *LABELS, None, "Clear", ""] if row["location_id"] % 2 else LABELS),
-                    "summary": random.choice([None, " \t", "un deux trois", "mot " * 20, "mot\n" * 21]),
+                    "summary": random.choice([None, " \t", "un\u00a0deux trois", "mot " * 20, "mot\n" * 21]),
                 }
                 rows.append(stored | random.choice([{}, {}, {"max_temp_2m": None}]))
     return rows

@@ -28,7 +28,7 @@ def parsed(spark, texts):
 def test_only_one_strict_json_value_is_a_document(spark):
     valid = ["{}", ' \r\n\t{"a": [1, null]} \n', "null", '"x"', "-0.5e3", '{"a": 1, "a": 2}']
     invalid = [None, "", " ", "{} x", "{}{}", "1,2", "1]", "{},0] x", "{'a': 1}", "[1,]", '{"a": 1', "NaN", "01"]
-    invalid += ["[Infinity]", '"line\nbreak"', r'"\x"', "/**/1", "﻿{}", " {}", "{a: 1}", "+1", "1."]
+    invalid += ["[Infinity]", '"line\nbreak"', r'"\x"', "/**/1", "\ufeff{}", "\u00a0{}", "{a: 1}", "+1", "1."]
     verdicts = parsed(spark, valid + invalid).select("text", F.isnotnull("document"))
     assert dict(verdicts.collect()) == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
 
@@ -147,4 +147,4 @@ def test_summary_shows_exactly_one_decimal(spark):
 
 
 def test_words_are_parted_by_plain_white_space_only(spark):
-    evaluate(spark, labels.word_count, {None: 0, " \t\r\n": 0, "26 °C": 1, " Beau  temps\n! ": 3})
+    evaluate(spark, labels.word_count, {None: 0, " \t\r\n": 0, "26\u00a0°C": 1, " Beau  temps\n! ": 3})

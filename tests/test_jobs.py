@@ -104,6 +104,16 @@ def test_a_compaction_that_stops_while_swapping_loses_nothing(spark, warehouse):
     assert_rows(cleanup.compact(warehouse.raw.read()), warehouse.raw.read())
 
 
+def test_a_purge_that_stops_while_swapping_is_finished_by_the_next(spark, warehouse):
+    good, bad = [raw_row(day(0)), raw_row(day(20))], [raw_row(day(0), None, "2"), raw_row(day(20), 5.0, "2")]
+    loading.import_raw(warehouse, frame(spark, good + bad, schemas.RAW))
+    assert stopped_after(2, lambda: maintenance.purge_bad_loads(warehouse))
+    shutil.rmtree(min(Path(warehouse.raw.path).glob("*=2025-*")))
+    maintenance.purge_bad_loads(warehouse)
+    assert_rows(warehouse.raw.read().drop("payload_id"), [row.values() for row in good])
+    assert_rows(warehouse.purged_rows.read().drop("payload_id"), [row.values() for row in bad])
+
+
 def test_a_routine_compaction_leaves_earlier_weeks_alone(spark, warehouse):
     rows = [raw_row(day(number), load=load) for number in (0, 9, 12, 20) for load in ("1", "2")]
     loading.import_raw(warehouse, frame(spark, rows, schemas.RAW))
