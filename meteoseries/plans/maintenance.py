@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteoseries.functions.times import as_utc
 from meteoseries.operators import cleanup, staging
 from meteoseries.operators.skew import Lookup
 from meteoseries.plans.transform import refresh_days
@@ -48,6 +49,8 @@ def describe(tables: Sequence[Table]) -> DataFrame:
 
 def backfill(warehouse: Warehouse, start: datetime, end: datetime) -> None:
     """Stage the hours from `start` up to `end` from all loads, whatever the lookback, and redo their days."""
+    if as_utc(start) >= as_utc(end):
+        raise ValueError(f"The range from {start} to {end} is empty")
     hours = materialize(staging.latest_per_hour(warehouse.raw.read_between("ts_utc", start, end)))
     warehouse.staged.upsert(hours)
     if warehouse.daily.exists():

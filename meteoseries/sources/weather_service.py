@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoseries.schemas import HOURLY_MEASURES
-from meteoseries.sources.remote import Response, Sender, send_each
+from meteoseries.sources.remote import Response, Sender, require_web_address, send_each
 
 Transport = Callable[[DataFrame], DataFrame]
 
@@ -39,6 +39,9 @@ class HttpTransport:
     concurrency: int = 8
     open_session: Callable[[], requests.Session] = requests.Session
 
+    def __post_init__(self):
+        require_web_address(self.url)
+
     def __call__(self, rows: DataFrame) -> DataFrame:
         return send_each(rows, self.connect, self.concurrency)
 
