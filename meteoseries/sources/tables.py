@@ -24,6 +24,9 @@ from meteoseries.sources.partitioning import Partitioning
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Readers split their work by bytes. This keeps rows that compress very well from piling up in one task.
+_MAX_ROWS_PER_FILE = 2_000_000
+
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
@@ -195,5 +198,6 @@ class Table:
         writer = rows.withColumn(layout.name, layout.folder()).write.partitionBy(layout.name) if layout else rows.write
         # With an attempt id of its own, a write can't commit the task files that a killed one left.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)
+        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_MAX_ROWS_PER_FILE)
+        writer.mode(mode).parquet(self.path)
         self.create()

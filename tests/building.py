@@ -3,6 +3,7 @@
 import json
 from datetime import datetime, timedelta
 from itertools import count
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -85,6 +86,17 @@ def payload(number, body, status=200, location=1, **more):
     } | more
 
 
+def damaged(text, pieces, variants=3_000):
+    """Variants of `text`, each with a few characters cut out or one of `pieces` put in, in up to two places."""
+    random = Random(1)
+    for _ in range(variants):
+        variant = text
+        for _ in range(random.randint(1, 2)):
+            at = random.choice([0, len(variant), *(random.randrange(len(variant)) for _ in range(10))])
+            variant = variant[:at] + random.choice(["", *pieces]) + variant[at + random.choice([0, 0, 1, 3]) :]
+        yield variant
+
+
 def chat_body(content, **more):
     return json.dumps({"choices": [{"finish_reason": "stop", "message": {"content": content}}]} | more)
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 
@@ -34,9 +35,11 @@ def payload_error(payload):
 
 
 def _utc(text):
+    if not isinstance(text, str) or not re.fullmatch(r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:[\d.]+)?(Z|[+-][\d:]+)?", text):
+        return None
     try:
         moment = datetime.fromisoformat(text)
-    except (TypeError, ValueError):
+    except ValueError:
         return None
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
@@ -58,6 +61,30 @@ def payload_rows(payloads):
             )
 
 
+def reply_content(reply):
+    document = strict_json(reply["body"])
+    if _transport_error(reply) or not isinstance(document, dict) or document.get("error"):
+        return None
+    try:
+        content = document["choices"][0]["message"]["content"]
+    except (LookupError, TypeError):
+        return None
+    return content if isinstance(content, str) else None
+
+
+def reply_verdict(reply):
+    """The verdict and the items of a reply whose content, if it has any, is a text."""
+    content = reply_content(reply)
+    if content is None:
+        return "no_content", None
+    first_line, line_feed, rest = content.strip().partition("\n")
+    span = re.search(r"\[.*\]", rest if first_line.startswith("```") and line_feed else content, re.DOTALL)
+    items = strict_json(span[0]) if span else INVALID
+    if items is INVALID:
+        return "bad_array" if span else "no_array", None
+    return "ok" if len(items) == reply["n_rows"] else "wrong_count", items
+
+
 def grouped(rows, *names):
     groups = defaultdict(list)
     for row in rows:

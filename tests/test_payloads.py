@@ -7,7 +7,7 @@ from meteoseries import schemas
 from meteoseries.operators import payloads
 from meteoseries.queries import ingestion
 from tests import by_hand
-from tests.building import frame, payload
+from tests.building import damaged, frame, payload
 from tests.comparing import assert_rows, dataset_rows
 
 TIMES = ["2026-03-04T00:00", "2026-03-04T01:00"]
@@ -76,6 +76,17 @@ def test_rows_equal_those_read_by_hand(spark, folder):
     assert_rows(ingestion.explode_hourly(spark, folder), in_order, tolerance=0)
 
 
+def test_damaged_bodies_are_judged_and_read_as_by_hand(spark):
+    body = json.dumps({"unit": [{"a": "°C"}], "hourly": {"time": TIMES, "temperature_2m": [-1.5, 20], "x": [0]}})
+    pieces = [*'[]{},:"\'\\ \n0e.-', "null", "true", "NaN", '"7",', '"hourly": {},', '"time": [],']
+    rows = [payload(number, text) for number, text in enumerate(damaged(body, pieces))]
+    decoded = payloads.decode(saved(spark, *rows))
+    assert_rows(decoded.select("payload_id", "error"), [(r["payload_id"], by_hand.payload_error(r)) for r in rows])
+    names = "row_id", "ts_utc", "temperature_2m"
+    expected = [[row[name] for name in names] for row in by_hand.payload_rows(rows)]
+    assert_rows(payloads.hourly_rows(decoded).select(*names), expected, tolerance=0)
+
+
 def test_drift_counts_null_fields_as_present_and_empty_payloads_as_lacking(spark):
     bodies = ['{"hourly": {"time": [], "Time": null, "": 1}}', '{"hourly": {"time": {}}}', '{"hourly": {}}', "x"]
     rows = [payload(number, body) for number, body in enumerate(bodies)]
