@@ -59,18 +59,19 @@ def raw_counts_pass(prefix: str = "") -> Column:
     return (null_times == 0) & (null_temperatures == 0) & (out_of_range <= tolerated)
 
 
-def raw_gate_after_each_load(loads: DataFrame, history: DataFrame) -> DataFrame:
+def raw_gate_after_each_load(loads: DataFrame, history: DataFrame, **earlier_maxima: Column) -> DataFrame:
     """Turn the `RAW_COUNTS` of each load into running counts, and add `passed` and `flipped`.
 
-    `history` has each location's counts from before all of these loads. Other columns of `loads`
-    are kept. A location without rows passes, so a first load flips the verdict only by failing.
+    `history` has each location's counts from before all of these loads. A location without rows
+    passes, so a first load flips the verdict only by failing. Other columns of `loads` are kept,
+    and `earlier_maxima` are taken over the earlier ones in the same scan.
     """
     own = {f"before_{name}": F.col(name) for name in RAW_COUNTS}
     start = history.select("location_id", F.struct(*RAW_COUNTS).alias("start"))
     return (
-        over_earlier_loads(loads, ["location_id"], sums=own)
+        over_earlier_loads(loads, ["location_id"], sums=own, maxima=earlier_maxima)
         .join(start, "location_id", "left")
-        .withColumns({f"before_{n}": F.col(f"before_{n}") + F.zeroifnull(f"start.{n}") for n in RAW_COUNTS})
+        .withColumns({f"before_{name}": F.col(f"before_{name}") + F.zeroifnull(f"start.{name}") for name in RAW_COUNTS})
         .withColumns({name: F.col(f"before_{name}") + F.col(name) for name in RAW_COUNTS})
         .withColumns({"passed": raw_counts_pass(), "flipped": raw_counts_pass() != raw_counts_pass("before_")})
         .drop("start", *own)

@@ -3,6 +3,8 @@
 import sys
 import tempfile
 from collections.abc import Mapping
+from posixpath import normpath
+from urllib.parse import urlsplit
 from uuid import uuid4
 from weakref import WeakSet
 
@@ -37,12 +39,13 @@ def shared_folder(spark: SparkSession) -> str:
     without that setting, and gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="meteoseries-")
-    if context.getCheckpointDir() is None:
+    configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured is None and in_use is not None:
+        return in_use
+    if configured is None and not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    folder = configured or tempfile.mkdtemp(prefix="meteoseries-")
+    if in_use is None or f"{normpath(urlsplit(folder).path)}/" not in in_use:
         context.setCheckpointDir(folder)
     return folder
 

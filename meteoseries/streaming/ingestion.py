@@ -44,9 +44,8 @@ def _runs(loads: DataFrame, history: DataFrame, lookback: timedelta) -> DataFram
     the cutoff follows from the earlier passing runs, and no loop over the loads is needed.
     """
     start = history.select("location_id", F.struct("oldest_ts", "newest_ts", "staged_ts").alias("start"))
-    runs = over_earlier_loads(loads, ["location_id"], maxima={"frontier_ts": F.col("newest_ts")})
     runs = (
-        gates.raw_gate_after_each_load(runs, history)
+        gates.raw_gate_after_each_load(loads, history, frontier_ts=F.col("newest_ts"))
         .join(start, "location_id", "left")
         .withColumn("oldest_ts", F.least("start.oldest_ts", "oldest_ts"))
         .withColumn("newest_ts", F.greatest("start.newest_ts", "frontier_ts", "newest_ts"))

@@ -18,6 +18,15 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert configured in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_changed_setting_is_followed(spark, tmp_path):
+    other = spark.newSession()
+    other.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    other.conf.set("spark.checkpoint.dir", tmp_path.as_uri())
+    assert materialize(other.range(1)).count() == 1
+    assert list(tmp_path.glob("*/rdd-*"))
+    assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_without_setting("yarn"))
