@@ -103,6 +103,12 @@ def text_fields_at(document: Column | str, names: Sequence[str], path: str = "$"
     return F.try_variant_get(document, path, as_array_of("binary")).cast(as_array_of("string"))
 
 
+def as_json(value: Column) -> Column:
+    """A value as compact JSON. `to_json` alone would turn the number 1.0 into 1."""
+    lost_its_fraction = F.schema_of_variant(value).rlike(r"^DECIMAL\(\d+,0\)") & value.try_cast("bigint").isNotNull()
+    return F.concat(F.to_json(value), F.when(lost_its_fraction, ".0").otherwise(""))
+
+
 def is_truthy(document: Column | str, path: str) -> Column:
     """False for a missing value, null, false, zero and an empty text, list or object."""
     written = F.to_json(value_at(document, path))

@@ -1 +1,4 @@
-"""DataFrame-to-DataFrame transformations. They know no table and no path."""
+"""DataFrame-to-DataFrame transformations, which know no table and no path.
+
+Most are lazy. Those that size a lookup, look for busy hours or fit a model run Spark jobs at once.
+"""

@@ -161,7 +161,7 @@ def train(
     )
     trained = F.col("available_days") >= settings.required_days
 
-    def if_trained(name: str, otherwise) -> Column:
+    def if_trained(name: str, otherwise: Column | float | None) -> Column:
         return F.when(trained, F.col(name)).otherwise(otherwise).alias(name)
 
     return fitted.select(

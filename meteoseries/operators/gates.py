@@ -1,5 +1,6 @@
 """The gates that decide whether a location's data, labels and model may be used."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
 
@@ -83,7 +84,10 @@ def _age_hours(as_of: datetime) -> Column:
 
 
 def freshness(
-    hourly: DataFrame, as_of: datetime, layers=tuple(FRESHNESS_LIMITS), locations: DataFrame | None = None
+    hourly: DataFrame,
+    as_of: datetime,
+    layers: Sequence[str] = tuple(FRESHNESS_LIMITS),
+    locations: DataFrame | None = None,
 ) -> DataFrame:
     """Grade the age of each location's newest hour as `pass`, `warn` or `error` by each layer's limits.
 

@@ -19,9 +19,9 @@ _MAX_STEPS = 100_000
 def fit_huber_line(y: np.ndarray, delta: float, alpha: float) -> tuple[float, float, float]:
     """The `coef`, `intercept` and loss of the best line through `y` at positions 0, 1, 2 and so on.
 
-    Each step takes the better of a reweighted least-squares step, which always descends, and a
-    Newton step, which is exact once the outliers are known. It ends when the dual problem proves
-    the loss all but minimal, or when no step lowers it any more.
+    Each step is the best of several between a reweighted least-squares step, which always descends,
+    and a Newton step, which gives outliers no curvature and is exact once they are known. It ends
+    when the dual problem proves the loss all but minimal, or when no step lowers it any more.
     """
     middle, level = (len(y) - 1) / 2, np.median(y)
     x, y = np.arange(len(y)) - middle, y - level

@@ -25,7 +25,7 @@ class Lookup:
     large table isn't shuffled. Beyond that the join is salted, so a busy key spreads over tasks.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], max_broadcast_rows=1_000_000, salts=32):
+    def __init__(self, rows: DataFrame, on: Sequence[str], max_broadcast_rows: int = 1_000_000, salts: int = 32):
         self.rows = materialize(rows)
         self.on = list(on)
         self.max_broadcast_rows = max_broadcast_rows

@@ -57,11 +57,12 @@ def by_year(time: str) -> Partitioning:
     return Partitioning("utc_year", T.DateType(), time, _start_of("year"), finer=_start_of("month"))
 
 
-def by_location(buckets: int = 4) -> Partitioning:
-    def bucket(location: Column) -> Column:
-        return F.pmod(F.xxhash64(location), F.lit(buckets))
+def by_location(buckets: int = 4, groups_per_bucket: int = 64) -> Partitioning:
+    def one_of(count: int) -> Formula:
+        return lambda location: F.pmod(F.xxhash64(location), F.lit(count))
 
-    return Partitioning("location_bucket", T.LongType(), "location_id", bucket)
+    finer = one_of(buckets * groups_per_bucket)
+    return Partitioning("location_bucket", T.LongType(), "location_id", one_of(buckets), finer)
 
 
 def by_load_week() -> Partitioning:

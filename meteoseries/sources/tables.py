@@ -198,6 +198,7 @@ class Table:
         writer = rows.withColumn(layout.name, layout.folder()).write.partitionBy(layout.name) if layout else rows.write
         # With an attempt id of its own, a write can't commit the task files that a killed one left.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_MAX_ROWS_PER_FILE)
+        rows_per_file = int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile")) or _MAX_ROWS_PER_FILE
+        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
         writer.mode(mode).parquet(self.path)
         self.create()

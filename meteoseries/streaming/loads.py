@@ -36,6 +36,9 @@ def stage(
     earlier loads. A load that isn't later than those of earlier batches counts as a second delivery.
     """
     state = CarriedState(warehouse.spark, progress, _SEEN)
+    if state.is_new():
+        staged = warehouse.staged.read().groupBy("location_id").agg(F.max("ts_utc").alias("seen_ts"))
+        state.save(-1, staged.withColumn("last_load", F.lit(None).cast("double")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         seen = state.before(batch_id)
