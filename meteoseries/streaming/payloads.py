@@ -40,7 +40,7 @@ def request_training(payloads: DataFrame, warehouse: Warehouse, progress: Progre
 def count_failures(payloads: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
     """Keep the `fetch_health` table current: requests and their failures per clock hour.
 
-    Spark's state holds a small key per payload; on a cluster, use the RocksDB state store.
+    Spark's state holds a small key per payload, which is why `build_session` chooses RocksDB for it.
     """
     return progress.for_each_batch(
         fetch_health(payloads), lambda changed, _: warehouse.fetch_health.upsert(changed), mode="update"
