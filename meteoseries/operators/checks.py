@@ -15,6 +15,7 @@ from meteoseries.functions.times import as_utc
 class Check:
     """Passes for a location whose `failures` are at most `tolerated`. Both are SQL aggregates.
 
+    `name` is a SQL identifier that no other check of the suite has.
     `broken_by` is the SQL condition of a failing row, for checks that judge rows one by one.
     With `copies_of`, the aggregates see a row per distinct value of that column, with its `copies`.
     """
@@ -73,31 +74,60 @@ def recent_data(column: str, as_of: datetime, within: timedelta) -> Check:
     return Check("recent_data", f"IF(bool_or({recent}), 0, 1)", failures_without_rows=1)
 
 
+def tally(
+    rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ("location_id",), also: Sequence[Column] = ()
+) -> DataFrame:
+    """Per group: its `row_count`, what each check finds and tolerates, and the aggregates `also`."""
+
+    def findings(copies_of: str | None) -> list[Column]:
+        chosen = [check for check in checks if check.copies_of == copies_of]
+        failures = [F.expr(f"{check.failures} AS {check.name}_failures") for check in chosen]
+        return failures + [F.expr(f"{check.tolerated} AS {check.name}_tolerated") for check in chosen]
+
+    counts = rows.groupBy(*by).agg(F.count("*").alias("row_count"), *findings(None), *also)
+    for column in sorted({check.copies_of for check in checks} - {None}):
+        values = rows.where(F.col(column).isNotNull()).groupBy(*by, column)
+        copies = values.agg(F.count("*").alias("copies"))
+        counts = counts.join(copies.groupBy(*by).agg(*findings(column)), list(by), "left")
+    return counts
+
+
+def _without_rows(checks: Sequence[Check]) -> dict[str, int]:
+    """The counts of a `tally`, each with its value for a location that has no rows."""
+    counts = {"row_count": 0}
+    for check in checks:
+        counts |= {f"{check.name}_failures": check.failures_without_rows, f"{check.name}_tolerated": 0}
+    return counts
+
+
+def add_up(tallies: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Each location's `tally` from those of its parts.
+
+    That is exact for checks that count rows, for wanting one row at least, and for the uniqueness
+    of a column that decides the part. It isn't for the recency checks.
+    """
+    return tallies.groupBy("location_id").agg(*(F.expr(f"sum({name}) AS {name}") for name in _without_rows(checks)))
+
+
 def run_checks(
     rows: DataFrame, checks: Sequence[Check], locations: DataFrame | None = None, with_total: bool = False
 ) -> DataFrame:
-    """One result per location and check: `check_name`, `row_count`, `failures` and `passed`.
+    """The `verdicts` of `checks` on `rows`."""
+    return verdicts(tally(rows, checks), checks, locations, with_total)
+
+
+def verdicts(
+    counts: DataFrame, checks: Sequence[Check], locations: DataFrame | None = None, with_total: bool = False
+) -> DataFrame:
+    """From each location's `tally`, one result per check: `check_name`, `row_count`, `failures` and `passed`.
 
     `locations` are judged even if they have no rows. `with_total` adds results with a null
     `location_id`, which weigh all locations' failures against all that they tolerate.
     """
-
-    def tallies(copies_of: str | None) -> list[Column]:
-        chosen = [(index, check) for index, check in enumerate(checks) if check.copies_of == copies_of]
-        failures = [F.expr(f"{check.failures} AS failures_{index}") for index, check in chosen]
-        return failures + [F.expr(f"{check.tolerated} AS tolerated_{index}") for index, check in chosen]
-
-    counts = rows.groupBy("location_id").agg(F.count("*").alias("row_count"), *tallies(None))
-    for column in sorted({check.copies_of for check in checks} - {None}):
-        values = rows.where(F.col(column).isNotNull()).groupBy("location_id", column)
-        copies = values.agg(F.count("*").alias("copies"))
-        counts = counts.join(copies.groupBy("location_id").agg(*tallies(column)), "location_id", "left")
     if locations is not None:
         counts = counts.join(locations.select("location_id"), "location_id", "full")
 
-    without_rows = {"row_count": 0}
-    for index, check in enumerate(checks):
-        without_rows |= {f"failures_{index}": check.failures_without_rows, f"tolerated_{index}": 0}
+    without_rows = _without_rows(checks)
     counts = counts.selectExpr(
         "location_id", *(f"coalesce({name}, {value}) AS {name}" for name, value in without_rows.items())
     )
@@ -106,9 +136,9 @@ def run_checks(
         counts = counts.unionByName(counts.selectExpr(*sums), allowMissingColumns=True)
 
     results = ", ".join(
-        f"struct('{check.name}' AS check_name, row_count, bigint(failures_{index}) AS failures,"
-        f" failures_{index} <= tolerated_{index} AS passed)"
-        for index, check in enumerate(checks)
+        f"struct('{name}' AS check_name, row_count, bigint({name}_failures) AS failures,"
+        f" {name}_failures <= {name}_tolerated AS passed)"
+        for name in (check.name for check in checks)
     )
     return counts.selectExpr("location_id", f"inline(array({results}))")
 

@@ -1,5 +1,7 @@
 """Rolling hours up into days, and days into months."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,14 +18,18 @@ def _steady(total: Column) -> Column:
     return F.round(total, 12)
 
 
-def rollup(staged: DataFrame) -> DataFrame:
-    """One row per location and UTC day. Partial days count; a measure null all day stays null."""
+def rollup(staged: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
+    """One row per location and UTC day, with the daily measures and the aggregates `also`.
+
+    Partial days count, and a measure that is null all day stays null.
+    """
     return staged.groupBy("location_id", midnight("ts_utc").alias("day_utc")).agg(
         _steady(F.avg("temperature_2m")).alias("avg_temp_2m"),
         F.min("temperature_2m").alias("min_temp_2m"),
         F.max("temperature_2m").alias("max_temp_2m"),
         _steady(F.avg("wind_speed_10m")).alias("avg_wind_10m"),
         _steady(F.sum("precipitation")).alias("total_precipitation"),
+        *also,
     )
 
 

@@ -65,17 +65,15 @@ def raw_gate_after_each_load(loads: DataFrame, history: DataFrame, **earlier_max
 
     `history` has each location's counts from before all of these loads. A location without rows
     passes, so a first load flips the verdict only by failing. Other columns of `loads` are kept,
-    and `earlier_maxima` are taken over the earlier ones in the same scan.
+    and `earlier_maxima` are taken in the same scan, each starting from the column of its name in `history`.
     """
     own = {f"before_{name}": F.col(name) for name in RAW_COUNTS}
-    start = history.select("location_id", F.struct(*RAW_COUNTS).alias("start"))
+    start = history.select("location_id", *(count.alias(name) for name, count in own.items()), *earlier_maxima)
     return (
-        over_earlier_loads(loads, ["location_id"], sums=own, maxima=earlier_maxima)
-        .join(start, "location_id", "left")
-        .withColumns({f"before_{name}": F.col(f"before_{name}") + F.zeroifnull(f"start.{name}") for name in RAW_COUNTS})
+        over_earlier_loads(loads, ["location_id"], sums=own, maxima=earlier_maxima, start=start)
         .withColumns({name: F.col(f"before_{name}") + F.col(name) for name in RAW_COUNTS})
         .withColumns({"passed": raw_counts_pass(), "flipped": raw_counts_pass() != raw_counts_pass("before_")})
-        .drop("start", *own)
+        .drop(*own)
     )
 
 

@@ -5,7 +5,7 @@ loads have no such bound.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,53 +13,74 @@ from pyspark.sql import functions as F
 from meteoseries.functions.loads import load_number
 from meteoseries.functions.times import SECONDS_PER_HOUR
 from meteoseries.schemas import HOUR_KEY
-from meteoseries.session import materialize
+from meteoseries.session import materialize, materialize_with
 
 BUSY_ROWS = 500_000
+MAX_BUSY_KEYS = 10_000
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def _busy_limit(total: int, busy_rows: int) -> float:
+    """The rows above which a key is busy. It grows with the `total`, so that fewer than `MAX_BUSY_KEYS` are."""
+    return max(busy_rows, total / MAX_BUSY_KEYS)
+
+
+def _busy_keys(rows: DataFrame, key: Column, limit: float) -> dict[int, int]:
+    """The row count of each value of `key` that has more than `limit`, busiest first."""
+    sizes = rows.groupBy(key).count().where(F.col("count") > limit).collect()
+    return dict(sorted(sizes, key=lambda size: -size["count"]))
 
 
 class Lookup:
     """A few narrow columns per location or load, to be joined onto a far larger, skewed table.
 
     The rows are computed once and counted. Up to `max_broadcast_rows` they are broadcast, and the
-    large table isn't shuffled. Beyond that the join is salted, so a busy key spreads over tasks.
+    large table isn't shuffled. Beyond that, each busy key is salted in proportion to its rows.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], max_broadcast_rows: int = 1_000_000, salts: int = 32):
-        self.rows = materialize(rows)
+    def __init__(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+        busy_rows: int = BUSY_ROWS,
+    ):
+        self.rows, self.size = materialize_with(rows, F.count("*"))
         self.on = list(on)
         self.max_broadcast_rows = max_broadcast_rows
-        self.salts = salts
-
-    @cached_property
-    def size(self) -> int:
-        return self.rows.count()
+        self.busy_rows = busy_rows
 
     def onto(self, large: DataFrame, how: str = "inner") -> DataFrame:
         """`large` joined with these rows; `how` is `inner`, `left`, `left_semi` or `left_anti`."""
         if self.size <= self.max_broadcast_rows:
             return large.join(F.broadcast(self.rows), self.on, how)
-        salted = large.withColumn("_salt", F.pmod(F.hash(*large.columns), F.lit(self.salts)))
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
+        salted, copies = self.salted_sides(large)
         return salted.join(copies, [*self.on, "_salt"], how).drop("_salt")
 
+    def salted_sides(self, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """`large` with a `_salt`, and these rows once per salt of their key. An ordinary key has one salt.
 
-def _heavy_keys(rows: DataFrame, key: Column, more_than: float) -> list[int]:
-    sizes = rows.groupBy(key.alias("key")).count()
-    return [row.key for row in sizes.where(F.col("count") > more_than).collect()]
+        The salt comes from a row's partition. A hash of its values would leave the copies of a row
+        together, and a random number would differ when a lost task is run again.
+        """
+        key, limit = F.xxhash64(*self.on), _busy_limit(large.count(), self.busy_rows)
+        salts = F.lit(1)
+        if busy := _busy_keys(large, key, limit):
+            needed = F.map_from_arrays(F.lit(list(busy)), F.lit([ceil(size / limit) for size in busy.values()]))
+            salts = F.when(key.isin(*busy), needed[key]).otherwise(1)
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        return large.withColumn("_salt", F.spark_partition_id() % salts), self.rows.withColumn("_salt", every_salt)
 
 
 def split_off_busy_hours(raw: DataFrame, busy_rows: int = BUSY_ROWS) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary hours, which a window can take, and those of busy hours; None if there are none.
 
-    A location's hour is busy if it has over `busy_rows` rows and over a ten-thousandth of all
-    rows, so fewer than 10,000 keys are ever collected. Hours are counted only for the locations
-    that are large enough to have such an hour.
+    Hours are counted only for the locations that are large enough to have a busy one.
     """
     total = raw.count()
-    limit, location, hour = max(busy_rows, total / 10_000), F.col("location_id"), F.xxhash64(*HOUR_KEY)
-    locations = _heavy_keys(raw, location, limit) if total > limit else []
-    hours = _heavy_keys(raw.where(location.isin(locations)), hour, limit) if locations else []
+    limit, location, hour = _busy_limit(total, busy_rows), F.col("location_id"), F.xxhash64(*HOUR_KEY)
+    locations = list(_busy_keys(raw, location, limit)) if total > limit else []
+    hours = list(_busy_keys(raw.where(location.isin(locations)), hour, limit)) if locations else []
     if not hours:
         return raw, None
     busy = location.isin(locations) & hour.isin(hours)
@@ -71,10 +92,12 @@ def over_earlier_loads(
     keys: Sequence[str],
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    start: DataFrame | None = None,
 ) -> DataFrame:
     """Add, under the given names, sums and maxima over the earlier loads of each row's group.
 
     `rows` has one row per `keys` and `load_id`. Without earlier loads a sum is 0 and a maximum null.
+    `start` has a row per `keys` with what some of the names amounted to before all of these loads.
 
     A plain window would sort a whole group in one task. Load ids are seconds, so here each hour
     of them is a block that is scanned apart, and only one total per block is carried across.
@@ -90,6 +113,9 @@ def over_earlier_loads(
     block_key = [*keys, "_block"]
     earlier_rows, earlier_blocks = before(block_key, load_number()), before(keys, "_block")
     totals = blocks.groupBy(*block_key).agg(*(fold(value).alias(name) for name, fold, value in wanted))
+    if start is not None:
+        # Its block is null, and so sorts first.
+        totals = totals.unionByName(start, allowMissingColumns=True)
     carried = F.struct(*(fold(name).over(earlier_blocks).alias(name) for name, fold, _ in wanted))
     combined = {name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in sums}
     combined |= {name: F.greatest(name, f"_carried.{name}") for name in maxima}

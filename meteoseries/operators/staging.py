@@ -42,14 +42,34 @@ def cutoff(newest_hour: Column, lookback: timedelta = LOOKBACK) -> Column:
     return F.coalesce(newest_hour - F.lit(lookback), instant(EPOCH))
 
 
-def cutoffs(staged: DataFrame, locations: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """The `cutoff_ts` of each of `locations`. It follows the staged hours, not the clock."""
-    newest = staged.groupBy("location_id").agg(F.max("ts_utc").alias("newest_ts"))
-    return locations.join(newest, "location_id", "left").select(
-        "location_id", cutoff(F.col("newest_ts"), lookback).alias("cutoff_ts")
+def weeks_in_reach(weeks: DataFrame, staged: DataFrame, marks: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
+    """Each location's raw `weeks` that reach into its lookback, with its `cutoff_ts` and whether they are `due`.
+
+    `weeks` and `staged` give the `newest_ts` of parts of either table; the cutoff follows the staged
+    hours, not the clock. A week is due unless its `stamp` is in `marks`, as staged from a cutoff
+    no later than this one, and staging still reaches as far as the week does.
+    """
+    reached = staged.groupBy("location_id").agg(F.max("newest_ts").alias("staged_ts"))
+    settled = (F.col("marked_ts") <= F.col("cutoff_ts")) & (F.col("newest_ts") <= F.col("staged_ts"))
+    return (
+        weeks.join(reached, "location_id", "left")
+        .withColumn("cutoff_ts", cutoff(F.col("staged_ts"), lookback))
+        .where(F.col("newest_ts") >= F.col("cutoff_ts"))
+        .join(marks.withColumnRenamed("cutoff_ts", "marked_ts"), ["location_id", "stamp"], "left")
+        .select("location_id", "stamp", "cutoff_ts", "newest_ts", (~settled.eqNullSafe(True)).alias("due"))
     )
 
 
+def changed_hours(latest: DataFrame, staged: DataFrame) -> DataFrame:
+    """The rows of `latest` that `staged` lacks or has with other values.
+
+    The join is on the hour alone, by which `latest_per_hour` has already shuffled its rows.
+    """
+    values = F.struct(*(name for name in STAGED.names if name not in HOUR_KEY))
+    both = latest.join(staged.select(*HOUR_KEY, values.alias("stored")), list(HOUR_KEY), "left")
+    return both.where(~values.eqNullSafe(F.col("stored"))).drop("stored")
+
+
 def cutoffs_before(raw: DataFrame, first_new_load: float, lookback: timedelta = LOOKBACK) -> DataFrame:
     """The `cutoff_ts` of each location in `raw` once the loads before `first_new_load` are staged."""
     newest = F.max(F.when(load_number() < first_new_load, F.col("ts_utc")))

@@ -1,25 +1,35 @@
-"""From raw to the staged and daily tables, with the declared checks after each."""
+"""From raw to the staged and daily tables, with the declared checks after each.
+
+Checks and daily rows cover a location's whole history, yet a run reads only the weeks of raw and
+staging that have changed. What the others contribute is kept in weekly summaries.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from zlib import crc32
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoseries.functions.loads import load_number
-from meteoseries.functions.times import midnight
+from meteoseries.functions.times import EPOCH, day_number, instant, midnight
 from meteoseries.operators import staging, suites
-from meteoseries.operators.checks import Check, run_checks
+from meteoseries.operators.checks import Check, add_up, tally, verdicts
 from meteoseries.operators.daily import rollup
 from meteoseries.operators.skew import Lookup
 from meteoseries.plans.runs import Run
-from meteoseries.schemas import DAY_KEY
-from meteoseries.sources.tables import Table, without_matches
+from meteoseries.schemas import DAILY, DAY_KEY
+from meteoseries.session import materialize_with
+from meteoseries.sources.summaries import WeeklySummary
+from meteoseries.sources.tables import Table
 from meteoseries.sources.warehouse import Warehouse
 
 STAGES = ("raw", "staged", "daily")
 
+# By stage, the checks whose counts are kept per week.
+_TALLIED_WEEKLY = {"raw": suites.RAW_TESTS_AND_GATE, "staged": suites.HOURLY_TESTS}
+
 
 @dataclass(frozen=True)
 class TransformSettings:
@@ -29,59 +39,80 @@ class TransformSettings:
     keep_history: bool = False
 
 
-def _loads_before(raw: DataFrame, load: float | None) -> DataFrame:
-    return raw if load is None else raw.where(load_number() < load)
+def _newest_hour() -> Column:
+    return F.max("ts_utc").alias("newest_ts")
+
+
+def _weekly_tallies(warehouse: Warehouse, stage: str) -> WeeklySummary:
+    checks = _TALLIED_WEEKLY[stage]
+    name = f"tallies_{crc32(repr(checks).encode()):08x}"
+    return warehouse.summary(
+        getattr(warehouse, stage), name, lambda rows: tally(rows, checks, ["location_id", "week"], [_newest_hour()])
+    )
+
+
+def _staged_days(warehouse: Warehouse) -> WeeklySummary:
+    also = [_newest_hour(), F.first("week").alias("week")]
+    return warehouse.summary(warehouse.staged, "days", lambda rows: rollup(rows, also))
 
 
 def stage_hours(
-    warehouse: Warehouse,
-    locations: DataFrame | None = None,
-    lookback: timedelta = staging.LOOKBACK,
-    loads_before: float | None = None,
+    warehouse: Warehouse, locations: DataFrame | None = None, lookback: timedelta = staging.LOOKBACK
 ) -> None:
-    """Bring the staged table up to date: in full on the first run, and with `upsert_hours` after that.
-
-    By default all locations and all loads count.
-    """
+    """Bring `locations`, by default all, up to date in staging: in full on the first run, then by upserts."""
     if warehouse.staged.exists():
-        upsert_hours(warehouse, locations, lookback, loads_before)
-        return
-    raw = _loads_before(warehouse.raw.read(), loads_before)
+        upsert_hours(warehouse, locations, lookback)
+    else:
+        rebuild_hours(warehouse, locations)
+
+
+def rebuild_hours(warehouse: Warehouse, locations: DataFrame | None = None, loads_before: float | None = None) -> None:
+    """Replace the staged table with the latest version of every hour. By default all locations and loads count."""
+    raw = warehouse.raw.read()
+    if loads_before is not None:
+        raw = raw.where(load_number() < loads_before)
     if locations is not None:
         raw = Lookup(locations, ["location_id"]).onto(raw, "left_semi")
+    if warehouse.staging_marks.exists():
+        warehouse.staging_marks.truncate()
     warehouse.staged.replace(staging.latest_per_hour(raw))
 
 
 def upsert_hours(
-    warehouse: Warehouse,
-    locations: DataFrame | None = None,
-    lookback: timedelta = staging.LOOKBACK,
-    loads_before: float | None = None,
+    warehouse: Warehouse, locations: DataFrame | None = None, lookback: timedelta = staging.LOOKBACK
 ) -> Lookup:
     """Stage again the hours within each location's lookback, and return the cutoffs that applied.
 
     All versions of those hours are ranked, so a replayed old load can't win. Earlier hours are
-    left as they are, even if a correction has come for them.
+    left as they are, even if a correction has come for them. The weeks that were staged are marked
+    last, so that a location that has stopped doesn't have its final weeks read on every run.
     """
-    raw, staged = warehouse.raw, warehouse.staged
-    if locations is None:
-        locations = raw.read().select("location_id").distinct()
-    cutoffs = Lookup(staging.cutoffs(staged.read(), locations, lookback), ["location_id"])
-    (earliest,) = cutoffs.rows.agg(F.min("cutoff_ts")).first()
+    weeks = _weekly_tallies(warehouse, "raw").read()
+    if locations is not None:
+        weeks = weeks.join(locations, "location_id", "left_semi")
+    staged, marks = warehouse.staged, warehouse.staging_marks
+    weeks = staging.weeks_in_reach(weeks, _staged_days(warehouse).read(save=False), marks.read(), lookback)
+    weeks, folders, first_day = materialize_with(
+        weeks.withColumnRenamed("newest_ts", "ts_utc"),
+        F.collect_set(F.when(F.col("due"), staged.folder_name())),
+        F.min(F.when(F.col("due"), day_number("cutoff_ts"))),
+    )
+    cutoffs = Lookup(weeks.select("location_id", "cutoff_ts").distinct(), ["location_id"])
 
     def within_lookback(table: Table) -> DataFrame:
-        return cutoffs.onto(table.read_between("ts_utc", earliest)).where(staging.in_time()).drop("cutoff_ts")
+        recent = table.read_folders(set(folders)).where(F.col("ts_utc") >= instant(EPOCH + timedelta(first_day)))
+        return cutoffs.onto(recent).where(staging.in_time()).drop("cutoff_ts")
 
-    if earliest is not None:
-        latest = staging.latest_per_hour(_loads_before(within_lookback(raw), loads_before))
-        # Writing unchanged hours would rewrite, on every run, the last dates of each location that has stopped.
-        staged.upsert(without_matches(latest, within_lookback(staged)))
+    if folders:
+        latest = staging.latest_per_hour(within_lookback(warehouse.raw))
+        staged.upsert(staging.changed_hours(latest, within_lookback(staged)))
+        marks.replace(weeks.select(*marks.schema.names).dropna())
     return cutoffs
 
 
 def rebuild_days(warehouse: Warehouse, locations: DataFrame | None = None, keep_history: bool = False) -> None:
     """Replace the daily rows of `locations`, by default the whole table, with the rollup of staging."""
-    days = rollup(warehouse.staged.read())
+    days = _staged_days(warehouse).read().select(*DAILY.names)
     if locations is not None:
         days = days.join(locations, "location_id", "left_semi")
     if keep_history:
@@ -103,12 +134,16 @@ def check_stage(
     warehouse: Warehouse, run: Run, stage: str, checks: Sequence[Check], locations: DataFrame | None = None
 ) -> DataFrame:
     """Check a stage's table for `locations`, by default all in it. Saves the results, returns who passed."""
-    results = run_checks(getattr(warehouse, stage).read(), checks, locations)
+    if set(checks) <= set(_TALLIED_WEEKLY.get(stage, ())):
+        counts = add_up(_weekly_tallies(warehouse, stage).read(), checks)
+    else:
+        counts = tally(getattr(warehouse, stage).read(), checks)
+    results = verdicts(counts, checks, locations)
     if locations is not None:
         results = results.join(locations, "location_id", "left_semi")
     saved = run.record(warehouse.check_results, results.withColumn("table_name", F.lit(stage)))
-    verdicts = saved.where(F.col("table_name") == stage).groupBy("location_id")
-    return verdicts.agg(F.bool_and("passed").alias("passed")).where("passed").select("location_id")
+    judged = saved.where(F.col("table_name") == stage).groupBy("location_id")
+    return judged.agg(F.bool_and("passed").alias("passed")).where("passed").select("location_id")
 
 
 def run_only(warehouse: Warehouse, settings: TransformSettings = TransformSettings()) -> None:

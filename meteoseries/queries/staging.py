@@ -55,7 +55,7 @@ def upsert_hourly(
 ) -> DataFrame:
     """Stage the older loads, then upsert from all. `written_by` is 2 for the hours the second run covered."""
     warehouse = trial_warehouse(spark, folder, raw="raw_hourly")
-    transform.stage_hours(warehouse, loads_before=first_new_load)
+    transform.rebuild_hours(warehouse, loads_before=first_new_load)
     cutoffs = transform.upsert_hours(warehouse, lookback=lookback)
     written_by = F.when(staging.in_time(), 2).otherwise(1)
     return cutoffs.onto(warehouse.staged.read()).withColumn("written_by", written_by).drop("cutoff_ts")
@@ -114,7 +114,7 @@ def backfill_hours(
 ) -> DataFrame:
     """Stage the older loads, then backfill a range from all. A `repaired` hour now comes from a newer load."""
     warehouse = trial_warehouse(spark, folder, raw="raw_hourly")
-    transform.stage_hours(warehouse, loads_before=first_new_load)
+    transform.rebuild_hours(warehouse, loads_before=first_new_load)
     maintenance.backfill(warehouse, start, end)
     newer = warehouse.raw.read_between("ts_utc", start, end).where(load_number() >= first_new_load)
     repaired = newer.select(*HOUR_KEY, F.lit(True).alias("repaired")).distinct()

@@ -9,7 +9,7 @@ from uuid import uuid4
 from weakref import WeakSet
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -73,6 +73,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The `materialize`d rows, followed by the values of `aggregates`, which are taken in the same pass."""
+    if rows in _materialized:
+        return rows, *rows.agg(*aggregates).first()
+    observation = Observation()
+    named = (aggregate.alias(f"value_{index}") for index, aggregate in enumerate(aggregates))
+    return materialize(rows.observe(observation, *named)), *observation.get.values()
+
+
 def ship_code_with_tasks() -> None:
     """Send this package's Python functions along with each task, so executors needn't install it."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])

@@ -4,6 +4,7 @@ They go through Hadoop, so they work on every store that Spark can write to.
 """
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 from pyspark.sql import SparkSession
 
@@ -13,13 +14,38 @@ def _open(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def visible_entries(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in `folder` that Spark would read; none if it doesn't exist."""
+def _visible(spark: SparkSession, folder: str) -> Iterator[tuple]:
     file_system, path = _open(spark, folder)
     for status in file_system.listStatus(path) if file_system.exists(path) else ():
         name = status.getPath().getName()
         if not name.startswith(("_", ".")):
-            yield name
+            yield name, status
+
+
+def visible_entries(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in `folder` that Spark would read; none if it doesn't exist."""
+    return (name for name, _ in _visible(spark, folder))
+
+
+def any_file(spark: SparkSession, folder: str) -> tuple[str, int] | None:
+    """The path and modification time of a visible file in `folder`, or else in its first subfolder with one."""
+    subfolders = []
+    for name, status in _visible(spark, folder):
+        if status.isFile():
+            return status.getPath().toString(), status.getModificationTime()
+        subfolders.append(f"{folder}/{name}")
+    return next(filter(None, (any_file(spark, subfolder) for subfolder in sorted(subfolders))), None)
+
+
+def listing_digest(spark: SparkSession, folder: str) -> str:
+    """A digest of the number and total size of the files in `folder`, and of the path of one.
+
+    An append changes their number, and an overwrite all paths, since Spark uses no file name twice.
+    """
+    file_system, path = _open(spark, folder)
+    content = file_system.getContentSummary(path)
+    listing = content.getFileCount(), content.getLength(), any_file(spark, folder)
+    return blake2b(repr(listing).encode(), digest_size=12).hexdigest()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -8,16 +8,16 @@ isn't atomic: give each table one writer at a time.
 import secrets
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteoseries.functions.times import instant
 from meteoseries.schemas import columns
-from meteoseries.session import materialize
+from meteoseries.session import materialize_with
 from meteoseries.sources import files
 from meteoseries.sources.columns import require_columns
 from meteoseries.sources.partitioning import Partitioning
@@ -34,6 +34,12 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+@lru_cache(maxsize=256)
+def _schema_of(spark: SparkSession, file: str, _modified: int) -> T.StructType:
+    """Reading a footer takes a Spark job, which a stream needn't repeat for the same file in every batch."""
+    return spark.read.parquet(file).schema
+
+
 def without_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal no row of `keys` in all its columns. Null equals null."""
     same = [F.col(f"kept.{name}").eqNullSafe(F.col(f"gone.{name}")) for name in keys.columns]
@@ -44,7 +50,7 @@ def without_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
 class Table:
     """A folder of Parquet files. Every write must have exactly the columns of `schema`.
 
-    `key` identifies a row for `append_missing` and for `upsert`, which also needs a `partitioning`.
+    `key` identifies a row for `append_missing` and `upsert`, which also need a `partitioning`.
     A table that doesn't exist yet reads as empty, unless it is `read_only` and so must be there.
     The folder column is a matter of layout and never shows in what is read.
     """
@@ -65,9 +71,12 @@ class Table:
 
     def stored_schema(self) -> T.StructType:
         """The columns as the files have them, whatever is declared now."""
-        entries = (f"{self.path}/{name}" for name in files.visible_entries(self.spark, self.path))
-        sample = next((entry for entry in entries if any(files.visible_entries(self.spark, entry))), None)
-        return self.spark.read.parquet(sample).schema if sample else self.schema
+        sample = files.any_file(self.spark, self.path)
+        return _schema_of(self.spark, *sample) if sample else self.schema
+
+    def stamps(self) -> dict[str, str]:
+        """By partition folder, a text that changes with every write to it."""
+        return {folder: files.listing_digest(self.spark, f"{self.path}/{folder}") for folder in self._own_entries()}
 
     def read(self) -> DataFrame:
         return self._scan().select(*self.schema.names) if self.exists() else self._no_rows()
@@ -87,7 +96,19 @@ class Table:
         """The stored rows of the partitions that `rows` fall into. Others aren't even listed."""
         if self.partitioning is None or not self.exists():
             return self.read()
-        return self._read_folders(self._folders_of(rows))
+        return self.read_folders(self._folders_of(rows))
+
+    def read_folders(self, folders: set[str]) -> DataFrame:
+        """The stored rows of the partitions with these `folder_name`s; all rows if there are no partitions."""
+        if self.partitioning is None:
+            return self.read()
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders & self._own_entries())]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._no_rows()
+
+    def folder_name(self) -> Column:
+        """The name of the partition folder that a row belongs in."""
+        value = F.coalesce(self.partitioning.folder().cast("string"), F.lit(_NULL_PARTITION))
+        return F.concat(F.lit(f"{self.partitioning.name}="), value)
 
     def create(self) -> None:
         """Make the table, empty but typed, unless it exists."""
@@ -103,8 +124,8 @@ class Table:
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key isn't stored yet, so that doing it again adds nothing."""
         if self.exists():
-            rows = materialize(rows)
-            rows = without_matches(rows, self.read_near(rows).select(*self.key))
+            rows, folders = self._with_folders(rows)
+            rows = without_matches(rows, self.read_folders(folders).select(*self.key))
         self.append(rows)
 
     def replace(self, rows: DataFrame) -> None:
@@ -131,8 +152,7 @@ class Table:
             self.append(rows)
             return
         self._check_increment(rows)
-        rows = materialize(rows)
-        filled = self._folders_of(rows)
+        rows, filled = self._with_folders(rows)
         if removing is None:
             removing, shrinking = rows.select(*self.key), set()
         elif self.partitioning.source in removing.columns:
@@ -141,7 +161,7 @@ class Table:
             shrinking = self._own_entries() - filled
 
         def kept(folders: set[str]) -> DataFrame:
-            return without_matches(self._read_folders(folders), removing)
+            return without_matches(self.read_folders(folders), removing)
 
         if filled or shrinking:
             emptied = shrinking - self._folders_of(kept(shrinking)) if shrinking else set()
@@ -173,14 +193,11 @@ class Table:
 
     def _folders_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall into. Their number is bounded by the layout, not the data."""
-        layout = self.partitioning
-        values = rows.select(layout.folder().alias("value")).distinct()
-        texts = values.select(F.col("value").cast("string")).collect()
-        return {f"{layout.name}={text or _NULL_PARTITION}" for (text,) in texts}
+        return set(rows.agg(F.collect_set(self.folder_name())).first()[0])
 
-    def _read_folders(self, folders: set[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in sorted(folders & self._own_entries())]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._no_rows()
+    def _with_folders(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
+        rows, folders = materialize_with(rows, F.collect_set(self.folder_name()))
+        return rows, set(folders)
 
     def _overwrite(self, rows: DataFrame, emptied: set[str]) -> None:
         self._write(rows, "overwrite")

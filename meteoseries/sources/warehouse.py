@@ -1,14 +1,15 @@
 """The warehouse: a folder with one subfolder per namespace, and in those one per table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
 from meteoseries import schemas
 from meteoseries.schemas import BIGINT, BOOLEAN, DAY_KEY, DOUBLE, HOUR_KEY, INT, LOAD_KEY, STRING, TIME, columns
 from meteoseries.sources.partitioning import Partitioning, by_day, by_load_week, by_location, by_month, by_week, by_year
+from meteoseries.sources.summaries import WeeklySummary
 from meteoseries.sources.tables import Table
 
 PAYLOAD_KEY = ("payload_id", "location_id", "fetched_at")
@@ -69,6 +70,7 @@ class Warehouse:
     )
 
     staged = _Declared("analytics/stg_weather_hourly", schemas.STAGED, HOUR_KEY, by_week("ts_utc"))
+    staging_marks = _Declared("summaries/staging_marks", columns(location_id=BIGINT, stamp=STRING, cutoff_ts=TIME))
     daily = _Declared("analytics/mart_weather_daily", schemas.DAILY, DAY_KEY, by_year("day_utc"))
     enriched = _Declared("analytics/weather_daily_enriched", schemas.ENRICHED, layout=by_location())
     forecast = _Declared("analytics/weather_forecast_7d", schemas.FORECAST, layout=by_location())
@@ -165,6 +167,10 @@ class Warehouse:
     def label_classifier_path(self) -> str:
         return f"{self.root}/training/label_classifier"
 
+    def summary(self, hourly: Table, name: str, summarize: Callable[[DataFrame], DataFrame]) -> WeeklySummary:
+        """A summary of the raw or the staged table. Its `name` must change whenever `summarize` does."""
+        return WeeklySummary(hourly, f"{self.root}/summaries/{hourly.name}_{name}", summarize)
+
     def create_views(self) -> None:
         """Let SQL in this session read every table, under the name of its folder."""
         for declared in vars(Warehouse).values():

@@ -43,23 +43,20 @@ def _runs(loads: DataFrame, history: DataFrame, lookback: timedelta) -> DataFram
     A passing run stages up to the newest raw hour so far, and a failing one changes nothing. So
     the cutoff follows from the earlier passing runs, and no loop over the loads is needed.
     """
-    start = history.select("location_id", F.struct("oldest_ts", "newest_ts", "staged_ts").alias("start"))
-    runs = (
-        gates.raw_gate_after_each_load(loads, history, frontier_ts=F.col("newest_ts"))
-        .join(start, "location_id", "left")
-        .withColumn("oldest_ts", F.least("start.oldest_ts", "oldest_ts"))
-        .withColumn("newest_ts", F.greatest("start.newest_ts", "frontier_ts", "newest_ts"))
-    )
+    history = history.withColumnRenamed("newest_ts", "frontier_ts")
+    runs = gates.raw_gate_after_each_load(loads, history, frontier_ts=F.col("newest_ts"))
+    runs = runs.withColumn("newest_ts", F.greatest("frontier_ts", "newest_ts"))
     reach = F.when(F.col("passed") & (F.col("newest_ts") >= instant(EPOCH)), F.col("newest_ts"))
-    staged_before = F.greatest("start.staged_ts", "reached_ts")
-    return over_earlier_loads(runs, ["location_id"], maxima={"reached_ts": reach}).withColumns(
+    start, staged_before = history.select("location_id", "staged_ts"), F.col("staged_ts")
+    return over_earlier_loads(runs, ["location_id"], maxima={"staged_ts": reach}, start=start).withColumns(
         {"cutoff_ts": staging.cutoff(staged_before, lookback), "staged_ts": F.greatest(staged_before, reach)}
     )
 
 
-def _stage(warehouse: Warehouse, runs: DataFrame) -> None:
+def _stage(warehouse: Warehouse, runs: DataFrame, history: DataFrame) -> None:
     """Stage what the passing ones among `runs` would have staged one after the other."""
-    passing = runs.groupBy("location_id").agg(
+    known = runs.unionByName(history.select("location_id", "oldest_ts"), allowMissingColumns=True)
+    passing = known.groupBy("location_id").agg(
         F.greatest(F.min("cutoff_ts"), F.min("oldest_ts")).alias("cutoff_ts"),
         F.max(F.when(F.col("passed"), load_number())).alias("last_passed"),
     )
@@ -106,7 +103,7 @@ def ingest(
         loads = _profile(hourly_rows(loaded), *LOAD_KEY)
         runs = materialize(_runs(loads, history, lookback))
         warehouse.load_verdicts.append_missing(runs.select(*warehouse.load_verdicts.schema.names))
-        _stage(warehouse, runs)
+        _stage(warehouse, runs, history)
         state.save(batch_id, _history_after(history, runs))
 
     return progress.for_each_batch(payloads, apply)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meteoseries.functions.loads import load_number
 from meteoseries.operators import gates, staging
-from meteoseries.operators.skew import Lookup
+from meteoseries.operators.skew import Lookup, over_earlier_loads
 from meteoseries.plans.transform import refresh_days
 from meteoseries.schemas import BIGINT, DOUBLE, LOAD_KEY, TIME, columns
 from meteoseries.session import materialize
@@ -42,8 +42,10 @@ def stage(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         seen = state.before(batch_id)
-        loads = staging.load_frontiers(batch).join(seen, "location_id", "left")
-        cutoff = staging.cutoff(F.greatest("frontier_ts", "seen_ts"), lookback)
+        loads = batch.groupBy(*LOAD_KEY).agg(F.max("ts_utc").alias("newest_ts"))
+        reached = {"last_load": load_number(), "seen_ts": F.col("newest_ts")}
+        loads = over_earlier_loads(loads, ["location_id"], maxima=reached, start=seen)
+        cutoff = staging.cutoff(F.col("seen_ts"), lookback)
         is_new = F.col("last_load").isNull() | (load_number() > F.col("last_load"))
         new_loads = Lookup(loads.where(is_new).select(*LOAD_KEY, "newest_ts", cutoff.alias("cutoff_ts")), LOAD_KEY)
 
@@ -53,7 +55,7 @@ def stage(
             refresh_days(warehouse, hours)
 
         now_seen = seen.union(new_loads.rows.select("location_id", load_number(), "newest_ts"))
-        maxima = (F.max(name).alias(name) for name in ("last_load", "seen_ts"))
+        maxima = (F.max(name).alias(name) for name in reached)
         state.save(batch_id, now_seen.groupBy("location_id").agg(*maxima))
 
     return progress.for_each_batch(raw, apply)

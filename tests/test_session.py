@@ -1,8 +1,9 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from meteoseries.session import materialize, scratch_folder, shared_folder
+from meteoseries.session import materialize, materialize_with, scratch_folder, shared_folder
 
 
 def session_without_setting(master):
@@ -43,3 +44,10 @@ def test_materialized_rows_outlive_their_source(spark, tmp_path):
     rows = materialize(spark.read.parquet(str(tmp_path / "source")))
     spark.range(0).write.mode("overwrite").parquet(str(tmp_path / "source"))
     assert rows.count() == 3 and materialize(rows) is rows
+
+
+@pytest.mark.parametrize(("size", "largest"), [(5, 4), (0, None)])
+def test_aggregates_come_with_the_materialized_rows(spark, size, largest):
+    rows, *values = materialize_with(spark.range(size).distinct(), F.count("*"), F.max("id"))
+    assert values == [size, largest] and rows.count() == size
+    assert materialize_with(rows, F.max("id")) == (rows, largest)
