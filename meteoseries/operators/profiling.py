@@ -7,6 +7,7 @@ from meteoseries.functions.times import EPOCH, day_text, hour_number, instant, m
 from meteoseries.schemas import HOURLY_MEASURES
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+REFETCH_DAYS = 7
 
 
 def temperature_gaps(staged: DataFrame) -> DataFrame:
@@ -36,6 +37,31 @@ def temperature_gaps(staged: DataFrame) -> DataFrame:
     )
 
 
+def refetch_ranges(gaps: DataFrame, max_days: int = REFETCH_DAYS) -> DataFrame:
+    """The dates to ask about again to fill `temperature_gaps`, from `start_date` to `end_date` inclusive.
+
+    Gaps on the same or on adjacent days share a range, which is cut into pieces of `max_days`.
+    """
+    if max_days < 1:
+        raise ValueError("max_days must be at least 1")
+    first, last = (F.col(name).cast("date") for name in ("gap_start", "gap_end"))
+    in_order = Window.partitionBy("location_id").orderBy("gap_start")
+    apart = F.date_diff(first, F.lag(last).over(in_order)) > 1
+    stretches = (
+        gaps.withColumn("apart", apart)
+        .withColumn("stretch", F.count_if("apart").over(in_order))
+        .groupBy("location_id", "stretch")
+        .agg(F.min(first).alias("first"), F.max(last).alias("last"))
+    )
+    offsets = F.explode(F.sequence(F.lit(0), F.date_diff("last", "first"), F.lit(max_days)))
+    start = F.date_add("first", "offset")
+    return stretches.withColumn("offset", offsets).select(
+        "location_id",
+        day_text(start).alias("start_date"),
+        day_text(F.least(F.date_add(start, max_days - 1), "last")).alias("end_date"),
+    )
+
+
 def daily_quantiles(staged: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Per day and measure, over all locations: exact counts, and quantiles within 1/`accuracy` in rank."""
 

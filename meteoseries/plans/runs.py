@@ -23,7 +23,7 @@ class Run:
 
     def record(self, table: Table, rows: DataFrame) -> DataFrame:
         """Append `rows` under this run's name, and read back all that it has recorded there."""
-        table.append(rows.withColumns({"job_id": F.lit(self.id), "as_of": instant(self.as_of)}))
+        table.append(rows.withColumns({"job_id": F.lit(self.id), "as_of": instant(self.as_of)}), rebalance=False)
         return self.recorded(table)
 
     def recorded(self, table: Table) -> DataFrame:

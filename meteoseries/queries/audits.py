@@ -106,6 +106,23 @@ HOURLY_GAPS_SQL = f"""
     FROM missing GROUP BY location_id, stretch"""
 
 
+def refetch_requests(spark: SparkSession, folder: str, *, max_days: int = profiling.REFETCH_DAYS) -> DataFrame:
+    """The ranges of dates, of a week at most, to ask the service about again so that the gaps get filled."""
+    return profiling.refetch_ranges(hourly_gaps(spark, folder), max_days)
+
+
+REFETCH_REQUESTS_SQL = f"""
+    WITH days AS (
+        SELECT DISTINCT location_id,
+            unnest(generate_series(gap_start::DATE, gap_end::DATE, INTERVAL 1 DAY))::DATE AS day
+        FROM ({HOURLY_GAPS_SQL})),
+    stretches AS (
+        SELECT *, day - (row_number() OVER (PARTITION BY location_id ORDER BY day))::INT AS stretch FROM days),
+    pieces AS (SELECT *, (day - min(day) OVER (PARTITION BY location_id, stretch)) // 7 AS piece FROM stretches)
+    SELECT location_id, min(day)::VARCHAR AS start_date, max(day)::VARCHAR AS end_date
+    FROM pieces GROUP BY location_id, stretch, piece"""
+
+
 def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Profile each measure per day across all locations, to set range limits and to spot shifts."""
     return profiling.daily_quantiles(latest_per_hour(read_dataset(spark, folder, "raw_hourly")))

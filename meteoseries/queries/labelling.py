@@ -89,7 +89,7 @@ def daily_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
     enrichment.label_newest_days(warehouse, run, ReplayChatModel(read_dataset(spark, folder, "model_replies")))
     outcomes = run.recorded(warehouse.labelling_outcomes)
     refreshed = outcomes.select("location_id", F.col("failure").isNull().alias("refreshed"))
-    return warehouse.enriched.read().join(refreshed, "location_id", "left").fillna(False, "refreshed")
+    return Lookup(refreshed, ["location_id"]).onto(warehouse.enriched.read(), "left").fillna(False, "refreshed")
 
 
 DAILY_ENRICHMENT_JOB_SQL = f"""

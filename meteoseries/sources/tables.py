@@ -6,6 +6,7 @@ isn't atomic: give each table one writer at a time.
 """
 
 import secrets
+from collections.abc import Callable, Set
 from dataclasses import dataclass
 from datetime import datetime
 from functools import lru_cache, reduce
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteoseries.functions.times import instant
+from meteoseries.operators.skew import Lookup
 from meteoseries.schemas import columns
 from meteoseries.session import materialize_with
 from meteoseries.sources import files
@@ -140,36 +142,47 @@ class Table:
         self._overwrite(rows, emptied=set() if near is rows else self._folders_of(near) - self._folders_of(rows))
 
     def replace_locations(self, rows: DataFrame, locations: DataFrame) -> None:
-        """Insert `rows` in place of all stored rows of `locations`."""
-        self.upsert(rows, removing=locations.select("location_id"))
+        """Insert `rows` in place of all stored rows of `locations`, however many one of them has."""
+        if not self.exists():
+            self.append(rows)
+            return
+        gone = Lookup(locations.select("location_id"), ["location_id"])
+        self._merge(rows, lambda stored: gone.onto(stored, "left_anti"), thinned=self._own_entries())
 
     def upsert(self, rows: DataFrame, removing: DataFrame | None = None) -> None:
-        """Delete the stored rows that match `removing`, by default the keys of `rows`, then insert `rows`.
+        """Delete the stored rows whose key is in `removing`, by default in `rows`, then insert `rows`.
 
-        Only the partitions that can be affected are read and rewritten.
+        Only the partitions that either falls into are read and rewritten.
         """
         if not self.exists():
             self.append(rows)
-            return
+        elif removing is None:
+            self._merge(rows)
+        else:
+            self._merge(rows, lambda stored: without_matches(stored, removing), thinned=self._folders_of(removing))
+
+    def truncate(self) -> None:
+        self.replace(self._no_rows())
+
+    def _merge(
+        self, rows: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None, thinned: Set[str] = frozenset()
+    ) -> None:
+        """Rewrite the partitions of `rows` and those `thinned`, with `rows` and what `keep` leaves of the stored.
+
+        By default that is the stored rows with other keys.
+        """
         self._check_increment(rows)
         rows, filled = self._with_folders(rows)
-        if removing is None:
-            removing, shrinking = rows.select(*self.key), set()
-        elif self.partitioning.source in removing.columns:
-            shrinking = (self._own_entries() & self._folders_of(removing)) - filled
-        else:
-            shrinking = self._own_entries() - filled
+        shrinking = (self._own_entries() & thinned) - filled
 
         def kept(folders: set[str]) -> DataFrame:
-            return without_matches(self.read_folders(folders), removing)
+            stored = self.read_folders(folders)
+            return keep(stored) if keep else without_matches(stored, rows.select(*self.key))
 
         if filled or shrinking:
             emptied = shrinking - self._folders_of(kept(shrinking)) if shrinking else set()
             self._overwrite(kept(filled | shrinking).unionByName(rows), emptied)
 
-    def truncate(self) -> None:
-        self.replace(self._no_rows())
-
     def _check_increment(self, rows: DataFrame) -> None:
         if self.exists():
             require_columns(f"the stored table {self.path}", self.stored_schema(), rows.schema)

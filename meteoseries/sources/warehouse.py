@@ -149,6 +149,12 @@ class Warehouse:
         LOAD_KEY,
         by_load_week(),
     )
+    fetch_results = _Declared(
+        "quality/fetch_results",
+        columns(payload_id=BIGINT, hour_utc=TIME, error=STRING),
+        ["payload_id", "hour_utc"],
+        by_week("hour_utc"),
+    )
     fetch_health = _Declared(
         "quality/fetch_health",
         columns(

@@ -4,7 +4,7 @@ A transport takes rows with a `location_id` and a `request` struct of query para
 the same rows with `http_status` and `body` in place of the request.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -18,16 +18,20 @@ from meteoseries.sources.remote import Response, Sender, require_web_address, se
 Transport = Callable[[DataFrame], DataFrame]
 
 
-def weather_requests(locations: DataFrame) -> DataFrame:
-    """One request for the hourly measures in UTC per location that has both coordinates."""
+def weather_requests(locations: DataFrame, dates: Sequence[str] = ()) -> DataFrame:
+    """One request for the hourly measures in UTC per row that has both coordinates.
+
+    The columns `dates` are sent along and kept. Without them the service answers from today onward.
+    """
     parameters = F.struct(
         "latitude",
         "longitude",
         F.lit(",".join(HOURLY_MEASURES)).alias("hourly"),
         F.lit("UTC").alias("timezone"),
+        *dates,
     )
     located = locations.dropna(subset=["latitude", "longitude"])
-    return located.select("location_id", "latitude", "longitude", parameters.alias("request"))
+    return located.select("location_id", "latitude", "longitude", *dates, parameters.alias("request"))
 
 
 @dataclass(frozen=True)

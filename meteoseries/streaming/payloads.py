@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meteoseries.functions.times import day_text
-from meteoseries.operators.payloads import fetch_health, judge
+from meteoseries.operators.payloads import fetch_health, fetch_results, judge
 from meteoseries.operators.run_log import run_key
 from meteoseries.plans.loading import load_payloads
+from meteoseries.session import materialize
 from meteoseries.sources.warehouse import PAYLOAD_KEY, Warehouse
 from meteoseries.streaming.progress import Progress
 
@@ -40,8 +41,13 @@ def request_training(payloads: DataFrame, warehouse: Warehouse, progress: Progre
 def count_failures(payloads: DataFrame, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
     """Keep the `fetch_health` table current: requests and their failures per clock hour.
 
-    Spark's state holds a small key per payload, which is why `build_session` chooses RocksDB for it.
+    A payload may come again at any time. Deduplicating in Spark's state would keep every id there
+    for ever and send all copies to one task, so `fetch_results` remembers them, in a folder per week.
     """
-    return progress.for_each_batch(
-        fetch_health(payloads), lambda changed, _: warehouse.fetch_health.upsert(changed), mode="update"
-    )
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        arrived, results = materialize(batch.distinct()), warehouse.fetch_results
+        results.append_missing(arrived)
+        warehouse.fetch_health.upsert(fetch_health(results.read_near(arrived)))
+
+    return progress.for_each_batch(fetch_results(payloads), apply)

@@ -126,3 +126,12 @@ def test_gaps_lie_at_the_start_in_the_middle_and_at_the_end(spark):
     expected = [(1, 0, 1, 2, 1), (1, 4, 48, 45, 3), (1, 50, 51, 2, 1), (2, 0, 0, 1, 1)]
     gaps = profiling.temperature_gaps(frame(spark, rows, schemas.STAGED))
     assert_rows(gaps, [(at, hour(first), hour(last), *sizes) for at, first, last, *sizes in expected])
+
+
+def test_gaps_on_adjacent_days_share_a_range_and_long_ranges_are_cut(spark):
+    gaps = [(1, 3, 4), (1, 9, 9), (1, 47, 47), (1, 72, 240), (2, 23, 24)]
+    rows = [{"location_id": at, "gap_start": hour(first), "gap_end": hour(last)} for at, first, last in gaps]
+    schema = schemas.columns(location_id=schemas.BIGINT, gap_start=schemas.TIME, gap_end=schemas.TIME)
+    expected = [(1, 0, 1), (1, 3, 5), (1, 6, 8), (1, 9, 10), (2, 0, 1)]
+    ranges = profiling.refetch_ranges(frame(spark, rows, schema), max_days=3)
+    assert_rows(ranges, [(at, str(day(first).date()), str(day(last).date())) for at, first, last in expected])
