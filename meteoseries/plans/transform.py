@@ -134,10 +134,11 @@ def check_stage(
     warehouse: Warehouse, run: Run, stage: str, checks: Sequence[Check], locations: DataFrame | None = None
 ) -> DataFrame:
     """Check a stage's table for `locations`, by default all in it. Saves the results, returns who passed."""
-    if set(checks) <= set(_TALLIED_WEEKLY.get(stage, ())):
+    table = getattr(warehouse, stage)
+    if table.partitioning and set(checks) <= set(_TALLIED_WEEKLY.get(stage, ())):
         counts = add_up(_weekly_tallies(warehouse, stage).read(), checks)
     else:
-        counts = tally(getattr(warehouse, stage).read(), checks)
+        counts = tally(table.read(), checks)
     results = verdicts(counts, checks, locations)
     if locations is not None:
         results = results.join(locations, "location_id", "left_semi")

@@ -31,11 +31,11 @@ class WeeklySummary:
     def read(self, save: bool = True) -> DataFrame:
         """The summary of `hourly` as it is now. Without `save`, changed weeks are only computed as needed."""
         if self.hourly.partitioning is None:
-            return self._computed(self.hourly.read(), stamps={})
+            return self._computed(self.hourly.read().withColumn("week", by_week("ts_utc").folder()), stamps={})
         stamps = self.hourly.stamps()
         saved = self._saved_stamps()
         changed = {folder: stamp for folder, stamp in stamps.items() if stamp not in saved}
-        fresh = self._computed(self.hourly.read_folders(set(changed)), changed)
+        fresh = self._computed(self.hourly.read_folders(set(changed), with_folder_as="week"), changed)
         store = self._store(fresh.schema)
         if save and changed:
             store.replace_near(fresh, fresh)
@@ -52,4 +52,4 @@ class WeeklySummary:
     def _computed(self, rows: DataFrame, stamps: Mapping[str, str]) -> DataFrame:
         folders, digests = (F.lit(list(texts)).cast("array<string>") for texts in (stamps, stamps.values()))
         stamp = F.try_element_at(F.map_from_arrays(folders, digests), self._store().folder_name())
-        return self.summarize(rows.withColumn("week", by_week("ts_utc").folder())).withColumn("stamp", stamp)
+        return self.summarize(rows).withColumn("stamp", stamp)

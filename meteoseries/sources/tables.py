@@ -54,7 +54,7 @@ class Table:
 
     `key` identifies a row for `append_missing` and `upsert`, which also need a `partitioning`.
     A table that doesn't exist yet reads as empty, unless it is `read_only` and so must be there.
-    The folder column is a matter of layout and never shows in what is read.
+    The folder column is a matter of layout and isn't read unless asked for.
     """
 
     spark: SparkSession
@@ -100,12 +100,17 @@ class Table:
             return self.read()
         return self.read_folders(self._folders_of(rows))
 
-    def read_folders(self, folders: set[str]) -> DataFrame:
-        """The stored rows of the partitions with these `folder_name`s; all rows if there are no partitions."""
-        if self.partitioning is None:
+    def read_folders(self, folders: set[str], with_folder_as: str | None = None) -> DataFrame:
+        """The stored rows of the partitions with these `folder_name`s; all rows if there are no partitions.
+
+        `with_folder_as` adds the folder column under that name, which is cheaper than deriving it again.
+        """
+        layout = self.partitioning
+        if layout is None:
             return self.read()
         paths = [f"{self.path}/{folder}" for folder in sorted(folders & self._own_entries())]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._no_rows()
+        rows = self._scan(*paths) if paths else self._no_rows().withColumn(layout.name, layout.folder())
+        return rows.withColumnRenamed(layout.name, with_folder_as) if with_folder_as else rows.drop(layout.name)
 
     def folder_name(self) -> Column:
         """The name of the partition folder that a row belongs in."""
@@ -199,10 +204,11 @@ class Table:
     def _no_rows(self) -> DataFrame:
         return no_rows(self.spark, self.schema)
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, *folders: str) -> DataFrame:
         layout = self.partitioning
         schema = columns(self.schema, **{layout.name: layout.data_type}) if layout else self.schema
-        return self.spark.read.schema(schema).parquet(self.path)
+        reader = self.spark.read.schema(schema)
+        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet(self.path)
 
     def _folders_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall into. Their number is bounded by the layout, not the data."""
