@@ -13,6 +13,9 @@ from meteoseries.operators.reports import forecast_panel
 
 ALPHAS = (0, 1, 10, 100, 1_000, 10_000)
 
+COVERAGE = 0.8
+MIN_SCORED = 10
+
 
 def holdout_predictions(daily: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Every held-out pair of every trainable location, with the line's prediction and its error."""
@@ -53,10 +56,10 @@ def alpha_search(
     return fits.withColumn("contender", contender).withColumn("best", best).drop("contender")
 
 
-def rolling_backtest(
+def past_errors(
     daily: DataFrame, days: int = FORECAST_DAYS, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
-    """Replay training on every past day; per location and lead day, the errors of trend and fallback.
+    """Replay training on every past day; by `lead_day`, how far trend and fallback lay above what came.
 
     Training pairs are always the first ones of a series, so one running aggregate gives the line
     of every training size. Each past day looks its line up, and the work stays linear.
@@ -85,15 +88,53 @@ def rolling_backtest(
         origins.join(lines, ["location_id", "training_size"])
         .select("*", F.inline("coming"))
         .where(lead_day <= days)
-        .groupBy("location_id", lead_day.alias("lead_day"))
-        .agg(
-            F.count("*").alias("scored"),
-            F.avg(F.abs(line_at(position + lead_day) - F.col("y"))).alias("ridge_mae"),
-            F.avg(F.abs(F.col("fallback") - F.col("y"))).alias("fallback_mae"),
+        .select(
+            "location_id",
+            lead_day.alias("lead_day"),
+            (line_at(position + lead_day) - F.col("y")).alias("ridge_error"),
+            (F.col("fallback") - F.col("y")).alias("fallback_error"),
         )
     )
 
 
+def rolling_backtest(
+    daily: DataFrame, days: int = FORECAST_DAYS, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """Per location and lead day, the mean absolute `past_errors` of trend and fallback."""
+    by_lead = past_errors(daily, days, settings).groupBy("location_id", "lead_day")
+    return by_lead.agg(
+        F.count("*").alias("scored"),
+        F.avg(F.abs("ridge_error")).alias("ridge_mae"),
+        F.avg(F.abs("fallback_error")).alias("fallback_mae"),
+    )
+
+
+def forecast_intervals(
+    daily: DataFrame, coverage: float = COVERAGE, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """Each forecast day with the range that the middle `coverage` of its lead day's `past_errors` gives.
+
+    A trend that has always run warm gets a range below its prediction. With fewer than
+    `MIN_SCORED` errors there is no range. The calendar bounds their number, so percentiles are exact.
+    """
+    if not 0 < coverage <= 1:
+        raise ValueError("coverage must be above 0 and at most 1")
+    key, tail = ["location_id", "lead_day"], (1 - coverage) / 2
+    spreads = past_errors(daily, settings=settings).groupBy(*key)
+    spreads = spreads.agg(F.count("*").alias("scored"), F.percentile("ridge_error", [tail, 1 - tail]).alias("errors"))
+    predicted, errors = F.col("pred_avg_temp_2m"), F.when(F.col("scored") >= MIN_SCORED, F.col("errors"))
+    coming = forecasting.forecast(forecasting.train(daily, settings=settings))
+    return coming.join(spreads, key, "left").select(
+        "location_id",
+        "forecast_day_utc",
+        "lead_day",
+        predicted,
+        (predicted - errors[1]).alias("low_temp"),
+        (predicted - errors[0]).alias("high_temp"),
+        F.zeroifnull("scored").alias("scored"),
+    )
+
+
 def verify_forecasts(forecast: DataFrame, daily: DataFrame) -> DataFrame:
     """The errors of published forecasts against the means that came in later, by lead day."""
     actual = daily.select("location_id", F.col("day_utc").alias("forecast_day_utc"), "avg_temp_2m")

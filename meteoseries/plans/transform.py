@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoseries.functions.loads import load_number
-from meteoseries.functions.times import EPOCH, day_number, instant, midnight
+from meteoseries.functions.times import EPOCH, day_number, instant, midnight, plus_days
 from meteoseries.operators import staging, suites
 from meteoseries.operators.checks import Check, add_up, tally, verdicts
 from meteoseries.operators.daily import rollup
@@ -100,7 +100,7 @@ def upsert_hours(
     cutoffs = Lookup(weeks.select("location_id", "cutoff_ts").distinct(), ["location_id"])
 
     def within_lookback(table: Table) -> DataFrame:
-        recent = table.read_folders(set(folders)).where(F.col("ts_utc") >= instant(EPOCH + timedelta(first_day)))
+        recent = table.read_folders(set(folders)).where(F.col("ts_utc") >= plus_days(instant(EPOCH), first_day))
         return cutoffs.onto(recent).where(staging.in_time()).drop("cutoff_ts")
 
     if folders:

@@ -153,7 +153,7 @@ def rolling_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.rolling_backtest(read_dataset(spark, folder, "daily_history"))
 
 
-ROLLING_BACKTEST_SQL = f"""
+_PAST_ERRORS = f"""(
     WITH days AS MATERIALIZED {sql.series()},
     lines AS (
         SELECT location_id, i AS size,
@@ -164,11 +164,29 @@ ROLLING_BACKTEST_SQL = f"""
         SELECT location_id, day_utc AS origin, i + 1 AS seen, i - ceil(i / 5)::BIGINT AS size,
             avg(y) OVER (PARTITION BY location_id ORDER BY i ROWS 2 PRECEDING) AS fallback
         FROM days)
-    SELECT o.location_id, k::INT AS lead_day, count(*) AS scored,
-        avg(abs(mean_y + coef * (seen + k - 1 - mean_x) - y)) AS ridge_mae, avg(abs(fallback - y)) AS fallback_mae
+    SELECT o.location_id, k::INT AS lead_day,
+        mean_y + coef * (seen + k - 1 - mean_x) - y AS ridge_error, fallback - y AS fallback_error
     FROM (SELECT *, unnest(range(1, 8)) AS k FROM origins JOIN lines USING (location_id, size) WHERE seen >= 5) o
-    JOIN days d ON d.location_id = o.location_id AND d.day_utc = origin + to_days(k::INT)
-    GROUP BY ALL"""
+    JOIN days d ON d.location_id = o.location_id AND d.day_utc = origin + to_days(k::INT))"""
+
+ROLLING_BACKTEST_SQL = f"""
+    SELECT location_id, lead_day, count(*) AS scored, avg(abs(ridge_error)) AS ridge_mae,
+        avg(abs(fallback_error)) AS fallback_mae
+    FROM {_PAST_ERRORS} GROUP BY ALL"""
+
+
+def forecast_intervals(spark: SparkSession, folder: str, *, coverage: float = evaluation.COVERAGE) -> DataFrame:
+    """Give each forecast day the range that held 80% of the location's past outcomes, to show how far to trust it."""
+    return evaluation.forecast_intervals(read_dataset(spark, folder, "daily_history"), coverage)
+
+
+FORECAST_INTERVALS_SQL = f"""
+    SELECT location_id, forecast_day_utc, lead_day, pred_avg_temp_2m,
+        CASE WHEN count(ridge_error) >= 10 THEN pred_avg_temp_2m - quantile_cont(ridge_error, 0.9) END AS low_temp,
+        CASE WHEN count(ridge_error) >= 10 THEN pred_avg_temp_2m - quantile_cont(ridge_error, 0.1) END AS high_temp,
+        count(ridge_error) AS scored
+    FROM (SELECT *, k::INT AS lead_day FROM {sql.forecasts()}) LEFT JOIN {_PAST_ERRORS} USING (location_id, lead_day)
+    GROUP BY location_id, forecast_day_utc, lead_day, pred_avg_temp_2m"""
 
 
 def ridge_alpha_search(spark: SparkSession, folder: str) -> DataFrame:

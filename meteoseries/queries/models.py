@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meteoseries.functions.times import instant
 from meteoseries.operators import classifier, clusters, pooled, robust, seasonal
 from meteoseries.plans import training
+from meteoseries.plans.runs import Run
 from meteoseries.queries.trial import trial_warehouse
 from meteoseries.sources.datasets import read_dataset
 
@@ -35,7 +36,7 @@ def pooled_next_day_model(
 def label_classifier(spark: SparkSession, folder: str, *, test_from: str = "2025-02-10") -> DataFrame:
     """Learn the chat model's labels from the measures, save the classifier and label the days it hasn't seen."""
     warehouse = trial_warehouse(spark, folder, enriched="enriched_days")
-    model = training.train_label_classifier(warehouse, before=test_from)
+    model = training.train_label_classifier(warehouse, Run(), before=test_from)
     unseen = classifier.examples(warehouse.enriched.read()).where(F.col("day_utc") >= test_from)
     return classifier.predict(model, unseen).select("location_id", "day_utc", "label", "predicted_label")
 

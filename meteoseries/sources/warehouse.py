@@ -169,9 +169,8 @@ class Warehouse:
         by_year("hour_utc"),
     )
 
-    @property
-    def label_classifier_path(self) -> str:
-        return f"{self.root}/training/label_classifier"
+    def label_classifier_path(self, run_id: str) -> str:
+        return f"{self.root}/training/label_classifiers/{run_id}"
 
     def summary(self, hourly: Table, name: str, summarize: Callable[[DataFrame], DataFrame]) -> WeeklySummary:
         """A summary of the raw or the staged table. Its `name` must change whenever `summarize` does."""

@@ -12,6 +12,7 @@ from meteoseries.operators import classifier, clusters, evaluation, forecasting,
 from meteoseries.operators.forecasting import TrainingSettings
 from meteoseries.operators.robust import fit_huber_line
 from meteoseries.plans import training
+from meteoseries.plans.runs import Run
 from tests import by_hand, odd_data
 from tests.building import daily_rows, day, frame
 from tests.comparing import assert_rows
@@ -102,8 +103,9 @@ def test_the_saved_classifier_gives_an_allowed_label_even_without_measures(spark
         for index, label in enumerate(labels)
     ]
     warehouse.enriched.replace(frame(spark, rows, schemas.ENRICHED))
-    training.train_label_classifier(warehouse, before="2025-02-01")
-    model = PipelineModel.load(warehouse.label_classifier_path)
+    run = Run()
+    training.train_label_classifier(warehouse, run, before="2025-02-01")
+    model = PipelineModel.load(warehouse.label_classifier_path(run.id))
     for row in classifier.predict(model, frame(spark, [*rows, {}], schemas.ENRICHED)).collect():
         assert row.predicted_label in ([row.label] if row.label else labels or ["clear"])
 
@@ -118,3 +120,16 @@ def test_few_distinct_profiles_still_cluster(spark, temperatures):
     clustered = clusters.climate_clusters(frame(spark, rows, schemas.DAILY)).collect()
     by_hand.assert_good_clusters(clustered)
     assert len({(temperatures[row.location_id], row.cluster_id) for row in clustered}) == len(set(temperatures))
+
+
+def test_intervals_hold_about_their_share_of_unseen_days(spark):
+    means = np.random.default_rng(1).normal(15, 2, size=(100, 127))
+    intervals = evaluation.forecast_intervals(daily(spark, *means[:, :120].tolist())).collect()
+    held = [row.low_temp <= means[row.location_id, 119 + row.lead_day] <= row.high_temp for row in intervals]
+    assert len(held) == 700 and np.mean(held) == pytest.approx(evaluation.COVERAGE, abs=0.05)
+
+
+def test_a_short_history_gets_its_forecast_without_a_range(spark):
+    intervals = evaluation.forecast_intervals(daily(spark, TEN_DAYS, [4.0]))
+    scored = [5, 4, 3, 2, 1] + [0] * 9
+    assert_rows(intervals.select("scored", "low_temp", "high_temp"), [(count, None, None) for count in scored])
