@@ -12,6 +12,7 @@ from zlib import crc32
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteoseries import __version__
 from meteoseries.functions.loads import load_number
 from meteoseries.functions.times import EPOCH, day_number, instant, midnight, plus_days
 from meteoseries.operators import staging, suites
@@ -52,8 +53,9 @@ def _weekly_tallies(warehouse: Warehouse, stage: str) -> WeeklySummary:
 
 
 def _staged_days(warehouse: Warehouse) -> WeeklySummary:
+    """The rollup of staging. Each release has its own, since it may roll up differently."""
     also = [_newest_hour(), F.first("week").alias("week")]
-    return warehouse.summary(warehouse.staged, "days", lambda rows: rollup(rows, also))
+    return warehouse.summary(warehouse.staged, f"days_{__version__}", lambda rows: rollup(rows, also))
 
 
 def stage_hours(
