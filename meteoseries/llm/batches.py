@@ -48,14 +48,15 @@ def map_texts(
 ) -> DataFrame:
     """Run `function` over each partition, in batches that hold about `batch_bytes` of the text `column`.
 
-    A task's memory so depends on its longest text, and not on how many texts are long.
+    A task's memory so depends on its longest text, and not on how many texts are long. The column must
+    not be null. It may hold lists instead, whose entries then count as bytes.
     """
     build = batch_builder(schema)
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.binary_length(batch[column]).to_numpy()
-            yield from (batch[part] for part in slices_by_size(sizes, batch_bytes))
+            size_of = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length
+            yield from (batch[part] for part in slices_by_size(size_of(batch[column]).to_numpy(), batch_bytes))
 
     return rows.mapInArrow(lambda batches: map(build, function(bounded(batches))), schema)
 

@@ -118,7 +118,7 @@ class Outline:
                 parent.has_headline |= box.has_headline
         for box in self._boxes[1:]:
             wraps_page = box.has_headline and box.tag != "header" and 2 * box.prose > self._boxes[0].prose
-            is_menu = bool(box.step) and not box.has_headline and box.links >= 3 and box.prose <= 3 * box.links
+            is_menu = bool(box.step) and not box.has_headline and box.links >= max(3, box.prose)
             box.furniture = box.parent.furniture or is_menu or (box.furniture and not wraps_page)
 
     def _score(self) -> None:
