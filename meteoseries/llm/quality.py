@@ -84,9 +84,13 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def sketch_signals(measured: DataFrame) -> DataFrame:
-    """A quantile sketch per language, source and `signal`, over all documents that have a word."""
+    """A quantile sketch per language, source and `signal`, over all documents that pass the base rules.
+
+    The others go in any case, and the ratios of a few words would only blur what is normal.
+    """
     values = F.array(*(record(signal=F.lit(signal.name), value=_value(signal)) for signal in SIGNALS))
-    return quantiles.sketch(measured.select(*_GROUP, F.inline(values)), [*_GROUP, "signal"], "value")
+    by_signal = measured.where(~_base_failed()).select(*_GROUP, F.inline(values))
+    return quantiles.sketch(by_signal, [*_GROUP, "signal"], "value")
 
 
 def thresholds(sketches: DataFrame, spreads: float = 12.0, min_documents: int = 100) -> DataFrame:
@@ -139,9 +143,7 @@ def judge_quality(docs: DataFrame, spreads: float = 12.0, min_documents: int = 1
         accepted = F.col("ranges")[signal.name]
         return F.when((_value(signal) < accepted["low"]) | (_value(signal) > accepted["high"]), signal.name)
 
-    words = F.col("n_words")
-    base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
-    outliers = F.array_compact(F.array(*map(outlier, SIGNALS)))
+    base_failed, outliers = _base_failed(), F.array_compact(F.array(*map(outlier, SIGNALS)))
     return ranges.onto(measured.withColumn("group", _key(*_GROUP)), "left").select(
         "doc_id",
         *_COUNTS,
@@ -163,6 +165,11 @@ def _identity() -> list[Column]:
     return [id_of(), text_hash(), *(F.col(name).cast("string").alias(name) for name in _GROUP)]
 
 
+def _base_failed() -> Column:
+    words = F.col("n_words")
+    return (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
+
+
 def _key(*names: str) -> Column:
     """A join key in which null equals null."""
     return F.to_json(F.array(*names))
