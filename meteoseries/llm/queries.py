@@ -33,13 +33,13 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
 
 
 def ring_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
-    """Each document's shard and slot, with its stored size and a checksum of its text, which is null without one.
+    """Each document's shard and slot, with its stored size and a checksum of its text. A null text has no bytes.
 
     `law` says that the shards are balanced by rows. Where a row would go with one more shard then
     depends on the other rows too, so `grown_shard` is null.
     """
-    size = F.zeroifnull(F.octet_length("text")).cast("long") + _ID_BYTES
-    checksum = F.crc32(F.col("text").cast("binary"))
+    data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    size, checksum = F.length(data).cast("long") + _ID_BYTES, F.crc32(data)
     manifest = read_table(spark, folder).select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return assign_shards(manifest, shards).select(*manifest.columns, law, "shard", "slot", grown)
