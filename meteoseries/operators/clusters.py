@@ -20,7 +20,10 @@ def climate_profiles(daily: DataFrame) -> DataFrame:
 
 
 def climate_clusters(daily: DataFrame, clusters: int = 8, max_steps: int = 200, seed: int = 1) -> DataFrame:
-    """Each profile with a `cluster_id` from k-means, in units of each mean's standard deviation."""
+    """Each profile with a `cluster_id` from k-means, in units of each mean's standard deviation.
+
+    Clusters that still move after `max_steps` are an error.
+    """
     profiles = materialize(climate_profiles(daily))
     moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in PROFILE)).first()
     scaled = [
@@ -31,5 +34,8 @@ def climate_clusters(daily: DataFrame, clusters: int = 8, max_steps: int = 200,
     if not scaled:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = KMeans(k=clusters, maxIter=max_steps, tol=1e-4, seed=seed, predictionCol="cluster_id")
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(k=clusters, maxIter=max_steps + 1, tol=1e-4, seed=seed, predictionCol="cluster_id")
+    model = k_means.fit(points)
+    if model.summary.numIter > max_steps:
+        raise RuntimeError(f"The clusters haven't settled after {max_steps} steps")
+    return model.transform(points).drop("features")

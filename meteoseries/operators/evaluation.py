@@ -14,7 +14,6 @@ from meteoseries.operators.reports import forecast_panel
 ALPHAS = (0, 1, 10, 100, 1_000, 10_000)
 
 COVERAGE = 0.8
-MIN_SCORED = 10
 
 
 def holdout_predictions(daily: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
@@ -114,15 +113,16 @@ def forecast_intervals(
 ) -> DataFrame:
     """Each forecast day with the range that the middle `coverage` of its lead day's `past_errors` gives.
 
-    A trend that has always run warm gets a range below its prediction. With fewer than
-    `MIN_SCORED` errors there is no range. The calendar bounds their number, so percentiles are exact.
+    A trend that has always run warm gets a range below its prediction. `scored` says how many
+    errors the range rests on; only without any is it null. The calendar bounds their number, so
+    percentiles are exact.
     """
     if not 0 < coverage <= 1:
         raise ValueError("coverage must be above 0 and at most 1")
     key, tail = ["location_id", "lead_day"], (1 - coverage) / 2
     spreads = past_errors(daily, settings=settings).groupBy(*key)
     spreads = spreads.agg(F.count("*").alias("scored"), F.percentile("ridge_error", [tail, 1 - tail]).alias("errors"))
-    predicted, errors = F.col("pred_avg_temp_2m"), F.when(F.col("scored") >= MIN_SCORED, F.col("errors"))
+    predicted, errors = F.col("pred_avg_temp_2m"), F.col("errors")
     coming = forecasting.forecast(forecasting.train(daily, settings=settings))
     return coming.join(spreads, key, "left").select(
         "location_id",

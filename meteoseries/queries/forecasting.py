@@ -182,8 +182,8 @@ def forecast_intervals(spark: SparkSession, folder: str, *, coverage: float = ev
 
 FORECAST_INTERVALS_SQL = f"""
     SELECT location_id, forecast_day_utc, lead_day, pred_avg_temp_2m,
-        CASE WHEN count(ridge_error) >= 10 THEN pred_avg_temp_2m - quantile_cont(ridge_error, 0.9) END AS low_temp,
-        CASE WHEN count(ridge_error) >= 10 THEN pred_avg_temp_2m - quantile_cont(ridge_error, 0.1) END AS high_temp,
+        pred_avg_temp_2m - quantile_cont(ridge_error, 0.9) AS low_temp,
+        pred_avg_temp_2m - quantile_cont(ridge_error, 0.1) AS high_temp,
         count(ridge_error) AS scored
     FROM (SELECT *, k::INT AS lead_day FROM {sql.forecasts()}) LEFT JOIN {_PAST_ERRORS} USING (location_id, lead_day)
     GROUP BY location_id, forecast_day_utc, lead_day, pred_avg_temp_2m"""

@@ -129,7 +129,14 @@ def test_intervals_hold_about_their_share_of_unseen_days(spark):
     assert len(held) == 700 and np.mean(held) == pytest.approx(evaluation.COVERAGE, abs=0.05)
 
 
-def test_a_short_history_gets_its_forecast_without_a_range(spark):
+def test_every_forecast_day_with_a_scored_error_has_a_range(spark):
     intervals = evaluation.forecast_intervals(daily(spark, TEN_DAYS, [4.0]))
-    scored = [5, 4, 3, 2, 1] + [0] * 9
-    assert_rows(intervals.select("scored", "low_temp", "high_temp"), [(count, None, None) for count in scored])
+    ranged = intervals.selectExpr("scored", "low_temp <= high_temp")
+    assert_rows(ranged, [(count, True) for count in (5, 4, 3, 2, 1)] + [(0, None)] * 9)
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    means = np.random.default_rng(1).normal(15, 5, size=200).tolist()
+    rows = [daily_rows([mean], at, avg_wind_10m=1.0, total_precipitation=0.0)[0] for at, mean in enumerate(means)]
+    with pytest.raises(RuntimeError, match="settled"):
+        clusters.climate_clusters(frame(spark, rows, schemas.DAILY), max_steps=1)
