@@ -1,3 +1,3 @@
 """Hourly weather for many locations on Spark: ingestion, quality gates, labels and forecasts."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

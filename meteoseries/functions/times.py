@@ -4,6 +4,7 @@ Spark's `date_trunc`, `date_format` and `timestampdiff` pass such values through
 zone, which moves them around daylight-saving changes. Nothing here does.
 """
 
+from collections.abc import Set
 from datetime import UTC, datetime
 
 from pyspark.sql import Column
@@ -15,7 +16,10 @@ SECONDS_PER_DAY = 86_400
 
 _PLAIN_DATE = r"^\d{4}-\d\d-\d\d\z"
 _PLAIN_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d\z"
-# Any ISO 8601 date and time. Groups: the local time, then the offset's sign, hours and minutes.
+# ISO 8601's basic format up to the minutes, and the seconds that may follow.
+_BASIC_TIME = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)"
+_BASIC_SECONDS = r"(?<=^\d{8}T\d{4})(\d\d)"
+# A calendar date and time in the extended format. Groups: the local time, then the offset's sign, hours and minutes.
 _ISO_TIME = (
     r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)"
     r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
@@ -66,6 +70,12 @@ def day_number(time: Column | str) -> Column:
     return F.unix_date(_column(time).cast("date"))
 
 
+def on_days(time: str, days: Set[int | None]) -> Column:
+    """Whether the column falls on one of these `day_number`s. None among them stands for a null time."""
+    listed = ", ".join(map(str, sorted(days - {None}))) or "NULL"
+    return F.expr(f"coalesce(unix_date(CAST({time} AS DATE)) IN ({listed}), {time} IS NULL AND {None in days})")
+
+
 def hour_number(time: Column | str) -> Column:
     """Whole hours since 1970-01-01."""
     return day_number(time) * 24 + F.hour(time)
@@ -77,10 +87,14 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """An ISO 8601 date and time as UTC, or null. Seconds are optional, and an offset is applied."""
+    """An ISO 8601 calendar date and time, basic or extended, as UTC; else null.
+
+    Seconds are optional, their fraction follows a point or a comma, and an offset is applied.
+    """
+    separated = F.regexp_replace(F.regexp_replace(text, _BASIC_SECONDS, ":$1"), _BASIC_TIME, "$1-$2-$3T$4:$5")
 
     def group(number: int) -> Column:
-        return F.regexp_extract(text, _ISO_TIME, number)
+        return F.regexp_extract(F.translate(separated, ",", "."), _ISO_TIME, number)
 
     hours, minutes = (F.concat(group(2), F.lit("0"), group(number)).cast("int") for number in (3, 4))
     shifted = group(1).try_cast("timestamp_ntz") - F.make_dt_interval(hours=hours, mins=minutes)

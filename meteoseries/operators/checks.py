@@ -100,13 +100,28 @@ def _without_rows(checks: Sequence[Check]) -> dict[str, int]:
     return counts
 
 
-def add_up(tallies: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Each location's `tally` from those of its parts.
+def _with_defaults(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    defaults = (f"coalesce({name}, {value}) AS {name}" for name, value in _without_rows(checks).items())
+    return counts.selectExpr("location_id", *defaults)
+
+
+def add_up(tallies: DataFrame, checks: Sequence[Check], locations: DataFrame | None = None) -> DataFrame:
+    """The `tally` of each location, or of exactly `locations`, from those of its parts.
 
     That is exact for checks that count rows, for wanting one row at least, and for the uniqueness
-    of a column that decides the part. It isn't for the recency checks.
+    of a column that decides the part. For the recency checks it is only if one part has them.
     """
-    return tallies.groupBy("location_id").agg(*(F.expr(f"sum({name}) AS {name}") for name in _without_rows(checks)))
+    parts = tallies.withColumn("wanted", F.lit(locations is None))
+    if locations is not None:
+        parts = parts.unionByName(locations.select("location_id", F.lit(True).alias("wanted")), True)
+    sums = (F.expr(f"sum({name}) AS {name}") for name in _without_rows(checks))
+    return parts.groupBy("location_id").agg(F.max("wanted").alias("wanted"), *sums).where("wanted").drop("wanted")
+
+
+def passing(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The locations whose `tally` passes all `checks`."""
+    passes = [f"{check.name}_failures <= {check.name}_tolerated" for check in checks]
+    return _with_defaults(counts, checks).where(" AND ".join(passes)).select("location_id")
 
 
 def run_checks(
@@ -127,12 +142,9 @@ def verdicts(
     if locations is not None:
         counts = counts.join(locations.select("location_id"), "location_id", "full")
 
-    without_rows = _without_rows(checks)
-    counts = counts.selectExpr(
-        "location_id", *(f"coalesce({name}, {value}) AS {name}" for name, value in without_rows.items())
-    )
+    counts = _with_defaults(counts, checks)
     if with_total:
-        sums = (f"coalesce(sum({name}), {value}) AS {name}" for name, value in without_rows.items())
+        sums = (f"coalesce(sum({name}), {value}) AS {name}" for name, value in _without_rows(checks).items())
         counts = counts.unionByName(counts.selectExpr(*sums), allowMissingColumns=True)
 
     results = ", ".join(

@@ -1,7 +1,5 @@
 """Rolling hours up into days, and days into months."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +16,8 @@ def _steady(total: Column) -> Column:
     return F.round(total, 12)
 
 
-def rollup(staged: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
-    """One row per location and UTC day, with the daily measures and the aggregates `also`.
+def rollup(staged: DataFrame) -> DataFrame:
+    """One row per location and UTC day, with the daily measures.
 
     Partial days count, and a measure that is null all day stays null.
     """
@@ -29,7 +27,6 @@ def rollup(staged: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
         F.max("temperature_2m").alias("max_temp_2m"),
         _steady(F.avg("wind_speed_10m")).alias("avg_wind_10m"),
         _steady(F.sum("precipitation")).alias("total_precipitation"),
-        *also,
     )
 
 

@@ -5,7 +5,6 @@ loads have no such bound.
 """
 
 from collections.abc import Mapping, Sequence
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,19 +15,22 @@ from meteoseries.schemas import HOUR_KEY
 from meteoseries.session import materialize, materialize_with
 
 BUSY_ROWS = 500_000
-MAX_BUSY_KEYS = 10_000
 MAX_BROADCAST_ROWS = 1_000_000
+_MAX_LISTED_KEYS = 100
+# Two numbers per key. It takes 10^13 rows to make this many keys busy.
+_MAX_BROADCAST_BUSY_KEYS = 20_000_000
 
 
-def _busy_limit(total: int, busy_rows: int) -> float:
-    """The rows above which a key is busy. It grows with the `total`, so that fewer than `MAX_BUSY_KEYS` are."""
-    return max(busy_rows, total / MAX_BUSY_KEYS)
+def _busy_keys(rows: DataFrame, key: Column, busy_rows: int) -> DataFrame | None:
+    """Each `_key` with more than `busy_rows` rows, and the `_salts` it needs; None if there is none.
 
-
-def _busy_keys(rows: DataFrame, key: Column, limit: float) -> dict[int, int]:
-    """The row count of each value of `key` that has more than `limit`, busiest first."""
-    sizes = rows.groupBy(key).count().where(F.col("count") > limit).collect()
-    return dict(sorted(sizes, key=lambda size: -size["count"]))
+    Should they be too many to broadcast, Spark's adaptive join splits the partitions that they fill.
+    """
+    sizes = rows.groupBy(key.alias("_key")).agg(F.ceil(F.count("*") / busy_rows).alias("_salts"))
+    busy, count = materialize_with(sizes.where("_salts > 1"), F.count("*"))
+    if not count:
+        return None
+    return F.broadcast(busy) if count <= _MAX_BROADCAST_BUSY_KEYS else busy
 
 
 class Lookup:
@@ -36,6 +38,7 @@ class Lookup:
 
     The rows are computed once and counted. Up to `max_broadcast_rows` they are broadcast, and the
     large table isn't shuffled. Beyond that, each busy key is salted in proportion to its rows.
+    The aggregates `also` are taken while counting, and their results are the `values`.
     """
 
     def __init__(
@@ -44,8 +47,9 @@ class Lookup:
         on: Sequence[str],
         max_broadcast_rows: int = MAX_BROADCAST_ROWS,
         busy_rows: int = BUSY_ROWS,
+        also: Sequence[Column] = (),
     ):
-        self.rows, self.size = materialize_with(rows, F.count("*"))
+        self.rows, self.size, *self.values = materialize_with(rows, F.count("*"), *also)
         self.on = list(on)
         self.max_broadcast_rows = max_broadcast_rows
         self.busy_rows = busy_rows
@@ -57,34 +61,50 @@ class Lookup:
         salted, copies = self.salted_sides(large)
         return salted.join(copies, [*self.on, "_salt"], how).drop("_salt")
 
+    def narrow(self, large: DataFrame) -> DataFrame:
+        """The rows of `large` with these keys. A few are spelt out as a filter, by which Parquet skips pages."""
+        if len(self.on) == 1 and self.size <= _MAX_LISTED_KEYS:
+            return large.where(F.col(*self.on).isin([key for (key,) in self.rows.select(*self.on).collect()]))
+        return self.onto(large, "left_semi")
+
     def salted_sides(self, large: DataFrame) -> tuple[DataFrame, DataFrame]:
         """`large` with a `_salt`, and these rows once per salt of their key. An ordinary key has one salt.
 
         The salt comes from a row's partition. A hash of its values would leave the copies of a row
         together, and a random number would differ when a lost task is run again.
         """
-        key, limit = F.xxhash64(*self.on), _busy_limit(large.count(), self.busy_rows)
-        salts = F.lit(1)
-        if busy := _busy_keys(large, key, limit):
-            needed = F.map_from_arrays(F.lit(list(busy)), F.lit([ceil(size / limit) for size in busy.values()]))
-            salts = F.when(key.isin(*busy), needed[key]).otherwise(1)
-        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-        return large.withColumn("_salt", F.spark_partition_id() % salts), self.rows.withColumn("_salt", every_salt)
+        key = F.xxhash64(*self.on)
+        busy = _busy_keys(large, key, self.busy_rows)
+        if busy is None:
+            return large.withColumn("_salt", F.lit(0)), self.rows.withColumn("_salt", F.lit(0))
 
+        def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+            return rows.join(busy, key == F.col("_key"), "left").withColumn("_salt", salt).drop(*busy.columns)
 
-def split_off_busy_hours(raw: DataFrame, busy_rows: int = BUSY_ROWS) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary hours, which a window can take, and those of busy hours; None if there are none.
+        salts = F.coalesce("_salts", F.lit(1))
+        salted = with_salt(large.withColumn("_salt", F.spark_partition_id()), F.col("_salt") % salts)
+        return salted, with_salt(self.rows, F.explode(F.sequence(F.lit(0), salts - 1)))
 
-    Hours are counted only for the locations that are large enough to have a busy one.
-    """
-    total = raw.count()
-    limit, location, hour = _busy_limit(total, busy_rows), F.col("location_id"), F.xxhash64(*HOUR_KEY)
-    locations = list(_busy_keys(raw, location, limit)) if total > limit else []
-    hours = list(_busy_keys(raw.where(location.isin(locations)), hour, limit)) if locations else []
-    if not hours:
+
+def once_each(rows: DataFrame, id_column: str) -> DataFrame:
+    """Wide `rows` without their copies, which share an id. Only the rows of repeated ids are shuffled."""
+    copies = rows.groupBy(id_column).agg(F.count("*").alias("copies")).where("copies > 1")
+    return drop_copies(Lookup(copies, [id_column]).onto(rows, "left"))
+
+
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """As `once_each`, for rows that already have the number of their `copies`, where null means one."""
+    is_repeated = F.coalesce("copies", F.lit(1)) > 1
+    return rows.where(~is_repeated).union(rows.where(is_repeated).distinct()).drop("copies")
+
+
+def split_off_busy_hours(raw: DataFrame, busy_rows: int = BUSY_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary hours, which a window can take, and those of busy hours; None if there are none."""
+    hour = F.xxhash64(*HOUR_KEY)
+    busy = _busy_keys(raw, hour, busy_rows)
+    if busy is None:
         return raw, None
-    busy = location.isin(locations) & hour.isin(hours)
-    return raw.where(~busy), raw.where(busy)
+    return raw.join(busy, hour == F.col("_key"), "left_anti"), raw.join(busy, hour == F.col("_key"), "left_semi")
 
 
 def over_earlier_loads(

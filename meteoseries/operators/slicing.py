@@ -1,9 +1,15 @@
 """Working through a table in several parts, one after the other."""
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
-from math import inf
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from meteoseries.session import temporary_folder
+from meteoseries.sources import files
 
 
 def in_slices(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
@@ -18,3 +24,20 @@ def in_slices(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
     borders = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
     ranges = pairwise([-inf, *sorted(set(borders)), inf])
     return [rows.where((position > low) & (position <= high)) for low, high in ranges]
+
+
+@contextmanager
+def in_waves(rows: DataFrame, key: str, count: int, size: int) -> Iterator[Iterable[DataFrame]]:
+    """The `count` rows in waves of about `size`, however many that takes, dealt by a hash of their `key`.
+
+    Each wave is written to a folder of its own first, so that taking one doesn't read the others.
+    """
+    if count <= size:
+        yield [rows] if count else []
+        return
+    spark = rows.sparkSession
+    with temporary_folder(spark) as folder:
+        dealt = rows.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(ceil(count / size))))
+        dealt.repartition("wave").write.partitionBy("wave").parquet(folder)
+        reader = spark.read.schema(rows.schema)
+        yield (reader.parquet(f"{folder}/{wave}") for wave in files.visible_entries(spark, folder))

@@ -1,6 +1,7 @@
 """Choosing the version of each hour that is staged."""
 
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,34 +43,39 @@ def cutoff(newest_hour: Column, lookback: timedelta = LOOKBACK) -> Column:
     return F.coalesce(newest_hour - F.lit(lookback), instant(EPOCH))
 
 
-def weeks_in_reach(weeks: DataFrame, staged: DataFrame, marks: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """Each location's raw `weeks` that reach into its lookback, with its `cutoff_ts` and whether they are `due`.
+def weeks_in_reach(
+    weeks: DataFrame,
+    staged: DataFrame,
+    marks: DataFrame,
+    lookback: timedelta = LOOKBACK,
+    locations: DataFrame | None = None,
+) -> DataFrame:
+    """The raw `weeks` of `locations` that reach into their lookback, with the `cutoff_ts` and whether they are `due`.
 
     `weeks` and `staged` give the `newest_ts` of parts of either table; the cutoff follows the staged
     hours, not the clock. A week is due unless its `stamp` is in `marks`, as staged from a cutoff
-    no later than this one, and staging still reaches as far as the week does.
+    no later than this one, and staging still reaches as far as the week does. `is_last` marks one
+    week per location. The calendar bounds a location's rows, so one window stands in for three joins.
     """
-    reached = staged.groupBy("location_id").agg(F.max("newest_ts").alias("staged_ts"))
+    parts = [
+        weeks.select("location_id", "week", "stamp", "newest_ts", F.lit(locations is None).alias("wanted")),
+        staged.select("location_id", F.col("newest_ts").alias("staged_ts")),
+        marks.withColumnRenamed("cutoff_ts", "marked_ts"),
+        *([] if locations is None else [locations.select("location_id", F.lit(True).alias("wanted"))]),
+    ]
+    location = Window.partitionBy("location_id")
+    shared = {name: F.max(name).over(location) for name in ("wanted", "staged_ts")}
     settled = (F.col("marked_ts") <= F.col("cutoff_ts")) & (F.col("newest_ts") <= F.col("staged_ts"))
     return (
-        weeks.join(reached, "location_id", "left")
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .withColumns({**shared, "is_last": F.col("week") == F.max("week").over(location)})
+        .withColumn("marked_ts", F.max("marked_ts").over(Window.partitionBy("location_id", "wanted", "stamp")))
         .withColumn("cutoff_ts", cutoff(F.col("staged_ts"), lookback))
-        .where(F.col("newest_ts") >= F.col("cutoff_ts"))
-        .join(marks.withColumnRenamed("cutoff_ts", "marked_ts"), ["location_id", "stamp"], "left")
-        .select("location_id", "stamp", "cutoff_ts", "newest_ts", (~settled.eqNullSafe(True)).alias("due"))
+        .where("wanted AND newest_ts >= cutoff_ts")
+        .select("location_id", "week", "stamp", "cutoff_ts", "is_last", (~settled.eqNullSafe(True)).alias("due"))
     )
 
 
-def changed_hours(latest: DataFrame, staged: DataFrame) -> DataFrame:
-    """The rows of `latest` that `staged` lacks or has with other values.
-
-    The join is on the hour alone, by which `latest_per_hour` has already shuffled its rows.
-    """
-    values = F.struct(*(name for name in STAGED.names if name not in HOUR_KEY))
-    both = latest.join(staged.select(*HOUR_KEY, values.alias("stored")), list(HOUR_KEY), "left")
-    return both.where(~values.eqNullSafe(F.col("stored"))).drop("stored")
-
-
 def cutoffs_before(raw: DataFrame, first_new_load: float, lookback: timedelta = LOOKBACK) -> DataFrame:
     """The `cutoff_ts` of each location in `raw` once the loads before `first_new_load` are staged."""
     newest = F.max(F.when(load_number() < first_new_load, F.col("ts_utc")))

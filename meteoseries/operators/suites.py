@@ -31,6 +31,8 @@ USUAL_SHARE = 0.99
 FLOAT_SLACK = 1e-9
 _MEANS_AND_SUMS = ("avg_temp_2m", "avg_wind_10m", "total_precipitation")
 
+RECENT = timedelta(days=1)
+
 TIME_PRESENT = checks.not_null("ts_utc")
 TEMPERATURE_PRESENT = checks.not_null("temperature_2m").named("temperature_not_null")
 TEMPERATURE_USUAL = checks.mostly_in_range("temperature_2m", *USUAL_TEMPERATURE, USUAL_SHARE).named(
@@ -57,11 +59,17 @@ HOURLY_TESTS = (
 
 def daily_tests(as_of: datetime, slack: float = 0.0) -> tuple[Check, ...]:
     """The daily table's tests. `slack` applies wherever a mean or a sum is compared."""
+    return (*timeless_daily_tests(slack), *recency_tests(as_of))
+
+
+def recency_tests(as_of: datetime) -> tuple[Check, ...]:
+    return checks.recency("day_utc", as_of, RECENT), checks.recent_data("day_utc", as_of, RECENT)
+
+
+def timeless_daily_tests(slack: float) -> tuple[Check, ...]:
     return (
         checks.min_rows(),
         checks.unique("day_utc"),
-        checks.recency("day_utc", as_of, timedelta(days=1)),
-        checks.recent_data("day_utc", as_of, timedelta(days=1)),
         *map(checks.not_null, ("day_utc", *DAILY_BOUNDS)),
         *(
             checks.in_range(column, *bounds, slack=slack if column in _MEANS_AND_SUMS else 0)

@@ -1,6 +1,5 @@
 """Setting a warehouse up, and repairing and shrinking its hourly tables."""
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
@@ -8,27 +7,29 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoseries.functions.times import as_utc
+from meteoseries.functions.times import as_utc, midnight
 from meteoseries.operators import cleanup, staging
+from meteoseries.operators.changes import ADDED, CHANGED, REMOVED, compare
 from meteoseries.operators.skew import Lookup
-from meteoseries.plans.transform import refresh_days
-from meteoseries.schemas import HOUR_KEY, LOAD_KEY
+from meteoseries.plans.transform import refresh_days, refresh_in_full
+from meteoseries.schemas import DAY_KEY, HOUR_KEY, LOAD_KEY
 from meteoseries.session import materialize
 from meteoseries.sources import files
 from meteoseries.sources.tables import Table
 from meteoseries.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 NAMESPACES = ("raw_weather", "analytics")
 
 
 def bootstrap(warehouse: Warehouse) -> list[Table]:
-    """Create the namespaces and, where missing, the tables that reports read. Returns those tables."""
+    """Create the namespaces and, where missing, the tables that reports read. Returns those tables.
+
+    The other tables in buckets of locations are created too, which fixes their number of buckets.
+    """
     for namespace in NAMESPACES:
         files.make_folder(warehouse.spark, f"{warehouse.root}/{namespace}")
     reported = [warehouse.daily, warehouse.forecast, warehouse.enriched]
-    for table in reported:
+    for table in *reported, warehouse.models, warehouse.current_labels:
         table.create()
     return reported
 
@@ -51,7 +52,7 @@ def backfill(warehouse: Warehouse, start: datetime, end: datetime) -> None:
     """Stage the hours from `start` up to `end` from all loads, whatever the lookback, and redo their days."""
     if as_utc(start) >= as_utc(end):
         raise ValueError(f"The range from {start} to {end} is empty")
-    hours = materialize(staging.latest_per_hour(warehouse.raw.read_between("ts_utc", start, end)))
+    hours = materialize(staging.latest_per_hour(warehouse.whole_raw().read_between("ts_utc", start, end)))
     warehouse.staged.upsert(hours)
     if warehouse.daily.exists():
         refresh_days(warehouse, hours)
@@ -65,26 +66,16 @@ def _rewrite_raw(warehouse: Warehouse, rows: DataFrame, near: DataFrame | None =
     warehouse.raw_rewrite.truncate()
 
 
-def _recover_raw(warehouse: Warehouse) -> bool:
-    """If a rewrite stopped in the middle, put back whatever raw lacks of its copy. Returns whether one did."""
-    copy = warehouse.raw_rewrite.read()
-    if copy.isEmpty():
-        return False
-    log.warning("Recovering %s from an unfinished rewrite", warehouse.raw.path)
-    warehouse.raw.append_missing(copy)
-    return True
-
-
 def purge_bad_loads(warehouse: Warehouse) -> DataFrame:
     """Move the loads that block the raw gate to `purged_rows`, and undo them in staging.
 
     Returns the `cleanup.repairs` made. Raw is changed last, so a purge that stops can be run again.
     """
-    interrupted = _recover_raw(warehouse)
+    warehouse.recover_raw()
     raw = warehouse.raw.read()
-    # A stopped purge may already have removed the very rows that made a load bad.
-    evidence = raw.union(warehouse.purged_rows.read()) if interrupted else raw
-    bad = Lookup(cleanup.bad_loads(evidence), LOAD_KEY)
+    # A stopped purge may already have removed the very rows that made a load bad, so those are noted first.
+    bad = Lookup(cleanup.bad_loads(raw).unionByName(warehouse.purging.read()).distinct(), LOAD_KEY)
+    warehouse.purging.append(bad.rows)
     bad_rows = materialize(bad.onto(raw, "left_semi"))
     good_rows = bad.onto(warehouse.raw.read_near(bad_rows), "left_anti")
     affected = Lookup(bad.rows.select("location_id").distinct(), ["location_id"])
@@ -97,6 +88,7 @@ def purge_bad_loads(warehouse: Warehouse) -> DataFrame:
         if warehouse.daily.exists():
             refresh_days(warehouse, repairs)
     _rewrite_raw(warehouse, good_rows, near=bad_rows)
+    warehouse.purging.truncate()
     return repairs
 
 
@@ -105,7 +97,19 @@ def compact_raw(warehouse: Warehouse, lookback: timedelta = staging.LOOKBACK, si
 
     With `since`, the weeks before that one are neither read nor written, which suits a routine run.
     """
-    _recover_raw(warehouse)
+    warehouse.recover_raw()
     raw = warehouse.raw
     weeks = raw.read() if since is None else raw.read_near(raw.read_between("ts_utc", since))
     _rewrite_raw(warehouse, cleanup.compact(weeks, lookback))
+
+
+def refresh_and_report(warehouse: Warehouse) -> DataFrame:
+    """`refresh_in_full`, and say per location and day what that did to its staged hours, with its new daily row."""
+    before = materialize(warehouse.staged.read())
+    refresh_in_full(warehouse)
+    change, hours = F.col("change"), compare(warehouse.staged.read(), before, HOUR_KEY)
+    days = hours.groupBy("location_id", midnight("ts_utc").alias("day_utc")).agg(
+        F.count_if(~change.eqNullSafe(REMOVED)).alias("staged_hours"),
+        *(F.count_if(change == kind).alias(f"{kind}_hours") for kind in (ADDED, REMOVED, CHANGED)),
+    )
+    return days.join(warehouse.daily.read(), list(DAY_KEY), "left")

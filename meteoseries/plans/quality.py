@@ -7,42 +7,59 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meteoseries import schemas
 from meteoseries.operators import gates, suites
 from meteoseries.operators.checks import broken_rules
 from meteoseries.plans.runs import Run
 from meteoseries.session import materialize
-from meteoseries.sources.columns import ColumnMismatch
+from meteoseries.sources.columns import ColumnMismatch, require_columns
 from meteoseries.sources.tables import Table, no_rows
-from meteoseries.sources.warehouse import Warehouse
+from meteoseries.sources.warehouse import UnfinishedRewrite, Warehouse
 
 log = logging.getLogger(__name__)
 
 
+def _readable_raw(warehouse: Warehouse) -> DataFrame:
+    """Reading with the declared schema would take a missing table as empty, and a lost column as nulls."""
+    raw = warehouse.whole_raw()
+    if not raw.exists():
+        raise FileNotFoundError(f"There is no table at {raw.path}")
+    stored = StructType([field for field in raw.stored_schema() if field.name in schemas.RAW.names])
+    require_columns("the raw table", schemas.RAW, stored)
+    return raw.read()
+
+
 def gate_raw(warehouse: Warehouse, locations: DataFrame | None = None) -> DataFrame:
-    """`gates.raw_gate` on the raw table. If that can't be read, every check fails, with null counts."""
+    """`gates.raw_gate` on the raw table. If that can't be read, every check fails with null counts and the `error`."""
     try:
-        if not warehouse.raw.exists():
-            raise FileNotFoundError(warehouse.raw.path)
-        return materialize(gates.raw_gate(warehouse.raw.read(), locations))
-    except (FileNotFoundError, PySparkException, Py4JJavaError):
-        log.exception("The raw table at %s can't be read", warehouse.raw.path)
+        results = materialize(gates.raw_gate(_readable_raw(warehouse), locations))
+        return results.withColumn("error", F.lit(None).cast("string"))
+    except (FileNotFoundError, ColumnMismatch, UnfinishedRewrite, PySparkException, Py4JJavaError) as failure:
+        cause = str(getattr(failure, "java_exception", failure)).strip().partition("\n")[0] or repr(failure)
+    log.error("The raw table at %s can't be read: %s", warehouse.raw.path, cause)
     unknown, failed = F.lit(None).cast("bigint"), F.lit(False)
     return gates.raw_gate(no_rows(warehouse.spark, schemas.RAW), locations).withColumns(
-        {"row_count": unknown, "failures": unknown, "passed": failed, "suite_passed": failed}
+        {"row_count": unknown, "failures": unknown, "passed": failed, "suite_passed": failed, "error": F.lit(cause)}
     )
 
 
+def gate_raw_and_save(warehouse: Warehouse, run: Run) -> DataFrame:
+    """Append the results of `gate_raw` to `raw_gate_results`, with the table's path, and read them back."""
+    run.record(warehouse.raw_gate_results, gate_raw(warehouse).withColumn("table_path", F.lit(warehouse.raw.path)))
+    return run.recorded(warehouse.raw_gate_results)
+
+
 def grade_freshness(warehouse: Warehouse, run: Run) -> DataFrame:
     """`gates.freshness` of the raw and the staged table, for every location in raw. It blocks nothing."""
-    raw = materialize(gates.freshness(warehouse.raw.read(), run.as_of, ["raw"]))
+    raw = materialize(gates.freshness(warehouse.whole_raw().read(), run.as_of, ["raw"]))
     return raw.unionByName(gates.freshness(warehouse.staged.read(), run.as_of, ["staged"], locations=raw))
 
 
 def quarantine_bad_rows(warehouse: Warehouse) -> None:
     """Put each distinct raw row in `clean_rows`, or with the rules it breaks in `quarantined_rows`."""
-    raw = warehouse.raw.read().select(*schemas.RAW.names)
+    raw = warehouse.whole_raw().read().select(*schemas.RAW.names)
     judged = raw.withColumn("reasons", broken_rules(suites.HOURLY_TESTS))
     is_clean = F.col("reasons") == ""
     warehouse.clean_rows.replace(judged.where(is_clean).drop("reasons").distinct())

@@ -21,11 +21,17 @@ class Run:
     def __post_init__(self):
         object.__setattr__(self, "as_of", as_utc(self.as_of))
 
-    def record(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append `rows` under this run's name, and read back all that it has recorded there."""
+    def record(self, table: Table, rows: DataFrame) -> None:
+        """Append `rows` under this run's name."""
         table.append(rows.withColumns({"job_id": F.lit(self.id), "as_of": instant(self.as_of)}), rebalance=False)
-        return self.recorded(table)
+
+    def report(self, reports: Table, job: str, written: Table, rows: DataFrame) -> None:
+        """Record what `job` did to each location of the table `written`. Figures that `rows` lack are null."""
+        unknown = {field.name: F.lit(None).cast(field.dataType) for field in reports.schema}
+        filled = unknown | {"job": F.lit(job), "table_name": F.lit(written.name)}
+        self.record(reports, rows.withColumns({name: filled[name] for name in filled.keys() - rows.columns}))
 
     def recorded(self, table: Table) -> DataFrame:
+        """All that this run has recorded in `table`."""
         then = table.read_between("as_of", self.as_of, self.as_of + timedelta(microseconds=1))
         return then.where(F.col("job_id") == self.id).drop("job_id", "as_of")

@@ -1,7 +1,8 @@
 """From raw to the staged and daily tables, with the declared checks after each.
 
-Checks and daily rows cover a location's whole history, yet a run reads only the weeks of raw and
-staging that have changed. What the others contribute is kept in weekly summaries.
+Checks and daily rows cover a location's whole history, yet a run reads only the weeks and months that
+have changed, and rewrites only the folders in which a row does. What the others contribute to the
+checks is kept in summaries.
 """
 
 from collections.abc import Sequence
@@ -9,27 +10,34 @@ from dataclasses import dataclass
 from datetime import timedelta
 from zlib import crc32
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoseries import __version__
 from meteoseries.functions.loads import load_number
-from meteoseries.functions.times import EPOCH, day_number, instant, midnight, plus_days
+from meteoseries.functions.times import EPOCH, day_number, instant, midnight, on_days
 from meteoseries.operators import staging, suites
-from meteoseries.operators.checks import Check, add_up, tally, verdicts
+from meteoseries.operators.changes import REMOVED, changed_rows, differences
+from meteoseries.operators.checks import Check, add_up, passing, tally, verdicts
 from meteoseries.operators.daily import rollup
 from meteoseries.operators.skew import Lookup
 from meteoseries.plans.runs import Run
-from meteoseries.schemas import DAILY, DAY_KEY
-from meteoseries.session import materialize_with
-from meteoseries.sources.summaries import WeeklySummary
+from meteoseries.schemas import DAY_KEY, HOUR_KEY
+from meteoseries.session import aggregate, materialize, materialize_with
+from meteoseries.sources import files
+from meteoseries.sources.partitioning import Day, start_of
+from meteoseries.sources.summaries import Summary
 from meteoseries.sources.tables import Table
 from meteoseries.sources.warehouse import Warehouse
 
 STAGES = ("raw", "staged", "daily")
 
-# By stage, the checks whose counts are kept per week.
-_TALLIED_WEEKLY = {"raw": suites.RAW_TESTS_AND_GATE, "staged": suites.HOURLY_TESTS}
+# By stage, the checks whose counts are kept, and for what period.
+_TALLIED = {
+    "raw": (suites.RAW_TESTS_AND_GATE, "week"),
+    "staged": (suites.HOURLY_TESTS, "week"),
+    "daily": (suites.timeless_daily_tests(suites.FLOAT_SLACK), "month"),
+}
 
 
 @dataclass(frozen=True)
@@ -40,22 +48,18 @@ class TransformSettings:
     keep_history: bool = False
 
 
-def _newest_hour() -> Column:
-    return F.max("ts_utc").alias("newest_ts")
+def _table(warehouse: Warehouse, stage: str) -> Table:
+    return warehouse.whole_raw() if stage == "raw" else getattr(warehouse, stage)
 
 
-def _weekly_tallies(warehouse: Warehouse, stage: str) -> WeeklySummary:
-    checks = _TALLIED_WEEKLY[stage]
-    name = f"tallies_{crc32(repr(checks).encode()):08x}"
-    return warehouse.summary(
-        getattr(warehouse, stage), name, lambda rows: tally(rows, checks, ["location_id", "week"], [_newest_hour()])
-    )
+def _kept_tallies(warehouse: Warehouse, stage: str) -> Summary:
+    """Per location and period, the counts of the stage's checks and the `newest_ts`."""
+    table, (checks, period) = _table(warehouse, stage), _TALLIED[stage]
 
+    def summarize(rows: DataFrame) -> DataFrame:
+        return tally(rows, checks, ["location_id", period], [F.max(table.partitioning.source).alias("newest_ts")])
 
-def _staged_days(warehouse: Warehouse) -> WeeklySummary:
-    """The rollup of staging. Each release has its own, since it may roll up differently."""
-    also = [_newest_hour(), F.first("week").alias("week")]
-    return warehouse.summary(warehouse.staged, f"days_{__version__}", lambda rows: rollup(rows, also))
+    return warehouse.summary(table, f"tallies_{crc32(repr(checks).encode()):08x}", summarize, period)
 
 
 def stage_hours(
@@ -70,7 +74,7 @@ def stage_hours(
 
 def rebuild_hours(warehouse: Warehouse, locations: DataFrame | None = None, loads_before: float | None = None) -> None:
     """Replace the staged table with the latest version of every hour. By default all locations and loads count."""
-    raw = warehouse.raw.read()
+    raw = warehouse.whole_raw().read()
     if loads_before is not None:
         raw = raw.where(load_number() < loads_before)
     if locations is not None:
@@ -89,64 +93,131 @@ def upsert_hours(
     left as they are, even if a correction has come for them. The weeks that were staged are marked
     last, so that a location that has stopped doesn't have its final weeks read on every run.
     """
-    weeks = _weekly_tallies(warehouse, "raw").read()
-    if locations is not None:
-        weeks = weeks.join(locations, "location_id", "left_semi")
-    staged, marks = warehouse.staged, warehouse.staging_marks
-    weeks = staging.weeks_in_reach(weeks, _staged_days(warehouse).read(save=False), marks.read(), lookback)
-    weeks, folders, first_day = materialize_with(
-        weeks.withColumnRenamed("newest_ts", "ts_utc"),
-        F.collect_set(F.when(F.col("due"), staged.folder_name())),
-        F.min(F.when(F.col("due"), day_number("cutoff_ts"))),
-    )
-    cutoffs = Lookup(weeks.select("location_id", "cutoff_ts").distinct(), ["location_id"])
+    raw, staged, marks = warehouse.raw, warehouse.staged, warehouse.staging_marks
+    reached = _kept_tallies(warehouse, "staged").read(save=False)
+    if raw.partitioning is None:
+        return _upsert_from_files(warehouse, reached, locations, lookback)
+
+    weeks = staging.weeks_in_reach(_kept_tallies(warehouse, "raw").read(), reached, marks.read(), lookback, locations)
+    first_day = F.greatest(day_number("week"), day_number("cutoff_ts"))
+    weeks, first_days = materialize_with(weeks, F.collect_set(F.when(F.col("due"), first_day)))
+    days = {day for first in first_days for day in range(first, start_of("week", first) + 7)}
+    cutoffs = Lookup(weeks.where("is_last").select("location_id", "cutoff_ts"), ["location_id"])
 
     def within_lookback(table: Table) -> DataFrame:
-        recent = table.read_folders(set(folders)).where(F.col("ts_utc") >= plus_days(instant(EPOCH), first_day))
-        return cutoffs.onto(recent).where(staging.in_time()).drop("cutoff_ts")
+        return cutoffs.onto(table.read_days(days)).where(staging.in_time()).drop("cutoff_ts")
+
+    if days:
+        staged.upsert(changed_rows(staging.latest_per_hour(within_lookback(raw)), within_lookback(staged), HOUR_KEY))
+        marks.replace(weeks.select(*marks.schema.names))
+    return cutoffs
 
-    if folders:
-        latest = staging.latest_per_hour(within_lookback(warehouse.raw))
-        staged.upsert(staging.changed_hours(latest, within_lookback(staged)))
-        marks.replace(weeks.select(*marks.schema.names).dropna())
+
+def _upsert_from_files(
+    warehouse: Warehouse, reached: DataFrame, locations: DataFrame | None, lookback: timedelta
+) -> Lookup:
+    """Raw that is read in place has no weeks to skip, so it is scanned once, with cutoffs from staging alone."""
+    newest = reached.groupBy("location_id").agg(staging.cutoff(F.max("newest_ts"), lookback).alias("cutoff_ts"))
+    cutoffs, raw = Lookup(newest, ["location_id"], also=[F.collect_set(day_number("cutoff_ts"))]), warehouse.raw.read()
+    if locations is not None:
+        raw = Lookup(locations, ["location_id"]).onto(raw, "left_semi")
+    recent = cutoffs.onto(raw, "left").where(F.col("ts_utc") >= F.coalesce("cutoff_ts", instant(EPOCH)))
+    stored = warehouse.staged.read_days({day + more for day in cutoffs.values[0] for more in range(lookback.days + 2)})
+    warehouse.staged.upsert(changed_rows(staging.latest_per_hour(recent), stored, HOUR_KEY))
     return cutoffs
 
 
+def _day_stamps(hours: dict[Day, str], months: dict[Day, str], keep_history: bool) -> dict[Day, str]:
+    """For each day that either table may have, a text that changes with its folders and with the rules."""
+    stored = {None if month is None else month + day for month in months for day in range(31)}
+    return {
+        day: files.digest([day, hours.get(day), months.get(start_of("month", day)), keep_history, __version__])
+        for day in (hours.keys() if keep_history else hours.keys() | stored)
+    }
+
+
 def rebuild_days(warehouse: Warehouse, locations: DataFrame | None = None, keep_history: bool = False) -> None:
-    """Replace the daily rows of `locations`, by default the whole table, with the rollup of staging."""
-    days = _staged_days(warehouse).read().select(*DAILY.names)
+    """Make the daily rows of `locations`, by default the whole table, equal to the rollup of staging.
+
+    A day is compared only if one of its folders was written since the last time, or if one of
+    `locations` was left behind on it then. The marks for both are saved last.
+    """
+    daily, marks, hours = warehouse.daily, warehouse.daily_marks, warehouse.staged.stamps()
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        if locations is None:
+            return rows.withColumn("wanted", F.lit(True))
+        return rows.join(locations.select("location_id", F.lit(True).alias("wanted")), "location_id", "left")
+
+    noted, compared, owed = flagged(marks.read()), (), ()
+    if marks.exists():
+        owed_day = F.when(F.col("wanted"), day_number("day_utc"))
+        noted, compared, owed = materialize_with(noted, F.collect_set("stamp"), F.collect_set(owed_day))
+    by_stamp = {stamp: day for day, stamp in _day_stamps(hours, daily.stamps(), keep_history).items()}
+    due = {by_stamp[stamp] for stamp in by_stamp.keys() - compared} | set(owed)
+    if not due:
+        daily.create()
+        return
+
+    changes = differences(rollup(warehouse.staged.read_days(due)), daily.read_days(due), DAY_KEY)
+    changes = flagged(changes.where(F.col("change") != REMOVED) if keep_history else changes)
     if locations is not None:
-        days = days.join(locations, "location_id", "left_semi")
-    if keep_history:
-        warehouse.daily.upsert(days)
-    elif locations is None:
-        warehouse.daily.replace(days)
-    else:
-        warehouse.daily.replace_locations(days, locations)
+        changes = materialize(changes)
+    daily.apply(changes.where("wanted").drop("wanted"))
+
+    stamps = ",".join(_day_stamps(hours, daily.stamps(), keep_history).values())
+    behind = changes.where("wanted IS NULL").select(*DAY_KEY)
+    behind = behind.union(noted.where("stamp IS NULL").where(~on_days("day_utc", due)).select(*DAY_KEY))
+    stamp_rows = warehouse.spark.sql("SELECT explode(split(:stamps, ',')) AS stamp", {"stamps": stamps})
+    marks.replace(stamp_rows.unionByName(behind, allowMissingColumns=True))
 
 
 def refresh_days(warehouse: Warehouse, hours: DataFrame) -> None:
-    """Roll up again just the days of `hours`, which have changed in staging. An emptied day is removed."""
+    """Roll up again just the days of `hours`, which may have changed in staging. An emptied day is removed."""
     touched = hours.select("location_id", midnight("ts_utc").alias("day_utc")).distinct()
-    days = rollup(warehouse.staged.read_near(hours)).join(touched, list(DAY_KEY), "left_semi")
-    warehouse.daily.upsert(days, removing=touched)
+    touched = Lookup(touched, DAY_KEY, also=[F.collect_set(day_number("day_utc"))])
+    staged, daily = (table.read_days(set(touched.values[0])) for table in (warehouse.staged, warehouse.daily))
+    wanted, stored = (touched.onto(days, "left_semi") for days in (rollup(staged), daily))
+    warehouse.daily.apply(differences(wanted, stored, DAY_KEY))
+
+
+def refresh_in_full(warehouse: Warehouse) -> None:
+    """Replace both tables with what all of raw gives. No lookback or check applies, and nothing else survives."""
+    rebuild_hours(warehouse)
+    warehouse.daily.replace(rollup(warehouse.staged.read()))
+
+
+def months_with_newest_days(warehouse: Warehouse, locations: DataFrame, count: int) -> DataFrame:
+    """The daily rows of just the months that hold the newest `count` days of `locations`."""
+    if warehouse.daily.partitioning is None:
+        return warehouse.daily.read()
+    months = _kept_tallies(warehouse, "daily").read(save=False).join(locations, "location_id", "left_semi")
+    since = F.sum("row_count").over(Window.partitionBy("location_id").orderBy(F.desc("month")))
+    needed = months.select(F.when(since - F.col("row_count") < count, day_number("month")).alias("month"))
+    return warehouse.daily.read_periods(set(aggregate(needed, F.collect_set("month"))[0]))
+
+
+def _tallies(warehouse: Warehouse, run: Run, stage: str, checks: Sequence[Check]) -> DataFrame:
+    """Counts that `add_up` to each location's over the whole table, taken from its summary if that has them."""
+    table, timely = _table(warehouse, stage), suites.recency_tests(run.as_of) if stage == "daily" else ()
+    if table.partitioning is None or not set(checks) <= {*_TALLIED[stage][0], *timely}:
+        return tally(table.read(), checks)
+    parts = _kept_tallies(warehouse, stage).read()
+    if not timely:
+        return parts
+    # Recency is decided by the newest day of each month and by the days just past.
+    recent = table.read_between("day_utc", run.as_of - suites.RECENT).select(*DAY_KEY)
+    deciding = recent.union(parts.select("location_id", "newest_ts"))
+    return parts.unionByName(tally(deciding, timely).drop("row_count"), allowMissingColumns=True)
 
 
 def check_stage(
     warehouse: Warehouse, run: Run, stage: str, checks: Sequence[Check], locations: DataFrame | None = None
 ) -> DataFrame:
     """Check a stage's table for `locations`, by default all in it. Saves the results, returns who passed."""
-    table = getattr(warehouse, stage)
-    if table.partitioning and set(checks) <= set(_TALLIED_WEEKLY.get(stage, ())):
-        counts = add_up(_weekly_tallies(warehouse, stage).read(), checks)
-    else:
-        counts = tally(table.read(), checks)
-    results = verdicts(counts, checks, locations)
-    if locations is not None:
-        results = results.join(locations, "location_id", "left_semi")
-    saved = run.record(warehouse.check_results, results.withColumn("table_name", F.lit(stage)))
-    judged = saved.where(F.col("table_name") == stage).groupBy("location_id")
-    return judged.agg(F.bool_and("passed").alias("passed")).where("passed").select("location_id")
+    counts = materialize(add_up(_tallies(warehouse, run, stage, checks), checks, locations))
+    run.record(warehouse.check_results, verdicts(counts, checks).withColumn("table_name", F.lit(stage)))
+    return passing(counts, checks)
 
 
 def run_only(warehouse: Warehouse, settings: TransformSettings = TransformSettings()) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meteoseries.operators import labelling, replies
 from meteoseries.operators.daily import newest_days
 from meteoseries.operators.prompts import PromptSettings, chat_requests
-from meteoseries.operators.skew import Lookup
+from meteoseries.operators.skew import Lookup, once_each
 from meteoseries.plans import enrichment
 from meteoseries.plans.runs import Run
 from meteoseries.queries import sql_parts as sql
@@ -56,7 +56,7 @@ CALL_MODEL_SQL = """
 
 def unwrap_replies(spark: SparkSession, folder: str) -> DataFrame:
     """Take the answer text out of each saved reply, or say why there is none."""
-    unwrapped = replies.unwrap(read_dataset(spark, folder, "model_replies").distinct())
+    unwrapped = replies.unwrap(once_each(read_dataset(spark, folder, "model_replies"), "reply_id"))
     return unwrapped.select("reply_id", "location_id", "error", "content")
 
 

@@ -21,7 +21,7 @@ from meteoseries.sources.datasets import dataset_path, read_dataset
 def raw_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The two blocking suites on raw data, per location and for the whole table."""
     warehouse = trial_warehouse(spark, folder, raw="raw_hourly")
-    return quality.gate_raw(warehouse, read_dataset(spark, folder, "locations"))
+    return quality.gate_raw(warehouse, read_dataset(spark, folder, "locations")).drop("error")
 
 
 RAW_QUALITY_GATE_SQL = f"""

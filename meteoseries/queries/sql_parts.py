@@ -65,15 +65,19 @@ def json_text(document: str, path: str) -> str:
     return f"CASE WHEN json_type({document}, '{path}') = 'VARCHAR' THEN {document} ->> '{path}' END"
 
 
-JUDGED_PAYLOADS = f"""(
+def judged(payloads: str) -> str:
+    return f"""(
     SELECT *, document -> '$.hourly' AS hourly,
         CASE WHEN http_status IS NULL THEN 'no_response' WHEN http_status >= 400 THEN 'http_error'
             WHEN document IS NULL THEN 'bad_json'
             WHEN json_type(document, '$.hourly') IS DISTINCT FROM 'OBJECT' THEN 'no_hourly' END AS error
-    FROM (SELECT DISTINCT *, {strict_json("body")} AS document FROM payloads))"""
+    FROM (SELECT DISTINCT *, {strict_json("body")} AS document FROM {payloads}))"""
+
+
+JUDGED_PAYLOADS = judged("payloads")
 
 
-def payload_rows(condition: str = "true") -> str:
+def payload_rows(condition: str = "true", payloads: str = "payloads") -> str:
     measures = HOURLY_VALUES.split(", ")
     entries = ", ".join(f"unnest(json_extract(hourly, '$.{name}[*]')) AS {name}" for name in measures)
     numbers = ", ".join(
@@ -89,7 +93,7 @@ def payload_rows(condition: str = "true") -> str:
             SELECT payload_id, load_id, location_id, latitude, longitude, {entries},
                 unnest(range(json_array_length(hourly, '$.time')::BIGINT)) AS pos,
                 unnest(json_extract_string(hourly, '$.time[*]')) AS time_text
-            FROM {JUDGED_PAYLOADS} WHERE error IS NULL AND {condition})
+            FROM {judged(payloads)} WHERE error IS NULL AND {condition})
         WHERE pos IS NOT NULL)"""
 
 

@@ -57,8 +57,8 @@ def upsert_hourly(
     warehouse = trial_warehouse(spark, folder, raw="raw_hourly")
     transform.rebuild_hours(warehouse, loads_before=first_new_load)
     cutoffs = transform.upsert_hours(warehouse, lookback=lookback)
-    written_by = F.when(staging.in_time(), 2).otherwise(1)
-    return cutoffs.onto(warehouse.staged.read()).withColumn("written_by", written_by).drop("cutoff_ts")
+    written_by = F.when(~staging.in_time(), 1).otherwise(2)
+    return cutoffs.onto(warehouse.staged.read(), "left").withColumn("written_by", written_by).drop("cutoff_ts")
 
 
 UPSERT_HOURLY_SQL = f"""

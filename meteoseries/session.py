@@ -1,8 +1,11 @@
 """Spark sessions, and the ways jobs hold on to intermediate results."""
 
+import atexit
+import shutil
 import sys
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from posixpath import normpath
 from urllib.parse import urlsplit
 from uuid import uuid4
@@ -23,6 +26,8 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Listing a year or two of day folders directly is quicker than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "800",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -37,11 +42,17 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def _local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="meteoseries-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach.
 
     It is the one named in `spark.checkpoint.dir`. Only a session on a single machine may do
-    without that setting, and gets a temporary folder.
+    without that setting, and gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -49,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
         return in_use
     if configured is None and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    folder = configured or tempfile.mkdtemp(prefix="meteoseries-")
+    folder = configured or _local_folder()
     if in_use is None or f"{normpath(urlsplit(folder).path)}/" not in in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -60,6 +71,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/meteoseries-{uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new `scratch_folder` that is removed at the end of the `with` block."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now into the shared folder, unless they come from there.
 
@@ -73,13 +95,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _observed(rows: DataFrame, aggregates: tuple[Column, ...]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    named = (value.alias(f"value_{index}") for index, value in enumerate(aggregates))
+    return rows.observe(observation, *named), observation
+
+
+def aggregate(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The values of small `aggregates` over all columns of `rows`, in one pass and without a shuffle."""
+    observed, observation = _observed(rows, aggregates)
+    observed.write.format("noop").mode("overwrite").save()
+    return tuple(observation.get.values())
+
+
 def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple:
     """The `materialize`d rows, followed by the values of `aggregates`, which are taken in the same pass."""
     if rows in _materialized:
-        return rows, *rows.agg(*aggregates).first()
-    observation = Observation()
-    named = (aggregate.alias(f"value_{index}") for index, aggregate in enumerate(aggregates))
-    return materialize(rows.observe(observation, *named)), *observation.get.values()
+        return rows, *aggregate(rows, *aggregates)
+    observed, observation = _observed(rows, aggregates)
+    return materialize(observed), *observation.get.values()
 
 
 def ship_code_with_tasks() -> None:

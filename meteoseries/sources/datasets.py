@@ -13,6 +13,8 @@ DATASETS = {
     "enriched_days": schemas.ENRICHED,
     "stored_forecast": schemas.FORECAST,
     "run_log": schemas.RUN_LOG,
+    "raw_archive": schemas.RAW,
+    "run_payloads": schemas.columns(schemas.PAYLOADS, run_at=schemas.TIME),
 }
 
 

@@ -3,49 +3,66 @@
 They go through Hadoop, so they work on every store that Spark can write to.
 """
 
-from collections.abc import Iterator
+import json
+from contextlib import closing
+from functools import lru_cache
 from hashlib import blake2b
 
+from py4j.java_gateway import JVMView
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+# The key under which Spark notes a Parquet file's columns in its footer.
+_SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
+
+
+@lru_cache(maxsize=32)
+def _java(jvm: JVMView, name: str, member: str = ""):
+    """A class or one of its static methods. Looking it up costs as much as calling it."""
+    return getattr(_java(jvm, name), member) if member else getattr(jvm, name)
 
 
 def _open(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _java(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _visible(spark: SparkSession, folder: str) -> Iterator[tuple]:
+def visible_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in `folder` that Spark would read; none if it doesn't exist."""
     file_system, path = _open(spark, folder)
-    for status in file_system.listStatus(path) if file_system.exists(path) else ():
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            yield name, status
+    if not file_system.exists(path):
+        return []
+    paths = _java(spark._jvm, "org.apache.hadoop.fs.FileUtil", "stat2Paths")(file_system.listStatus(path))
+    # One text crosses over from the JVM far faster than an object for each entry.
+    listing = _java(spark._jvm, "scala.Predef", "genericWrapArray")(paths).mkString("\n")
+    names = (line.rpartition("/")[2] for line in listing.splitlines())
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def visible_entries(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in `folder` that Spark would read; none if it doesn't exist."""
-    return (name for name, _ in _visible(spark, folder))
+def any_file(spark: SparkSession, path: str) -> str | None:
+    """`path` if it is a file, or else the first visible file below it."""
+    file_system, hadoop_path = _open(spark, path)
+    if file_system.isFile(hadoop_path):
+        return path
+    return next(filter(None, (any_file(spark, f"{path}/{name}") for name in visible_entries(spark, path))), None)
 
 
-def any_file(spark: SparkSession, folder: str) -> tuple[str, int] | None:
-    """The path and modification time of a visible file in `folder`, or else in its first subfolder with one."""
-    subfolders = []
-    for name, status in _visible(spark, folder):
-        if status.isFile():
-            return status.getPath().toString(), status.getModificationTime()
-        subfolders.append(f"{folder}/{name}")
-    return next(filter(None, (any_file(spark, subfolder) for subfolder in sorted(subfolders))), None)
+def parquet_schema(spark: SparkSession, file: str) -> StructType:
+    """A file's columns. If Spark wrote it they are in its footer, which saves running a job to infer them."""
+    source = _java(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile", "fromPath")
+    open_reader = _java(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader", "open")
+    with closing(open_reader(source(_open(spark, file)[1], spark._jsc.hadoopConfiguration()))) as reader:
+        noted = reader.getFileMetaData().getKeyValueMetaData().get(_SCHEMA_KEY)
+    return StructType.fromJson(json.loads(noted)).toNullable() if noted else spark.read.parquet(file).schema
 
 
 def listing_digest(spark: SparkSession, folder: str) -> str:
-    """A digest of the number and total size of the files in `folder`, and of the path of one.
+    """A digest of the file names in `folder`. Any write changes it, since Spark uses no name twice."""
+    return digest([folder.rpartition("/")[2], *visible_entries(spark, folder)])
 
-    An append changes their number, and an overwrite all paths, since Spark uses no file name twice.
-    """
-    file_system, path = _open(spark, folder)
-    content = file_system.getContentSummary(path)
-    listing = content.getFileCount(), content.getLength(), any_file(spark, folder)
-    return blake2b(repr(listing).encode(), digest_size=12).hexdigest()
+
+def digest(parts: list) -> str:
+    return blake2b(repr(parts).encode(), digest_size=12).hexdigest()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +11,11 @@ from pyspark.sql import types as T
 from meteoseries.functions.times import SECONDS_PER_DAY
 
 Formula = Callable[[Column], Column]
+# Whole days since 1970-01-01; None for rows without a time.
+Day = int | None
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+BUCKET_PREFIX = "location_bucket_of_"
 
 
 @dataclass(frozen=True)
@@ -17,7 +23,8 @@ class Partitioning:
     """A folder column `name`, which `formula` derives from the data column `source`.
 
     Within a folder, rows that agree in `finer` are written together. That lets several tasks
-    write one folder, and lets readers skip files by their Parquet statistics.
+    write one folder, and lets readers skip files by their Parquet statistics. A layout by
+    time names the `period` that one folder holds.
     """
 
     name: str
@@ -25,6 +32,7 @@ class Partitioning:
     source: str
     formula: Formula
     finer: Formula | None = None
+    period: str | None = None
 
     def folder(self) -> Column:
         return self.formula(F.col(self.source))
@@ -33,36 +41,55 @@ class Partitioning:
         return (self.finer or self.formula)(F.col(self.source))
 
 
+def first_day(folder: str) -> Day:
+    """The day on which the period of a folder begins."""
+    value = folder.partition("=")[2]
+    return None if value == NULL_PARTITION else int(np.datetime64(value, "D").astype(int))
+
+
+def start_of(period: str, day: Day) -> Day:
+    """The first day of the day's week, month or year. 1970-01-01 was a Thursday."""
+    if day is None or period == "day":
+        return day
+    if period == "week":
+        return day - (day + 3) % 7
+    return int(np.datetime64(day, "D").astype(f"M8[{period[0].upper()}]").astype("M8[D]").astype(int))
+
+
 def _date(value: Column) -> Column:
     return value.cast("date")
 
 
-def _start_of(unit: str) -> Formula:
-    return lambda value: F.trunc(_date(value), unit)
+def by_day(time: str) -> Partitioning:
+    return Partitioning("utc_date", T.DateType(), time, _date, period="day")
 
 
-def by_day(time: str) -> Partitioning:
-    return Partitioning("utc_date", T.DateType(), time, _date)
+def by_period(period: str, time: str) -> Partitioning:
+    return Partitioning(f"utc_{period}", T.DateType(), time, lambda value: F.trunc(_date(value), period), _date, period)
 
 
 def by_week(time: str) -> Partitioning:
-    return Partitioning("utc_week", T.DateType(), time, _start_of("week"), finer=_date)
+    return by_period("week", time)
 
 
 def by_month(time: str) -> Partitioning:
-    return Partitioning("utc_month", T.DateType(), time, _start_of("month"), finer=_date)
+    return by_period("month", time)
 
 
 def by_year(time: str) -> Partitioning:
-    return Partitioning("utc_year", T.DateType(), time, _start_of("year"), finer=_start_of("month"))
+    return by_period("year", time)
+
 
+def by_location(buckets: int, groups_per_bucket: int = 64) -> Partitioning:
+    """The folders' name says how many buckets there are, so that no job can assume another number."""
 
-def by_location(buckets: int = 4, groups_per_bucket: int = 64) -> Partitioning:
     def one_of(count: int) -> Formula:
-        return lambda location: F.pmod(F.xxhash64(location), F.lit(count))
+        return lambda location: F.pmod(F.xxhash64(location.cast("bigint")), F.lit(count))
 
+    if buckets < 1:
+        raise ValueError("A table needs at least one bucket")
     finer = one_of(buckets * groups_per_bucket)
-    return Partitioning("location_bucket", T.LongType(), "location_id", one_of(buckets), finer)
+    return Partitioning(f"{BUCKET_PREFIX}{buckets}", T.LongType(), "location_id", one_of(buckets), finer)
 
 
 def by_load_week() -> Partitioning:

@@ -1,55 +1,62 @@
-"""Aggregates of the hourly tables that are kept between runs, so that a job reads only the weeks that changed.
+"""Aggregates of the large tables that are kept between runs, so that a job reads only the periods that changed.
 
-A saved row carries the `stamp` of its week, a digest of the listing of that week's folder. Any write
+A saved row carries the `stamp` of its period, a digest of the listings of that period's folders. Any write
 changes it, so no writer needs to know about summaries. A summary that is lost is computed again.
 """
 
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meteoseries.functions.times import day_number
 from meteoseries.schemas import STRING, columns
-from meteoseries.sources.partitioning import by_week
+from meteoseries.session import aggregate
+from meteoseries.sources import files
+from meteoseries.sources.partitioning import Day, by_period, start_of
 from meteoseries.sources.tables import Table
 
 
 @dataclass(frozen=True)
-class WeeklySummary:
-    """What `summarize` makes of each week of `hourly`, saved at `path`.
+class Summary:
+    """What `summarize` makes of each `period`, a week or a month, of `table`, saved at `path`.
 
-    It gets rows with a `week` column, which it must group by and keep. Data that is read in place
-    has no week folders, so it is summarized afresh each time, and its stamps are null.
+    It gets rows with a column named like the period, which it must group by and keep.
     """
 
-    hourly: Table
+    table: Table
     path: str
     summarize: Callable[[DataFrame], DataFrame]
+    period: str
 
     def read(self, save: bool = True) -> DataFrame:
-        """The summary of `hourly` as it is now. Without `save`, changed weeks are only computed as needed."""
-        if self.hourly.partitioning is None:
-            return self._computed(self.hourly.read().withColumn("week", by_week("ts_utc").folder()), stamps={})
-        stamps = self.hourly.stamps()
+        """The summary of `table` as it is now. Without `save`, changed periods are only computed as needed."""
+        folders = defaultdict(dict)
+        for day, stamp in self.table.stamps().items():
+            folders[start_of(self.period, day)][day] = stamp
+        stamps = {start: files.digest(sorted(own.values())) for start, own in folders.items()}
         saved = self._saved_stamps()
-        changed = {folder: stamp for folder, stamp in stamps.items() if stamp not in saved}
-        fresh = self._computed(self.hourly.read_folders(set(changed), with_folder_as="week"), changed)
+        changed = {start: stamp for start, stamp in stamps.items() if stamp not in saved}
+        fresh = self._computed({day for start in changed for day in folders[start]}, changed)
         store = self._store(fresh.schema)
         if save and changed:
             store.replace_near(fresh, fresh)
-        current = store.read().where(F.col("stamp").isin(*stamps.values()))
+        current = store.read().where(f"stamp IN ({', '.join(map(repr, stamps.values())) or 'NULL'})")
         return current if save else current.unionByName(fresh)
 
     def _store(self, schema: StructType = columns(stamp=STRING)) -> Table:
-        return Table(self.hourly.spark, self.path, schema, partitioning=by_week("week"))
+        return Table(self.table.spark, self.path, schema, partitioning=by_period(self.period, self.period))
 
     def _saved_stamps(self) -> set[str]:
         store = self._store()
-        return set(store.read().agg(F.collect_set("stamp")).first()[0]) if store.exists() else set()
-
-    def _computed(self, rows: DataFrame, stamps: Mapping[str, str]) -> DataFrame:
-        folders, digests = (F.lit(list(texts)).cast("array<string>") for texts in (stamps, stamps.values()))
-        stamp = F.try_element_at(F.map_from_arrays(folders, digests), self._store().folder_name())
-        return self.summarize(rows).withColumn("stamp", stamp)
+        return set(aggregate(store.read(), F.collect_set("stamp"))[0]) if store.exists() else set()
+
+    def _computed(self, folders: set[Day], stamps: dict[Day, str]) -> DataFrame:
+        rows = self.table.read_periods(folders, with_folder_as=self.period)
+        summarized = self.summarize(rows.withColumn(self.period, F.trunc(self.period, self.period)))
+        by_start = F.str_to_map(F.lit(",".join(f"{start}:{stamp}" for start, stamp in stamps.items())))
+        start = F.coalesce(day_number(self.period).cast("string"), F.lit(str(None)))
+        return summarized.withColumn("stamp", F.try_element_at(by_start, start))

@@ -6,25 +6,24 @@ isn't atomic: give each table one writer at a time.
 """
 
 import secrets
-from collections.abc import Callable, Set
+from collections.abc import Callable, Iterable, Set
 from dataclasses import dataclass
 from datetime import datetime
-from functools import lru_cache, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteoseries.functions.times import instant
-from meteoseries.operators.skew import Lookup
+from meteoseries.functions.times import EPOCH, instant, on_days, plus_days
+from meteoseries.operators.changes import changed_rows, surviving
+from meteoseries.operators.skew import MAX_BROADCAST_ROWS, Lookup
 from meteoseries.schemas import columns
-from meteoseries.session import materialize_with
+from meteoseries.session import aggregate, materialize_with
 from meteoseries.sources import files
 from meteoseries.sources.columns import require_columns
-from meteoseries.sources.partitioning import Partitioning
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from meteoseries.sources.partitioning import NULL_PARTITION, Day, Partitioning, first_day, start_of
 
 # Readers split their work by bytes. This keeps rows that compress very well from piling up in one task.
 _MAX_ROWS_PER_FILE = 2_000_000
@@ -36,12 +35,6 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
-@lru_cache(maxsize=256)
-def _schema_of(spark: SparkSession, file: str, _modified: int) -> T.StructType:
-    """Reading a footer takes a Spark job, which a stream needn't repeat for the same file in every batch."""
-    return spark.read.parquet(file).schema
-
-
 def without_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal no row of `keys` in all its columns. Null equals null."""
     same = [F.col(f"kept.{name}").eqNullSafe(F.col(f"gone.{name}")) for name in keys.columns]
@@ -69,16 +62,16 @@ class Table:
         return self.path.rstrip("/").rpartition("/")[2]
 
     def exists(self) -> bool:
-        return self.read_only or any(files.visible_entries(self.spark, self.path))
+        return self.read_only or bool(files.visible_entries(self.spark, self.path))
 
     def stored_schema(self) -> T.StructType:
         """The columns as the files have them, whatever is declared now."""
         sample = files.any_file(self.spark, self.path)
-        return _schema_of(self.spark, *sample) if sample else self.schema
+        return files.parquet_schema(self.spark, sample) if sample else self.schema
 
-    def stamps(self) -> dict[str, str]:
-        """By partition folder, a text that changes with every write to it."""
-        return {folder: files.listing_digest(self.spark, f"{self.path}/{folder}") for folder in self._own_entries()}
+    def stamps(self) -> dict[Day, str]:
+        """By the first day of each folder of a layout by time, a text that changes with every write to it."""
+        return {first_day(folder): self._stamp(folder) for folder in self._own_entries()}
 
     def read(self) -> DataFrame:
         return self._scan().select(*self.schema.names) if self.exists() else self._no_rows()
@@ -94,6 +87,23 @@ class Table:
             conditions += [F.col(layout.name) <= layout.formula(instant(end))] if end else []
         return self._scan().where(reduce(and_, conditions)).select(*self.schema.names)
 
+    def read_days(self, days: Set[Day]) -> DataFrame:
+        """The rows of just these days, for a layout by time. Folders between them aren't opened."""
+        layout = self.partitioning
+        starts = {start_of(layout.period, day) for day in days}
+        rows = self.read_periods(starts)
+        if layout.period == "day" or not days:
+            return rows
+        if None not in days:
+            # Unlike the list of days, a bound lets Parquet skip files by their statistics.
+            rows = rows.where(F.col(layout.source) >= plus_days(instant(EPOCH), min(days)))
+        return rows.where(on_days(layout.source, days))
+
+    def read_periods(self, starts: Set[Day], with_folder_as: str | None = None) -> DataFrame:
+        """`read_folders` for the folders that begin on these days."""
+        folders = {folder for folder in self._own_entries() if first_day(folder) in starts}
+        return self.read_folders(folders, with_folder_as)
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall into. Others aren't even listed."""
         if self.partitioning is None or not self.exists():
@@ -114,13 +124,13 @@ class Table:
 
     def folder_name(self) -> Column:
         """The name of the partition folder that a row belongs in."""
-        value = F.coalesce(self.partitioning.folder().cast("string"), F.lit(_NULL_PARTITION))
+        value = F.coalesce(self.partitioning.folder().cast("string"), F.lit(NULL_PARTITION))
         return F.concat(F.lit(f"{self.partitioning.name}="), value)
 
     def create(self) -> None:
         """Make the table, empty but typed, unless it exists."""
         if not self.exists():
-            folder = f"{self.partitioning.name}={_NULL_PARTITION}" if self.partitioning else ""
+            folder = f"{self.partitioning.name}={NULL_PARTITION}" if self.partitioning else ""
             self._no_rows().write.mode("append").parquet(f"{self.path}/{folder}")
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
@@ -131,7 +141,7 @@ class Table:
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key isn't stored yet, so that doing it again adds nothing."""
         if self.exists():
-            rows, folders = self._with_folders(rows)
+            rows, folders, _ = self._increment(rows)
             rows = without_matches(rows, self.read_folders(folders).select(*self.key))
         self.append(rows)
 
@@ -139,20 +149,27 @@ class Table:
         """Make `rows` the whole table. Only a partitioned table can be rebuilt from its own rows."""
         require_columns(self.path, self.schema, rows.schema)
         stored = self._own_entries()
-        self._overwrite(rows, emptied=stored - self._folders_of(rows) if stored and self.partitioning else set())
+        self._overwrite(rows, replacing=stored if self.partitioning else ())
 
     def replace_near(self, rows: DataFrame, near: DataFrame) -> None:
         """Make `rows` the whole content of their partitions and of those that `near` fall into."""
         self._check_increment(rows)
-        self._overwrite(rows, emptied=set() if near is rows else self._folders_of(near) - self._folders_of(rows))
+        self._overwrite(rows, replacing=() if near is rows else self._folders_of(near) & self._own_entries())
 
     def replace_locations(self, rows: DataFrame, locations: DataFrame) -> None:
-        """Insert `rows` in place of all stored rows of `locations`, however many one of them has."""
+        """Insert `rows` in place of all stored rows of `locations`, however many one of them has.
+
+        A layout by location has only their buckets rewritten. Without locations nothing is.
+        """
         if not self.exists():
             self.append(rows)
             return
+        rows, folders, _ = self._increment(rows)
         gone = Lookup(locations.select("location_id"), ["location_id"])
-        self._merge(rows, lambda stored: gone.onto(stored, "left_anti"), thinned=self._own_entries())
+        if gone.size:
+            by_location = self.partitioning.source == "location_id"
+            folders |= self._folders_of(gone.rows if by_location else gone.onto(self.read(), "left_semi"))
+        self._merge(rows, folders, lambda stored: gone.onto(stored, "left_anti"))
 
     def upsert(self, rows: DataFrame, removing: DataFrame | None = None) -> None:
         """Delete the stored rows whose key is in `removing`, by default in `rows`, then insert `rows`.
@@ -161,32 +178,36 @@ class Table:
         """
         if not self.exists():
             self.append(rows)
-        elif removing is None:
-            self._merge(rows)
+            return
+        rows, folders, keys = self._increment(rows)
+        if removing is not None:
+            folders, keys = folders | self._folders_of(removing), removing
+        self._merge(rows, folders, lambda stored: without_matches(stored, keys))
+
+    def upsert_changed(self, rows: DataFrame) -> None:
+        """`upsert` those of `rows`, which have distinct keys, that aren't stored as they are."""
+        if self.exists():
+            self._check_increment(rows)
+            rows, folders, _ = self._increment(rows)
+            rows = changed_rows(rows, self.read_folders(folders), self.key)
+        self.upsert(rows)
+
+    def apply(self, changes: DataFrame) -> None:
+        """Carry out `operators.changes.differences`, rewriting only the partitions that have one."""
+        if self.exists():
+            changes, folders, keys = self._increment(changes)
+            self._merge(surviving(changes), folders, lambda stored: without_matches(stored, keys))
         else:
-            self._merge(rows, lambda stored: without_matches(stored, removing), thinned=self._folders_of(removing))
+            self.append(surviving(changes))
 
     def truncate(self) -> None:
         self.replace(self._no_rows())
 
-    def _merge(
-        self, rows: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None, thinned: Set[str] = frozenset()
-    ) -> None:
-        """Rewrite the partitions of `rows` and those `thinned`, with `rows` and what `keep` leaves of the stored.
-
-        By default that is the stored rows with other keys.
-        """
+    def _merge(self, rows: DataFrame, folders: set[str], keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite `folders` with `rows` and what `keep` leaves of their stored rows."""
         self._check_increment(rows)
-        rows, filled = self._with_folders(rows)
-        shrinking = (self._own_entries() & thinned) - filled
-
-        def kept(folders: set[str]) -> DataFrame:
-            stored = self.read_folders(folders)
-            return keep(stored) if keep else without_matches(stored, rows.select(*self.key))
-
-        if filled or shrinking:
-            emptied = shrinking - self._folders_of(kept(shrinking)) if shrinking else set()
-            self._overwrite(kept(filled | shrinking).unionByName(rows), emptied)
+        if folders:
+            self._overwrite(keep(self.read_folders(folders)).unionByName(rows), folders & self._own_entries())
 
     def _check_increment(self, rows: DataFrame) -> None:
         if self.exists():
@@ -207,22 +228,29 @@ class Table:
     def _scan(self, *folders: str) -> DataFrame:
         layout = self.partitioning
         schema = columns(self.schema, **{layout.name: layout.data_type}) if layout else self.schema
-        reader = self.spark.read.schema(schema)
+        reader = self.spark.read.schema(schema).option("ignoreCorruptFiles", False)
         return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet(self.path)
 
     def _folders_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall into. Their number is bounded by the layout, not the data."""
-        return set(rows.agg(F.collect_set(self.folder_name())).first()[0])
+        return set(aggregate(rows.select(self.partitioning.source), F.collect_set(self.folder_name()))[0])
+
+    def _increment(self, rows: DataFrame) -> tuple[DataFrame, set[str], DataFrame]:
+        """`rows` computed once, their folders, and their keys, which spare a join its shuffle if they are few."""
+        rows, folders, count = materialize_with(rows, F.collect_set(self.folder_name()), F.count("*"))
+        keys = rows.select(*self.key)
+        return rows, set(folders), F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys
 
-    def _with_folders(self, rows: DataFrame) -> tuple[DataFrame, set[str]]:
-        rows, folders = materialize_with(rows, F.collect_set(self.folder_name()))
-        return rows, set(folders)
+    def _stamp(self, folder: str) -> str:
+        return files.listing_digest(self.spark, f"{self.path}/{folder}")
 
-    def _overwrite(self, rows: DataFrame, emptied: set[str]) -> None:
+    def _overwrite(self, rows: DataFrame, replacing: Iterable[str]) -> None:
+        """Swap in the partitions of `rows`, and empty those of `replacing` that a dynamic overwrite so leaves alone."""
+        before = {folder: self._stamp(folder) for folder in replacing}
         self._write(rows, "overwrite")
-        # A dynamic overwrite leaves alone the partitions for which it has no rows.
-        for folder in emptied:
-            self._no_rows().write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        for folder, stamp in before.items():
+            if self._stamp(folder) == stamp:
+                self._no_rows().write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _write(self, rows: DataFrame, mode: str, rebalance: bool = True) -> None:
         if self.read_only:
@@ -231,7 +259,11 @@ class Table:
         if layout and rebalance:
             # This gathers small groups into one file and splits a large one over tasks.
             rows = rows.withColumn("_group", layout.file_group()).hint("rebalance", "_group").drop("_group")
-        writer = rows.withColumn(layout.name, layout.folder()).write.partitionBy(layout.name) if layout else rows.write
+        if layout:
+            # Spark sorts by folder anyway. The location besides lets a reader of few locations skip most pages.
+            order = [layout.name, *(name for name in self.key if name == "location_id")]
+            rows = rows.withColumn(layout.name, layout.folder()).sortWithinPartitions(order)
+        writer = rows.write.partitionBy(layout.name) if layout else rows.write
         # With an attempt id of its own, a write can't commit the task files that a killed one left.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         rows_per_file = int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile")) or _MAX_ROWS_PER_FILE

@@ -1,5 +1,6 @@
 """The warehouse: a folder with one subfolder per namespace, and in those one per table."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -8,10 +9,22 @@ from pyspark.sql.types import ArrayType, StructType
 
 from meteoseries import schemas
 from meteoseries.schemas import BIGINT, BOOLEAN, DAY_KEY, DOUBLE, HOUR_KEY, INT, LOAD_KEY, STRING, TIME, columns
-from meteoseries.sources.partitioning import Partitioning, by_day, by_load_week, by_location, by_month, by_week, by_year
-from meteoseries.sources.summaries import WeeklySummary
+from meteoseries.sources import files
+from meteoseries.sources.partitioning import (
+    BUCKET_PREFIX,
+    Partitioning,
+    by_day,
+    by_load_week,
+    by_location,
+    by_month,
+    by_week,
+    by_year,
+)
+from meteoseries.sources.summaries import Summary
 from meteoseries.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 PAYLOAD_KEY = ("payload_id", "location_id", "fetched_at")
 
 # Rows that were imported rather than loaded from a payload have a null `payload_id`.
@@ -35,7 +48,25 @@ class _Declared:
             return self
         if self.name in warehouse.external:
             return Table(warehouse.spark, warehouse.external[self.name], self.schema, read_only=True)
-        return Table(warehouse.spark, f"{warehouse.root}/{self.folder}", self.schema, self.key, self.layout)
+        path = f"{warehouse.root}/{self.folder}"
+        return Table(warehouse.spark, path, self.schema, self.key, self.layout_at(warehouse, path))
+
+    def layout_at(self, warehouse: "Warehouse", path: str) -> Partitioning | None:
+        return self.layout
+
+
+class _Bucketed(_Declared):
+    """A table in buckets of locations. It keeps the number of buckets that it was created with."""
+
+    def layout_at(self, warehouse: "Warehouse", path: str) -> Partitioning:
+        for name in files.visible_entries(warehouse.spark, path):
+            if name.startswith(BUCKET_PREFIX):
+                return by_location(int(name.removeprefix(BUCKET_PREFIX).partition("=")[0]))
+        return by_location(warehouse.location_buckets)
+
+
+class UnfinishedRewrite(ValueError):
+    """Raw may lack rows, because a purge or a compaction is under way or has stopped halfway."""
 
 
 def _per_run(folder: str, **types) -> _Declared:
@@ -46,14 +77,20 @@ def _per_run(folder: str, **types) -> _Declared:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables below `root`. `external` maps a table's name to Parquet data to read in its place."""
+    """The tables below `root`. `external` maps a table's name to Parquet data to read in its place.
+
+    A change to one location rewrites its bucket of the label, model and forecast tables. New tables get
+    `location_buckets` of them; one per 100,000 locations is a good number.
+    """
 
     spark: SparkSession
     root: str
     external: Mapping[str, str] = field(default_factory=dict)
+    location_buckets: int = 4
 
     raw = _Declared("raw_weather/raw_hourly", _STORED_RAW, _RAW_KEY, by_week("ts_utc"))
     raw_rewrite = _Declared("raw_weather/raw_rewrite", _STORED_RAW)
+    purging = _Declared("raw_weather/purging", columns(location_id=BIGINT, load_id=STRING))
     purged_rows = _Declared("raw_weather/purged_rows", _STORED_RAW, _RAW_KEY, by_load_week())
     clean_rows = _Declared("raw_weather/clean_rows", schemas.RAW)
     quarantined_rows = _Declared("raw_weather/quarantined_rows", columns(schemas.RAW, reasons=STRING))
@@ -68,12 +105,32 @@ class Warehouse:
         PAYLOAD_KEY,
         by_month("fetched_at"),
     )
+    skipped_loads = _Declared(
+        "raw_weather/skipped_loads",
+        columns(location_id=BIGINT, load_id=STRING, row_count=BIGINT, oldest_ts=TIME, newest_ts=TIME, reason=STRING),
+        LOAD_KEY,
+        by_load_week(),
+    )
 
-    staged = _Declared("analytics/stg_weather_hourly", schemas.STAGED, HOUR_KEY, by_week("ts_utc"))
+    staged = _Declared("analytics/stg_weather_hourly", schemas.STAGED, HOUR_KEY, by_day("ts_utc"))
     staging_marks = _Declared("summaries/staging_marks", columns(location_id=BIGINT, stamp=STRING, cutoff_ts=TIME))
-    daily = _Declared("analytics/mart_weather_daily", schemas.DAILY, DAY_KEY, by_year("day_utc"))
-    enriched = _Declared("analytics/weather_daily_enriched", schemas.ENRICHED, layout=by_location())
-    forecast = _Declared("analytics/weather_forecast_7d", schemas.FORECAST, layout=by_location())
+    daily = _Declared("analytics/mart_weather_daily", schemas.DAILY, DAY_KEY, by_month("day_utc"))
+    daily_marks = _Declared("summaries/daily_marks", columns(stamp=STRING, location_id=BIGINT, day_utc=TIME))
+    enriched = _Bucketed("analytics/weather_daily_enriched", schemas.ENRICHED)
+    forecast = _Bucketed("analytics/weather_forecast_7d", schemas.FORECAST)
+    run_reports = _per_run(
+        "analytics/run_reports",
+        job=STRING,
+        table_name=STRING,
+        succeeded=BOOLEAN,
+        model=STRING,
+        input_rows=BIGINT,
+        rows_written=BIGINT,
+        labelled_rows=BIGINT,
+        null_labels=BIGINT,
+        trained=BOOLEAN,
+        train_mae=DOUBLE,
+    )
 
     # Replies that were imported rather than asked for here have a null `request_id` and `batch_no`.
     reply_journal = _Declared(
@@ -82,7 +139,7 @@ class Warehouse:
         layout=by_week("requested_at"),
     )
     rejected_replies = _Declared("labelling/rejected_replies", columns(schemas.REPLIES, verdict=STRING))
-    current_labels = _Declared(
+    current_labels = _Bucketed(
         "labelling/current_labels",
         columns(
             location_id=BIGINT,
@@ -93,13 +150,12 @@ class Warehouse:
             label=STRING,
             summary=STRING,
         ),
-        layout=by_location(),
     )
     labelling_outcomes = _per_run(
         "labelling/labelling_outcomes", n_rows=INT, reply_id=BIGINT, n_items=INT, failure=STRING
     )
 
-    models = _Declared("training/models", schemas.MODELS, ["location_id"], by_location())
+    models = _Bucketed("training/models", schemas.MODELS, ["location_id"])
     model_registry = _Declared(
         "training/model_registry",
         columns(schemas.MODELS, run_id=STRING, started_at=TIME),
@@ -123,6 +179,18 @@ class Warehouse:
         failures=BIGINT,
         passed=BOOLEAN,
     )
+    raw_gate_results = _per_run(
+        "quality/raw_gate",
+        suite=STRING,
+        check_name=STRING,
+        row_count=BIGINT,
+        failures=BIGINT,
+        passed=BOOLEAN,
+        suite_passed=BOOLEAN,
+        severity=STRING,
+        error=STRING,
+        table_path=STRING,
+    )
     label_gate_results = _per_run(
         "quality/label_gate",
         total_rows=BIGINT,
@@ -172,12 +240,31 @@ class Warehouse:
     def label_classifier_path(self, run_id: str) -> str:
         return f"{self.root}/training/label_classifiers/{run_id}"
 
-    def summary(self, hourly: Table, name: str, summarize: Callable[[DataFrame], DataFrame]) -> WeeklySummary:
-        """A summary of the raw or the staged table. Its `name` must change whenever `summarize` does."""
-        return WeeklySummary(hourly, f"{self.root}/summaries/{hourly.name}_{name}", summarize)
+    def summary(
+        self, table: Table, name: str, summarize: Callable[[DataFrame], DataFrame], period: str = "week"
+    ) -> Summary:
+        """A summary of a table that is laid out by time. Its `name` must change whenever `summarize` does."""
+        return Summary(table, f"{self.root}/summaries/{table.name}_{name}", summarize, period)
+
+    def whole_raw(self) -> Table:
+        """The raw table, for a job that only reads it and so must not repair it under a running rewrite."""
+        if self._is_rewriting_raw():
+            raise UnfinishedRewrite(f"A rewrite of {self.raw.path} is unfinished; load, purge or compact repairs it")
+        return self.raw
+
+    def recover_raw(self) -> None:
+        """For raw's one writer: if a rewrite stopped in the middle, put back whatever raw lacks of its copy."""
+        if self._is_rewriting_raw():
+            log.warning("Recovering %s from an unfinished rewrite", self.raw.path)
+            self.raw.append_missing(self.raw_rewrite.read())
+            self.raw_rewrite.truncate()
+
+    def _is_rewriting_raw(self) -> bool:
+        return self.raw_rewrite.exists() and not self.raw_rewrite.read().isEmpty()
 
     def create_views(self) -> None:
         """Let SQL in this session read every table, under the name of its folder."""
+        self.whole_raw()
         for declared in vars(Warehouse).values():
             if isinstance(declared, _Declared):
                 getattr(self, declared.name).read().createOrReplaceTempView(declared.folder.rpartition("/")[2])

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meteoseries import schemas
 from meteoseries.operators import forecasting
 from meteoseries.operators.forecasting import TrainingSettings
+from meteoseries.operators.skew import Lookup
 from meteoseries.session import materialize
 from meteoseries.sources.warehouse import Warehouse
 from meteoseries.streaming.progress import Progress
@@ -20,9 +21,9 @@ def refresh(
     """
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        warehouse.daily.upsert(batch.dropDuplicates(list(schemas.DAY_KEY)))
-        touched = batch.select("location_id").distinct()
-        history = warehouse.daily.read().join(touched, "location_id", "left_semi")
+        warehouse.daily.upsert_changed(batch.dropDuplicates(list(schemas.DAY_KEY)))
+        touched = Lookup(batch.select("location_id").distinct(), ["location_id"])
+        history = touched.narrow(warehouse.daily.read())
         models = materialize(forecasting.train(history, settings=settings))
         warehouse.models.upsert(models)
         warehouse.forecast.replace_locations(forecasting.forecast(models).select(*schemas.FORECAST.names), models)

@@ -1,40 +1,57 @@
 """The hourly job as one stream: landed responses go through raw, the raw gate and staging into days.
 
 Unlike the batch job it never checks a whole table. The gate runs on counts carried from batch to
-batch, and only the dates within the lookback are read.
+batch, and of raw only the days with rows of this batch, or with rows held back, are read.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from meteoseries.functions.loads import load_number
-from meteoseries.functions.times import EPOCH, instant
+from meteoseries.functions.times import EPOCH, day_number, instant
 from meteoseries.operators import gates, staging
 from meteoseries.operators.payloads import hourly_rows
 from meteoseries.operators.skew import Lookup, over_earlier_loads
 from meteoseries.plans.loading import load_payloads
 from meteoseries.plans.transform import refresh_days
-from meteoseries.schemas import LOAD_KEY, TIME, columns
-from meteoseries.session import materialize
+from meteoseries.schemas import INT, LOAD_KEY, TIME, columns
+from meteoseries.session import aggregate, materialize
 from meteoseries.sources.warehouse import Warehouse
 from meteoseries.streaming.loads import RUNNING_COUNTS
 from meteoseries.streaming.progress import CarriedState, Progress
 
-# Per location: the gate's counts, the extent of its raw hours, and its newest staged hour.
-_HISTORY = columns(RUNNING_COUNTS, oldest_ts=TIME, newest_ts=TIME, staged_ts=TIME)
+# Per location: the gate's counts, its newest raw and staged hours, and the days with rows that no passing run has seen.
+_HISTORY = columns(RUNNING_COUNTS, newest_ts=TIME, staged_ts=TIME, open_days=ArrayType(INT))
 
 
 def _profile(raw: DataFrame, *keys: str) -> DataFrame:
-    extent = F.min("ts_utc").alias("oldest_ts"), F.max("ts_utc").alias("newest_ts")
-    return raw.groupBy(*keys).agg(*gates.raw_counts(), *extent)
+    days = F.sort_array(F.collect_set(day_number("ts_utc")))
+    return raw.groupBy(*keys).agg(*gates.raw_counts(), F.max("ts_utc").alias("newest_ts"), days.alias("open_days"))
 
 
-def _history_of(warehouse: Warehouse) -> DataFrame:
+def _loads(loaded: DataFrame) -> DataFrame:
+    """The `_profile` of every load among the decoded payloads, with zero counts if it has no rows."""
+    profiles = _profile(hourly_rows(loaded), *LOAD_KEY)
+    return loaded.select(*LOAD_KEY).distinct().join(profiles, list(LOAD_KEY), "left").fillna(0, list(gates.RAW_COUNTS))
+
+
+def _all_open_days() -> Column:
+    """Loads cover much the same days, so even a busy location has few distinct lists."""
+    return F.array_distinct(F.flatten(F.collect_set("open_days")))
+
+
+def _from_cutoff(days: Column | str, cutoff: Column | str) -> Column:
+    return F.filter(days, lambda day: day >= day_number(cutoff))
+
+
+def _history_of(warehouse: Warehouse, lookback: timedelta) -> DataFrame:
     staged = warehouse.staged.read().groupBy("location_id").agg(F.max("ts_utc").alias("staged_ts"))
-    return _profile(warehouse.raw.read(), "location_id").join(staged, "location_id", "full")
+    history = _profile(warehouse.raw.read(), "location_id").join(staged, "location_id", "full")
+    return history.withColumn("open_days", _from_cutoff("open_days", staging.cutoff(F.col("staged_ts"), lookback)))
 
 
 def _runs(loads: DataFrame, history: DataFrame, lookback: timedelta) -> DataFrame:
@@ -55,31 +72,35 @@ def _runs(loads: DataFrame, history: DataFrame, lookback: timedelta) -> DataFram
 
 def _stage(warehouse: Warehouse, runs: DataFrame, history: DataFrame) -> None:
     """Stage what the passing ones among `runs` would have staged one after the other."""
-    known = runs.unionByName(history.select("location_id", "oldest_ts"), allowMissingColumns=True)
+    known = runs.unionByName(history.select("location_id", "open_days"), allowMissingColumns=True)
     passing = known.groupBy("location_id").agg(
-        F.greatest(F.min("cutoff_ts"), F.min("oldest_ts")).alias("cutoff_ts"),
+        F.min("cutoff_ts").alias("cutoff_ts"),
         F.max(F.when(F.col("passed"), load_number())).alias("last_passed"),
+        _all_open_days().alias("open_days"),
     )
-    locations = Lookup(passing.where(F.col("last_passed").isNotNull()), ["location_id"])
-    (earliest,) = locations.rows.agg(F.min("cutoff_ts")).first()
-    if earliest is None:
+    passing = materialize(passing.where("last_passed IS NOT NULL"))
+    due = passing.select(F.explode(_from_cutoff("open_days", "cutoff_ts")).alias("day"))
+    (days,) = aggregate(due, F.collect_set("day"))
+    if not days:
         return
-    recent = locations.onto(warehouse.raw.read_between("ts_utc", earliest)).where(staging.in_time())
+    locations = Lookup(passing.drop("open_days"), ["location_id"])
+    recent = locations.onto(warehouse.raw.read_days(set(days))).where(staging.in_time())
 
     # A row of this batch first meets the passing run at or after its load, whose cutoff is its own.
     own = Lookup(runs.select(*LOAD_KEY, F.col("cutoff_ts").alias("own_cutoff")), LOAD_KEY)
     admitted = (load_number() <= F.col("last_passed")) & (F.col("ts_utc") >= F.col("own_cutoff"))
     candidates = own.onto(recent, "left").where(F.col("own_cutoff").isNull() | admitted)
     hours = materialize(staging.latest_per_hour(candidates))
-    warehouse.staged.upsert(hours)
+    warehouse.staged.upsert_changed(hours)
     refresh_days(warehouse, hours)
 
 
 def _history_after(history: DataFrame, runs: DataFrame) -> DataFrame:
-    """Counts and newest hours only ever rise, so their maxima are the last run's."""
+    """Counts and newest hours only ever rise, so their maxima are the last run's. If that passed, no day is open."""
     rising = (F.max(name).alias(name) for name in (*gates.RAW_COUNTS, "newest_ts", "staged_ts"))
-    both = history.unionByName(runs.select(*_HISTORY.names))
-    return both.groupBy("location_id").agg(*rising, F.min("oldest_ts").alias("oldest_ts"))
+    both = history.unionByName(runs.select(*_HISTORY.names, "load_id", "passed"), allowMissingColumns=True)
+    still_open = F.when(F.max_by("passed", load_number()), F.array()).otherwise(_all_open_days())
+    return both.groupBy("location_id").agg(*rising, still_open.alias("open_days"))
 
 
 def ingest(
@@ -89,10 +110,12 @@ def ingest(
 
     Its hours are appended to raw, and the gate judges all of the location's raw rows so far. If it
     passes, the hours within the lookback are staged, also those that a failed gate had held back.
+    A load that was rejected or has no hours gets its verdict like any other.
     """
     state = CarriedState(warehouse.spark, progress, _HISTORY)
     if state.is_new():
-        state.save(-1, _history_of(warehouse))
+        warehouse.recover_raw()
+        state.save(-1, _history_of(warehouse, lookback))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         history = state.before(batch_id)
@@ -100,8 +123,7 @@ def ingest(
         if loaded is None:
             state.save(batch_id, history)
             return
-        loads = _profile(hourly_rows(loaded), *LOAD_KEY)
-        runs = materialize(_runs(loads, history, lookback))
+        runs = materialize(_runs(_loads(loaded), history, lookback))
         warehouse.load_verdicts.append_missing(runs.select(*warehouse.load_verdicts.schema.names))
         _stage(warehouse, runs, history)
         state.save(batch_id, _history_after(history, runs))

@@ -33,7 +33,8 @@ def stage(
     """Keep the staged table current, and with `roll_up` the daily table too.
 
     A row is staged unless it lies more than `lookback` before the newest hour of its location's
-    earlier loads. A load that isn't later than those of earlier batches counts as a second delivery.
+    earlier loads. A load that isn't later than those of earlier batches is noted in `skipped_loads`,
+    as `repeated` if it is the latest again and else as `out_of_order`. A backfill can stage its hours.
     """
     state = CarriedState(warehouse.spark, progress, _SEEN)
     if state.is_new():
@@ -42,19 +43,25 @@ def stage(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         seen = state.before(batch_id)
-        loads = batch.groupBy(*LOAD_KEY).agg(F.max("ts_utc").alias("newest_ts"))
+        extent = F.count("*").alias("row_count"), F.min("ts_utc").alias("oldest_ts"), F.max("ts_utc").alias("newest_ts")
+        loads = batch.groupBy(*LOAD_KEY).agg(*extent)
         reached = {"last_load": load_number(), "seen_ts": F.col("newest_ts")}
         loads = over_earlier_loads(loads, ["location_id"], maxima=reached, start=seen)
-        cutoff = staging.cutoff(F.col("seen_ts"), lookback)
-        is_new = F.col("last_load").isNull() | (load_number() > F.col("last_load"))
-        new_loads = Lookup(loads.where(is_new).select(*LOAD_KEY, "newest_ts", cutoff.alias("cutoff_ts")), LOAD_KEY)
-
-        hours = materialize(staging.latest_per_hour(new_loads.onto(batch).where(staging.in_time())))
-        warehouse.staged.upsert(hours)
+        last = F.col("last_load")
+        reason = F.when(load_number() == last, "repeated").when(load_number() < last, "out_of_order")
+        loads = loads.withColumns({"cutoff_ts": staging.cutoff(F.col("seen_ts"), lookback), "reason": reason})
+        judged = Lookup(loads.drop(*reached), LOAD_KEY, also=[F.count("reason")])
+        if judged.values[0]:
+            warehouse.skipped_loads.upsert_changed(judged.rows.where("reason IS NOT NULL").drop("cutoff_ts"))
+
+        admitted = judged.onto(batch).where("reason IS NULL").where(staging.in_time())
+        hours = materialize(staging.latest_per_hour(admitted))
+        warehouse.staged.upsert_changed(hours)
         if roll_up:
+            # The days come from the batch and not from what changed, so that a repeated batch still repairs them.
             refresh_days(warehouse, hours)
 
-        now_seen = seen.union(new_loads.rows.select("location_id", load_number(), "newest_ts"))
+        now_seen = seen.union(judged.rows.where("reason IS NULL").select("location_id", load_number(), "newest_ts"))
         maxima = (F.max(name).alias(name) for name in reached)
         state.save(batch_id, now_seen.groupBy("location_id").agg(*maxima))
 

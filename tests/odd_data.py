@@ -59,6 +59,11 @@ def _payloads(random):
     return rows
 
 
+def _run_payloads(random):
+    runs = [datetime(2025, 3, 29, 22) + timedelta(hours=number) for number in range(4)]
+    return [row | {"run_at": runs[row["payload_id"] % 4]} for row in _payloads(random)]
+
+
 def _daily(random):
     rows = []
     for location, length in zip(LOCATIONS, (1, 2, 3, 4, 5, 6, 11, 29, 31, 45, 420, 8)):
@@ -139,4 +144,6 @@ def datasets(seed=1):
             for ahead in range(7)
         ],
         "run_log": _run_log(random),
+        "raw_archive": [raw_row(day(-back), load="5", location=at) for at in (1, 2, 11) for back in (0, 200, 200, 400)],
+        "run_payloads": _run_payloads(random),
     }

@@ -73,12 +73,15 @@ def test_the_whole_table_can_pass_the_raw_gate_while_a_location_fails(spark):
     assert_rows(results.distinct(), expected)
 
 
-@pytest.mark.parametrize("damage", ["missing", "corrupt"])
+@pytest.mark.parametrize("damage", ["missing", "corrupt", "lost column"])
 def test_an_unreadable_raw_table_fails_the_gate_instead_of_the_job(spark, warehouse, damage):
     if damage == "corrupt":
         loading.import_raw(warehouse, frame(spark, [raw_row(hour(0))], schemas.RAW))
         next(Path(warehouse.raw.path).glob("*/*.parquet")).write_text("overwritten for the test")
+    if damage == "lost column":
+        frame(spark, [raw_row(hour(0))], schemas.RAW).drop("ts_utc").write.parquet(warehouse.raw.path)
     results = quality.gate_raw(warehouse, locations(spark, 1))
+    assert {"corrupt": ".parquet", "lost column": "ts_utc is missing"}.get(damage, "no table") in results.first().error
     assert_rows(results.select("row_count", "passed", "suite_passed"), [(None, False, False)] * 8)
 
 

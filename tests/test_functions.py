@@ -100,6 +100,9 @@ def test_iso_times_become_utc(spark):
     readable = {
         "2025-03-29T07:00": seven,
         "2025-03-29T07:00Z": seven,
+        "20250329T0700": seven,
+        "20250329T090001,5+0200": seven + timedelta(seconds=1.5),
+        "2025-03-29T07:00:00,5": seven + timedelta(seconds=0.5),
         "2025-03-29T07:00:30.5Z": seven + timedelta(seconds=30.5),
         "2025-03-29T09:00:00+02:00": seven,
         "2025-03-29T06:30-00:30": seven,
@@ -108,7 +111,7 @@ def test_iso_times_become_utc(spark):
         "2025-03-09T02:30": datetime(2025, 3, 9, 2, 30),
     }
     unreadable = [None, "", "now", "2025", "2025-03-29", "2025-02-30T07:00", "2025-03-29T25:00", "07:00"]
-    unreadable += ["2025-03-29T07:00 soon", "2025-03-29T07:00\n", "2025-03-29T07:00+25:00"]
+    unreadable += ["2025-03-29T07:00 soon", "2025-03-29T07:00\n", "2025-03-29T07:00+25:00", "20250329T07000"]
     evaluate(spark, times.parse_iso_time, readable | dict.fromkeys(unreadable))
 
 

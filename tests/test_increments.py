@@ -1,7 +1,5 @@
 """A run that reads only the changed weeks leaves what one over the whole tables would."""
 
-import os
-from pathlib import Path
 from random import Random
 
 from pyspark.sql import functions as F
@@ -10,30 +8,24 @@ from meteoseries import schemas
 from meteoseries.operators import staging, suites
 from meteoseries.operators.checks import run_checks
 from meteoseries.operators.daily import rollup
-from meteoseries.plans import loading, maintenance, transform
+from meteoseries.plans import hourly, loading, maintenance, transform
 from meteoseries.plans.runs import Run
+from meteoseries.sources.chat_models import OfflineChatModel
+from meteoseries.sources.landing import Landing
 from tests import by_hand
-from tests.building import day, frame, hour, raw_row
+from tests.building import daily_rows, day, frame, hour, payload, raw_row, weather_body
 from tests.comparing import assert_rows
 from tests.stopping import stopped_after
+from tests.watching import make_unreadable, rewritten
 
 
 def load(warehouse, *rows):
     loading.import_raw(warehouse, frame(warehouse.spark, rows, schemas.RAW))
 
 
-def make_unreadable(table, week):
-    """Blank a week's files on purpose, without a trace in the listing."""
-    spoilt = list(Path(table.path).glob(f"*={week}/*.parquet"))
-    assert spoilt
-    for file in spoilt:
-        before = file.stat()
-        file.write_bytes(bytes(before.st_size))
-        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
-
-
 def assert_checked_as_whole_tables(warehouse, run):
-    for stage, checks in ("raw", suites.RAW_TESTS_AND_GATE), ("staged", suites.HOURLY_TESTS):
+    daily_tests = suites.daily_tests(run.as_of, suites.FLOAT_SLACK)
+    for stage, checks in ("raw", suites.RAW_TESTS_AND_GATE), ("staged", suites.HOURLY_TESTS), ("daily", daily_tests):
         saved = run.recorded(warehouse.check_results).where(F.col("table_name") == stage).drop("table_name")
         reached = saved.select("location_id").distinct()
         whole = run_checks(getattr(warehouse, stage).read(), checks, reached)
@@ -66,8 +58,8 @@ def test_the_weeks_of_a_stopped_location_are_not_read_again(warehouse):
     warehouse.staged.create()
     transform.build(warehouse, Run(day(20)))
     load(warehouse, raw_row(day(20), 5.0, "2"), raw_row(day(21), 7.0, "2", location=4))
-    for table in warehouse.raw, warehouse.staged:
-        make_unreadable(table, "2025-02-24")
+    make_unreadable(warehouse.raw, "2025-02-24")
+    make_unreadable(warehouse.staged, "2025-03-01")
 
     outcomes = transform.build(warehouse, Run(day(21))).select("location_id", "raw_rows", "staged_rows", "stopped_at")
     assert_rows(outcomes, [(1, 3, 2, None), (2, 1, 1, "daily"), (3, 1, 1, "daily"), (4, 1, 1, None)])
@@ -123,3 +115,37 @@ def test_a_correction_is_not_lost_wherever_its_run_stops(warehouse):
         assert stopped_after(writes, lambda: transform.run_only(warehouse))
         transform.run_only(warehouse)
         assert warehouse.daily.read().first().avg_temp_2m == writes
+
+
+def test_a_later_hourly_run_neither_reads_nor_rewrites_old_months(spark, warehouse):
+    landing = Landing(spark, f"{warehouse.root}/landing", schemas.PAYLOADS)
+
+    def run_with(number, temperature):
+        landing.deliver(frame(spark, [payload(number, weather_body([day(10)], [temperature]))], schemas.PAYLOADS))
+        return hourly.ingest(warehouse, landing, Run(day(10)), OfflineChatModel())
+
+    # Appends look at one footer of the oldest folder for the stored columns, so that one stays readable.
+    load(warehouse, *(raw_row(day(number)) for number in (-200, -100, *range(-19, 10))))
+    run_with(1, 10.0)
+    expected = [(row.day_utc, 4.0 if row.day_utc == day(10) else 10.0) for row in warehouse.daily.read().collect()]
+    for table in warehouse.raw, warehouse.staged, warehouse.daily:
+        make_unreadable(table, "2024-11-*")
+    with rewritten(warehouse.staged, warehouse.daily) as folders:
+        assert_rows(run_with(2, 4.0).select("daily_rows", "stopped_at"), [(32, None)])
+    assert folders == [{"2025-03-11"}, {"2025-03-01"}]
+    readable = warehouse.daily.read_between("day_utc", day(-19))
+    assert_rows(readable.select("day_utc", "avg_temp_2m"), sorted(expected)[2:])
+    assert warehouse.enriched.read().count() == 30
+
+
+def test_a_location_left_behind_catches_up_and_imported_days_are_noticed(spark, warehouse):
+    first, second = (spark.range(number, number + 1).toDF("location_id") for number in (1, 2))
+    warehouse.staged.replace(frame(spark, [raw_row(day(0)), raw_row(day(-50), location=2)], schemas.STAGED))
+    transform.rebuild_days(warehouse, first)
+    warehouse.daily.append(frame(spark, daily_rows([1.0, 2.0]), schemas.DAILY))
+    transform.rebuild_days(warehouse, first)
+    assert_rows(warehouse.daily.read(), rollup(warehouse.staged.read().where("location_id = 1")))
+    with rewritten(warehouse.daily) as folders:
+        transform.rebuild_days(warehouse, second)
+    assert folders == [{"2025-01-01"}]
+    assert_rows(warehouse.daily.read(), rollup(warehouse.staged.read()))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from meteoseries import schemas
 from meteoseries.operators import cleanup, staging
-from meteoseries.plans import dashboard, enrichment, hourly, loading, maintenance, training, transform
+from meteoseries.plans import dashboard, enrichment, hourly, loading, maintenance, quality, training, transform
 from meteoseries.plans.runs import Run
 from meteoseries.sources.chat_models import OfflineChatModel, ReplayChatModel
 from meteoseries.sources.landing import Landing
+from meteoseries.sources.warehouse import UnfinishedRewrite
 from tests import by_hand
 from tests.building import chat_body, daily_rows, day, frame, hour, payload, raw_row, reply, weather_body
 from tests.comparing import assert_rows
@@ -49,7 +50,7 @@ def store_days(warehouse, *histories):
 
 
 def test_a_failed_check_stops_only_its_location_and_a_rerun_adds_nothing(warehouse, landing):
-    for run in Run(day(5)), Run(day(5)):
+    for run in Run(day(5)), Run(day(5) + timedelta(minutes=1)):
         outcomes = hourly.ingest_and_train(warehouse, landing, run, OfflineChatModel())
         stops = dict(outcomes.select("location_id", "stopped_at").collect())
         assert stops == {1: None, 2: "raw", 3: "staged", 4: "daily"}
@@ -104,10 +105,25 @@ def test_a_compaction_that_stops_while_swapping_loses_nothing(spark, warehouse):
     assert_rows(cleanup.compact(warehouse.raw.read()), warehouse.raw.read())
 
 
+def test_after_a_stopped_compaction_readers_refuse_and_the_next_load_repairs(spark, warehouse):
+    rows = [raw_row(day(number)) for number in (0, 10, 20)]
+    loading.import_raw(warehouse, frame(spark, rows, schemas.RAW))
+    assert stopped_after(1, lambda: maintenance.compact_raw(warehouse))
+    shutil.rmtree(min(Path(warehouse.raw.path).glob("*=2025-*")))
+    for job in lambda _: transform.build(warehouse, Run()), transform.refresh_in_full, quality.quarantine_bad_rows:
+        with pytest.raises(UnfinishedRewrite):
+            job(warehouse)
+    assert "unfinished" in quality.gate_raw(warehouse).first().error
+
+    loading.load_payloads(warehouse, frame(spark, [], schemas.PAYLOADS), "next")
+    assert_rows(warehouse.whole_raw().read().drop("payload_id"), [row.values() for row in rows])
+
+
 def test_a_purge_that_stops_while_swapping_is_finished_by_the_next(spark, warehouse):
     good, bad = [raw_row(day(0)), raw_row(day(20))], [raw_row(day(0), None, "2"), raw_row(day(20), 5.0, "2")]
     loading.import_raw(warehouse, frame(spark, good + bad, schemas.RAW))
-    assert stopped_after(2, lambda: maintenance.purge_bad_loads(warehouse))
+    assert stopped_after(3, lambda: maintenance.purge_bad_loads(warehouse))
+    assert not warehouse.raw_rewrite.read().isEmpty()
     shutil.rmtree(min(Path(warehouse.raw.path).glob("*=2025-*")))
     maintenance.purge_bad_loads(warehouse)
     assert_rows(warehouse.raw.read().drop("payload_id"), [row.values() for row in good])
@@ -142,6 +158,9 @@ def test_labelling_reports_its_counts_and_why_locations_failed(spark, warehouse)
     assert report == enrichment.EnrichmentReport(4, 2, 1, 3, failed_locations=2, gate_passed=False)
     failures = run.recorded(warehouse.labelling_outcomes).select("location_id", "failure")
     assert_rows(failures, [(1, None), (2, "no_array"), (3, "no_response")])
+    reports = run.recorded(warehouse.run_reports).where("job = 'enrichment' AND table_name = 'weather_daily_enriched'")
+    expected = [(1, True, "test-model", 2, 3, 2, 1), (2, False, None, 1, 0, 0, 0), (3, False, None, 1, 0, 0, 0)]
+    assert_rows(reports.drop("job", "table_name", "trained", "train_mae"), expected)
     labels = warehouse.enriched.read().select("location_id", "label")
     assert_rows(labels, [(1, "clear"), (1, "rainy"), (1, None), (2, "windy")])
 
@@ -156,14 +175,21 @@ def test_a_restart_pays_again_only_for_failed_and_changed_requests(warehouse):
     assert rows_per_location(warehouse.enriched) == {1: 1, 3: 1}
 
 
-def test_a_run_stopped_between_waves_repeats_no_call(warehouse, monkeypatch):
-    monkeypatch.setattr(enrichment, "_CALLS_PER_WAVE", 2)
-    store_days(warehouse, *[[10.0]] * 6)
-    assert stopped_after(2, lambda: enrichment.label_history(warehouse, Run(day(1)), OfflineChatModel()))
-    assert warehouse.reply_journal.read().count() == 4
-    labelled = enrichment.label_history(warehouse, Run(day(1)), OfflineChatModel())
-    assert_rows(labelled.select("label", "failed"), [("clear", False)] * 6)
-    assert rows_per_location(warehouse.reply_journal) == dict.fromkeys(range(1, 7), 1)
+def test_waves_stay_small_however_many_and_a_stop_between_them_repeats_no_call(warehouse, monkeypatch):
+    monkeypatch.setattr(enrichment, "_CALLS_PER_WAVE", 10)
+    store_days(warehouse, *[[10.0]] * 220)
+    waves, answer = [], chat_body('[{"day_utc": "2025-03-01", "label": "clear"}]')
+
+    def model(requests):
+        waves.append(requests.count())
+        return requests.drop("request").withColumns({"http_status": F.lit(200), "body": F.lit(answer)})
+
+    assert stopped_after(2, lambda: enrichment.label_history(warehouse, Run(day(1)), model))
+    assert warehouse.reply_journal.read().count() == sum(waves)
+    labelled = enrichment.label_history(warehouse, Run(day(1)), model)
+    assert_rows(labelled.select("label", "failed"), [("clear", False)] * 220)
+    assert rows_per_location(warehouse.reply_journal) == dict.fromkeys(range(1, 221), 1)
+    assert len(waves) > 20 and max(waves) <= 25
 
 
 def test_only_pending_days_are_asked_about_and_a_failed_location_keeps_all_its_rows(warehouse):
@@ -188,6 +214,8 @@ def test_a_blocked_location_keeps_its_forecast_and_a_broken_log_only_warns(spark
     assert_rows(summary, [(1, "passed", 7), (2, "failed", 0), (3, "skipped", 0), (4, "skipped", 7)])
     assert rows_per_location(warehouse.forecast) == {1: 7, 2: 1, 3: 1, 4: 7}
     assert warehouse.models.read().count() == run.recorded(warehouse.model_gate_results).count() == 4
+    reports = run.recorded(warehouse.run_reports).select("succeeded", "input_rows", "rows_written", "train_mae")
+    assert_rows(reports, [(True, 6, 7, 0.0), (False, 5, 0, 30.0), (False, 0, 0, None), (True, 1, 7, None)])
     assert "without logging" in caplog.text
 
 

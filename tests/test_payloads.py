@@ -44,6 +44,12 @@ def test_each_payload_gets_the_first_reason_that_applies(spark):
     assert_rows(payloads.verdicts(saved(spark, *rows, *rows)), expected)
 
 
+def test_a_number_too_large_for_a_double_is_null(spark):
+    bodies = ['{"hourly": {"time": [0, 0], "temperature_2m": [%s]}}' % pair for pair in ("1e999, 1", '-1e999, ""')]
+    rows = payloads.hourly_rows(payloads.decode(saved(spark, payload(1, bodies[0]), payload(2, bodies[1]))))
+    assert_rows(rows.select("temperature_2m"), [[None], [1.0], [None], [None]])
+
+
 def test_a_short_array_is_padded_and_coordinates_are_the_requested_ones(spark):
     rows = exploded(
         spark,

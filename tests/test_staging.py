@@ -104,6 +104,16 @@ def test_a_backfill_repairs_its_range_and_its_days_only(warehouse):
     assert_rows(daily_means(warehouse), [(day(0), 10.0), (day(1), 20.0), (day(2), 10.0), (day(20), 10.0)])
 
 
+def test_a_full_refresh_takes_in_late_hours_and_drops_those_that_raw_has_lost(spark, warehouse):
+    stored = [raw_row(hour(0)), raw_row(hour(1), None), raw_row(day(40))]
+    warehouse.staged.replace(frame(spark, stored, schemas.STAGED))
+    transform.rebuild_days(warehouse)
+    load(warehouse, raw_row(hour(0), 2.0), raw_row(hour(1), None), raw_row(hour(2), 4.0))
+    report = maintenance.refresh_and_report(warehouse).collect()
+    assert_rows([row[1:7] for row in report], [(day(0), 3, 1, 0, 1, 3.0), (day(40), 0, 0, 1, 0, None)])
+    assert_rows(daily_means(warehouse), [(day(0), 3.0)])
+
+
 def test_a_purge_undoes_bad_loads_everywhere_and_a_second_finds_nothing(warehouse):
     good = [raw_row(day(0), 1.0, "1"), raw_row(day(1), 3.0, "3"), raw_row(day(0), 5.0, "2", location=2)]
     bad = [raw_row(day(0), 2.0, "2"), raw_row(day(1), 2.0, "2"), raw_row(day(40), 2.0, "2"), raw_row(None, 2.0, "2")]
