@@ -5,6 +5,7 @@ signal is sketched per language and source, a range is laid around the group's m
 are joined with their group's ranges. Only built-in Spark functions are used.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +19,12 @@ from meteoseries.session import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+SPREADS = 12.0
+MIN_DOCUMENTS = 100
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]+"
+_SMALL_LETTERS_AND_SPACES = r"[a-z\x20\x09-\x0D\p{Ll}]+"
 _GROUP = ("lang", "source")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -59,8 +63,11 @@ def measure(docs: DataFrame) -> DataFrame:
     """
     text = F.col("text")
 
-    def chars_of(pattern: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
+    def char_counts(unusual: Column) -> Column:
+        def count(pattern: str) -> Column:
+            return (F.length(unusual) - F.length(F.regexp_replace(unusual, pattern, ""))).cast("long")
+
+        return record(n_symbols=count(_SYMBOLS), n_capitals=count(r"\p{Lu}+"), n_other=count(r"[^\p{L}\p{M}]+"))
 
     def word_counts(words: Column) -> Column:
         counts = F.size(words), F.length(F.concat_ws("", words)), _repeated_words(words)
@@ -75,12 +82,10 @@ def measure(docs: DataFrame) -> DataFrame:
         "*",
         let(F.regexp_extract_all(text, F.lit(_WORD), 0), word_counts).alias("words"),
         let(lines, line_counts).alias("lines"),
-        _long(chars_of(_SYMBOLS), "n_symbols"),
-        _long(chars_of(r"\p{Lu}+"), "n_capitals"),
-        chars_of(r"[^\p{L}\x20\x09-\x0D\p{M}]+").alias("n_other"),
+        let(F.regexp_replace(text, _SMALL_LETTERS_AND_SPACES, ""), char_counts).alias("chars"),
     )
-    letters = (F.col("words.word_chars") - F.col("n_other")).alias("n_letters")
-    return counted.select("doc_id", "text_hash", *_GROUP, "words.*", "lines.*", "n_symbols", "n_capitals", letters)
+    flat = counted.select("doc_id", "text_hash", *_GROUP, "words.*", "lines.*", "chars.*")
+    return flat.withColumn("n_letters", F.col("word_chars") - F.col("n_other")).drop("n_other")
 
 
 def sketch_signals(measured: DataFrame) -> DataFrame:
@@ -93,7 +98,7 @@ def sketch_signals(measured: DataFrame) -> DataFrame:
     return quantiles.sketch(by_signal, [*_GROUP, "signal"], "value")
 
 
-def thresholds(sketches: DataFrame, spreads: float = 12.0, min_documents: int = 100) -> DataFrame:
+def thresholds(sketches: DataFrame, spreads: float = SPREADS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Per language, source and signal, the `low` and `high` ends of the accepted range; null if it is open.
 
     The range reaches `spreads` times the distance from the median to the nearer quartile. Junk lies to
@@ -127,7 +132,7 @@ def thresholds(sketches: DataFrame, spreads: float = 12.0, min_documents: int =
     return fits.select(*_GROUP, "signal", "fit.scope", low.alias("low"), high.alias("high"))
 
 
-def judge_quality(docs: DataFrame, spreads: float = 12.0, min_documents: int = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, spreads: float = SPREADS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Per document its counts, `base_failed`, `kept`, and as `outliers` the signals outside its group's ranges.
 
     `docs` also needs `lang` and `source`, in which null is a value like any other. A document with fewer
@@ -155,7 +160,7 @@ def judge_quality(docs: DataFrame, spreads: float = 12.0, min_documents: int = 1
     )
 
 
-def drop_low_quality(docs: DataFrame, spreads: float = 12.0, min_documents: int = 100) -> DataFrame:
+def drop_low_quality(docs: DataFrame, spreads: float = SPREADS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The rows of `docs` that `judge_quality` keeps."""
     return without(docs, judge_quality(docs, spreads, min_documents).where("NOT kept"), *_identity())
 
@@ -183,22 +188,33 @@ def _value(signal: Signal) -> Column:
     return F.try_divide(signal.part, signal.whole)
 
 
+def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """Those of `values` whose `key` occurs again. Sorting them must bring equal keys together."""
+
+    def twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, i: key(one).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
+
+    return let(F.sort_array(values), twins)
+
+
 def _repeated_words(words: Column) -> Column:
-    """Sorts the three-word windows, so that equal ones are neighbours. The hash only makes comparing cheap."""
+    """Three-word windows are sifted as numbers that pack a hash and a place. Only suspects are compared as text."""
 
-    def window(at: Column) -> Column:
-        three = words[at], words[at + 1], words[at + 2]
-        return record(hash=F.xxhash64(*three), words=F.concat_ws(" ", *three), at=at)
+    def three(at: Column) -> tuple[Column, ...]:
+        return words[at], words[at + 1], words[at + 2]
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(one: Column, i: Column) -> Column:
-            return (one["words"] == F.get(windows, i - 1)["words"]) | (one["words"] == F.get(windows, i + 1)["words"])
+    def packed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*three(at)), 32) + at
 
-        return F.sort_array(F.filter(windows, has_twin)["at"])
+    def spelt_out(suspect: Column) -> Column:
+        at = F.pmod(suspect, F.lit(1 << 32)).cast("int")
+        return record(words=F.concat_ws(" ", *three(at)), at=at)
 
     def covered(starts: Column) -> Column:
         newly = F.transform(starts, lambda at, i: F.least(F.lit(3), at - F.get(starts, i - 1)))
         return F.aggregate(newly, F.lit(0), lambda total, more: total + more)
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.when(F.size(words) > 3, let(let(windows, repeated_starts), covered)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), packed)
+    suspects = _with_twin(windows, lambda one: F.shiftright(one, 32))
+    repeated = _with_twin(F.transform(suspects, spelt_out), lambda one: one["words"])
+    return F.when(F.size(words) > 3, let(F.sort_array(repeated["at"]), covered)).otherwise(0)
