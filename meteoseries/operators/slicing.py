@@ -33,7 +33,7 @@ def in_waves(rows: DataFrame, key: str, count: int, size: int) -> Iterator[Itera
     Each wave is written to a folder of its own first, so that taking one doesn't read the others.
     """
     if count <= size:
-        yield [rows] if count else []
+        yield [rows]
         return
     spark = rows.sparkSession
     with temporary_folder(spark) as folder:

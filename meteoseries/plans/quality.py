@@ -31,13 +31,19 @@ def _readable_raw(warehouse: Warehouse) -> DataFrame:
     return raw.read()
 
 
+def _message(failure: Exception) -> str:
+    """What went wrong, on one line and without the JVM's stack trace."""
+    text = str(getattr(failure, "java_exception", failure)).partition("\n\tat ")[0]
+    return " ".join(text.split()) or repr(failure)
+
+
 def gate_raw(warehouse: Warehouse, locations: DataFrame | None = None) -> DataFrame:
     """`gates.raw_gate` on the raw table. If that can't be read, every check fails with null counts and the `error`."""
     try:
         results = materialize(gates.raw_gate(_readable_raw(warehouse), locations))
         return results.withColumn("error", F.lit(None).cast("string"))
     except (FileNotFoundError, ColumnMismatch, UnfinishedRewrite, PySparkException, Py4JJavaError) as failure:
-        cause = str(getattr(failure, "java_exception", failure)).strip().partition("\n")[0] or repr(failure)
+        cause = _message(failure)
     log.error("The raw table at %s can't be read: %s", warehouse.raw.path, cause)
     unknown, failed = F.lit(None).cast("bigint"), F.lit(False)
     return gates.raw_gate(no_rows(warehouse.spark, schemas.RAW), locations).withColumns(

@@ -4,6 +4,7 @@ import shutil
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from meteoseries.plans.runs import Run
 from meteoseries.sources.chat_models import OfflineChatModel, ReplayChatModel
 from meteoseries.sources.landing import Landing
 from meteoseries.sources.warehouse import UnfinishedRewrite
+from meteoseries.sources.weather_service import ReplayTransport
 from tests import by_hand
 from tests.building import chat_body, daily_rows, day, frame, hour, payload, raw_row, reply, weather_body
 from tests.comparing import assert_rows
@@ -82,6 +84,15 @@ def test_an_ingestion_stopped_again_and_again_ends_like_an_undisturbed_one(wareh
         assert_rows(getattr(warehouse, name).read(), getattr(undisturbed, name).read())
 
 
+def test_a_fetch_in_waves_lands_as_one_delivery(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loading, "_REQUESTS_PER_WAVE", 10)
+    points = frame(spark, [dict(location_id=at, latitude=1.0, longitude=2.0) for at in range(30)], schemas.LOCATIONS)
+    transport = Mock(wraps=ReplayTransport(frame(spark, [], schemas.PAYLOADS)))
+    landed = loading.fetch(points, transport, Landing(spark, str(tmp_path), schemas.PAYLOADS), Run())
+    assert_rows(landed.select("location_id"), [[at] for at in range(30)])
+    assert (transport.call_count, len(list(tmp_path.iterdir()))) == (3, 1)
+
+
 def test_a_half_committed_append_is_completed(warehouse, landing):
     assert stopped_after(2, lambda: loading.load_payloads(warehouse, landing.read(), "first"))
     shutil.rmtree(min(Path(warehouse.raw.path).glob("*=2025-*")))
