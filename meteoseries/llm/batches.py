@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,8 @@ from meteoseries.session import ship_code_with_tasks
 # One list or array of values for each output column, in order.
 Columns = Sequence[Sequence]
 
+BATCH_BYTES = 1 << 19
+
 
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that cover `sizes`. None adds up to more than `limit` plus its last entry."""
@@ -23,6 +26,10 @@ def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*starts, len(sizes)]))
 
 
+def in_portions(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[pa.Array]:
+    return (texts[part] for part in slices_by_size(pc.binary_length(texts).to_numpy(), limit))
+
+
 def as_columns(rows: Iterable[tuple], width: int) -> Columns:
     return list(zip(*rows)) or [()] * width
 
@@ -44,7 +51,7 @@ def map_texts(
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str,
     column: str = "text",
-    batch_bytes: int = 1 << 19,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Run `function` over each partition, in batches that hold about `batch_bytes` of the text `column`.
 
@@ -61,6 +68,16 @@ def map_texts(
     return rows.mapInArrow(lambda batches: map(build, function(bounded(batches))), schema)
 
 
+def text_function(function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str) -> Callable:
+    """As `map_texts`, but as a column function that gives one value per text, so other columns stay in the JVM."""
+    ship_code_with_tasks()
+
+    def in_bounded_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return function(part for texts in batches for part in in_portions(texts))
+
+    return F.arrow_udf(in_bounded_batches, result_type)
+
+
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Run `function` on each group of rows. The caller sees to it that groups are bounded."""
     build = batch_builder(schema)

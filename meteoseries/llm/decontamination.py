@@ -12,12 +12,16 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from meteoseries.llm.batches import Columns, as_columns, map_texts
-from meteoseries.llm.documents import id_of, text_hash, text_of, without
+from meteoseries.llm.batches import Columns, as_columns, map_texts, text_function
+from meteoseries.llm.documents import id_of, text_of
 from meteoseries.llm.edit_matching import PatternIndex
 from meteoseries.session import materialize
 
-_LEAKS = "doc_id long, item_id long, distance int, budget int, text_hash long"
+ERROR_RATE = 0.1
+MIN_CHARS = 12
+BLOCK_CHARS = 1 << 20
+
+_LEAKS = "doc_id long, item_id long, distance int, budget int"
 
 
 def normalise(text: str) -> str:
@@ -26,9 +30,13 @@ def normalise(text: str) -> str:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, min_chars: int = 12, block_chars: int = 1 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    min_chars: int = MIN_CHARS,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """A row for each document and benchmark item in it: `doc_id`, `item_id`, `distance`, `budget`, `text_hash`.
+    """A row for each document and benchmark item in it: `doc_id`, `item_id`, `distance` and `budget`.
 
     `benchmark` has an integer `item_id` and a `text`. After `normalise`, an item is in a document if
     some part of the document is within its budget of character edits, which is `error_rate` times
@@ -38,40 +46,70 @@ def find_contamination(
     Repeated benchmark rows count once, repeated documents each. Null ids are reported as they are.
     At most `block_chars` of the benchmark, or one longer item, are held at a time.
     """
+    docs, found = docs.select(id_of(), text_of()), []
+    for block in _blocks(benchmark, error_rate, min_chars, block_chars):
+        found.append(materialize(map_texts(docs, partial(_list_leaks, block), _LEAKS)))
+        block.destroy()
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], _LEAKS)
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    min_chars: int = MIN_CHARS,
+    block_chars: int = BLOCK_CHARS,
+) -> DataFrame:
+    """The rows of `docs` in which `find_contamination` would find no item. Each block filters what the last left."""
+    previous = None
+    for block in _blocks(benchmark, error_rate, min_chars, block_chars):
+        if previous:
+            docs = materialize(docs)
+            previous.destroy()
+        docs, previous = docs.where(text_function(partial(_are_clean, block), "boolean")(text_of())), block
+    return docs
+
+
+def _blocks(benchmark: DataFrame, error_rate: float, min_chars: int, block_chars: int) -> Iterator[Broadcast]:
+    """Lists of each item's id, normalised text and budget."""
     if not 0 <= error_rate < 1 or min_chars < 1:
         raise ValueError("error_rate must be from 0 up to 1, and min_chars positive")
-    spark, rate = docs.sparkSession, Fraction(error_rate).limit_denominator(1_000_000)
-    docs, found = docs.select(id_of(), text_hash(), text_of()), []
-    for block in _blocks(benchmark, min_chars, block_chars):
-        shared = spark.sparkContext.broadcast([(item, text, int(rate * len(text))) for item, text in block])
-        found.append(materialize(map_texts(docs, partial(_search, shared), _LEAKS, batch_bytes=1 << 20)))
-        shared.destroy()
-    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], _LEAKS)
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1) -> DataFrame:
-    """The rows of `docs` in which `find_contamination` finds no item."""
-    return without(docs, find_contamination(docs, benchmark, error_rate), id_of(), text_hash())
-
-
-def _blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
+    share, rate = benchmark.sparkSession.sparkContext.broadcast, Fraction(error_rate).limit_denominator(1_000_000)
     block, size = [], 0
     for item, raw in benchmark.select(id_of("item_id"), text_of()).distinct().toLocalIterator():
         if len(text := normalise(raw)) >= min_chars:
             if block and size + len(text) > block_chars:
-                yield block
+                yield share(block)
                 block, size = [], 0
-            block.append((item, text))
+            block.append((item, text, int(rate * len(text))))
             size += len(text)
     if block:
-        yield block
+        yield share(block)
 
 
-def _search(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    items, patterns, budgets = zip(*shared.value)
-    index = None
+class _Searcher:
+    """A task's view of one block. The index is built when the first text comes."""
+
+    def __init__(self, block: Broadcast):
+        self._items, self._patterns, self._budgets = zip(*block.value)
+        self._index = None
+
+    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int | None, int, int]]:
+        """For each item in a text: the text's number, the item's id, the distance and the budget."""
+        self._index = self._index or PatternIndex(self._patterns, self._budgets)
+        for row, item, distance in self._index.search([normalise(text) for text in texts.to_pylist()]):
+            yield row, self._items[item], distance, self._budgets[item]
+
+
+def _list_leaks(block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    searcher = _Searcher(block)
     for batch in batches:
-        index = index or PatternIndex(patterns, budgets)
-        ids, hashes, texts = batch.to_pydict().values()
-        pairs = index.search([normalise(text) for text in texts])
-        yield as_columns(((ids[doc], items[item], edits, budgets[item], hashes[doc]) for doc, item, edits in pairs), 5)
+        ids = batch["doc_id"].to_pylist()
+        yield as_columns(((ids[row], *leak) for row, *leak in searcher.leaks(batch["text"])), 4)
+
+
+def _are_clean(block: Broadcast, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    searcher = _Searcher(block)
+    for texts in batches:
+        leaking = {row for row, *_ in searcher.leaks(texts)}
+        yield pa.array([row not in leaking for row in range(len(texts))])

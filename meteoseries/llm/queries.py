@@ -38,7 +38,7 @@ def ring_shards(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame
     `law` says that the shards are balanced by rows. Where a row would go with one more shard then
     depends on the other rows too, so `grown_shard` is null.
     """
-    data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    data = F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b""))
     size, checksum = F.length(data).cast("long") + _ID_BYTES, F.crc32(data)
     manifest = read_table(spark, folder).select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
@@ -113,7 +113,7 @@ def dropout_pieces(spark: SparkSession, folder: str, tokenizers: str | None = No
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold a benchmark item with at most a tenth of its characters edited, and those items."""
-    return find_contamination(read_table(spark, folder), read_table(spark, folder, "benchmark")).drop("text_hash")
+    return find_contamination(read_table(spark, folder), read_table(spark, folder, "benchmark"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

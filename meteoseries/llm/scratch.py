@@ -1,12 +1,12 @@
 """Intermediate tables in the shared folder, which outlive lost executors."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteoseries.session import scratch_folder
+from meteoseries.session import temporary_folder
 
 # Once a step's result is stored, its shuffle files are of no more use.
 DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -29,21 +29,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-class Scratch:
+class Scratch(ExitStack):
     """A new folder for the tables of one computation. Leaving the `with` block removes it again."""
 
     def __init__(self, spark: SparkSession):
+        super().__init__()
         self.spark = spark
-        self._folder = scratch_folder(spark)
+        self._folder = self.enter_context(temporary_folder(spark))
         self._numbers = count()
 
-    def __enter__(self) -> "Scratch":
-        return self
-
-    def __exit__(self, *_) -> None:
-        folder = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
-        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
-
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now, and read them back as a table with known size and no lineage."""
         path = f"{self._folder}/{next(self._numbers)}"

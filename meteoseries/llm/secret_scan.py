@@ -14,12 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoseries.llm.batches import Columns, as_columns, map_texts, slices_by_size
+from meteoseries.llm.batches import Columns, as_columns, map_texts, text_function
 from meteoseries.llm.char_network import AFTER, BEFORE, Example
 from meteoseries.llm.documents import id_of, text_of
 from meteoseries.llm.secret_detector import FINDINGS, Detector, train_detector
 from meteoseries.llm.secret_examples import starter_findings
-from meteoseries.session import ship_code_with_tasks
 
 REDACTED = "[SECRET]"
 
@@ -89,14 +88,7 @@ def find_secrets(docs: DataFrame, detector: Detector) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, detector: Detector) -> DataFrame:
     """`docs` with each secret value replaced by `REDACTED`, overlapping ones together. A null text stays null."""
-    ship_code_with_tasks()
-
-    @F.arrow_udf("string")
-    def redacted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in slices_by_size(pc.binary_length(texts).to_numpy(), 1 << 20):
-                yield pa.array([_redact(text, found) for text, found in _scan(detector, texts[part])], texts.type)
-
+    redacted = text_function(partial(_redact_all, detector), "string")
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted(text_of())))
 
 
@@ -147,6 +139,11 @@ def _report(detector: Detector, batches: Iterator[pa.RecordBatch]) -> Iterator[C
         yield batch["doc_id"], [[(one.kind, one.start, one.end, chance) for one, chance in row] for row in found]
 
 
+def _redact_all(detector: Detector, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        yield pa.array([_redact(text, secrets) for text, secrets in _scan(detector, texts)], texts.type)
+
+
 def _redact(text: str, secrets: list[tuple[_Candidate, float]]) -> str:
     pieces, done = [], 0
     for start, end in sorted((one.value_start, one.end) for one, _ in secrets):
