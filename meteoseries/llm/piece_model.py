@@ -7,11 +7,13 @@ own, and all words of a batch take their next step together.
 """
 
 import heapq
+from array import array
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 
 from meteoseries.llm.words import GOLDEN, mix
 
@@ -25,8 +27,6 @@ class PieceModel:
     """The tables of a BPE model with byte fallback that doesn't normalise text. Others can't be lossless."""
 
     def __init__(self, model: bytes):
-        from sentencepiece import SentencePieceProcessor
-
         processor = SentencePieceProcessor(model_proto=model)
         self.size = size = processor.get_piece_size()
         everything = list(range(size))
@@ -155,7 +155,7 @@ class _Agenda:
                 for start, end in long_words:
                     self._merge_by_heap(start, end, merges)
 
-    def _is_taken(self, left, right, merged):
+    def _is_taken(self, left: np.ndarray, right: np.ndarray, merged: np.ndarray) -> np.ndarray:
         """The keyed decision on a candidate: by its text's key, its place in the text, its split and its piece."""
         place = (self.origins[left] + np.uint64(left)) * GOLDEN
         return mix(place + np.uint64((right - left) << 32 | merged)) >> 11 >= self.limit
@@ -182,23 +182,29 @@ class _Agenda:
                 agenda[at] = priorities[offered] | at
 
     def _merge_by_heap(self, start: int, end: int, merges: dict[tuple[int, int], int]) -> None:
-        symbols = [*self.symbols[start:end].tolist(), -1]
-        following, preceding, heap = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1)), []
+        """An entry of the heap is stale unless it still is its place's entry in `agenda`."""
+        symbols, size, ranks = memoryview(self.symbols[start:end]), end - start, memoryview(self.model.ranks)
+        following, preceding = array("q", range(1, size + 1)), array("q", range(-1, size))
+        agenda, heap = array("q", [-1]) * size, []
 
         def offer(left: int) -> None:
-            pair = symbols[left], symbols[following[left]]
-            if pair in merges:
-                heapq.heappush(heap, (int(self.model.ranks[merges[pair]]), left, pair))
+            merged = merges.get((symbols[left], symbols[following[left]])) if following[left] < size else None
+            agenda[left] = -1 if merged is None else ranks[merged] << 32 | left
+            if merged is not None:
+                heapq.heappush(heap, agenda[left])
 
-        for place in range(end - start - 1):
+        for place in range(size):
             offer(place)
         while heap:
-            _, left, pair = heapq.heappop(heap)
-            right = following[left]
-            if (symbols[left], symbols[right]) == pair and self._is_taken(start + left, start + right, merges[pair]):
-                symbols[left], symbols[right] = merges[pair], -1
+            entry = heapq.heappop(heap)
+            left = entry & 0xFFFFFFFF
+            if agenda[left] != entry:
+                continue
+            right, agenda[left] = following[left], -1
+            merged = merges[symbols[left], symbols[right]]
+            if self._is_taken(start + left, start + right, merged):
+                symbols[left], symbols[right], agenda[right] = merged, -1, -1
                 following[left], preceding[following[right]] = following[right], left
                 offer(left)
                 if left:
                     offer(preceding[left])
-        self.symbols[start:end] = symbols[:-1]

@@ -13,7 +13,7 @@ so reaches its bucket at most twice per block.
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ _OWNED = np.dtype([("hash", "<u8"), ("doc_id", "<i8")])
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, first_length: int = 4, block_bytes: int = 4 << 20
+    docs: DataFrame, window: int = 13, first_length: int = 4, block_bytes: int | None = None
 ) -> DataFrame:
     """Per document `doc_id`, `n_words`, `n_removed`, and as `text` the remaining words joined by single spaces.
 
@@ -46,7 +46,8 @@ def remove_repeated_passages(
     between rows that share an id, removes nothing. A row without an id neither loses words nor takes
     any from others. Windows are compared by hash, with a chance of error near 10^-13 for each.
 
-    Doubling starts at `first_length` words. That and `block_bytes` don't change the result.
+    Doubling starts at `first_length` words. That doesn't change the result, and nor does `block_bytes`,
+    the text that a task holds at a time: by default 4 MB, rising to 80 MB for a corpus of 100 TB.
     """
     corpus, last, repeats = _Corpus(docs, block_bytes), _Level(window, _OWNED), None
     for length in _doubling(min(first_length, window)):
@@ -57,7 +58,7 @@ def remove_repeated_passages(
     return corpus.with_replies(repeats, partial(_strike_out, last), schema)
 
 
-def longest_repeats(docs: DataFrame, first_length: int = 8, block_bytes: int = 4 << 20) -> DataFrame:
+def longest_repeats(docs: DataFrame, first_length: int = 8, block_bytes: int | None = None) -> DataFrame:
     """Per `doc_id`, the greatest of the doubled lengths at which it has a window that occurs twice in the corpus.
 
     Its longest repeated passage, within itself or elsewhere, has from `repeat_words` up to twice as
@@ -114,9 +115,11 @@ class _Repeats:
 class _Corpus:
     """The documents in blocks, stored so that Spark knows their partitioning and needn't move them again."""
 
-    def __init__(self, docs: DataFrame, block_bytes: int):
+    def __init__(self, docs: DataFrame, block_bytes: int | None):
         spark, docs = docs.sparkSession, docs.select(id_of(), text_of())
         size = docs.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+        # Every block writes to every bucket. Growing with the root of the corpus keeps 32 windows in a parcel.
+        block_bytes = block_bytes or max(4 << 20, 8 * isqrt(size))
         blocks = max(ceil(size / block_bytes), shuffle_partitions(spark))
         self._buckets = max(ceil(2 * size / _BYTES_PER_WORD / block_bytes), shuffle_partitions(spark))
         # An adaptive plan wouldn't pass its partitioning on to the checkpoint.
