@@ -15,23 +15,24 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     edges = scratch.save(links.select(*ends).where("high != low").distinct())
     while not _only_stars(edges):
-        edges = scratch.save(_small_star(_large_star(edges)))
+        edges = scratch.save(_small_star(scratch.save(_large_star(edges, scratch)), scratch))
     return edges.toDF("doc_id", "component_id")
 
 
-def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest"))
+def _smallest_neighbours(edges: DataFrame, node: str, scratch: Scratch) -> DataFrame:
+    """Saved, since Spark can't split a hub in a join that is fed straight from an aggregate."""
+    return scratch.save(edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Hang each node's larger neighbours on its smallest one."""
-    joined = edges.join(_smallest_neighbours(edges, "low"), "low", "left")
+    joined = edges.join(_smallest_neighbours(edges, "low", scratch), "low", "left")
     return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
-    joined = edges.join(_smallest_neighbours(edges, "high"), "high")
+    joined = edges.join(_smallest_neighbours(edges, "high", scratch), "high")
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 

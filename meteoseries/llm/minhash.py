@@ -24,7 +24,7 @@ class MinHash:
     `band_hashes` of one of the `bands`. A sketch, the low byte of each of `hashes` minima, is then
     compared `batch_hashes` at a time. A pair is pruned as soon as its posterior probability of
     reaching the threshold, taken over all batches, is under `miss_probability`
-    (Satuluri and Parthasarathy, 2012).
+    (Satuluri and Parthasarathy, 2012). The default bands suit the default threshold; see `tuned`.
     """
 
     shingle_words: int = 5
@@ -43,6 +43,15 @@ class MinHash:
         if self.bands * self.band_hashes > self.hashes or self.hashes % self.batch_hashes:
             raise ValueError("hashes must cover the bands and be a multiple of batch_hashes")
 
+    @classmethod
+    def tuned(cls, shingle_words: int, threshold: float, band_miss: float = 1e-5) -> "MinHash":
+        """The longest bands that miss a pair at `threshold` with at most the chance `band_miss`."""
+        for length in range(cls.hashes // 8, 0, -1):
+            method = cls(shingle_words, threshold, bands=cls.hashes // length, band_hashes=length)
+            if method.band_miss_probability() <= band_miss:
+                return method
+        raise ValueError(f"{cls.hashes} hashes are too few for a threshold of {threshold}")
+
     def band_miss_probability(self) -> float:
         """The chance that a pair exactly at the threshold shares no band. More similar pairs are missed less."""
         return (1 - self.threshold**self.band_hashes) ** self.bands

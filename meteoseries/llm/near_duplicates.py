@@ -7,7 +7,8 @@ check. Pairs never leave a task; only enough links to connect the cell do.
 
 A band bucket that fits into a cell is settled at once. A larger one is first compared in slices that all
 include its smallest document, which joins up a large group of copies in linear time. Whatever is still
-apart after that is compared tile by tile, so no bucket is capped.
+apart after that is compared tile by tile, so no bucket is capped. Tiles are quadratic, so documents that
+only quote a common passage are first ruled out by an exact bound, from the shingles that are theirs alone.
 """
 
 from collections.abc import Iterator
@@ -21,9 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteoseries.llm.batches import Columns, as_columns, map_groups, map_texts, slices_by_size
+from meteoseries.llm.batches import Columns, as_columns, in_portions, map_groups, map_texts
 from meteoseries.llm.components import connected_components
-from meteoseries.llm.documents import id_of, text_of
+from meteoseries.llm.documents import id_of, text_hash, text_of
 from meteoseries.llm.minhash import MinHash
 from meteoseries.llm.scratch import Scratch, shuffle_partitions
 from meteoseries.llm.words import starts_run
@@ -35,7 +36,7 @@ _SHINGLES_PER_WEIGHT = 1024
 _SIGNATURE = ("doc_id", "n_shingles", "bands", "sketch")
 
 
-def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash(), cell_weight: int = 1024) -> DataFrame:
+def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash(), cell_weight: int = 512) -> DataFrame:
     """Per document `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to) and `kept`.
 
     Letters from A to Z are lower-cased. A text with fewer words than a shingle is one shingle, and
@@ -68,7 +69,10 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 
 
 class _Linker:
-    """The Spark steps from signatures to components."""
+    """The Spark steps from signatures to components.
+
+    An aggregate is saved before it is joined back, since only then can Spark split a hot key of the join.
+    """
 
     def __init__(self, method: MinHash, cell_weight: int, scratch: Scratch):
         self.method, self.cell_weight, self.scratch = method, cell_weight, scratch
@@ -77,7 +81,7 @@ class _Linker:
         save = self.scratch.save
         signed = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
         first_of_set = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
-        copies = signed.join(first_of_set.where("rows > 1"), "digest").where("doc_id != first")
+        copies = signed.join(save(first_of_set.where("rows > 1")), "digest").where("doc_id != first")
         copies = save(copies.select("digest", "doc_id", "first"))
         distinct = save(
             signed.dropDuplicates(["digest", "doc_id"])
@@ -97,19 +101,18 @@ class _Linker:
             return components
 
         unsettled = save(_with_component(members.join(crowded, ["leader", "doc_id"], "left_semi"), components))
-        likely = self._screen(self._tiles(unsettled), distinct)
+        likely = self._screen(self._tiles(self._without_loners(self._around_cores(unsettled), texts)), distinct)
         if likely.isEmpty():
             return components
         links = save(self._verify(likely, texts))
         return components if links.isEmpty() else connected_components(links.union(components), self.scratch)
 
-    @staticmethod
-    def _bucket_members(distinct: DataFrame) -> DataFrame:
+    def _bucket_members(self, distinct: DataFrame) -> DataFrame:
         """The documents of the buckets that have several, with the smallest as `leader`."""
         weight = (1 + F.col("n_shingles") / _SHINGLES_PER_WEIGHT).cast("long").alias("weight")
         entries = distinct.select(F.explode("bands").alias("bucket"), "doc_id", weight)
         leaders = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-        return entries.join(leaders.where("leader != last").drop("last"), "bucket")
+        return entries.join(self.scratch.save(leaders.where("leader != last").drop("last")), "bucket")
 
     def _slices(self, weight: Column) -> Column:
         return F.ceil(F.zeroifnull(F.sum(weight)) / self.cell_weight)
@@ -117,7 +120,8 @@ class _Linker:
     def _groups(self, members: DataFrame) -> DataFrame:
         """The documents that share a bucket with each leader, and the number of `slices` they need."""
         groups = members.select("leader", "doc_id", "weight").distinct()
-        return groups.join(groups.groupBy("leader").agg(self._slices(F.col("weight")).alias("slices")), "leader")
+        sizes = groups.groupBy("leader").agg(self._slices(F.col("weight")).alias("slices"))
+        return groups.join(self.scratch.save(sizes), "leader")
 
     def _first_cells(self, groups: DataFrame) -> DataFrame:
         """Small groups share cells. A large one gets a cell per slice, and its leader is in each."""
@@ -129,20 +133,46 @@ class _Linker:
         placed = groups.withColumn("slice", F.explode(own))
         return placed.select(cell.alias("cell"), "doc_id", F.col("doc_id").alias("component_id"))
 
-    def _tiles(self, unsettled: DataFrame) -> DataFrame:
-        """Cells in which any two documents of a bucket meet, unless both are in its largest component, the core."""
-        sizes = unsettled.groupBy("bucket", "component_id").count()
+    def _around_cores(self, unsettled: DataFrame) -> DataFrame:
+        """The documents of the buckets that still have several components, by the largest of those, the `core`."""
+        save, sizes = self.scratch.save, unsettled.groupBy("bucket", "component_id").count()
         largest = F.max(F.struct("count", "component_id"))["component_id"].alias("core")
-        cores = sizes.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1")
-        groups = unsettled.join(cores, "bucket").select("core", "doc_id", "component_id", "weight").distinct()
-        groups = self.scratch.save(groups)
-
-        in_core, weight, lot = F.col("component_id") == F.col("core"), F.col("weight"), F.xxhash64("doc_id")
-        counts = self._slices(F.when(~in_core, weight)).alias("rim"), self._slices(F.when(in_core, weight)).alias("hub")
-        rim, hub = F.col("rim"), F.col("hub")
-        own = F.when(in_core, rim + F.pmod(lot, hub)).otherwise(F.pmod(lot, rim))
-        others = F.sequence(F.lit(0), F.when(in_core, rim).otherwise(rim + hub) - 1)
-        placed = groups.join(groups.groupBy("core").agg(*counts), "core").withColumn("other", F.explode(others))
+        cores = save(sizes.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1"))
+        return save(unsettled.join(cores, "bucket").select("core", "doc_id", "component_id", "weight").distinct())
+
+    def _core_slices(self, groups: DataFrame) -> DataFrame:
+        """Per core, the slices that its own documents need, the `hub`, and those that the others do, the `rim`."""
+        hub, rim = (self._slices(F.when(side, F.col("weight"))) for side in (_in_core(), ~_in_core()))
+        return self.scratch.save(groups.groupBy("core").agg(hub.alias("hub"), rim.alias("rim")).where("rim > 0"))
+
+    def _without_loners(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
+        """`groups` less the documents that can't reach the threshold with any other component of a large rim.
+
+        A shingle that no other component has is in the union of any such pair and not in its intersection.
+        """
+        save, wide = self.scratch.save, self._core_slices(groups).where("rim > 1").select("core")
+        if wide.isEmpty():
+            return groups
+        rows = groups.join(wide, "core").join(texts, "doc_id").select("*", text_hash())
+        schema = f"{rows.drop('text').schema.toDDL()}, shingles array<long>"
+        listed = map_texts(rows, partial(_list_shingles, self.method), schema)
+        shingles = listed.withColumn("shingle", F.explode("shingles")).drop("shingles")
+        has_one_owner = (F.min("component_id") == F.max("component_id")).alias("private")
+        private = save(shingles.groupBy("core", "shingle").agg(has_one_owner).where("private"))
+        by_text = shingles.join(private, ["core", "shingle"], "left").groupBy(*groups.columns, "text_hash")
+        counted = save(by_text.agg(F.count("*").alias("size"), F.count("private").alias("own")))
+
+        fewest = save(counted.groupBy("core").agg(F.min("own").alias("fewest")))
+        can_link = self.method.reaches_threshold(F.expr("size - own"), F.expr("size + fewest"))
+        linkable = counted.join(fewest, "core").where(can_link).select(*groups.columns)
+        return save(groups.join(wide, "core", "left_anti").unionByName(linkable))
+
+    def _tiles(self, groups: DataFrame) -> DataFrame:
+        """Cells in which any two documents around a core meet, unless both are in it."""
+        rim, hub, lot = F.col("rim"), F.col("hub"), F.xxhash64("doc_id")
+        own = F.when(_in_core(), rim + F.pmod(lot, hub)).otherwise(F.pmod(lot, rim))
+        others = F.sequence(F.lit(0), F.when(_in_core(), rim).otherwise(rim + hub) - 1)
+        placed = groups.join(self._core_slices(groups), "core").withColumn("other", F.explode(others))
         cell = F.xxhash64("core", F.least(own, "other"), F.greatest(own, "other"))
         return placed.select(cell.alias("cell"), "doc_id", "component_id")
 
@@ -156,6 +186,10 @@ class _Linker:
         return map_groups(rows, "cell", partial(_verify_cell, self.method), "one long, other long")
 
 
+def _in_core() -> Column:
+    return F.col("component_id") == F.col("core")
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
@@ -168,6 +202,11 @@ def _sign(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Column
         yield batch["doc_id"], list(map(len, sets)), digests, list(bands), list(map(bytes, sketches))
 
 
+def _list_shingles(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        yield *batch.drop_columns("text").columns, [own.view(np.int64) for own in method.shingle_sets(batch["text"])]
+
+
 def _likely_pairs(method: MinHash, cell: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     bands = pc.list_flatten(cell["bands"]).to_numpy().reshape(len(cell), -1)
     sketches = np.frombuffer(b"".join(cell["sketch"].to_pylist()), np.uint8).reshape(len(cell), -1)
@@ -183,9 +222,7 @@ def _screen_cell(method: MinHash, cell: pa.Table) -> Columns:
 
 def _verify_cell(method: MinHash, cell: pa.Table) -> Columns:
     """Links from the cell's components to the smallest that each turns out to be joined with."""
-    texts = cell["text"].combine_chunks()
-    portions = slices_by_size(pc.binary_length(texts).to_numpy(), 1 << 19)
-    sets = [shingles for portion in portions for shingles in method.shingle_sets(texts[portion])]
+    sets = [own for texts in in_portions(cell["text"].combine_chunks()) for own in method.shingle_sets(texts)]
     before = cell["component_id"].to_numpy()
     labels = before.copy()
     for left, right in _likely_pairs(method, cell):

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from meteoseries.llm import queries
+from meteoseries.llm import near_duplicates, queries
 from meteoseries.llm.components import connected_components
 from meteoseries.llm.minhash import MinHash
 from meteoseries.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -51,6 +51,19 @@ def test_buckets_far_larger_than_a_cell_lose_no_link(spark):
     assert_rows(find_near_duplicates(documents(spark, rows), cell_weight=6), brute_force(rows, 5))
 
 
+def test_documents_that_only_share_a_passage_are_not_tiled(spark, monkeypatch):
+    tiled, tiles = [], near_duplicates._Linker._tiles
+
+    def watched(linker, groups):
+        tiled.append(groups.select("doc_id").distinct().count())
+        return tiles(linker, groups)
+
+    monkeypatch.setattr(near_duplicates._Linker, "_tiles", watched)
+    docs = documents(spark, [(seed, f"{prose(100, -1)} {prose(15, seed + 2)}") for seed in range(200)])
+    assert find_near_duplicates(docs, cell_weight=10).where("kept").count() == 200
+    assert tiled == [0]
+
+
 def test_odd_rows_and_pairs_exactly_on_the_threshold(spark):
     fourteen, long = [f"w{number}" for number in range(14)], prose(60_000, 4)
     on_and_under = [(7, " ".join(fourteen)), (8, " ".join(fourteen[:12])), (9, " ".join(fourteen[3:]))]
@@ -75,7 +88,7 @@ def test_the_sequential_test_prunes_distant_candidates_and_no_close_ones():
     one_bucket = np.zeros((len(sets), 1), int)
     pairs = method.likely_pairs(one_bucket, sketches, sizes, np.arange(len(sets)))
     survivors = {other for left, right in pairs for other in right[left == 0]}
-    similarity = {row: len(np.intersect1d(sets[0], own)) / len(np.union1d(sets[0], own)) for row, own in enumerate(sets)}
+    similarity = dict(enumerate(len(np.intersect1d(sets[0], own)) / len(np.union1d(sets[0], own)) for own in sets))
     assert {row for row, share in similarity.items() if row and share >= 0.8} <= survivors
     assert min(similarity.values()) < 0.5 < min(similarity[row] for row in survivors)
 
@@ -89,7 +102,7 @@ def test_the_bounds_are_those_of_the_beta_posterior():
 
     for look, least in enumerate(method.least_matches(), start=1):
         assert chance_of_reaching(least - 1, 32 * look) < 1e-3 / 8 <= chance_of_reaching(least, 32 * look)
-    assert MinHash().band_miss_probability() < 1e-5
+    assert MinHash.tuned(5, 0.8) == MinHash() and MinHash.tuned(5, 0.5).band_miss_probability() < 1e-5
     with pytest.raises(ValueError):
         MinHash(bands=100)
 
