@@ -18,8 +18,10 @@ from meteoseries.llm.piece_model import PieceModel
 from meteoseries.llm.vocabularies import read_vocabulary
 from meteoseries.session import ship_code_with_tasks
 
+DROPOUT = 0.1
 
-def encode_pieces(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+
+def encode_pieces(docs: DataFrame, model: str, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
     """Per document `doc_id`, its piece `ids`, `n_tokens`, and `lossless`: whether they decode to the text.
 
     `model` is the path of a BPE model. Each candidate merge is skipped with the chance `dropout`; take

@@ -56,7 +56,7 @@ def test_the_search_finds_exactly_the_pairs_within_budget(percent, monkeypatch):
     patterns = [noise(length) for length in (3, 12, 63, 64, 65, 150)]
     budgets = [len(pattern) * percent // 100 for pattern in patterns]
     texts = [
-        noise(random.choice([0, 20])) + garbled(pattern, random.randint(0, 2 * budget + 1), random) + noise(copy % 2 * 9)
+        noise(copy % 3 * 10) + garbled(pattern, random.randint(0, 2 * budget + 1), random) + noise(copy % 2 * 9)
         for pattern, budget in zip(patterns, budgets)
         for copy in range(12)
     ]
@@ -69,8 +69,9 @@ def test_the_search_finds_exactly_the_pairs_within_budget(percent, monkeypatch):
 def test_odd_rows_and_edits_exactly_on_the_budget(spark, block_chars):
     question, other = "which river runs through it al", prose(30, 1)
     items = [(1, question), (1, question), (None, other), (3, None), (4, " "), (5, "one")]
-    texts = ["So: WHICH\n river runs  through it al?", "Xhich riXer runs thrXugh it al", "Xhich riXer rXns thrXugh it al"]
-    rows = with_odd_rows([*enumerate(texts), (3, f"{prose(100_000, 2)} {other}"), (4, question[:15]), (5, question[15:])])
+    on_and_over = "Xhich riXer runs thrXugh it al", "Xhich riXer rXns thrXugh it al"
+    texts = ["So: WHICH\n river runs  through it al?", *on_and_over, f"{prose(100_000, 2)} {other}"]
+    rows = with_odd_rows([*enumerate([*texts, question[:15], question[15:]])])
     benchmark = spark.createDataFrame(benchmark_table(items))
     found = find_contamination(documents(spark, rows), benchmark, block_chars=block_chars)
     expected = [(0, 1, 0), (0, 1, 0), (None, 1, 0), (1, 1, 0), (1, 1, 3), (3, None, 0)]

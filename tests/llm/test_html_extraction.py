@@ -12,6 +12,7 @@ from tests.comparing import assert_rows
 from tests.llm.corpus import prose, sample_rows
 
 PAGES = "page_id long, url string, html string, host string, text string"
+PIECES = "<p> </p> <div> </div> <li> <td> <nav> </nav> <svg> </svg> <a> < > & x y <br>".split()
 FURNITURE = (
     "<header><h1>Site</h1></header><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use cookies</div>"
     "<aside>More</aside><form><label>Search</label></form><div id=userComments><p>First!</p></div><footer>End</footer>"
@@ -56,7 +57,7 @@ def test_endless_broken_markup_takes_linear_time(piece):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <nav> </nav> <svg> </svg> <a> < > & x y <br>".split())))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = Outline(" ".join(pieces)).main_text()[0]
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())

@@ -13,6 +13,8 @@ from meteoseries.llm.vocabularies import read_vocabulary, vocabulary_path
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, prose, sample_rows, with_odd_rows
 
+ANY_TEXT = st.text(st.characters(codec="utf-8") | st.sampled_from(" ▁e"))
+
 
 @pytest.fixture(scope="module")
 def path():
@@ -35,7 +37,8 @@ def encoded(model, texts, dropout):
 
 def confusing_texts():
     random = Random(1)
-    pieces = [" ", "  ", " " * 19, "\n", "\0", "=" * 40, "ab" * 70, *"the inter nation al 12 😀 𝔘 é 漢字 <s> <0x41>".split()]
+    pieces = [" ", "  ", " " * 19, "\n", "\0", "=" * 40, "ab" * 70]
+    pieces += "the inter nation al 12 😀 𝔘 é 漢字 <s> <0x41>".split()
     return ["", *("".join(random.choices(pieces, k=random.randint(1, 12))) for _ in range(300))]
 
 
@@ -66,7 +69,7 @@ def test_merges_are_skipped_as_often_as_the_library_skips_them(model, library):
 
 
 @settings(max_examples=100, deadline=None)
-@given(texts=st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(" ▁e")), min_size=1), dropout=st.floats(0, 1))
+@given(texts=st.lists(ANY_TEXT, min_size=1), dropout=st.floats(0, 1))
 def test_any_text_survives_the_round_trip(model, library, texts, dropout):
     assert [library.decode(ids) for ids in encoded(model, texts, dropout)] == texts
 
