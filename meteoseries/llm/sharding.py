@@ -17,13 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoseries.llm.expressions import count_below
+from meteoseries.operators.skew import Lookup
 from meteoseries.session import materialize
 
 # Bounds what is collected and broadcast: a count per arc, and a few ranges of ranks per arc.
 MAX_RING_NODES = 1 << 18
 
-_ROWS_PER_STRIPE = 1_000_000
-
 
 class Allotment(NamedTuple):
     """`rows` keys of `arc`, from the rank `first_rank` on, fill `shard` from `first_slot` on."""
@@ -103,16 +102,12 @@ def assign_shards(
         raise ValueError("slack must not be negative")
     ring, rows = Ring(shards, virtual_nodes), rows.drop("shard", "slot")
     placed = rows.select(F.struct("*").alias("row"), F.xxhash64(*keys).alias("place"))
-    lot = F.xxhash64(F.col("row").cast("string"))
-    placed = materialize(placed.select("row", ring.arc_of(F.col("place")).alias("arc"), lot.alias("lot")))
-
-    keys_by_arc = dict(placed.groupBy("arc").count().collect())
+    ranked, keys_by_arc = _rank_within_arcs(placed.select("row", ring.arc_of(F.col("place")).alias("arc")))
     allotments = ring.allot(keys_by_arc, ring.capacities(keys_by_arc, slack))
     schema = "arc int, first_rank long, rows long, shard int, first_slot long"
     offset = F.col("rank") - F.col("first_rank")
     return (
-        _ranked(placed, max(keys_by_arc.values(), default=0))
-        .join(F.broadcast(rows.sparkSession.createDataFrame(allotments, schema)), "arc")
+        ranked.join(F.broadcast(rows.sparkSession.createDataFrame(allotments, schema)), "arc")
         .where((offset >= 0) & (offset < F.col("rows")))
         .select("row.*", "shard", (F.col("first_slot") + offset).alias("slot"))
     )
@@ -124,12 +119,19 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _ranked(placed: DataFrame, largest_arc: int) -> DataFrame:
-    """Add each row's `rank` by `lot` within its arc. Large arcs are sorted in stripes of consecutive lots."""
-    stripe_bits = max(1, (largest_arc // _ROWS_PER_STRIPE).bit_length())
-    striped = placed.withColumn("stripe", F.shiftright("lot", 64 - stripe_bits))
-    before = F.sum("count").over(Window.partitionBy("arc").orderBy("stripe")) - F.col("count")
-    starts = striped.groupBy("arc", "stripe").count().select("arc", "stripe", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("arc", "stripe").orderBy("lot")) - 1
-    ranked = striped.withColumn("within", within).join(starts, ["arc", "stripe"])
-    return ranked.select("row", "arc", (F.col("before") + F.col("within")).alias("rank"))
+def _rank_within_arcs(placed: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """The rows with their `rank` within their arc, and the number of rows per arc.
+
+    A window would sort each arc in one task. Here the ring is sorted in ranges, or stripes, which may
+    end within an arc and even among identical rows, and only a count per arc and stripe is carried across.
+    """
+    order = "arc", "lot", "origin"
+    lots = placed.withColumns({"lot": F.xxhash64(F.col("row").cast("string")), "origin": F.spark_partition_id()})
+    numbers = F.spark_partition_id().alias("stripe"), F.monotonically_increasing_id().alias("position")
+    striped = materialize(lots.repartitionByRange(*order).sortWithinPartitions(*order).select("row", "arc", *numbers))
+
+    parts = striped.groupBy("arc", "stripe").agg(F.count("*").alias("size"), F.min("position").alias("first"))
+    before = F.sum("size").over(Window.partitionBy("arc").orderBy("stripe")) - F.col("size")
+    starts = Lookup(parts.withColumn("before", before), ["arc", "stripe"])
+    ranked = starts.onto(striped).select("row", "arc", F.expr("before + position - first").alias("rank"))
+    return ranked, dict(starts.rows.groupBy("arc").sum("size").collect())

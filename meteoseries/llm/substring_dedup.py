@@ -122,9 +122,10 @@ class _Corpus:
         block_bytes = block_bytes or max(4 << 20, 8 * isqrt(size))
         blocks = max(ceil(size / block_bytes), shuffle_partitions(spark))
         self._buckets = max(ceil(2 * size / _BYTES_PER_WORD / block_bytes), shuffle_partitions(spark))
+        # The partition parts identical rows, and unlike a random number is the same when a task is run again.
+        dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text", F.spark_partition_id()), F.lit(blocks)))
         # An adaptive plan wouldn't pass its partitioning on to the checkpoint.
         with settings(spark, {**DROP_SHUFFLE_FILES, "spark.sql.adaptive.enabled": "false"}):
-            dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
             self.blocks = materialize(dealt.repartition("block").sortWithinPartitions("block"))
 
     def repeats(self, level: _Level, below: _Repeats | None) -> _Repeats:

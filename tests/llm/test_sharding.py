@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from meteoseries.llm import queries, sharding
+from meteoseries.llm import queries
+from meteoseries.llm.scratch import settings
 from meteoseries.llm.sharding import Ring, assign_shards, write_shards
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, sample_rows, with_odd_rows
@@ -48,12 +49,13 @@ def test_one_more_shard_moves_few_rows(spark):
     assert 1 / 25 <= sum(before[key] != after[key] for key in before) / len(before) < 2 / 25
 
 
-def test_a_key_with_a_third_of_the_rows_is_striped_whatever_their_order(spark, monkeypatch):
-    rows = spark.range(900).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), "id")
+def test_a_third_of_the_rows_may_share_a_key_or_be_identical_in_any_order(spark):
+    rows = spark.range(900).selectExpr("IF(id % 3 = 0, id, NULL) AS doc_id", "IF(id % 3 = 1, id, 0) AS other")
     plain = assign_shards(rows, 10).collect()
     assert_even_and_gapless(plain, 10)
-    monkeypatch.setattr(sharding, "_ROWS_PER_STRIPE", 20)
-    assert_rows(assign_shards(rows.repartition(5), 10), plain)
+    many_stripes = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "12"}
+    with settings(spark, many_stripes):
+        assert_rows(assign_shards(rows.repartition(5), 10), plain)
 
 
 def test_odd_rows_keep_their_columns_and_are_written_in_slot_order(spark, tmp_path):
