@@ -22,7 +22,7 @@ REMOVED = "[REMOVED]"
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _SPANS = "array<struct<kind:string,start:int,end:int,replacement:string>>"
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)

@@ -62,27 +62,11 @@ def measure(docs: DataFrame) -> DataFrame:
     in three-word windows that occur more than once, the first occurrence included.
     """
     text = F.col("text")
-
-    def char_counts(unusual: Column) -> Column:
-        def count(pattern: str) -> Column:
-            return (F.length(unusual) - F.length(F.regexp_replace(unusual, pattern, ""))).cast("long")
-
-        return record(n_symbols=count(_SYMBOLS), n_capitals=count(r"\p{Lu}+"), n_other=count(r"[^\p{L}\p{M}]+"))
-
-    def word_counts(words: Column) -> Column:
-        counts = F.size(words), F.length(F.concat_ws("", words)), _repeated_words(words)
-        return F.struct(*map(_long, counts, ("n_words", "word_chars", "n_repeat_words")))
-
-    def line_counts(lines: Column) -> Column:
-        counts = F.size(lines), F.size(lines) - F.size(F.array_distinct(lines))
-        return F.struct(*map(_long, counts, ("n_lines", "n_dup_lines")))
-
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
     counted = docs.select(*_identity(), text_of()).select(
         "*",
-        let(F.regexp_extract_all(text, F.lit(_WORD), 0), word_counts).alias("words"),
-        let(lines, line_counts).alias("lines"),
-        let(F.regexp_replace(text, _SMALL_LETTERS_AND_SPACES, ""), char_counts).alias("chars"),
+        let(F.regexp_extract_all(text, F.lit(_WORD), 0), _word_counts).alias("words"),
+        let(F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)), _line_counts).alias("lines"),
+        let(F.regexp_replace(text, _SMALL_LETTERS_AND_SPACES, ""), _unusual_char_counts).alias("chars"),
     )
     flat = counted.select("doc_id", "text_hash", *_GROUP, "words.*", "lines.*", "chars.*")
     return flat.withColumn("n_letters", F.col("word_chars") - F.col("n_other")).drop("n_other")
@@ -180,8 +164,24 @@ def _key(*names: str) -> Column:
     return F.to_json(F.array(*names))
 
 
-def _long(count: Column, name: str) -> Column:
-    return count.cast("long").alias(name)
+def _counts(**counts: Column) -> Column:
+    return record(**{name: count.cast("long") for name, count in counts.items()})
+
+
+def _word_counts(words: Column) -> Column:
+    chars = F.length(F.concat_ws("", words))
+    return _counts(n_words=F.size(words), word_chars=chars, n_repeat_words=_repeated_words(words))
+
+
+def _line_counts(lines: Column) -> Column:
+    return _counts(n_lines=F.size(lines), n_dup_lines=F.size(lines) - F.size(F.array_distinct(lines)))
+
+
+def _unusual_char_counts(chars: Column) -> Column:
+    def count(pattern: str) -> Column:
+        return F.length(chars) - F.length(F.regexp_replace(chars, pattern, ""))
+
+    return _counts(n_symbols=count(_SYMBOLS), n_capitals=count(r"\p{Lu}+"), n_other=count(r"[^\p{L}\p{M}]+"))
 
 
 def _value(signal: Signal) -> Column:

@@ -12,7 +12,7 @@ DOCUMENTS = pa.schema(
 )
 BENCHMARK = pa.schema([("item_id", "int64"), ("text", "string")])
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "\0 \x1c\x85\xa0  ", "﻿😀 İß ǅ 漢字▁x", "a" * 5000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "\0 \x1c\x85\xa0 \u2028", "\ufeff😀 İß ǅ 漢字▁x", "a" * 5000]
 
 # Names that the operators use for columns of their own.
 _CLASHING = (

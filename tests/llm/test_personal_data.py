@@ -73,11 +73,11 @@ def test_the_rules_equal_the_plain_patterns_on_confusing_text(spark):
 
 def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     common = [(number, f"write to the market at {prose(5, number)}") for number in range(200)]
-    letter = "﻿😀 write to Zyxwell Marrowby at zyx@home.example, the {} of ZYXWELL"
+    letter = "\ufeff😀 write to Zyxwell Marrowby at zyx@home.example, the {} of ZYXWELL"
     exposed = [(300 + number, letter.format(word)) for number, word in enumerate(("son", "aunt", "friend"))]
     others = [(400, "Quorn at 10.0.0.1"), (401, "4111111111111111@bank.example or +1 (555) 010-0000.")]
     found = {row.doc_id: row.text for row in sanitise(documents(spark, common + exposed + others)).collect()}
-    assert found[300] == "﻿😀 write to [REMOVED] mar* at [EMAIL], the son [REMOVED] [REMOVED]"
+    assert found[300] == "\ufeff😀 write to [REMOVED] mar* at [EMAIL], the son [REMOVED] [REMOVED]"
     assert (found[400], found[401]) == ("Quorn at [IP]", "[EMAIL] or [PHONE].")
     assert all(found[key] == text for key, text in common)
 

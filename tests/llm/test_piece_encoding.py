@@ -87,5 +87,5 @@ def test_odd_ids_and_no_rows(spark, path, library):
     word, broken = library.encode("word"), library.piece_to_id("<0xFF>")
     rows = [(1, None), (2, [library.bos_id(), *word, None, -1, 10**6]), (3, [broken])]
     decoded = decode_pieces(spark.createDataFrame(rows, "doc_id long, ids array<int>"), path)
-    assert_rows(decoded, [(1, ""), (2, "word"), (3, "�")])
+    assert_rows(decoded, [(1, ""), (2, "word"), (3, "\ufffd")])
     assert decode_pieces(encode_pieces(documents(spark, []), path), path).collect() == []
