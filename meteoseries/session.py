@@ -102,7 +102,7 @@ def _observed(rows: DataFrame, aggregates: tuple[Column, ...]) -> tuple[DataFram
 
 
 def aggregate(rows: DataFrame, *aggregates: Column) -> tuple:
-    """The values of small `aggregates` over all columns of `rows`, in one pass and without a shuffle."""
+    """The values of small `aggregates`, in one pass without a shuffle. All columns of `rows` are read."""
     observed, observation = _observed(rows, aggregates)
     observed.write.format("noop").mode("overwrite").save()
     return tuple(observation.get.values())

@@ -34,7 +34,7 @@ def stage(
 
     A row is staged unless it lies more than `lookback` before the newest hour of its location's
     earlier loads. A load that isn't later than those of earlier batches is noted in `skipped_loads`,
-    as `repeated` if it is the latest again and else as `out_of_order`. A backfill can stage its hours.
+    as `repeated` if it is the latest again and else as `out_of_order`. Once it is in raw, a backfill stages it.
     """
     state = CarriedState(warehouse.spark, progress, _SEEN)
     if state.is_new():
