@@ -40,7 +40,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, chunk_chars: int = 32_768, ove
 
     docs = docs.select(id_of(), text_of()).withColumn("n_bytes", F.octet_length("text").cast("long"))
     is_huge = (F.col("n_bytes") > chunk_chars) & (F.length("text") > chunk_chars)
-    whole = map_texts(docs.where(~is_huge), partial(_count_whole, load), "doc_id long, n_bytes long, n_tokens long")
+    schema = "doc_id long, n_bytes long, n_tokens long"
+    whole = map_texts(docs.where(~is_huge), partial(_count_whole, load), schema, batch_bytes=4 << 20)
     results = [whole.withColumns({"n_chunks": F.lit(1).cast("long"), "overlap_chars": F.lit(0)})]
 
     pending = materialize(docs.where(is_huge).withColumn("row", F.monotonically_increasing_id()))
@@ -77,7 +78,7 @@ def _count_whole(load: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[
     encoder = None
     for batch in batches:
         encoder = encoder or load()
-        yield batch["doc_id"], batch["n_bytes"], encoder.counts(batch["text"].to_pylist())
+        yield batch["doc_id"], batch["n_bytes"], encoder.counts(batch["text"])
 
 
 def _cut(chunk_chars: int, overlap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -4,57 +4,111 @@ Both cut a text into words from left to right, and then encode each word by itse
 a text's token count and, by the offset of each word, the number of tokens before it.
 """
 
-import re
-from collections.abc import Sequence
-from itertools import chain
+import os
 
-# Runs that end just before a space which follows something other than white space.
-_SPACED_RUN = re.compile(r"\s*+\S*+(?:[^\S ]\s*+\S*+)*+")
-_MAX_REMEMBERED_CHARS = 1 << 23
+import numpy as np
+import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
+
+from meteoseries.llm.batches import in_portions, slices_by_size
+from meteoseries.llm.words import cut_at, utf8_bytes
+
+_BYTES_PER_CALL = 1 << 13
+_MAX_REMEMBERED_BYTES = 1 << 25
 
 
 class JsonEncoder:
     """A `tokenizers` file, without truncation, padding or added special tokens."""
 
     def __init__(self, vocabulary: bytes):
-        from tokenizers import Tokenizer, pre_tokenizers
-
+        # Spark gives a task one core, and the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_buffer(vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.post_processor = None
-        added, splitter = tokenizer.get_added_tokens_decoder().values(), tokenizer.pre_tokenizer
         # How far from a cut a word border can be misplaced: by a severed special string, or by looking ahead.
-        self.margin = max((len(token.content) for token in added), default=0) + 8
-        # The byte-level pattern always starts a word at such a space, so runs can be counted once and for all.
-        self._runs_are_independent = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
-        )
-        self._known: dict[str, int] = {}
-        self._known_chars = 0
-
-    def counts(self, texts: Sequence[str]) -> list[int]:
-        if not self._runs_are_independent:
-            return self._lengths(texts)
-        if self._known_chars > _MAX_REMEMBERED_CHARS:
-            self._known, self._known_chars = {}, 0
-        runs = [_SPACED_RUN.findall(text) for text in texts]
-        new = list(set(chain.from_iterable(runs)).difference(self._known))
-        self._known.update(zip(new, self._lengths(new)))
-        self._known_chars += sum(map(len, new))
-        return [sum(map(self._known.__getitem__, of_text)) for of_text in runs]
+        self.margin = 8 + max((len(one.content) for one in tokenizer.get_added_tokens_decoder().values()), default=0)
+        self._runs = _RunCounter(tokenizer) if _RunCounter.suits(tokenizer) else None
+
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        return self._runs.counts(texts) if self._runs else _count_each(self._tokenizer, texts)
 
     def word_starts(self, text: str) -> tuple[int, dict[int, int]]:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
         words, offsets = encoding.word_ids, encoding.offsets
         return len(words), {offsets[at][0]: at for at in range(1, len(words)) if words[at] != words[at - 1]}
 
-    def _lengths(self, texts: Sequence[str]) -> list[int]:
-        return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+
+def _count_each(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
+    parts = (part.to_pylist() for part in in_portions(texts, _BYTES_PER_CALL))
+    encodings = (one for part in parts for one in tokenizer.encode_batch_fast(part, add_special_tokens=False))
+    return np.fromiter(map(len, encodings), int)
+
+
+class _RunCounter:
+    """Has a byte-level tokenizer encode each distinct run of text only once, which saves most of its work.
+
+    Its pattern always starts a word at a space that follows something other than white space. So the
+    runs between two such places have the same tokens wherever they stand, also next to each other.
+    """
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        splitter, model, added = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_added_tokens_decoder()
+        return (
+            tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and isinstance(model, BPE)
+            and splitter.use_regex
+            and not (splitter.add_prefix_space or model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(tokenizer.token_to_id, splitter.alphabet())
+            and not any(" " in token.content or token.lstrip or token.rstrip for token in added.values())
+        )
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, vocabulary = tokenizer, tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, int)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(token.content.encode())
+        self._forget()
+
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        data, offsets = utf8_bytes(texts)
+        # Neither printable ASCII nor the two-byte characters from U+00C0 on are white space.
+        is_solid = ((data[1:-1] > 32) & (data[1:-1] < 127)) | ((data[:-2] >= 0xC3) & (data[:-2] <= 0xDF))
+        is_border = np.zeros(len(data) + 1, bool)
+        is_border[2:-1], is_border[offsets] = is_solid & (data[2:] == 32), True
+        borders = np.flatnonzero(is_border)
+        runs, first = cut_at(data, borders), np.searchsorted(borders, offsets)
+
+        at_edge = np.isin(np.arange(len(runs)), [first, first - 1], kind="table")
+        counts = np.empty(len(runs), int)
+        counts[at_edge] = _count_each(self._tokenizer, runs.filter(at_edge))
+        counts[~at_edge] = self._count_inner(runs.filter(~at_edge))
+        return np.diff(np.append(0, np.cumsum(counts))[first])
+
+    def _forget(self) -> None:
+        self._known, self._known_counts = pa.array([], pa.large_string()), np.zeros(0, int)
+
+    def _count_inner(self, runs: pa.Array) -> np.ndarray:
+        if self._known.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        known, coded = len(self._known), pa.concat_arrays([self._known, runs]).dictionary_encode()
+        data, offsets = utf8_bytes(coded.dictionary[known:])
+        counts = [self._known_counts]
+        for part in slices_by_size(np.diff(offsets), _BYTES_PER_CALL):
+            borders = offsets[part.start : part.stop + 1]
+            joined = data[borders[0] : borders[-1]].tobytes().decode()
+            (encoding,) = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+            token_ends = borders[0] + np.cumsum(self._token_bytes[encoding.ids])
+            counts.append(np.diff(np.searchsorted(token_ends, borders, side="right")))
+        self._known, self._known_counts = coded.dictionary, np.concatenate(counts)
+        return self._known_counts[coded.indices.to_numpy()[known:]]
 
 
 class PieceEncoder:
@@ -63,14 +117,12 @@ class PieceEncoder:
     margin = 8
 
     def __init__(self, vocabulary: bytes):
-        from sentencepiece import SentencePieceProcessor
-
         self._processor = SentencePieceProcessor(model_proto=vocabulary, num_threads=1)
         pieces = self._processor.id_to_piece(list(range(self._processor.get_piece_size())))
         self._keeps_words_apart = not any("▁" in piece.lstrip("▁") for piece in pieces)
 
-    def counts(self, texts: Sequence[str]) -> list[int]:
-        return list(map(len, self._processor.encode(list(texts))))
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        return np.fromiter((len(self._processor.encode(text)) for text in texts.to_pylist()), int)
 
     def word_starts(self, text: str) -> tuple[int, dict[int, int]]:
         encoded = self._processor.encode_as_offset_mapping(text)

@@ -36,6 +36,19 @@ def starts_run(ordered: np.ndarray) -> np.ndarray:
     return differs
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts without a copy, and the offsets at which each begins and the last ends."""
+    binary = texts.cast(pa.large_binary())
+    _, offset_buffer, data_buffer = binary.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64)[binary.offset :][: len(binary) + 1]
+    return np.frombuffer(data_buffer or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def cut_at(data: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The texts between the `borders` of `data`, without a copy."""
+    return pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(data))
+
+
 class Words:
     """The words of `texts`, none of which is null, numbered through the batch.
 
@@ -44,12 +57,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array):
-        binary = texts.cast(pa.large_binary())
-        _, offset_buffer, data_buffer = binary.buffers()
-        offsets = np.frombuffer(offset_buffer, np.int64)[binary.offset :][: len(binary) + 1]
-        self._data = np.frombuffer(data_buffer or b"", np.uint8)[offsets[0] : offsets[-1]]
-        offsets = offsets - offsets[0]
-
+        self._data, offsets = utf8_bytes(texts)
         inside = (self._data != 32) & ((self._data < 9) | (self._data > 13))
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
@@ -74,7 +82,7 @@ class Words:
     def joined(self, wanted: np.ndarray) -> pa.Array:
         """Each text's `wanted` words, with one space between them."""
         borders = np.append(np.column_stack([self._starts, self._ends]).ravel(), len(self._data))
-        words_and_gaps = pa.LargeStringArray.from_buffers(len(borders) - 1, *map(pa.py_buffer, (borders, self._data)))
+        words_and_gaps = cut_at(self._data, borders)
         chosen = np.flatnonzero(wanted)
         lists = pa.LargeListArray.from_arrays(np.searchsorted(chosen, self.first), words_and_gaps.take(2 * chosen))
         return pc.binary_join(lists, pa.scalar(" ", pa.large_string()))

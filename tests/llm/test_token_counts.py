@@ -1,5 +1,6 @@
 from random import Random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -11,7 +12,8 @@ from meteoseries.llm.vocabularies import read_vocabulary, vocabulary_path
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, prose, sample_rows, with_odd_rows
 
-PIECES = [" ", " ", "  ", "\n", "\t", "\xa0", "\x1c", "<|endoftext|>", *"we 'll ' l 12 !? <| |> 😀 é é 漢 ▁".split()]
+PIECES = [" ", " ", "  ", "\n", "\t", "\xa0", "\x1c", "<|endoftext|>"]
+PIECES += "we 'll ' l 12 !? <| |> 😀 é e\u0301 漢 ▁".split()
 
 
 def library_counts(name, texts):
@@ -45,7 +47,8 @@ def test_tiny_chunks_splice_to_the_count_of_the_whole_text(spark, name):
 
 def test_remembered_runs_add_up_to_the_librarys_count():
     texts, encoder = confusing_texts(3000, 12), JsonEncoder(read_vocabulary(vocabulary_path(queries.BYTE_TOKENIZER)))
-    assert encoder.counts(texts[:500]) + encoder.counts(texts[500:]) == library_counts(queries.BYTE_TOKENIZER, texts)
+    for batch in texts[:500], [""], ["a"], ["a b", "", " c"], texts[500:]:
+        assert encoder.counts(pa.array(batch)).tolist() == library_counts(queries.BYTE_TOKENIZER, batch)
 
 
 def test_no_documents_and_bad_settings(spark):
