@@ -1,4 +1,4 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris and others, 2014)."""
+"""Connected components by hooking, pointer jumping and moving edges (after Liu and Tarjan, 2019)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,35 +10,37 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """`doc_id` and `component_id`, the smallest id reachable, for each linked id that isn't that smallest.
 
     `links` has two columns of ids, in either order. A step only takes minima and joins them back, so
-    no task gathers a node's neighbours, and even a chain needs only logarithmically many steps.
+    no task gathers a node's neighbours, and paths halve in length with each.
     """
-    ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
-    edges = scratch.save(links.select(*ends).where("high != low").distinct())
-    while not _only_stars(edges):
-        edges = scratch.save(_small_star(scratch.save(_large_star(edges, scratch)), scratch))
-    return edges.toDF("doc_id", "component_id")
+    edges = scratch.save(_as_edges(links))
+    while True:
+        # Saved, since Spark can't split a hub in a join that is fed straight from an aggregate.
+        parents = scratch.save(_parents(edges))
+        if parents.where("degree > 1").isEmpty():
+            return edges.toDF("doc_id", "component_id")
+        edges = scratch.save(_as_edges(_moved_up(edges, parents)))
 
 
-def _smallest_neighbours(edges: DataFrame, node: str, scratch: Scratch) -> DataFrame:
-    """Saved, since Spark can't split a hub in a join that is fed straight from an aggregate."""
-    return scratch.save(edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest")))
+def with_more_links(components: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """`components` after `links` between component ids have joined some of them."""
+    merged = connected_components(links, scratch)
+    renamed = components.join(merged.toDF("component_id", "merged"), "component_id", "left")
+    return merged.union(renamed.select("doc_id", F.coalesce("merged", "component_id")))
 
 
-def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Hang each node's larger neighbours on its smallest one."""
-    joined = edges.join(_smallest_neighbours(edges, "low", scratch), "low", "left")
-    return joined.select("high", F.coalesce("smallest", "low").alias("low"))
+def _as_edges(links: DataFrame) -> DataFrame:
+    ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
+    return links.select(*ends).where("high != low").distinct()
 
 
-def _small_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Hang each node and its smaller neighbours on the smallest of them."""
-    joined = edges.join(_smallest_neighbours(edges, "high", scratch), "high")
-    moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+def _parents(edges: DataFrame) -> DataFrame:
+    """Each node that has a smaller neighbour, with the smallest as its `parent`, and its `degree`."""
+    ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    return ends.groupBy("node").agg(F.min("low").alias("parent"), F.count("*").alias("degree")).where("parent < node")
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where("is_high = 1 AND degree > 1").count() == 0
+def _moved_up(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """An edge to a parent goes on to the grandparent, and any other moves to the parents of its ends."""
+    for end in "high", "low":
+        edges = edges.join(parents.selectExpr(f"node AS {end}", f"parent AS {end}_parent"), end, "left")
+    return edges.selectExpr("IF(low = high_parent, high, high_parent) AS one", "coalesce(low_parent, low) AS other")

@@ -7,8 +7,8 @@ check. Pairs never leave a task; only enough links to connect the cell do.
 
 A band bucket that fits into a cell is settled at once. A larger one is first compared in slices that all
 include its smallest document, which joins up a large group of copies in linear time. Whatever is still
-apart after that is compared tile by tile, so no bucket is capped. Tiles are quadratic, so documents that
-only quote a common passage are first ruled out by an exact bound, from the shingles that are theirs alone.
+apart after that is compared tile by tile, so no bucket is capped. Tiles are quadratic, so where they
+would be many, an exact bound first rules out the documents that only quote a common passage.
 """
 
 from collections.abc import Iterator
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoseries.llm.batches import Columns, as_columns, in_portions, map_groups, map_texts
-from meteoseries.llm.components import connected_components
+from meteoseries.llm.components import connected_components, with_more_links
 from meteoseries.llm.documents import id_of, text_hash, text_of
 from meteoseries.llm.minhash import MinHash
 from meteoseries.llm.scratch import Scratch, shuffle_partitions
@@ -33,7 +33,10 @@ from meteoseries.session import materialize
 # A document weighs 1, and 1 more for this many shingles.
 _SHINGLES_PER_WEIGHT = 1024
 
-_SIGNATURE = ("doc_id", "n_shingles", "bands", "sketch")
+# Up to this many slices, copying a signature to each costs less than shuffling the document's shingles.
+_SLICES_WORTH_TILING = 16
+
+_SIGNATURE = ("n_shingles", "bands", "sketch")
 
 
 def find_near_duplicates(docs: DataFrame, method: MinHash = MinHash(), cell_weight: int = 512) -> DataFrame:
@@ -78,34 +81,33 @@ class _Linker:
         self.method, self.cell_weight, self.scratch = method, cell_weight, scratch
 
     def components(self, docs: DataFrame, signed: DataFrame) -> DataFrame:
-        save = self.scratch.save
-        signed = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-        first_of_set = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
-        copies = signed.join(save(first_of_set.where("rows > 1")), "digest").where("doc_id != first")
-        copies = save(copies.select("digest", "doc_id", "first"))
-        distinct = save(
-            signed.dropDuplicates(["digest", "doc_id"])
-            .join(copies, ["digest", "doc_id"], "left_anti")
-            .select(*_SIGNATURE)
-        )
+        save, signed = self.scratch.save, signed.where("doc_id IS NOT NULL AND n_shingles > 0")
+        signature = (F.first(name).alias(name) for name in _SIGNATURE)
+        sets = save(signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"), *signature))
+        copies = signed.join(sets.where("n > 1").select("digest", "first"), "digest").select("doc_id", "first")
+        distinct = sets.select(F.col("first").alias("doc_id"), *_SIGNATURE)
 
         members = save(self._bucket_members(distinct))
-        groups = save(self._groups(members))
-        crowded = groups.where("slices > 1 AND doc_id != leader").select("leader", "doc_id")
-        likely = self._screen(self._first_cells(groups), distinct)
+        sizes = save(self._group_sizes(members))
+        large = sizes.where("slices > 1").select("leader")
+        crowded = members.join(large, "leader").where("doc_id != leader")
+        likely = self._screen(self._first_cells(members, sizes), distinct)
         wanted = likely.select("doc_id").union(crowded.select("doc_id"))
         texts = save(docs.join(wanted, "doc_id", "left_semi").distinct())
-        links = self._verify(likely, texts).union(copies.select("doc_id", "first"))
-        components = connected_components(links, self.scratch)
-        if crowded.isEmpty():
+        components = connected_components(self._verify(likely, texts).union(copies), self.scratch)
+        if large.isEmpty():
             return components
 
-        unsettled = save(_with_component(members.join(crowded, ["leader", "doc_id"], "left_semi"), components))
-        likely = self._screen(self._tiles(self._without_loners(self._around_cores(unsettled), texts)), distinct)
+        groups = self._around_cores(save(_with_component(crowded, components)))
+        slices = self._core_slices(groups)
+        wide = slices.where(F.col("rim") > _SLICES_WORTH_TILING).select("core")
+        if not wide.isEmpty():
+            groups = self._without_loners(groups, wide, texts)
+            slices = self._core_slices(groups)
+        likely = self._screen(self._tiles(groups, slices), distinct)
         if likely.isEmpty():
             return components
-        links = save(self._verify(likely, texts))
-        return components if links.isEmpty() else connected_components(links.union(components), self.scratch)
+        return with_more_links(components, self._verify(likely, texts), self.scratch)
 
     def _bucket_members(self, distinct: DataFrame) -> DataFrame:
         """The documents of the buckets that have several, with the smallest as `leader`."""
@@ -117,20 +119,19 @@ class _Linker:
     def _slices(self, weight: Column) -> Column:
         return F.ceil(F.zeroifnull(F.sum(weight)) / self.cell_weight)
 
-    def _groups(self, members: DataFrame) -> DataFrame:
-        """The documents that share a bucket with each leader, and the number of `slices` they need."""
-        groups = members.select("leader", "doc_id", "weight").distinct()
-        sizes = groups.groupBy("leader").agg(self._slices(F.col("weight")).alias("slices"))
-        return groups.join(self.scratch.save(sizes), "leader")
+    def _group_sizes(self, members: DataFrame) -> DataFrame:
+        """The `load` of the documents that share a bucket with each leader, its group, and the `slices` they need."""
+        groups = members.select("leader", "doc_id", "weight").distinct().groupBy("leader")
+        return groups.agg(F.sum("weight").alias("load"), self._slices(F.col("weight")).alias("slices"))
 
-    def _first_cells(self, groups: DataFrame) -> DataFrame:
+    def _first_cells(self, members: DataFrame, sizes: DataFrame) -> DataFrame:
         """Small groups share cells. A large one gets a cell per slice, and its leader is in each."""
-        total = groups.where("slices = 1").agg(F.sum("weight")).first()[0] or 0
-        pools = max(ceil(2 * total / self.cell_weight), shuffle_partitions(groups.sparkSession))
+        total = sizes.where("slices = 1").agg(F.sum("load")).first()[0] or 0
+        pools = max(ceil(2 * total / self.cell_weight), shuffle_partitions(members.sparkSession))
         slices, leads = F.col("slices"), F.col("doc_id") == F.col("leader")
         own = F.when(leads, F.sequence(F.lit(0), slices - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), slices)))
         cell = F.when(slices == 1, F.pmod(F.xxhash64("leader"), pools)).otherwise(F.xxhash64("leader", "slice"))
-        placed = groups.withColumn("slice", F.explode(own))
+        placed = members.join(sizes, "leader").withColumn("slice", F.explode(own))
         return placed.select(cell.alias("cell"), "doc_id", F.col("doc_id").alias("component_id"))
 
     def _around_cores(self, unsettled: DataFrame) -> DataFrame:
@@ -145,15 +146,12 @@ class _Linker:
         hub, rim = (self._slices(F.when(side, F.col("weight"))) for side in (_in_core(), ~_in_core()))
         return self.scratch.save(groups.groupBy("core").agg(hub.alias("hub"), rim.alias("rim")).where("rim > 0"))
 
-    def _without_loners(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
-        """`groups` less the documents that can't reach the threshold with any other component of a large rim.
+    def _without_loners(self, groups: DataFrame, wide: DataFrame, texts: DataFrame) -> DataFrame:
+        """`groups` less the documents around the `wide` cores that can't reach the threshold with another component.
 
         A shingle that no other component has is in the union of any such pair and not in its intersection.
         """
-        save, wide = self.scratch.save, self._core_slices(groups).where("rim > 1").select("core")
-        if wide.isEmpty():
-            return groups
-        rows = groups.join(wide, "core").join(texts, "doc_id").select("*", text_hash())
+        save, rows = self.scratch.save, groups.join(wide, "core").join(texts, "doc_id").select("*", text_hash())
         schema = f"{rows.drop('text').schema.toDDL()}, shingles array<long>"
         listed = map_texts(rows, partial(_list_shingles, self.method), schema)
         shingles = listed.withColumn("shingle", F.explode("shingles")).drop("shingles")
@@ -167,12 +165,12 @@ class _Linker:
         linkable = counted.join(fewest, "core").where(can_link).select(*groups.columns)
         return save(groups.join(wide, "core", "left_anti").unionByName(linkable))
 
-    def _tiles(self, groups: DataFrame) -> DataFrame:
+    def _tiles(self, groups: DataFrame, slices: DataFrame) -> DataFrame:
         """Cells in which any two documents around a core meet, unless both are in it."""
         rim, hub, lot = F.col("rim"), F.col("hub"), F.xxhash64("doc_id")
         own = F.when(_in_core(), rim + F.pmod(lot, hub)).otherwise(F.pmod(lot, rim))
         others = F.sequence(F.lit(0), F.when(_in_core(), rim).otherwise(rim + hub) - 1)
-        placed = groups.join(self._core_slices(groups), "core").withColumn("other", F.explode(others))
+        placed = groups.join(slices, "core").withColumn("other", F.explode(others))
         cell = F.xxhash64("core", F.least(own, "other"), F.greatest(own, "other"))
         return placed.select(cell.alias("cell"), "doc_id", "component_id")
 

@@ -39,7 +39,9 @@ def test_the_query_equals_brute_force(spark, sample):
     assert_rows(queries.near_duplicate_groups(spark, sample), brute_force(rows, 4))
 
 
-def test_buckets_far_larger_than_a_cell_lose_no_link(spark):
+@pytest.mark.parametrize("slices_worth_tiling", [1, 100])
+def test_buckets_far_larger_than_a_cell_lose_no_link(spark, monkeypatch, slices_worth_tiling):
+    monkeypatch.setattr(near_duplicates, "_SLICES_WORTH_TILING", slices_worth_tiling)
     base, passage, chain = prose(150, 1), prose(100, 2), [prose(120, 3)]
     for step in range(12):
         chain.append(edited(chain[-1], 2, step))
@@ -54,11 +56,12 @@ def test_buckets_far_larger_than_a_cell_lose_no_link(spark):
 def test_documents_that_only_share_a_passage_are_not_tiled(spark, monkeypatch):
     tiled, tiles = [], near_duplicates._Linker._tiles
 
-    def watched(linker, groups):
+    def watched(linker, groups, slices):
         tiled.append(groups.select("doc_id").distinct().count())
-        return tiles(linker, groups)
+        return tiles(linker, groups, slices)
 
     monkeypatch.setattr(near_duplicates._Linker, "_tiles", watched)
+    monkeypatch.setattr(near_duplicates, "_SLICES_WORTH_TILING", 1)
     docs = documents(spark, [(seed, f"{prose(100, -1)} {prose(15, seed + 2)}") for seed in range(200)])
     assert find_near_duplicates(docs, cell_weight=10).where("kept").count() == 200
     assert tiled == [0]
