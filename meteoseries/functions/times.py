@@ -19,11 +19,10 @@ _PLAIN_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d\z"
 # ISO 8601's basic format up to the minutes, and the seconds that may follow.
 _BASIC_TIME = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)"
 _BASIC_SECONDS = r"(?<=^\d{8}T\d{4})(\d\d)"
-# A calendar date and time in the extended format. Groups: the local time, then the offset's sign, hours and minutes.
-_ISO_TIME = (
-    r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)"
-    r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?\z"
-)
+# A calendar date and time in the extended format, with the local time as its group.
+_ISO_TIME = r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?\z"
+# The sign, hours and minutes of an offset at the end.
+_OFFSET = r"([+-])(\d\d):?(\d\d)?\z"
 
 
 def _column(value: Column | str) -> Column:
@@ -92,12 +91,13 @@ def parse_iso_time(text: Column) -> Column:
     Seconds are optional, their fraction follows a point or a comma, and an offset is applied.
     """
     separated = F.regexp_replace(F.regexp_replace(text, _BASIC_SECONDS, ":$1"), _BASIC_TIME, "$1-$2-$3T$4:$5")
+    local = F.regexp_extract(F.translate(separated, ",", "."), _ISO_TIME, 1)
 
     def group(number: int) -> Column:
-        return F.regexp_extract(F.translate(separated, ",", "."), _ISO_TIME, number)
+        return F.regexp_extract(text, _OFFSET, number)
 
-    hours, minutes = (F.concat(group(2), F.lit("0"), group(number)).cast("int") for number in (3, 4))
-    shifted = group(1).try_cast("timestamp_ntz") - F.make_dt_interval(hours=hours, mins=minutes)
+    hours, minutes = (F.concat(group(1), F.lit("0"), group(number)).cast("int") for number in (2, 3))
+    shifted = local.try_cast("timestamp_ntz") - F.make_dt_interval(hours=hours, mins=minutes)
     return F.when(text.rlike(_PLAIN_TIME), text.try_cast("timestamp_ntz")).otherwise(shifted)
 
 
