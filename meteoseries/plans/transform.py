@@ -27,7 +27,7 @@ from meteoseries.session import aggregate, materialize, materialize_with
 from meteoseries.sources import files
 from meteoseries.sources.partitioning import Day, start_of
 from meteoseries.sources.summaries import Summary
-from meteoseries.sources.tables import Table
+from meteoseries.sources.tables import Table, name_rows
 from meteoseries.sources.warehouse import Warehouse
 
 STAGES = ("raw", "staged", "daily")
@@ -165,11 +165,10 @@ def rebuild_days(warehouse: Warehouse, locations: DataFrame | None = None, keep_
         changes = materialize(changes)
     daily.apply(changes.where("wanted").drop("wanted"))
 
-    stamps = ",".join(_day_stamps(hours, daily.stamps(), keep_history).values())
+    stamps = name_rows(warehouse.spark, "stamp", _day_stamps(hours, daily.stamps(), keep_history).values())
     behind = changes.where("wanted IS NULL").select(*DAY_KEY)
     behind = behind.union(noted.where("stamp IS NULL").where(~on_days("day_utc", due)).select(*DAY_KEY))
-    stamp_rows = warehouse.spark.sql("SELECT explode(split(:stamps, ',')) AS stamp", {"stamps": stamps})
-    marks.replace(stamp_rows.unionByName(behind, allowMissingColumns=True))
+    marks.replace(stamps.unionByName(behind, allowMissingColumns=True))
 
 
 def refresh_days(warehouse: Warehouse, hours: DataFrame) -> None:

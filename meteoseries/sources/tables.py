@@ -35,6 +35,11 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
+def name_rows(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
+    """A row for each of `names`, which hold no comma, in one partition and without a Python task."""
+    return spark.sql(f"SELECT explode(split(:names, ',')) AS {column}", {"names": ",".join(names)})
+
+
 def without_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal no row of `keys` in all its columns. Null equals null."""
     same = [F.col(f"kept.{name}").eqNullSafe(F.col(f"gone.{name}")) for name in keys.columns]

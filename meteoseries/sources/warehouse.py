@@ -99,6 +99,7 @@ class Warehouse:
         columns(payload_id=BIGINT, location_id=BIGINT, fetched_at=TIME, job_id=STRING, loaded=BOOLEAN),
         layout=by_month("fetched_at"),
     )
+    loaded_deliveries = _Declared("summaries/loaded_deliveries", columns(delivery=STRING))
     rejected_payloads = _Declared(
         "raw_weather/rejected_payloads",
         columns(schemas.PAYLOADS, error=STRING),

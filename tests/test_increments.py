@@ -149,3 +149,45 @@ def test_a_location_left_behind_catches_up_and_imported_days_are_noticed(spark,
         transform.rebuild_days(warehouse, second)
     assert folders == [{"2025-01-01"}]
     assert_rows(warehouse.daily.read(), rollup(warehouse.staged.read()))
+
+
+def deliver(landing, number):
+    landing.deliver(frame(landing.spark, [payload(number, weather_body([hour(number)], [10.0]))], schemas.PAYLOADS))
+
+
+def loaded_ids(warehouse):
+    return sorted(row.payload_id for row in warehouse.raw.read().collect())
+
+
+def test_a_finished_delivery_is_not_opened_again(spark, warehouse, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"), schemas.PAYLOADS)
+    deliver(landing, 1)
+    loading.load_landed(warehouse, landing, "first")
+    # Spoilt on purpose, so that any further read would fail.
+    for file in (tmp_path / "landing").glob("*/*.parquet"):
+        file.write_bytes(bytes(file.stat().st_size))
+
+    assert loading.load_landed(warehouse, landing, "second") is None
+    deliver(landing, 2)
+    assert loading.load_landed(warehouse, landing, "third").count() == 1
+    assert loaded_ids(warehouse) == [1, 2]
+
+
+def test_a_foreign_folder_may_grow_and_a_payload_may_come_again(spark, warehouse, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"), schemas.PAYLOADS)
+    for number in 2, 3:
+        deliver(landing, 1)
+        rows = frame(spark, [payload(number, weather_body([hour(number)], [10.0]))], schemas.PAYLOADS)
+        rows.write.mode("append").parquet(f"{landing.path}/by hand [1]")
+        loading.load_landed(warehouse, landing, f"run {number}")
+    assert loaded_ids(warehouse) == [1, 2, 3]
+
+
+def test_a_delivery_counts_as_finished_only_once_it_is_loaded(spark, warehouse, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"), schemas.PAYLOADS)
+    deliver(landing, 1)
+    assert stopped_after(1, lambda: loading.load_landed(warehouse, landing, "first"))
+    loading.load_landed(warehouse, landing, "second")
+    warehouse.loaded_deliveries.truncate()
+    assert loading.load_landed(warehouse, landing, "third") is None
+    assert loaded_ids(warehouse) == [1]
