@@ -37,8 +37,9 @@ def winning_paths(pages: DataFrame, templates: int = 4, min_share: float = 0.05)
 def extract_main_text(pages: DataFrame, templates: int = 4, min_share: float = 0.05) -> DataFrame:
     """Per page `page_id`, `url`, its main `text`, and the `path` that it was taken from.
 
-    A page takes the highest ranked of its host's `winning_paths` that it has, and without any, or
-    without a host, its own best. Menus, adverts, forms, comments and the like are left out there too.
+    A page takes the highest ranked of its host's `winning_paths` that it has, one with prose before
+    one without. Lacking any, or a host, it takes its own best. Menus, adverts, forms, comments and
+    the like are left out there too.
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. Null HTML, or a page without prose, gives the empty text.
     """

@@ -33,6 +33,8 @@ _FURNITURE_NAMES = frozenset(
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
+# The beginnings of classes that tell a page's topic or state, and not what part of it an element is.
+_MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-", "without-")
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z)) | <[!?][^>]*+>?
@@ -73,8 +75,8 @@ class _Box:
 class Outline:
     """The containers and text blocks of one page.
 
-    A container's path lists the tags and classes from the body down to it. Numbers and positions are
-    left out, so that the pages of one template share their paths.
+    A container's path lists the tags and classes from the body down to it. Numbers, positions and
+    topics are left out, so that the pages of one template share their paths.
     """
 
     def __init__(self, html: str):
@@ -96,9 +98,13 @@ class Outline:
         return None if best is None else (best, examples[best].path())
 
     def main_text(self, preferred: Sequence[int] = ()) -> tuple[str, str | None]:
-        """The blocks under the first of the `preferred` paths that the page has, or else its best, and that path."""
+        """The blocks under the first of the `preferred` paths that the page has, or else its best, and that path.
+
+        A preferred path without prose counts only after those that have some.
+        """
         present = {box.path_id: box for box in self._boxes if box.step and not box.furniture}
-        chosen = next((path_id for path_id in preferred if path_id in present), None)
+        filled = {box.path_id for box in self._boxes if box.step and box.score}
+        chosen = next((path_id for among in (filled, present) for path_id in preferred if path_id in among), None)
         if chosen is None:
             chosen, _ = self.best_path() or (None, None)
         inside = set()
@@ -214,9 +220,14 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[at:], False, "", ""
 
 
+def _classes(attributes: dict[str, str]) -> str:
+    """The classes that say what an element is. `has-sidebar` is no sidebar, and `tag-cookies` no notice."""
+    return " ".join(name for name in attributes.get("class", "").split() if not name.startswith(_MODIFIERS))
+
+
 def _step(tag: str, attributes: dict[str, str]) -> str:
     """The tag with its classes, or else its id, without digits."""
-    names = attributes.get("class") or attributes.get("id") or ""
+    names = _classes(attributes) or attributes.get("id") or ""
     return ".".join([tag, *sorted(set(re.sub(r"[0-9]+", "", names.lower()).split()))])
 
 
@@ -227,6 +238,6 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
         if hidden or _INVISIBLE.search(attributes.get("style", "")):
             return True
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+        names = " ".join([_classes(attributes), attributes.get("id", ""), attributes.get("role", "")])
         marks |= _FURNITURE_NAMES.intersection(map(str.lower, _NAME_PART.findall(names)))
     return bool(marks - {"header"} if in_article else marks)

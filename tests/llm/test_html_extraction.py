@@ -45,6 +45,9 @@ def test_the_query_gives_each_pages_article(spark, sample):
         ("<p>Shown<p hidden>Not<p style='display: none'>Not", "Shown"),
         ("<article><p>Before <button>Click</article>", "Before"),
         ("plain text", "plain text"),
+        ("<div class='site has-sidebar'><div><h2>Title</h2><p>Text</div><div class=sidebar>More</div>", "Title\nText"),
+        ("<article class='post category-social tag-cookies'><p>Bake them</article>", "Bake them"),
+        ("<article><p>Text<div class='tag-list widget'>Tags</div></article>", "Text"),
     ],
 )
 def test_a_page_on_its_own(html, text):
@@ -77,5 +80,17 @@ def test_the_host_outvotes_a_page_whose_discussion_is_longer_than_its_story(spar
     assert_rows(extract_main_text(pages).select("page_id", "text"), expected)
 
 
+def test_pages_of_different_topics_share_their_path():
+    pages = (f"<article class='post post-{number} tag-{topic}'><p>Text" for number, topic in enumerate(["sun", "rain"]))
+    assert len({Outline(html).best_path() for html in pages}) == 1
+
+
+def test_an_empty_winning_container_gives_way_to_the_next_winner_but_not_to_the_rest():
+    story, video = (Outline(f"<div class={name}>Text</div>").best_path()[0] for name in ("story", "video"))
+    page = Outline("<div class=story><div class=ad>Buy</div></div><div class=video>Caption</div>")
+    assert page.main_text([story, video]) == ("Caption", "body/div.video")
+    assert page.main_text([story]) == ("", "body/div.story")
+
+
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).collect() == []
