@@ -2,13 +2,15 @@
 
 Encoding starts from characters. An agenda holds the merges that neighbours offer, and the one with the
 best score, or the leftmost of equals, is taken next. With dropout a keyed hash may skip it instead
-(Provilkov, Emelianenko and Voita, 2020). No piece spans two words, so each word has an agenda of its
-own, and all words of a batch take their next step together.
+(Provilkov, Emelianenko and Voita, 2020). No merge crosses two characters that no piece has side by side.
+So each stretch between such places, a word or part of one, has an agenda of its own, and all of a batch
+take their next step together. That also keeps them short in text without spaces, such as minified code.
 """
 
 import heapq
 from array import array
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +52,6 @@ class PieceModel:
         singles = {ord(piece): number for piece, number in ids.items() if len(piece) == 1}
         self.of_character = np.full(max(singles) + 2, size, np.int32)
         self.of_character[list(singles)] = list(singles.values())
-        self.space = ids[" "]
         merges = [
             (ids[piece[:cut]], ids[piece[cut:]], number)
             for piece, number in ids.items()
@@ -58,8 +59,8 @@ class PieceModel:
             if piece[:cut] in ids and piece[cut:] in ids
         ]
         self.merges = _PairTable(*np.transpose(merges))
-        joinable = {char for piece in ids if len(piece) > 1 for char in piece}
-        self.stands_alone = ~np.isin(np.arange(size + 1), [ids[char] for char in joinable if char in ids])
+        side_by_side = {pair for piece in ids for pair in pairwise(piece) if ids.keys() >= set(pair)}
+        self.neighbours = _PairSet(np.array([(ids[left], ids[right]) for left, right in side_by_side]), size + 1)
         self.ranks = np.unique(-np.array(processor.get_score(everything)), return_inverse=True)[1].astype(np.int64)
 
     def encode(self, texts: Sequence[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
@@ -99,6 +100,22 @@ class PieceModel:
         return decode
 
 
+class _PairSet:
+    """Pairs of ids below `size`, in a square table over the few ids that occur in any."""
+
+    def __init__(self, pairs: np.ndarray, size: int):
+        used = np.unique(pairs)
+        self._line = np.zeros(size, np.int32)
+        self._line[used] = np.arange(1, len(used) + 1)
+        self._table = np.zeros((len(used) + 1, len(used) + 1), bool)
+        self._table[tuple(self._line[pairs].T)] = True
+
+    def holds_neighbours(self, ids: np.ndarray) -> np.ndarray:
+        """Whether each of `ids` and the next are such a pair."""
+        lines = self._line[ids]
+        return self._table.take(lines[:-1] * len(self._table) + lines[1:])
+
+
 class _PairTable:
     """The piece that two pieces merge into, in an open-addressing table that whole arrays can be looked up in."""
 
@@ -144,8 +161,7 @@ class _Agenda:
         self.limit = round(dropout * 2**53)
 
     def run(self) -> None:
-        is_space, alone = self.symbols == self.model.space, self.model.stands_alone[self.symbols]
-        cuts = np.flatnonzero(alone[1:] | alone[:-1] | (is_space[1:] & ~is_space[:-1])) + 1
+        cuts = np.flatnonzero(~self.model.neighbours.holds_neighbours(self.symbols)) + 1
         words = np.column_stack([np.append(0, cuts)[:-1], cuts])
         lengths = words[:, 1] - words[:, 0]
         self._step_together(words[(lengths > 1) & (lengths <= _LONGEST_STEPPED)])

@@ -89,3 +89,9 @@ def test_odd_ids_and_no_rows(spark, path, library):
     decoded = decode_pieces(spark.createDataFrame(rows, "doc_id long, ids array<int>"), path)
     assert_rows(decoded, [(1, ""), (2, "word"), (3, "\ufffd")])
     assert decode_pieces(encode_pieces(documents(spark, []), path), path).collect() == []
+
+
+def test_minified_code_is_stepped_through_and_gives_the_librarys_ids(model, library, monkeypatch):
+    monkeypatch.delattr(piece_model._Agenda, "_merge_by_heap")
+    code = "function(a,b){return(a.length>b)?this.getValue(a):null}" * 200
+    assert encoded(model, [code], 0.0) == library.encode([code])
