@@ -10,10 +10,10 @@ from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from meteoseries.llm.batches import Columns, as_columns, map_texts, text_function
-from meteoseries.llm.documents import id_of, text_of
+from meteoseries.llm.documents import id_of, text_hash, text_of, without
 from meteoseries.llm.edit_matching import PatternIndex
 from meteoseries.session import materialize
 
@@ -60,14 +60,24 @@ def drop_contaminated(
     min_chars: int = MIN_CHARS,
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """The rows of `docs` in which `find_contamination` would find no item. Each block filters what the last left."""
-    previous = None
-    for block in _blocks(benchmark, error_rate, min_chars, block_chars):
-        if previous:
-            docs = materialize(docs)
-            previous.destroy()
-        docs, previous = docs.where(text_function(partial(_are_clean, block), "boolean")(text_of())), block
-    return docs
+    """The rows of `docs` in which `find_contamination` would find no item.
+
+    The first block is a plain filter. Of any further one only the keys of the rows that it finds are
+    saved, so no copy of the corpus is written, however large the benchmark.
+    """
+    blocks, keys, leaking = _blocks(benchmark, error_rate, min_chars, block_chars), (id_of(), text_hash()), []
+    if (first := next(blocks, None)) is None:
+        return docs
+    for block in blocks:
+        leaking.append(materialize(docs.where(~_is_clean(block)).select(*keys)))
+        block.destroy()
+    docs = docs.where(_is_clean(first))
+    # Saved, so that Spark knows their size before it plans the join, and can split a much repeated row.
+    return without(docs, materialize(reduce(DataFrame.union, leaking).distinct()), *keys) if leaking else docs
+
+
+def _is_clean(block: Broadcast) -> Column:
+    return text_function(partial(_are_clean, block), "boolean")(text_of())
 
 
 def _blocks(benchmark: DataFrame, error_rate: float, min_chars: int, block_chars: int) -> Iterator[Broadcast]:

@@ -1,11 +1,12 @@
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meteoseries.llm import edit_matching, queries
+from meteoseries.llm import decontamination, edit_matching, queries
 from meteoseries.llm.decontamination import drop_contaminated, find_contamination, normalise
 from meteoseries.llm.edit_matching import PatternIndex, best_distance
 from tests.comparing import assert_rows
@@ -83,3 +84,13 @@ def test_dropping_spares_a_clean_row_with_the_same_id(spark):
     docs = documents(spark, [*clean, (1, item), (None, item)])
     assert_rows(drop_contaminated(docs, spark.createDataFrame(benchmark_table([(1, item)]))), documents(spark, clean))
     assert_rows(drop_contaminated(docs, spark.createDataFrame(benchmark_table([]))), docs)
+
+
+def test_dropping_by_several_blocks_saves_only_the_keys_of_leaks(spark, monkeypatch):
+    save = Mock(wraps=decontamination.materialize)
+    monkeypatch.setattr(decontamination, "materialize", save)
+    items, clean = [(item, prose(20, item)) for item in range(3)], with_odd_rows([(1, prose(20, 8)), (2, prose(20, 9))])
+    leaks = [(doc_id, text) for _, text in items for doc_id in (1, 7, 7, None)]
+    benchmark = spark.createDataFrame(benchmark_table(items))
+    assert_rows(drop_contaminated(documents(spark, clean + leaks), benchmark, block_chars=1), documents(spark, clean))
+    assert {tuple(call.args[0].columns) for call in save.call_args_list} == {("doc_id", "text_hash")}
