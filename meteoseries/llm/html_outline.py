@@ -29,10 +29,13 @@ _ENDS = {
 }
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright discussion footer header masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo recommended related replies reply share sharing "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Words that mark an article on pages that don't use the element.
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 # The beginnings of classes that tell a page's topic or state, and not what part of it an element is.
 _MODIFIERS = ("category-", "has-", "is-", "no-", "tag-", "with-", "without-")
 
@@ -48,10 +51,16 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # The share of a container's score that passes to its parent, and the factors for being or heading an article.
 _DECAY, _ARTICLE_BONUS, _HEADLINE_BONUS = 0.6, 2.0, 1.8
+# A menu has at least this many links, and this many times more text in them than beside them.
+_MENU_LINKS, _MENU_TEXT_RATIO = 3, 4
 
 
 class _Box:
-    """A block element, or an inline one that is furniture. The counts include everything inside it."""
+    """A block element, or an inline one that is furniture.
+
+    `has_headline`, `has_main` and the counts of prose and links cover everything inside it.
+    `shows_headline`, `paragraphs` and `score` leave furniture out, such as a site's name in its header.
+    """
 
     def __init__(self, parent: "_Box | None", tag: str, step: str = "", furniture: bool = False):
         self.parent, self.tag, self.step, self.furniture = parent, tag, step, furniture
@@ -60,10 +69,19 @@ class _Box:
         if step:
             digest = blake2b(f"{self.path_id}/{step}".encode(), digest_size=8).digest()
             self.path_id = int.from_bytes(digest, signed=True)
-        self.has_headline = tag in ("h1", "main")
-        self.own_prose = self.prose = self.links = 0
+        self.classes, self.named_article = "", False
+        self.has_main = tag == "main" and not furniture
+        self.has_headline = self.shows_headline = tag in ("h1", "main")
+        self.own_prose = self.prose = self.links = self.link_text = self.paragraphs = 0
         self.score = 0.0
 
+    def is_menu(self) -> bool:
+        mostly_links = self.links >= self.prose or self.link_text >= _MENU_TEXT_RATIO * self.prose
+        return bool(self.step) and not self.has_headline and self.links >= _MENU_LINKS and mostly_links
+
+    def holds_article_parts(self) -> bool:
+        return self.in_article or self.named_article
+
     def path(self) -> str:
         steps, box = [], self
         while box:
@@ -91,8 +109,8 @@ class Outline:
         scores, examples = Counter(), {}
         for box in self._boxes:
             if box.step and box.score:
-                bonus = _ARTICLE_BONUS if box.tag == "article" else 1
-                scores[box.path_id] += box.score * bonus * (_HEADLINE_BONUS if box.has_headline and box.parent else 1)
+                bonus = _HEADLINE_BONUS if box.shows_headline and box.parent else 1
+                scores[box.path_id] += box.score * bonus * (_ARTICLE_BONUS if box.tag == "article" else 1)
                 examples[box.path_id] = box
         best = max(scores, key=scores.get, default=None)
         return None if best is None else (best, examples[best].path())
@@ -107,13 +125,27 @@ class Outline:
         chosen = next((path_id for among in (filled, present) for path_id in preferred if path_id in among), None)
         if chosen is None:
             chosen, _ = self.best_path() or (None, None)
-        inside = set()
+        inside = self._article_parts(chosen)
         for box in self._boxes:
-            if not box.furniture and (box.path_id == chosen or box.parent in inside):
+            if not box.furniture and box.parent in inside:
                 inside.add(box)
         text = "\n".join(text for box, text in self._blocks if box in inside)
         return text, present[chosen].path() if inside else None
 
+    def _article_parts(self, path_id: int | None) -> set[_Box]:
+        """The containers on a path that make up the article; as a rule all of them.
+
+        Bare `div`s, table cells and grid columns such as `col-8` and `col-4` share a path whatever they hold.
+        If one has the headline and most of the prose, only those that are named just like it continue it.
+        """
+        parts = [box for box in self._boxes if box.step and box.path_id == path_id and not box.furniture]
+        total = sum(box.score for box in parts)
+        for lead in parts:
+            is_layout = lead.tag in ("div", "td") and not lead.parent.holds_article_parts()
+            if is_layout and lead.shows_headline and lead.paragraphs > 1 and 2 * lead.score > total:
+                return {lead} if lead.step == lead.tag else {box for box in parts if box.classes == lead.classes}
+        return set(parts)
+
     def _mark_furniture(self) -> None:
         """Add lists of links, spare what only wraps the article, and pass the mark down."""
         for box in reversed(self._boxes):
@@ -121,18 +153,23 @@ class Outline:
             if parent := box.parent:
                 parent.prose += box.prose
                 parent.links += box.links
+                parent.link_text += box.link_text
                 parent.has_headline |= box.has_headline
+                parent.has_main |= box.has_main
         for box in self._boxes[1:]:
-            wraps_page = box.has_headline and box.tag != "header" and 2 * box.prose > self._boxes[0].prose
-            is_menu = bool(box.step) and not box.has_headline and box.links >= max(3, box.prose)
-            box.furniture = box.parent.furniture or is_menu or (box.furniture and not wraps_page)
+            has_most = box.has_headline and box.tag != "header" and 2 * box.prose > self._boxes[0].prose
+            wraps_page = has_most or box.has_main
+            box.furniture = box.parent.furniture or box.is_menu() or (box.furniture and not wraps_page)
 
     def _score(self) -> None:
         for box in reversed(self._boxes):
             if not box.furniture:
                 box.score += box.own_prose
-                if box.parent:
-                    box.parent.score += box.score * (_DECAY if box.step else 1)
+                box.paragraphs += box.own_prose > 0
+                if parent := box.parent:
+                    parent.score += box.score * (_DECAY if box.step else 1)
+                    parent.paragraphs += box.paragraphs
+                    parent.shows_headline |= box.shows_headline
 
 
 class _Reader:
@@ -168,7 +205,10 @@ class _Reader:
         text, box = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)), self._box
         if box.parent is None or box.tag in _BLOCKS:
             self._pieces.append(text)
-            box.own_prose += 0 if self._in_link else len(text.strip())
+            if self._in_link:
+                box.link_text += len(text.strip())
+            else:
+                box.own_prose += len(text.strip())
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -186,9 +226,12 @@ class _Reader:
         if tag == "a":
             self._in_link = "href" in values
             box.links += self._in_link
-        furniture = _is_furniture(tag, values, box.in_article)
+        names = _name_words(values)
+        named_article = not names.isdisjoint(_ARTICLE_NAMES)
+        furniture = _is_hidden(values) or _is_furniture(tag, names, named_article or box.holds_article_parts())
         if tag in _BLOCKS or (furniture and not box.furniture):
             box = _Box(box, tag, _step(tag, values) if tag in _CONTAINERS else "", furniture)
+            box.classes, box.named_article = _classes(values), named_article
             self.boxes.append(box)
         self._stack.append((tag, box))
         self._open[tag] += 1
@@ -231,13 +274,19 @@ def _step(tag: str, attributes: dict[str, str]) -> str:
     return ".".join([tag, *sorted(set(re.sub(r"[0-9]+", "", names.lower()).split()))])
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    if not attributes:
+        return set()
+    names = " ".join([_classes(attributes), attributes.get("id", ""), attributes.get("role", "")])
+    return set(map(str.lower, _NAME_PART.findall(names)))
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    by_attribute = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    return by_attribute or bool(_INVISIBLE.search(attributes.get("style", "")))
+
+
+def _is_furniture(tag: str, names: set[str], in_article: bool) -> bool:
     """The header of an article holds its headline, and so is no furniture."""
-    marks = {tag} & _FURNITURE
-    if attributes:
-        hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-        if hidden or _INVISIBLE.search(attributes.get("style", "")):
-            return True
-        names = " ".join([_classes(attributes), attributes.get("id", ""), attributes.get("role", "")])
-        marks |= _FURNITURE_NAMES.intersection(map(str.lower, _NAME_PART.findall(names)))
+    marks = ({tag} & _FURNITURE) | (names & _FURNITURE_NAMES)
     return bool(marks - {"header"} if in_article else marks)

@@ -54,6 +54,42 @@ def test_a_page_on_its_own(html, text):
     assert Outline(html).main_text()[0] == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>Welcome</div><div>{title}{body}</div><div>All rights reserved</div>",
+        "<table><tr><td>Weather: fine<td>{title}{body}<td>About us<tr><td>All rights reserved</table>",
+        "<div class=row><div class=col-8>{title}{body}</div><div class=col-4><p>About us</div></div>",
+        "<div class=post><header>{title}</header><div class=text>{body}</div></div>",
+        "<div id=content><div class=entry-header>{title}</div><div class=entry-content>{body}</div></div>",
+        "<div id=page><header><h1>Site</h1></header><div class=text><h2>Title</h2>{body}</div><div>About us</div>",
+        "<div class=content-sidebar><main>{title}{body}</main></div><div id=comments>{body}{body}</div>",
+        "<article>{title}{body}<div><h3>See also</h3>{link}{link}{link}</div></article>",
+        "<article>{title}{body}<section id=discussion>{body}</section><p class=copyright>Ours</article>",
+    ],
+)
+def test_common_layouts_give_the_same_article(layout):
+    paragraphs, link = [prose(30, 1), "Short.", prose(20, 2)], "<p><a href=/other>The title of another story</a>"
+    html = layout.format(title="<h1>Title</h1>", body="".join(f"<p>{text}</p>" for text in paragraphs), link=link)
+    assert Outline(html).main_text()[0].split("\n") == ["Title", *paragraphs]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=part><h1>Title</h1><p>{0}</div><div class=ad>Buy</div><div class=part><p>{1}</div>",
+        "<div id=part-1><h1>Title</h1><p>{0}</div><div id=part-2><p>{1}</div>",
+        "<section><h1>Title</h1><p>{0}</section><section><p>{1}</section>",
+        "<main><div><h1>Title</h1><p>{0}</div><div><p>{1}</div></main>",
+        "<div class=story><div><h1>Title</h1><p>{0}</div><div><p>{1}</div></div>",
+        "<div><h1>Title</h1></div><div>{0}</div><div>{1}</div>",
+    ],
+)
+def test_an_article_in_several_containers_stays_whole(layout):
+    paragraphs = [prose(40, 1), "The end."]
+    assert Outline(layout.format(*paragraphs)).main_text()[0].split("\n") == ["Title", *paragraphs]
+
+
 @pytest.mark.parametrize("piece", ["<div>", "<a ", "<!--", "<b>", "</i>", "<p x='", "9", "<script>", "<i class=ad>"])
 def test_endless_broken_markup_takes_linear_time(piece):
     assert Outline("<p>kept</p>&#" + piece * 20_000).main_text()[0].startswith("kept")
