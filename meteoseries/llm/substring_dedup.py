@@ -37,7 +37,7 @@ _OWNED = np.dtype([("hash", "<u8"), ("doc_id", "<i8")])
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, first_length: int = 4, block_bytes: int | None = None
+    docs: DataFrame, window: int = 13, first_length: int = 4, block_bytes: int | None = None, keep_layout: bool = False
 ) -> DataFrame:
     """Per document `doc_id`, `n_words`, `n_removed`, and as `text` the remaining words joined by single spaces.
 
@@ -46,6 +46,9 @@ def remove_repeated_passages(
     between rows that share an id, removes nothing. A row without an id neither loses words nor takes
     any from others. Windows are compared by hash, with a chance of error near 10^-13 for each.
 
+    With `keep_layout`, `text` keeps its lines and spacing instead, and is unchanged if no word is removed.
+    Either way a null text becomes the empty one.
+
     Doubling starts at `first_length` words. That doesn't change the result, and nor does `block_bytes`,
     the text that a task holds at a time: by default 4 MB, rising to 80 MB for a corpus of 100 TB.
     """
@@ -55,7 +58,7 @@ def remove_repeated_passages(
         if length >= window or repeats.is_empty:
             break
     schema = "doc_id long, n_words long, n_removed long, text string"
-    return corpus.with_replies(repeats, partial(_strike_out, last), schema)
+    return corpus.with_replies(repeats, partial(_strike_out, last, keep_layout), schema)
 
 
 def longest_repeats(docs: DataFrame, first_length: int = 8, block_bytes: int | None = None) -> DataFrame:
@@ -200,7 +203,7 @@ def _answer(level: _Level, bucket: pa.Table) -> Columns:
     return blocks, np.full(len(parcels), bucket["bucket"][0].as_py()), parcels
 
 
-def _strike_out(level: _Level, block: pa.Table, replies: pa.Table) -> Columns:
+def _strike_out(level: _Level, keep_layout: bool, block: pa.Table, replies: pa.Table) -> Columns:
     words = Words(block["text"].combine_chunks())
     (ids, has_id), (starts, entries) = _ids_by_word(block, words), level.look_up(words, replies)
     copied = starts[has_id[starts] & (entries["doc_id"] < ids[starts])]
@@ -208,7 +211,8 @@ def _strike_out(level: _Level, block: pa.Table, replies: pa.Table) -> Columns:
     reach[copied] = copied + level.length
     removed = np.maximum.accumulate(reach) > np.arange(len(ids))
     n_removed = np.diff(np.append(0, np.cumsum(removed))[words.first])
-    return block["doc_id"].combine_chunks(), words.counts, n_removed, words.joined(~removed)
+    texts = words.without(removed) if keep_layout else words.joined(~removed)
+    return block["doc_id"].combine_chunks(), words.counts, n_removed, texts
 
 
 def _repeaters(level: _Level, block: pa.Table, replies: pa.Table) -> Columns:

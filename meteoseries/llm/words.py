@@ -57,15 +57,15 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array):
-        self._data, offsets = utf8_bytes(texts)
+        self._data, self._offsets = utf8_bytes(texts)
         inside = (self._data != 32) & ((self._data < 9) | (self._data > 13))
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
-        joined[offsets] = False
+        joined[self._offsets] = False
         self._starts = np.flatnonzero(inside & ~joined[:-1])
         self._ends = np.flatnonzero(inside & ~joined[1:]) + 1
 
-        self.first = np.searchsorted(self._starts, offsets)
+        self.first = np.searchsorted(self._starts, self._offsets)
         self.counts = np.diff(self.first)
         self.room = np.repeat(self.first[1:], self.counts) - np.arange(len(self._starts))
         self._hashes = self._word_hashes()
@@ -87,6 +87,28 @@ class Words:
         lists = pa.LargeListArray.from_arrays(np.searchsorted(chosen, self.first), words_and_gaps.take(2 * chosen))
         return pc.binary_join(lists, pa.scalar(" ", pa.large_string()))
 
+    def without(self, removed: np.ndarray) -> pa.Array:
+        """Each text with its own white space, less the runs of `removed` words.
+
+        A run takes one of the gaps around it along: the inner one at either end of a text, and elsewhere
+        that with fewer line feeds, or the later of equals.
+        """
+        opens, closes = self.room == np.repeat(self.counts, self.counts), self.room == 1
+        firsts = np.flatnonzero(removed & (opens | ~np.roll(removed, 1)))
+        lasts = np.flatnonzero(removed & (closes | ~np.roll(removed, -1)))
+        starts, ends = self._starts[firsts], self._ends[lasts]
+        before = np.where(opens[firsts], starts, np.roll(self._ends, 1)[firsts])
+        after = np.where(closes[lasts], ends, np.roll(self._starts, -1)[lasts])
+        lines = np.searchsorted(np.flatnonzero(self._data == ord("\n")), [before, starts, ends, after])
+        feeds_before, _, feeds_after = np.diff(lines, axis=0)
+        takes_earlier = closes[lasts] | (~opens[firsts] & (feeds_before < feeds_after))
+
+        cuts = np.zeros(len(self._data) + 1, np.int8)
+        cuts[np.where(takes_earlier, before, starts)] += 1
+        cuts[np.where(takes_earlier, ends, after)] -= 1
+        stays = np.cumsum(cuts[:-1], dtype=np.int8) == 0
+        return cut_at(self._data[stays], np.searchsorted(np.flatnonzero(stays), self._offsets))
+
     def _word_hashes(self) -> np.ndarray:
         """Reads each word eight bytes at a time. Most words need one read, so the longer ones are done apart."""
         padded = np.concatenate([self._data, np.zeros(8, np.uint8)])
