@@ -50,6 +50,11 @@ def extract_main_text(pages: DataFrame, templates: int = 4, min_share: float = 0
     return map_texts(rows, _extract, "page_id long, url string, text string, path string", "html")
 
 
+def as_documents(extracted: DataFrame) -> DataFrame:
+    """Extracted pages as input for the other operators, with the page's id as `doc_id` and its host as `source`."""
+    return extracted.withColumns({"doc_id": F.col("page_id"), "source": _host()})
+
+
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract(F.col("url").cast("string"), _HOST, 1)), F.lit("")).alias("host")
 

@@ -62,7 +62,7 @@ def measure(docs: DataFrame) -> DataFrame:
     in three-word windows that occur more than once, the first occurrence included.
     """
     text = F.col("text")
-    counted = docs.select(*_identity(), text_of()).select(
+    counted = docs.select(*_identity(docs), text_of()).select(
         "*",
         let(F.regexp_extract_all(text, F.lit(_WORD), 0), _word_counts).alias("words"),
         let(F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)), _line_counts).alias("lines"),
@@ -119,9 +119,10 @@ def thresholds(sketches: DataFrame, spreads: float = SPREADS, min_documents: int
 def judge_quality(docs: DataFrame, spreads: float = SPREADS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Per document its counts, `base_failed`, `kept`, and as `outliers` the signals outside its group's ranges.
 
-    `docs` also needs `lang` and `source`, in which null is a value like any other. A document with fewer
-    than `MIN_WORDS`, or with over `MAX_REPEAT_PERCENT` repeated words, fails whatever its group is like.
-    Any other is kept if it has no outlier. A value exactly on a threshold is no outlier.
+    Groups are by `lang` and `source`, in which null is a value like any other; a missing column is all
+    null. A document with fewer than `MIN_WORDS`, or with over `MAX_REPEAT_PERCENT` repeated words, fails
+    whatever its group is like. Any other is kept if it has no outlier. A value exactly on a threshold is
+    no outlier.
     """
     measured = materialize(measure(docs))
     limits = thresholds(materialize(sketch_signals(measured)), spreads, min_documents)
@@ -146,12 +147,13 @@ def judge_quality(docs: DataFrame, spreads: float = SPREADS, min_documents: int
 
 def drop_low_quality(docs: DataFrame, spreads: float = SPREADS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The rows of `docs` that `judge_quality` keeps."""
-    return without(docs, judge_quality(docs, spreads, min_documents).where("NOT kept"), *_identity())
+    return without(docs, judge_quality(docs, spreads, min_documents).where("NOT kept"), *_identity(docs))
 
 
-def _identity() -> list[Column]:
+def _identity(docs: DataFrame) -> list[Column]:
     """Rows that agree in these get the same verdict."""
-    return [id_of(), text_hash(), *(F.col(name).cast("string").alias(name) for name in _GROUP)]
+    given = {name: F.col(name) for name in map(str.lower, docs.columns) if name in _GROUP}
+    return [id_of(), text_hash(), *(given.get(name, F.lit(None)).cast("string").alias(name) for name in _GROUP)]
 
 
 def _base_failed() -> Column:
