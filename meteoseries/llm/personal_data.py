@@ -2,7 +2,7 @@
 
 Patterns find the protected entities: e-mail addresses, IP addresses, card and phone numbers. Masking
 them isn't enough if a surname or a customer number beside them occurs nowhere else. So the corpus
-is asked how much of an entity's information content each nearby term discloses, as the share
+is asked how much of an entity's information content each term of its documents discloses, as the share
 PMI(entity; term) / IC(entity) (Sánchez and Batet, 2016). Terms that disclose too much are cut down to
 a harmless prefix, or removed. Only built-in Spark functions are used.
 """
@@ -75,15 +75,14 @@ RULES = (
 class Policy:
     """When a term is too revealing.
 
-    A term, which is a run of letters and digits in any case, goes with an entity in a document if it
-    is among the `context_terms` before or after a mention, with no like mention in between. It is risky
-    if that happens in `min_support` documents or more, and it discloses over `max_disclosure` of the
-    entity. It is then cut to `prefix_chars` and a star if that prefix isn't risky, and else removed.
+    A term, which is a run of letters and digits in any case, goes with an entity in every document
+    that holds both, however far apart. It is risky if that happens in `min_support` documents or more,
+    and it discloses over `max_disclosure` of the entity. It is then cut to `prefix_chars` and a star if
+    that prefix isn't risky, and else removed.
     """
 
     max_disclosure: float = 0.9
     min_support: int = 3
-    context_terms: int = 50
     prefix_chars: int = 3
 
 
@@ -103,13 +102,14 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     # No entity does without a digit or an at sign, and looking for those is far cheaper than the rules.
     has_entity = text.rlike("[0-9@]") & (F.size(_mentions(text, lambda rule, match: match["start"])) > 0)
     exposed = materialize(docs.where(has_entity).withColumn("row", F.monotonically_increasing_id()))
+    total = docs.count()
 
     with Scratch(docs.sparkSession) as scratch:
-        contexts = scratch.save(_contexts(exposed, policy))
-        risky = _risky_terms(docs, contexts, policy, scratch)
+        pairs = scratch.save(_pairs(docs, exposed, total, policy, scratch))
+        risky = _risky_terms(pairs, total, policy, scratch)
         # Of two replacements for a term, the removal wins.
-        found = contexts.join(risky, ["entity", "term"]).groupBy("row", "term").agg(F.max("remove").alias("remove"))
-        shown = F.when(F.col("remove"), REMOVED).otherwise(F.concat(_prefix(policy), F.lit("*")))
+        found = pairs.join(risky, ["entity", "term"]).groupBy("row", "term").agg(F.max("remove").alias("remove"))
+        shown = F.when(F.col("remove"), REMOVED).otherwise(_prefix(F.col("term"), policy))
         replacements = F.sort_array(F.collect_list(F.struct("term", shown.alias("replacement"))))
         by_row = materialize(found.groupBy("row").agg(replacements.alias("replacements")))
 
@@ -123,18 +123,18 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
 
 
-def _prefix(policy: Policy) -> Column:
-    return F.substring("term", 1, policy.prefix_chars)
+def _prefix(term: Column, policy: Policy) -> Column:
+    return F.concat(F.substring(term, 1, policy.prefix_chars), F.lit("*"))
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Each match's `value`, `start` and `end`, and the text `before` and `after` it as far as the next match."""
+    """Each match's `value`, `start` and `end`."""
 
     def located(values: Column, gaps: Column) -> Column:
         ends = running(F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)), lambda a, b: a + b)
 
         def match(end: Column, i: Column) -> Column:
-            return record(value=values[i], start=end - F.length(values[i]), end=end, before=gaps[i], after=gaps[i + 1])
+            return record(value=values[i], start=end - F.length(values[i]), end=end)
 
         return F.transform(ends, match)
 
@@ -155,54 +155,56 @@ def _mentions(text: Column, describe: Callable[[Rule, Column], Column]) -> Colum
     return F.concat(*map(of, RULES))
 
 
-def _contexts(exposed: DataFrame, policy: Policy) -> DataFrame:
-    """The distinct `row`, `entity` and `term`. A null term stands for the mention itself."""
+def _entities(exposed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The distinct `row` and `entity`, and as `with_entity` the number of the entity's documents.
 
-    def context(rule: Rule, match: Column) -> Column:
-        before, after = F.reverse(_terms(match["before"])), _terms(match["after"])
-        near = F.concat(*(F.slice(terms, 1, policy.context_terms) for terms in (before, after)), F.array(F.lit(None)))
-        entity = F.xxhash64(F.lit(rule.kind), rule.identity(match["value"]))
-        return F.struct(entity.alias("entity"), F.array_distinct(near).alias("terms"))
+    Entities of the very same documents have the same risky terms, so one stands for them all. A
+    directory thus doesn't pair each of its addresses with each of its names.
+    """
+
+    def identity(rule: Rule, match: Column) -> Column:
+        return F.xxhash64(F.lit(rule.kind), rule.identity(match["value"]))
 
-    mentions = exposed.select("row", F.inline(_mentions(F.col("text"), context)))
-    return mentions.select("row", "entity", F.explode("terms").alias("term")).distinct()
+    entity = F.explode(F.array_distinct(_mentions(F.col("text"), identity))).alias("entity")
+    mentions = scratch.save(exposed.select("row", entity))
+    rows_hash = F.bit_xor(F.xxhash64("row")).alias("rows_hash")
+    counts = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), rows_hash)
+    standing = counts.groupBy("with_entity", "rows_hash").agg(F.min("entity").alias("entity"))
+    return mentions.join(scratch.save(standing.drop("rows_hash")), "entity")
 
 
-def _risky_terms(docs: DataFrame, contexts: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
-    """The pairs of `entity` and `term` that break the policy, and whether to `remove` the term altogether.
+def _pairs(docs: DataFrame, exposed: DataFrame, total: int, policy: Policy, scratch: Scratch) -> DataFrame:
+    """Per `row` each `entity` with each `term` of the whole text, and the counts `with_entity` and `with_term`.
 
-    A prefix is judged by bounds that can only overstate what it discloses: it is in at least as many
-    documents as its most common term, and goes with an entity at most as often as all its terms do.
+    A starred prefix counts as a term of its own. Only those pairs are left out that would be harmless
+    even if the rarer of the two never came without the other.
     """
-    total = F.lit(float(docs.count()))
-    terms = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    term_counts = scratch.save(terms.groupBy("term").agg(F.count("*").alias("with_term")))
-    prefix_counts = term_counts.groupBy(_prefix(policy).alias("prefix")).agg(F.max("with_term").alias("with_prefix"))
-
-    counts = scratch.save(contexts.groupBy("entity", "term").agg(F.count("*").alias("together")))
-    supported = counts.where(F.col("together") >= policy.min_support)
-    entity_counts = supported.where("term IS NULL").select("entity", F.col("together").alias("with_entity"))
-    by_prefix = counts.groupBy("entity", _prefix(policy).alias("prefix")).agg(F.sum("together").alias("at_most"))
-
-    def discloses(together: Column, alone: str) -> Column:
-        information = F.log(total / F.col("with_entity"))
-        shared = information + F.log(together / F.greatest(together, alone))
-        return (information > 0) & (shared > policy.max_disclosure * information)
-
-    return (
-        supported.where("term IS NOT NULL")
-        .join(entity_counts, "entity")
-        .join(term_counts.where(F.col("with_term") >= policy.min_support), "term")
-        .where(discloses(F.col("together"), "with_term"))
-        .withColumn("prefix", _prefix(policy))
-        .join(by_prefix, ["entity", "prefix"])
-        .join(prefix_counts, "prefix")
-        .select(
-            "entity",
-            "term",
-            (discloses(F.least("at_most", "with_entity"), "with_prefix") | F.expr("prefix = term")).alias("remove"),
-        )
-    )
+
+    def with_prefixes(terms: Column) -> Column:
+        return F.concat(terms, F.array_distinct(F.transform(terms, lambda term: _prefix(term, policy))))
+
+    term = F.explode(let(F.array_distinct(_terms(F.col("text"))), with_prefixes)).alias("term")
+    term_counts = scratch.save(docs.select(term).groupBy("term").agg(F.count("*").alias("with_term")))
+    pairs = exposed.select("row", term).join(term_counts, "term").join(_entities(exposed, scratch), "row")
+    return pairs.where(_discloses(F.least("with_entity", "with_term"), total, policy))
+
+
+def _discloses(together: Column, total: int, policy: Policy) -> Column:
+    """Whether a term breaks the policy if it shares `together` of the `total` documents with an entity."""
+    information = F.log(float(total) / F.col("with_entity"))
+    shared = information + F.log(together / F.col("with_term"))
+    return (together >= policy.min_support) & (information > 0) & (shared > policy.max_disclosure * information)
+
+
+def _risky_terms(pairs: DataFrame, total: int, policy: Policy, scratch: Scratch) -> DataFrame:
+    """The pairs of `entity` and `term` that break the policy, and whether to `remove` the term altogether."""
+    counts = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("together"))
+    risky = scratch.save(counts.where(_discloses(F.col("together"), total, policy)).select("entity", "term"))
+    term = F.col("term")
+    prefixes = risky.where(term.endswith("*")).select("entity", term.alias("prefix"), F.lit(True).alias("risky"))
+    terms = risky.where(~term.endswith("*")).withColumn("prefix", _prefix(term, policy))
+    remove = F.col("risky").isNotNull() | (F.length(term) <= policy.prefix_chars)
+    return terms.join(prefixes, ["entity", "prefix"], "left").select("entity", "term", remove.alias("remove"))
 
 
 def _spans(text: Column, replacements: Column) -> Column:

@@ -82,6 +82,15 @@ def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     assert all(found[key] == text for key, text in common)
 
 
+def test_a_revealing_term_is_found_however_far_from_its_entity(spark):
+    common, filler = [(number, "write to the market") for number in range(200)], " to the market" * 100
+    letters = [f"Marrowby{filler} zyx@home.example{filler} Zyxwell"] * 3
+    letters += ["Quorn 10.0.0.1"] * 3 + [f"Quorn{filler} 10.0.0.1"] * 7
+    found = {row.doc_id: row.text for row in sanitise(documents(spark, [*common, *enumerate(letters, 300)])).collect()}
+    assert found[300] == f"mar*{filler} [EMAIL]{filler} [REMOVED]"
+    assert (found[303], found[312]) == ("[REMOVED] [IP]", f"[REMOVED]{filler} [IP]")
+
+
 def test_very_long_runs_and_very_many_mentions(spark):
     runs = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "+1" + " " * 100_000, "a@b" + ".c" * 100_000]
     directory = " ".join(f"é{number} user{number}@mail.example" for number in range(10_000))
