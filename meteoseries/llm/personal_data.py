@@ -76,13 +76,16 @@ class Policy:
     """When a term is too revealing.
 
     A term, which is a run of letters and digits in any case, goes with an entity in every document
-    that holds both, however far apart. It is risky if that happens in `min_support` documents or more,
-    and it discloses over `max_disclosure` of the entity. It is then cut to `prefix_chars` and a star if
-    that prefix isn't risky, and else removed.
+    that holds both, however far apart. It is risky if it discloses over `max_disclosure` of the entity.
+    It is then cut to `prefix_chars` and a star if that prefix isn't risky, and else removed.
+
+    Every entity is scored, even that of a single document. So that thin evidence weighs less, each term
+    is taken to be in `smoothing` further documents without the entity. By default, a term and an entity
+    that share their only document are so a risk from 58 documents on; without smoothing, from two.
     """
 
     max_disclosure: float = 0.9
-    min_support: int = 3
+    smoothing: float = 0.5
     prefix_chars: int = 3
 
 
@@ -192,8 +195,8 @@ def _pairs(docs: DataFrame, exposed: DataFrame, total: int, policy: Policy, scra
 def _discloses(together: Column, total: int, policy: Policy) -> Column:
     """Whether a term breaks the policy if it shares `together` of the `total` documents with an entity."""
     information = F.log(float(total) / F.col("with_entity"))
-    shared = information + F.log(together / F.col("with_term"))
-    return (together >= policy.min_support) & (information > 0) & (shared > policy.max_disclosure * information)
+    shared = information + F.log(together / (F.col("with_term") + policy.smoothing))
+    return (information > 0) & (shared > policy.max_disclosure * information)
 
 
 def _risky_terms(pairs: DataFrame, total: int, policy: Policy, scratch: Scratch) -> DataFrame:

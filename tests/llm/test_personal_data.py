@@ -7,7 +7,7 @@ from math import log
 from random import Random
 
 from meteoseries.llm import queries
-from meteoseries.llm.personal_data import sanitise
+from meteoseries.llm.personal_data import Policy, sanitise
 from tests.comparing import assert_rows
 from tests.llm.corpus import documents, prose, sample_rows, with_odd_rows
 
@@ -77,8 +77,8 @@ def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     exposed = [(300 + number, letter.format(word)) for number, word in enumerate(("son", "aunt", "friend"))]
     others = [(400, "Quorn at 10.0.0.1"), (401, "4111111111111111@bank.example or +1 (555) 010-0000.")]
     found = {row.doc_id: row.text for row in sanitise(documents(spark, common + exposed + others)).collect()}
-    assert found[300] == "\ufeff😀 write to [REMOVED] mar* at [EMAIL], the son [REMOVED] [REMOVED]"
-    assert (found[400], found[401]) == ("Quorn at [IP]", "[EMAIL] or [PHONE].")
+    assert found[300] == "\ufeff😀 write to [REMOVED] mar* at [EMAIL], the [REMOVED] [REMOVED] [REMOVED]"
+    assert (found[400], found[401]) == ("[REMOVED] at [IP]", "[EMAIL] [REMOVED] [PHONE].")
     assert all(found[key] == text for key, text in common)
 
 
@@ -91,6 +91,37 @@ def test_a_revealing_term_is_found_however_far_from_its_entity(spark):
     assert (found[303], found[312]) == ("[REMOVED] [IP]", f"[REMOVED]{filler} [IP]")
 
 
+def test_entities_of_one_or_two_documents_are_protected(spark):
+    common = [(number, "write to the market") for number in range(200)]
+    letters = ["write to Zyxwell 70413 zyx@home.example", "to Marrowby 10.0.0.1", "10.0.0.1 the Marrowby"]
+    found = sanitise(documents(spark, [*common, *enumerate(letters, 300)])).select("doc_id", "text")
+    hidden = ["write to [REMOVED] [REMOVED] [EMAIL]", "to mar* [IP]", "[IP] the mar*"]
+    assert_rows(found, [*common, *enumerate(hidden, 300)])
+
+
+def test_the_replaced_terms_equal_a_plain_count_of_all_pairs(spark):
+    random, policy = Random(2), Policy(max_disclosure=0.7)
+    addresses = [{f"10.0.0.{int(random.paretovariate(0.5)) % 200}" for _ in range(number % 4)} for number in range(150)]
+    words = [prose(70, number).split() for number in range(150)]
+    holders = {}
+    for number in range(150):
+        for key in [*addresses[number], *words[number], *(f"{word[:3]}*" for word in words[number])]:
+            holders.setdefault(key, set()).add(number)
+
+    def is_risky(entity, term):
+        share = len(holders[entity] & holders[term]) / (len(holders[term]) + policy.smoothing)
+        return 1 + log(share) / log(150 / len(holders[entity])) > policy.max_disclosure
+
+    def shown(word, entities):
+        disclosed, prefix = [entity for entity in entities if is_risky(entity, word)], f"{word[:3]}*"
+        return "[REMOVED]" if any(is_risky(entity, prefix) for entity in disclosed) else prefix if disclosed else word
+
+    texts = [" ".join([*own, *entities]) for own, entities in zip(words, addresses)]
+    hidden = [[shown(word, held) for word in own] + ["[IP]"] * len(held) for own, held in zip(words, addresses)]
+    found = sanitise(documents(spark, list(enumerate(texts))), policy).select("doc_id", "text")
+    assert_rows(found, list(enumerate(map(" ".join, hidden))))
+
+
 def test_very_long_runs_and_very_many_mentions(spark):
     runs = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "+1" + " " * 100_000, "a@b" + ".c" * 100_000]
     directory = " ".join(f"é{number} user{number}@mail.example" for number in range(10_000))
