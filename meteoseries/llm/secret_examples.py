@@ -42,6 +42,10 @@ _WORDS = (
 _SECRET_CUES = (("Bearer ", "\n"), ("key: ", "\n"), ('auth = "', '"'), ("--credential ", " "), ("signed with ", " "))
 _HARMLESS_CUES = (("import ", "\n"), ("version ", " "), ('name = "', '"'), ("order ", " "), ("@", " "), ("id: ", "\n"))
 _NO_CUES = (("", " "), ("", " "), ("\n", "\n"), ('"', '"'), ("(", ")"), ("", ", "))
+_VALUE_CUES = ((' = "', '"'), ("='", "' "), ('": "', '", '), (": ", "\n"), (": ", " "), ("=", " "), (' "', '" '))
+_LOOKALIKES = dict(zip("aeiost", ("4@", "3", "1!", "0", "5$", "7")))
+# The share of findings that are passwords, or the short values that stand in the same places.
+_SHORT_SHARE = 0.4
 
 
 def starter_findings(spark: SparkSession, per_label: int = 2500, seed: int = 0) -> DataFrame:
@@ -49,8 +53,12 @@ def starter_findings(spark: SparkSession, per_label: int = 2500, seed: int = 0)
     random, rows = Random(seed), []
     for is_secret in (True, False):
         for _ in range(per_label):
-            opening, closing = random.choice((_SECRET_CUES if is_secret else _HARMLESS_CUES) + 2 * _NO_CUES)
-            value = _secret(random) if is_secret else _harmless(random)
+            if random.random() < _SHORT_SHARE:
+                opening, closing = _value_cue(random, is_secret)
+                value = _password(random) if is_secret else _setting(random)
+            else:
+                opening, closing = random.choice((_SECRET_CUES if is_secret else _HARMLESS_CUES) + 2 * _NO_CUES)
+                value = _secret(random) if is_secret else _harmless(random)
             before, after = f"{_prose(random)} {opening}".lstrip(" "), closing + _prose(random)
             rows.append({"before": before, "value": value, "after": after.rstrip(" "), "is_secret": is_secret})
     return spark.createDataFrame(pa.Table.from_pylist(rows), FINDINGS)
@@ -61,6 +69,42 @@ def _secret(random: Random) -> str:
     return prefix + "".join(random.choices(alphabet, k=random.randint(least, most)))
 
 
+def _value_cue(random: Random, is_secret: bool) -> tuple[str, str]:
+    if is_secret and random.random() < 0.3:
+        return f"{random.choice(('postgres', 'mysql', 'redis', 'amqp', 'https', 'ftp'))}://{_word(random)}:", "@"
+    names = ("password", "passwd", "pwd", "DB_PASS", "secret") if is_secret and random.random() < 0.7 else ()
+    opening, closing = random.choice(_VALUE_CUES)
+    return random.choice(names or (_word(random), _word(random).capitalize())) + opening, closing
+
+
+def _password(random: Random) -> str:
+    """Random characters, or words with lookalikes for some of their letters."""
+    length, alphabet = random.randint(8, 18), _LETTERS_AND_DIGITS + random.choice(("", "!#$%&*?^~"))
+    if random.random() < 0.7:
+        return "".join(random.choices(alphabet, k=length))
+    letters = "".join(_word(random).capitalize() for _ in range(8))[: length - 2]
+    disguised = (random.choice(_LOOKALIKES.get(char, char)) if random.random() < 0.7 else char for char in letters)
+    return "".join([*disguised, *random.choices(alphabet, k=2)])
+
+
+def _setting(random: Random) -> str:
+    """A short value of the kind that is often quoted or assigned."""
+    one, other, third = (_word(random) for _ in range(3))
+    numbers = [str(random.randint(0, 10 ** random.randint(1, 4))) for _ in range(4)]
+    spoken = "".join(random.choice("bcdfghjklmnpqrstvwxyz") + random.choice("aeiouyé") for _ in range(5))
+    shapes = (
+        random.choice((str.lower, str.capitalize, str.upper))(one + other) + random.choice(("", "", *"!?:).,")),
+        random.choice((spoken, spoken.capitalize(), "é" * random.randint(8, 30))),
+        one + random.choice(("_", "-", ".", "/")) + other,
+        random.choice((one, one.capitalize())) + other.capitalize(),
+        f"{one}{random.choice(('.', '_', ''))}{spoken[:6]}{random.choice(('', numbers[0]))}@{third}.example",
+        random.choice(("", "", "+")) + random.choice((".", "-", ":", ",", "")).join(numbers),
+        f"{random.choice((one, one.capitalize(), one[:3].upper()))}-{numbers[0][0]}.{numbers[1][0]}",
+        random.choice((f"{one}({other})", f"{one}.{other}()", f"{one}[{numbers[0]}]", f"${{{one}_{other}}}".upper())),
+    )
+    return random.choice(shapes)
+
+
 def _word(random: Random) -> str:
     """A known word, or one spliced from two, so that the network can't learn the list by heart."""
     one, other = random.choices(_WORDS, k=2)

@@ -1,7 +1,8 @@
 """Finding and redacting credentials.
 
 Rules find the secrets of known shapes. Beyond those, every long token that mixes letters with digits,
-or cases, is a candidate, and a character network judges each candidate with the text around it.
+or cases, is a candidate. So is every URL password and every quoted or assigned value of eight or more
+characters without white space. A character network judges each candidate with the text around it.
 """
 
 import re
@@ -32,8 +33,18 @@ KINDS = (*RULES, "model")
 
 _TOKEN = r"[A-Za-z0-9+/_.=-]{16,}"
 _UNLIKE_A_WORD = re.compile(r"[0-9][^A-Za-z0-9]*+[A-Za-z]|[A-Za-z][^A-Za-z0-9]*+[0-9]|[a-z][A-Z]")
+# A value that is itself a URL or an assignment is judged by its parts.
+_NOT_NESTED = r"""(?![A-Za-z_][\w.+-]*+(?:://|[:=](?:["'`]|\S{8})))"""
+# A match's only group is a value. The host of a URL is matched too, so that its port isn't taken for one.
+_VALUES = (
+    re.compile("|".join(rf"{quote}{_NOT_NESTED}([^\s{quote}]{{8,}}+){quote}" for quote in "\"'`")),
+    re.compile(
+        r"://(?:[^\s/:]*+:(?:([^\s/]{8,})|[^\s/]*)@)?[\w.:-]*+"
+        rf"""|[:=](?![:=])[\x20\t]*+{_NOT_NESTED}([^\s"'`]{{8}}(?:[^\s"'`]*[^\s"'`.,;])?)"""
+    ),
+)
 # Every candidate lies in a line that this matches. It is for Arrow, which searches far faster than `re`.
-_SUSPECT = rf"{_TOKEN}|(?i:passw|secret|token|api_?key)"
+_SUSPECT = rf"""{_TOKEN}|(?i:passw|secret|token|api_?key)|(?:["'`]|[:=][\x20\t]*)\S{{8}}"""
 # Tokens that are plainly no secret: a UUID, or up to twelve words with short numbers between separators.
 _HARMLESS = re.compile(
     r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
@@ -42,12 +53,13 @@ _HARMLESS = re.compile(
 
 
 class _Candidate(NamedTuple):
-    """A span of a text. The secret itself begins at `value_start`."""
+    """A span of a text. The secret itself begins at `value_start`. A token stands out wherever it is."""
 
     start: int
     order: int
     end: int
     value_start: int
+    is_token: bool = False
 
     @property
     def kind(self) -> str:
@@ -79,7 +91,7 @@ def find_secrets(docs: DataFrame, detector: Detector) -> DataFrame:
 
     A span has a `kind`, a `start` and an exclusive `end` in code points, and the detector's
     `probability`. Each rule gives its leftmost matches that don't overlap, whatever their probability;
-    an `assign` span includes the name. A `model` span is a token that no rule covers and whose
+    an `assign` span includes the name. A `model` span is a candidate that no other span covers and whose
     probability is at or above the threshold.
     """
     schema = "doc_id long, spans array<struct<kind:string,start:int,end:int,probability:double>>"
@@ -113,15 +125,20 @@ def _line_candidates(line: str, offset: int) -> Iterator[_Candidate]:
         for match in re.finditer(pattern, line)
         if len(match[1]) >= least
     ]
-    for match in re.finditer(_TOKEN, line):
-        if _UNLIKE_A_WORD.search(match[0]):
-            start = offset + match.start()
-            found.append(_Candidate(start, len(RULES), start + len(match[0].rstrip(".")), start))
+    tokens = (match for match in re.finditer(_TOKEN, line) if _UNLIKE_A_WORD.search(match[0]))
+    spans = {(match.start(), match.start() + len(match[0].rstrip("."))): True for match in tokens}
+    for pattern in _VALUES:
+        for match in pattern.finditer(line):
+            if match.lastindex:
+                spans.setdefault(match.span(match.lastindex), False)
+    for (start, end), is_token in spans.items():
+        found.append(_Candidate(offset + start, len(RULES), offset + end, offset + start, is_token))
     reach = 0
-    for candidate in sorted(found):
+    for candidate in sorted(found, key=lambda one: (one.start, one.order, -one.end)):
         if candidate.kind in RULES or candidate.end > reach:
             yield candidate
-        reach = max(reach, candidate.end)
+        if candidate.kind in RULES:
+            reach = max(reach, candidate.end)
 
 
 def _scan(detector: Detector, batch: pa.Array) -> Iterator[tuple[str, list[tuple[_Candidate, float]]]]:
@@ -129,8 +146,12 @@ def _scan(detector: Detector, batch: pa.Array) -> Iterator[tuple[str, list[tuple
     texts = list(zip(batch.to_pylist(), _candidates(batch)))
     chances = iter(detector.probabilities([one.example(text) for text, found in texts for one in found]).tolist())
     for text, found in texts:
-        scored = zip(found, chances)
-        yield text, [(one, chance) for one, chance in scored if one.kind in RULES or chance >= detector.threshold]
+        secrets, reach = [], 0
+        for one, chance in zip(found, chances):
+            if one.kind in RULES or (chance >= detector.threshold and one.end > reach):
+                secrets.append((one, chance))
+                reach = max(reach, one.end)
+        yield text, secrets
 
 
 def _report(detector: Detector, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -159,6 +180,8 @@ def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for text, found in zip(batch["text"].to_pylist(), _candidates(batch["text"])):
             for candidate in found:
                 before, value, after = candidate.example(text)
-                label = True if candidate.kind in RULES else False if _HARMLESS.fullmatch(value) else None
+                # A short word with a number may well be a password, so only long tokens are plainly harmless.
+                harmless = candidate.is_token and _HARMLESS.fullmatch(value)
+                label = True if candidate.kind in RULES else False if harmless else None
                 rows.append((before, value, after, label))
         yield as_columns(rows, 4)

@@ -72,6 +72,36 @@ def test_redacting_hides_what_rules_and_network_find_and_keeps_the_rest(spark, d
     assert_rows(redacted.drop("n_chars"), documents(spark, list(enumerate(hidden)) * 2).drop("n_chars"))
 
 
+def test_short_and_punctuated_passwords_are_hidden_and_plain_values_stay(spark, detector):
+    places = ["postgres://app:{}@db", '"redis://:{}@db:6379/0"', 'password = "{}"', "pwd={}, then", "use '{}' there"]
+    texts = [place.format(value) for value in ("S3cr3tPw9x", "Tr0ub4&dor!x9", "k9Zq4Wx7T#2v") for place in places]
+    plain = ['mode = "standard"', "Note: tomorrow is fine", "mail: jo.doe@home.example", "http://db:8080/index.html"]
+    hidden = [place.format("[SECRET]") for place in places] * 3
+    redacted = redact_secrets(documents(spark, list(enumerate(texts + plain))), detector)
+    assert_rows(redacted.select("doc_id", "text"), list(enumerate(hidden + plain)))
+
+
+def test_recall_holds_for_whole_texts(spark, detector):
+    unseen = starter_findings(spark, 1500, seed=7).collect()
+    docs = documents(spark, [(number, "".join(row[:3])) for number, row in enumerate(unseen)])
+    spans = dict(find_secrets(docs, detector).collect())
+
+    def is_hidden(number):
+        before, value, *_ = unseen[number]
+        return any(span.start <= len(before) and span.end >= len(before + value) for span in spans[number])
+
+    secrets = [number for number, row in enumerate(unseen) if row.is_secret]
+    assert np.mean([is_hidden(number) for number in secrets]) >= 0.98
+    assert np.mean([is_hidden(number) for number in secrets if len(unseen[number].value) < 16]) >= 0.98
+    assert np.mean([bool(spans[number]) for number, row in enumerate(unseen) if not row.is_secret]) <= 0.02
+
+
+def test_endless_delimiters_take_linear_time(spark, detector):
+    texts = [f"token=abcdefgh {piece * 100_000}" for piece in ("=", ":", "a=", "://a:", '"a', "= ")]
+    found = find_secrets(documents(spark, list(enumerate(texts))), detector).collect()
+    assert [row.spans[0][:3] for row in found] == [("assign", 0, 14)] * len(texts)
+
+
 def test_rules_label_only_what_is_plain(spark):
     text = f"secret: hunter2hunter2 mail7.example.com {RANDOM_KEY} incomprehensibilities"
     findings = rule_labelled_findings(documents(spark, [(1, text)])).select("value", "is_secret")
