@@ -2,7 +2,8 @@
 
 One page can mislead: its comments may be longer than its article. But a site builds its pages from few
 templates. So every page votes for the path of its best container, and all pages are then extracted
-along the paths that won on their host. Only votes are shuffled; the HTML is read twice where it lies.
+along the paths that won on their host. Votes and path ids are shuffled. The HTML is read twice where it
+lies, unless too many pages are outvoted to broadcast their paths.
 """
 
 from collections.abc import Iterator
@@ -15,26 +16,21 @@ from meteoseries.llm.batches import Columns, as_columns, map_texts
 from meteoseries.llm.documents import id_of, text_of
 from meteoseries.llm.html_outline import Outline
 from meteoseries.operators.skew import Lookup
+from meteoseries.session import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:\s]*)"
+_BALLOTS = "host string, page long, path_id long, path string, paths array<struct<path_id:long,filled:boolean>>"
 
 
-def winning_paths(pages: DataFrame, templates: int = 4, min_share: float = 0.05) -> DataFrame:
-    """Each host's most voted paths: `host`, `rank`, `path_id`, `path` and `votes`.
+def winning_paths(pages: DataFrame) -> DataFrame:
+    """Each host's paths with two votes or more: `host`, `rank`, `path_id`, `path` and `votes`.
 
-    At most `templates` paths win, each with two votes or more and at least `min_share` of the
-    leader's. Equal votes rank by path. Pages without a host or without prose don't vote.
+    Equal votes rank by path. Pages without a host or without prose don't vote.
     """
-    voters = pages.select(_host(), text_of("html")).where("host IS NOT NULL")
-    ballots = map_texts(voters, _vote, "host string, path_id long, path string", "html")
-    tally = ballots.groupBy("host", "path_id", "path").agg(F.count("*").alias("votes")).where("votes > 1")
-    order = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    ranked = tally.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= templates)
-    strong = ranked.withColumn("most", F.first("votes").over(order)).where(F.col("votes") >= min_share * F.col("most"))
-    return strong.select("host", "rank", "path_id", "path", "votes")
+    return _winners(_ballots(pages))
 
 
-def extract_main_text(pages: DataFrame, templates: int = 4, min_share: float = 0.05) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per page `page_id`, `url`, its main `text`, and the `path` that it was taken from.
 
     A page takes the highest ranked of its host's `winning_paths` that it has, one with prose before
@@ -43,10 +39,13 @@ def extract_main_text(pages: DataFrame, templates: int = 4, min_share: float = 0
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. Null HTML, or a page without prose, gives the empty text.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "path_id")))["path_id"]
-    winners = winning_paths(pages, templates, min_share).groupBy("host").agg(in_order.alias("winners"))
-    rows = pages.select(id_of("page_id"), F.col("url").cast("string"), _host(), text_of("html"))
-    rows = Lookup(winners, ["host"]).onto(rows, "left")
+    ballots = materialize(_ballots(pages))
+    winners = Lookup(_winners(ballots).select("host", "path_id", "rank"), ["host", "path_id"])
+    options = winners.onto(ballots.select("host", "page", F.col("path_id").alias("own"), F.inline("paths")))
+    first = F.min_by("path_id", F.struct(~F.col("filled"), "rank")).alias("chosen")
+    outvoted = options.groupBy("page", "own").agg(first).where("own IS DISTINCT FROM chosen").drop("own")
+    rows = pages.select(id_of("page_id"), F.col("url").cast("string"), _page(), text_of("html"))
+    rows = Lookup(outvoted, ["page"]).onto(rows, "left")
     return map_texts(rows, _extract, "page_id long, url string, text string, path string", "html")
 
 
@@ -59,14 +58,32 @@ def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract(F.col("url").cast("string"), _HOST, 1)), F.lit("")).alias("host")
 
 
+def _page() -> Column:
+    """Pages that agree in this take the same path. Their ids may be null or repeated."""
+    return F.xxhash64(_host(), text_of("html")).alias("page")
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """Per page with a host, its best path, which is null without prose, and all its `paths`."""
+    voters = pages.select(_host(), _page(), text_of("html")).where("host IS NOT NULL")
+    return map_texts(voters, _vote, _BALLOTS, "html")
+
+
+def _winners(ballots: DataFrame) -> DataFrame:
+    tally = ballots.where("path_id IS NOT NULL").groupBy("host", "path_id", "path").agg(F.count("*").alias("votes"))
+    rank = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
+    return tally.where("votes > 1").select("host", rank.alias("rank"), "path_id", "path", "votes")
+
+
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        paths = (Outline(html).best_path() for html in batch["html"].to_pylist())
-        yield as_columns(((host, *path) for host, path in zip(batch["host"].to_pylist(), paths) if path), 3)
+        outlines = map(Outline, batch["html"].to_pylist())
+        votes = ((*(outline.best_path() or (None, None)), list(outline.paths().items())) for outline in outlines)
+        yield batch["host"], batch["page"], *as_columns(votes, 3)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        pages = zip(batch["html"].to_pylist(), batch["winners"].to_pylist())
-        found = (Outline(html).main_text(winners or ()) for html, winners in pages)
+        pages = zip(batch["html"].to_pylist(), batch["chosen"].to_pylist())
+        found = (Outline(html).main_text(() if chosen is None else [chosen]) for html, chosen in pages)
         yield batch["page_id"], batch["url"], *as_columns(found, 2)

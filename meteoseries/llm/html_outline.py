@@ -115,6 +115,11 @@ class Outline:
         best = max(scores, key=scores.get, default=None)
         return None if best is None else (best, examples[best].path())
 
+    def paths(self) -> dict[int, bool]:
+        """The id of each path that `main_text` could take, and whether it has prose."""
+        filled = {box.path_id for box in self._boxes if box.step and box.score}
+        return {box.path_id: box.path_id in filled for box in self._boxes if box.step and not box.furniture}
+
     def main_text(self, preferred: Sequence[int] = ()) -> tuple[str, str | None]:
         """The blocks under the first of the `preferred` paths that the page has, or else its best, and that path.
 

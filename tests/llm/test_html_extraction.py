@@ -116,6 +116,14 @@ def test_the_host_outvotes_a_page_whose_discussion_is_longer_than_its_story(spar
     assert_rows(extract_main_text(pages).select("page_id", "text"), expected)
 
 
+@pytest.mark.parametrize("common", [["story", "recipe", "review", "essay"] * 3, ["story"] * 50])
+def test_a_fifth_or_rare_template_comes_before_an_empty_container(spark, common):
+    layouts = [f"<div class={name}>" for name in common] + ["<div class=story></div><div class=video>"] * 2
+    rows = [(key, "//news.example", f"{layout}<p>{prose(20, key)}", None, None) for key, layout in enumerate(layouts)]
+    found = extract_main_text(spark.createDataFrame(rows, PAGES)).select("page_id", "text")
+    assert_rows(found, [(key, prose(20, key)) for key in range(len(layouts))])
+
+
 def test_pages_of_different_topics_share_their_path():
     pages = (f"<article class='post post-{number} tag-{topic}'><p>Text" for number, topic in enumerate(["sun", "rain"]))
     assert len({Outline(html).best_path() for html in pages}) == 1
