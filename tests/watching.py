@@ -1,8 +1,12 @@
-"""Seeing which folders of a table a job writes or reads."""
+"""Seeing which folders of a table a job writes or reads, and by which plans."""
 
 import os
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 
 @contextmanager
@@ -25,3 +29,24 @@ def make_unreadable(table, folder):
         before = file.stat()
         file.write_bytes(bytes(before.st_size))
         os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def watched_plans():
+    """Gives a list that gets the path and the plan of every write. A checkpoint has no path."""
+    plans, checkpoint, parquet = [], DataFrame.checkpoint, DataFrameWriter.parquet
+
+    def noted_checkpoint(rows):
+        plans.append((None, plan_of(rows)))
+        return checkpoint(rows)
+
+    def noted_write(writer, path):
+        plans.append((path, plan_of(writer._df)))
+        parquet(writer, path)
+
+    with patch.object(DataFrame, "checkpoint", noted_checkpoint), patch.object(DataFrameWriter, "parquet", noted_write):
+        yield plans
