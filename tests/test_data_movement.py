@@ -1,12 +1,56 @@
 """What the jobs broadcast, shuffle and hold in one task. All responses and replies are made up for the tests."""
 
-from meteoseries.queries import labelling
-from tests.building import daily_rows, write_folder
+from dataclasses import replace
+from unittest.mock import patch
+
+from meteoseries import schemas
+from meteoseries.operators.changes import changed_rows
+from meteoseries.plans import loading, transform
+from meteoseries.queries import jobs, labelling
+from tests.building import daily_rows, day, frame, payload, raw_row, weather_body, write_folder
 from tests.comparing import assert_rows
-from tests.watching import plan_of
+from tests.watching import plan_of, watched_plans
 
 
 def test_the_labels_of_a_whole_history_are_not_broadcast(spark, tmp_path):
     labelled = labelling.call_model(spark, write_folder(tmp_path, daily_history=daily_rows([None] + [10.0] * 30)))
     assert "Broadcast" not in plan_of(labelled)
     assert_rows(labelled.select("batch_no", "label", "failed"), [(0, "clear", False)] * 30 + [(1, None, True)])
+
+
+def shuffles_into(table, plans):
+    return [plan.count(" Exchange ") for path, plan in plans if path == table.path]
+
+
+def test_history_is_shuffled_once_on_its_way_into_staging(spark, warehouse):
+    rows = [raw_row(day(number), float(load), load) for number in range(70) for load in ("9", "10")]
+    with watched_plans() as plans:
+        loading.import_raw(warehouse, frame(spark, [*rows, raw_row(None)], schemas.RAW))
+        transform.rebuild_hours(warehouse)
+    assert (shuffles_into(warehouse.raw, plans), shuffles_into(warehouse.staged, plans)) == ([0], [1])
+    assert_rows(warehouse.staged.read().select("ts_utc", "temperature_2m"), [(day(at), 10.0) for at in range(70)])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "64"
+
+
+def test_a_copy_follows_just_the_named_days_also_when_they_were_emptied(spark, warehouse):
+    staged, copy = warehouse.staged, replace(warehouse.staged, path=f"{warehouse.root}/copy")
+    staged.replace(frame(spark, [raw_row(day(number), 1.0) for number in range(3)], schemas.STAGED))
+    days = sorted(staged.stamps())
+    copy.copy_periods(staged, set(days))
+    staged.replace(frame(spark, [raw_row(day(number), 2.0) for number in range(2)], schemas.STAGED))
+    copy.copy_periods(staged, set(days[1:]))
+    assert_rows(copy.read().select("ts_utc", "temperature_2m"), [(day(0), 1.0), (day(1), 2.0)])
+
+
+def test_changed_hours_are_looked_for_only_in_the_days_that_a_run_wrote(spark, tmp_path):
+    landed = [payload(2, weather_body([day(9), day(10)], [4.0, 10.0]), run_at=day(10))]
+    folder = write_folder(tmp_path, raw_hourly=[raw_row(day(number)) for number in range(10)], run_payloads=landed)
+    compared = []
+
+    def counting(after, before, key):
+        compared.append((before.count(), after.count()))
+        return changed_rows(after, before, key)
+
+    with patch.object(jobs, "changed_rows", counting):
+        assert_rows(jobs.repeated_ingestion_job(spark, folder).select("staged_rows", "changed_hours"), [(11, 2)])
+    assert compared == [(1, 2)]
