@@ -7,7 +7,7 @@ from meteoseries import schemas
 from meteoseries.operators.changes import changed_rows
 from meteoseries.plans import loading, transform
 from meteoseries.queries import jobs, labelling
-from tests.building import daily_rows, day, frame, payload, raw_row, weather_body, write_folder
+from tests.building import chat_body, daily_rows, day, frame, payload, raw_row, reply, weather_body, write_folder
 from tests.comparing import assert_rows
 from tests.watching import plan_of, watched_plans
 
@@ -54,3 +54,12 @@ def test_changed_hours_are_looked_for_only_in_the_days_that_a_run_wrote(spark, t
     with patch.object(jobs, "changed_rows", counting):
         assert_rows(jobs.repeated_ingestion_job(spark, folder).select("staged_rows", "changed_hours"), [(11, 2)])
     assert compared == [(1, 2)]
+
+
+def test_a_restart_broadcasts_neither_answers_nor_requests(spark, tmp_path):
+    days, saved = daily_rows([10.0]) + daily_rows([10.0], location=2), [reply(7, chat_body('[{"label": "clear"}]'))]
+    folder = write_folder(tmp_path, daily_history=days, model_replies=saved)
+    with watched_plans() as plans:
+        resumed = labelling.resume_enrichment_job(spark, folder)
+    assert not [plan for path, plan in plans if path is None and "Broadcast" in plan and "batch_no" in plan]
+    assert_rows(resumed.select("location_id", "reply_id", "new_calls"), [(1, 7, 0), (2, None, 1)])
