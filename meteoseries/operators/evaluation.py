@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoseries.functions.ridge import fit_line, line_at, line_sums
@@ -10,6 +10,7 @@ from meteoseries.functions.times import day_number
 from meteoseries.operators import forecasting
 from meteoseries.operators.forecasting import FALLBACK_DAYS, FORECAST_DAYS, TrainingSettings, in_day_order
 from meteoseries.operators.reports import forecast_panel
+from meteoseries.operators.slicing import tasks_for
 
 ALPHAS = (0, 1, 10, 100, 1_000, 10_000)
 
@@ -61,30 +62,37 @@ def past_errors(
     """Replay training on every past day; by `lead_day`, how far trend and fallback lay above what came.
 
     Training pairs are always the first ones of a series, so one running aggregate gives the line
-    of every training size. Each past day looks its line up, and the work stays linear.
+    of every training size. Each past day looks its line up in a list of the location's days, which
+    the calendar bounds. So the work stays linear, and only the daily means are shuffled, once.
     """
-    position, in_order = F.col("position"), in_day_order()
-    numbered = forecasting.series(daily).withColumn("point", F.struct(day_number("day_utc").alias("day"), "y"))
-
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lines = (
-        numbered.withColumn("sums", line_sums(F.when(position > 0, position - 1), F.col("y"), over=so_far))
+    position = F.col("position")
+    by_location = forecasting.usable_days(daily).repartition(tasks_for(daily, growth=days), "location_id")
+
+    so_far = in_day_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    point = F.struct(day_number("day_utc").alias("day"), "y").alias("point")
+    histories = (
+        forecasting.series(by_location)
+        .withColumn("sums", line_sums(F.when(position > 0, position - 1), F.col("y"), over=so_far))
         .withColumns(fit_line(F.col("sums"), settings.alpha))
-        .select("location_id", position.alias("training_size"), "coef", "intercept")
+        .groupBy("location_id")
+        .agg(F.sort_array(F.collect_list(F.struct(position, point, "coef", "intercept"))).alias("history"))
     )
-    recent = [F.lag("y", back).over(in_order) for back in range(1, FALLBACK_DAYS)]
-    origins = numbered.select(
-        "location_id",
-        position,
-        F.col("point.day").alias("origin"),
-        forecasting.training_size(position).alias("training_size"),
-        (sum(recent, F.col("y")) / FALLBACK_DAYS).alias("fallback"),
-        F.array(*(F.lead("point", ahead).over(in_order) for ahead in range(1, days + 1))).alias("coming"),
-    ).where(position + 1 >= settings.required_days)
+
+    def origin(today: Column, index: Column) -> Column:
+        line = F.get("history", forecasting.training_size(today["position"]).cast("int"))
+        recent = [F.get("history", index - back)["point"]["y"] for back in range(1, FALLBACK_DAYS)]
+        return F.struct(
+            today["position"].alias("position"),
+            today["point"]["day"].alias("origin"),
+            *(line[name].alias(name) for name in ("coef", "intercept")),
+            (sum(recent, today["point"]["y"]) / FALLBACK_DAYS).alias("fallback"),
+            F.array(*(F.get("history", index + ahead)["point"] for ahead in range(1, days + 1))).alias("coming"),
+        )
 
     lead_day = F.col("day") - F.col("origin")
     return (
-        origins.join(lines, ["location_id", "training_size"])
+        histories.select("location_id", F.inline(F.transform("history", origin)))
+        .where(position + 1 >= settings.required_days)
         .select("*", F.inline("coming"))
         .where(lead_day <= days)
         .select(

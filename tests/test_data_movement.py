@@ -4,6 +4,7 @@ from dataclasses import replace
 from unittest.mock import patch
 
 from meteoseries import schemas
+from meteoseries.operators import evaluation
 from meteoseries.operators.changes import changed_rows
 from meteoseries.plans import loading, transform
 from meteoseries.queries import jobs, labelling
@@ -63,3 +64,11 @@ def test_a_restart_broadcasts_neither_answers_nor_requests(spark, tmp_path):
         resumed = labelling.resume_enrichment_job(spark, folder)
     assert not [plan for path, plan in plans if path is None and "Broadcast" in plan and "batch_no" in plan]
     assert_rows(resumed.select("location_id", "reply_id", "new_calls"), [(1, 7, 0), (2, None, 1)])
+
+
+def test_past_errors_take_one_shuffle_and_no_join(spark):
+    errors = evaluation.past_errors(frame(spark, daily_rows([0.0, 1.0, 2.0, 3.0, 4.0, None, 9.0]), schemas.DAILY))
+    plan = plan_of(errors.groupBy("location_id", "lead_day").count())
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    # Three training pairs give the line 2/3 x + 4/3, which is read at 6. The last three means average 3.
+    assert_rows(errors, [(1, 2, 16 / 3 - 9, 3.0 - 9)])
