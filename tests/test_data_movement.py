@@ -72,3 +72,13 @@ def test_past_errors_take_one_shuffle_and_no_join(spark):
     assert plan.count("Exchange") == 1 and "Join" not in plan
     # Three training pairs give the line 2/3 x + 4/3, which is read at 6. The last three means average 3.
     assert_rows(errors, [(1, 2, 16 / 3 - 9, 3.0 - 9)])
+
+
+def test_the_hours_of_responses_are_stored_without_a_shuffle_or_a_sort(spark, warehouse):
+    landed = frame(spark, [payload(1, weather_body([day(0), None, day(9)], [1.0, 2.0, 3.0]))], schemas.PAYLOADS)
+    with watched_plans() as plans:
+        loading.load_payloads(warehouse, landed, "job")
+    (plan,) = (plan for path, plan in plans if path == warehouse.raw.path)
+    assert "Exchange" not in plan and "Sort" not in plan
+    assert "RLIKE" not in plan.partition("Generate")[0]
+    assert_rows(warehouse.raw.read().select("ts_utc", "temperature_2m"), [(day(0), 1.0), (None, 2.0), (day(9), 3.0)])
