@@ -12,13 +12,14 @@ from datetime import datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteoseries.functions.times import EPOCH, instant, on_days, plus_days
 from meteoseries.operators.changes import changed_rows, surviving
 from meteoseries.operators.skew import MAX_BROADCAST_ROWS, Lookup
+from meteoseries.operators.slicing import tasks_for
 from meteoseries.schemas import columns
 from meteoseries.session import aggregate, materialize_with
 from meteoseries.sources import files
@@ -193,10 +194,13 @@ class Table:
         if not self.exists():
             self.append(rows)
             return
-        rows, folders, keys = self._increment(rows)
+        rows, folders, count = self._increment(rows)
         if removing is not None:
-            folders, keys = folders | self._folders_of(removing), removing
-        self._merge(rows, folders, lambda stored: without_matches(stored, keys))
+            self._merge(rows, folders | self._folders_of(removing), lambda stored: without_matches(stored, removing))
+        elif count > MAX_BROADCAST_ROWS and self.partitioning.source in self.key:
+            self._merge_many(rows, folders)
+        else:
+            self._merge(rows, folders, lambda stored: without_matches(stored, self._keys(rows, count)))
 
     def upsert_changed(self, rows: DataFrame) -> None:
         """`upsert` those of `rows`, which have distinct keys, that aren't stored as they are."""
@@ -209,7 +213,8 @@ class Table:
     def apply(self, changes: DataFrame) -> None:
         """Carry out `operators.changes.differences`, rewriting only the partitions that have one."""
         if self.exists():
-            changes, folders, keys = self._increment(changes)
+            changes, folders, count = self._increment(changes)
+            keys = self._keys(changes, count)
             self._merge(surviving(changes), folders, lambda stored: without_matches(stored, keys))
         else:
             self.append(surviving(changes))
@@ -223,6 +228,15 @@ class Table:
         if folders:
             self._overwrite(keep(self.read_folders(folders)).unionByName(rows), folders & self._own_entries())
 
+    def _merge_many(self, rows: DataFrame, folders: set[str]) -> None:
+        """Upsert more rows than can be broadcast. One shuffle brings equal keys together and lays out the files."""
+        self._check_increment(rows)
+        stored = self.read_folders(folders).withColumn("_new", F.lit(False))
+        both = stored.unionByName(rows.withColumn("_new", F.lit(True))).withColumn("_in", self.partitioning.folder())
+        replaced = F.max("_new").over(Window.partitionBy(*self.key, "_in"))
+        merged = both.repartitionByRange(tasks_for(both), "_in", *self.key).withColumn("_replaced", replaced)
+        self._overwrite(merged.where("_new OR NOT _replaced"), folders & self._own_entries(), rebalance=False)
+
     def _check_increment(self, rows: DataFrame) -> None:
         if self.exists():
             require_columns(f"the stored table {self.path}", self.stored_schema(), rows.schema)
@@ -249,11 +263,15 @@ class Table:
         """The partitions that `rows` fall into. Their number is bounded by the layout, not the data."""
         return set(aggregate(rows.select(self.partitioning.source), F.collect_set(self.folder_name()))[0])
 
-    def _increment(self, rows: DataFrame) -> tuple[DataFrame, set[str], DataFrame]:
-        """`rows` computed once, their folders, and their keys, which spare a join its shuffle if they are few."""
+    def _increment(self, rows: DataFrame) -> tuple[DataFrame, set[str], int]:
+        """`rows` computed once, their folders and their number."""
         rows, folders, count = materialize_with(rows, F.collect_set(self.folder_name()), F.count("*"))
+        return rows, set(folders), count
+
+    def _keys(self, rows: DataFrame, count: int) -> DataFrame:
+        """The keys of these `count` rows, which spare a join its shuffle if they are few."""
         keys = rows.select(*self.key)
-        return rows, set(folders), F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys
+        return F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys
 
     def _stamp(self, folder: str) -> str:
         return files.listing_digest(self.spark, f"{self.path}/{folder}")

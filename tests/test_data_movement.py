@@ -4,10 +4,11 @@ from dataclasses import replace
 from unittest.mock import patch
 
 from meteoseries import schemas
-from meteoseries.operators import evaluation
+from meteoseries.operators import evaluation, slicing
 from meteoseries.operators.changes import changed_rows
 from meteoseries.plans import loading, transform
 from meteoseries.queries import jobs, labelling
+from meteoseries.sources import tables
 from tests.building import chat_body, daily_rows, day, frame, payload, raw_row, reply, weather_body, write_folder
 from tests.comparing import assert_rows
 from tests.watching import plan_of, watched_plans
@@ -82,3 +83,18 @@ def test_the_hours_of_responses_are_stored_without_a_shuffle_or_a_sort(spark, wa
     assert "Exchange" not in plan and "Sort" not in plan
     assert "RLIKE" not in plan.partition("Generate")[0]
     assert_rows(warehouse.raw.read().select("ts_utc", "temperature_2m"), [(day(0), 1.0), (None, 2.0), (day(9), 3.0)])
+
+
+def test_a_large_upsert_shuffles_once_and_treats_null_and_repeated_keys_as_a_small_one(spark, warehouse, monkeypatch):
+    def hours(*rows):
+        return frame(spark, [raw_row(time, value, location=at) for at, time, value in rows], schemas.STAGED)
+
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(slicing, "ROWS_PER_TASK", 3)
+    kept = [(2, day(0), 1.0), (2, day(0), 1.0), (2, None, 2.0), (1, day(1), 3.0)]
+    new = [(1, day(0), None), (1, None, 4.0), (3, day(5), 5.0), (3, day(5), 6.0)]
+    warehouse.staged.append(hours(*kept, (1, day(0), 7.0), (1, day(0), 8.0), (1, None, 9.0)))
+    with watched_plans() as plans:
+        warehouse.staged.upsert(hours(*new))
+    assert [plan.count("Exchange") for path, plan in plans if path == warehouse.staged.path] == [1]
+    assert_rows(warehouse.staged.read().select(*schemas.HOUR_KEY, "temperature_2m"), kept + new)
