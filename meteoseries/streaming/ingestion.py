@@ -29,8 +29,14 @@ _HISTORY = columns(RUNNING_COUNTS, newest_ts=TIME, staged_ts=TIME, open_days=Arr
 
 
 def _profile(raw: DataFrame, *keys: str) -> DataFrame:
-    days = F.sort_array(F.collect_set(day_number("ts_utc")))
-    return raw.groupBy(*keys).agg(*gates.raw_counts(), F.max("ts_utc").alias("newest_ts"), days.alias("open_days"))
+    """Each group's counts, newest hour and days. Collecting the days straight from the rows would sort them all."""
+    by_day = raw.groupBy(*keys, day_number("ts_utc").alias("day"))
+    days = by_day.agg(*gates.raw_counts(), F.max("ts_utc").alias("newest_ts"))
+    return days.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in gates.RAW_COUNTS),
+        F.max("newest_ts").alias("newest_ts"),
+        F.sort_array(F.collect_list("day")).alias("open_days"),
+    )
 
 
 def _loads(loaded: DataFrame) -> DataFrame:

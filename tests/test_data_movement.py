@@ -9,6 +9,7 @@ from meteoseries.operators.changes import changed_rows
 from meteoseries.plans import loading, transform
 from meteoseries.queries import jobs, labelling
 from meteoseries.sources import tables
+from meteoseries.streaming import ingestion
 from tests.building import chat_body, daily_rows, day, frame, payload, raw_row, reply, weather_body, write_folder
 from tests.comparing import assert_rows
 from tests.watching import plan_of, watched_plans
@@ -98,3 +99,11 @@ def test_a_large_upsert_shuffles_once_and_treats_null_and_repeated_keys_as_a_sma
         warehouse.staged.upsert(hours(*new))
     assert [plan.count("Exchange") for path, plan in plans if path == warehouse.staged.path] == [1]
     assert_rows(warehouse.staged.read().select(*schemas.HOUR_KEY, "temperature_2m"), kept + new)
+
+
+def test_a_stream_counts_hours_by_day_before_it_collects_their_days(spark):
+    rows = [raw_row(day(0)), raw_row(day(0), None), raw_row(day(2), 99.0), raw_row(None)]
+    profile = ingestion._profile(frame(spark, rows, schemas.RAW), "location_id")
+    first_aggregation = [line for line in plan_of(profile).splitlines() if "Aggregate" in line][-1]
+    assert "collect_" not in first_aggregation
+    assert_rows(profile, [(1, 4, 1, 1, 1, day(2), [20_148, 20_150])])
