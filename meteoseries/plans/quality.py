@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from meteoseries import schemas
 from meteoseries.operators import gates, suites
 from meteoseries.operators.checks import broken_rules
+from meteoseries.operators.slicing import tasks_for
 from meteoseries.plans.runs import Run
 from meteoseries.session import materialize
 from meteoseries.sources.columns import ColumnMismatch, require_columns
@@ -67,9 +68,14 @@ def quarantine_bad_rows(warehouse: Warehouse) -> None:
     """Put each distinct raw row in `clean_rows`, or with the rules it breaks in `quarantined_rows`."""
     raw = warehouse.whole_raw().read().select(*schemas.RAW.names)
     judged = raw.withColumn("reasons", broken_rules(suites.HOURLY_TESTS))
-    is_clean = F.col("reasons") == ""
-    warehouse.clean_rows.replace(judged.where(is_clean).drop("reasons").distinct())
-    warehouse.quarantined_rows.replace(judged.where(~is_clean).distinct())
+    is_clean, tasks = F.col("reasons") == "", tasks_for(raw)
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        # Unless the rows are dealt out first, each reading task holds all of its rows, and nearly all differ.
+        return rows.repartition(tasks, "row_id", "load_id", *schemas.HOUR_KEY).distinct()
+
+    warehouse.clean_rows.replace(distinct(judged.where(is_clean).drop("reasons")))
+    warehouse.quarantined_rows.replace(distinct(judged.where(~is_clean)))
 
 
 def offer_increments(table: Table, increments: Mapping[str, DataFrame]) -> DataFrame:

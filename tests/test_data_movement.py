@@ -6,7 +6,7 @@ from unittest.mock import patch
 from meteoseries import schemas
 from meteoseries.operators import evaluation, slicing
 from meteoseries.operators.changes import changed_rows
-from meteoseries.plans import loading, transform
+from meteoseries.plans import loading, quality, transform
 from meteoseries.queries import jobs, labelling
 from meteoseries.sources import tables
 from meteoseries.streaming import ingestion
@@ -107,3 +107,15 @@ def test_a_stream_counts_hours_by_day_before_it_collects_their_days(spark):
     first_aggregation = [line for line in plan_of(profile).splitlines() if "Aggregate" in line][-1]
     assert "collect_" not in first_aggregation
     assert_rows(profile, [(1, 4, 1, 1, 1, day(2), [20_148, 20_150])])
+
+
+def test_quarantine_deals_rows_to_tasks_by_their_number_before_it_holds_any(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(slicing, "ROWS_PER_TASK", 4)
+    rows = [raw_row(day(0), temperature) for temperature in (10.0, 99.0) * 5]
+    loading.import_raw(warehouse, frame(spark, rows * 2, schemas.RAW))
+    with watched_plans() as plans:
+        quality.quarantine_bad_rows(warehouse)
+    for _, plan in plans:
+        shuffle, _, reading = plan.rpartition("Exchange")[2].partition("\n")
+        assert plan.count("Exchange") == 1 and ", 5)" in shuffle and "Aggregate" not in reading
+    assert (len(plans), warehouse.clean_rows.read().count(), warehouse.quarantined_rows.read().count()) == (2, 5, 5)
